@@ -1,0 +1,21 @@
+"""Submitting independent Spark jobs side by side, so that one's tail does not idle the cluster."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def run_together(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``job`` for each of a few items and return the results in order."""
+    with ThreadPoolExecutor() as pool:
+        # Each thread needs its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]

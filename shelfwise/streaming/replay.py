@@ -1,0 +1,37 @@
+"""Running a streaming job over a stored backlog."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from shelfwise.sources import scratch
+from shelfwise.sources.files import FileSystem
+from shelfwise.sources.schemas import TableSpec
+from shelfwise.sources.streams import parquet_stream
+
+
+def replay(
+    rows: DataFrame, installment: Column, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Feed all ``rows``, unchanged, to a streaming job, one ``installment`` after the other.
+
+    ``start`` receives the stream and must return a query that stops when it has caught up. It is
+    started anew for each installment and resumes from its checkpoint, as a job on a schedule
+    does.
+    """
+    spark = rows.sparkSession
+    folder = scratch.new_location(spark, "replay")
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    rows.withColumn("installment", installment).write.partitionBy("installment").parquet(waiting)
+
+    files = FileSystem(spark, folder)
+    files.make_folder(inbox)
+    stream = parquet_stream(spark, inbox, TableSpec("replay", dict(rows.dtypes)))
+    installments = files.names(waiting)
+    if not installments:
+        start(stream).awaitTermination()
+    for number, part in enumerate(installments):
+        for name in files.names(f"{waiting}/{part}"):
+            files.move(f"{waiting}/{part}/{name}", f"{inbox}/{number}-{name}")
+        start(stream).awaitTermination()
