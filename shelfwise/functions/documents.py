@@ -1,59 +1,55 @@
-"""Strict JSON parsing on top of Spark's variant type.
+"""Strict JSON parsing on top of Spark's variant type."""
 
-Spark's parser stops after the first value and ignores whatever follows it. A text is therefore
-parsed as the array ``[text, checksum of text]``: the checksum comes back as the second element
-only when the text was exactly one value. The accessors below look inside the first element.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name`` with the parsed form of column ``text``, or null if that is not JSON.
+def with_json(rows: DataFrame, text: str, name: str, object_type: str) -> DataFrame:
+    """Parse column ``text`` into the struct ``name``, which is null if the text is not JSON.
 
-    Of repeated keys the last one counts. Spark offers that only as a session setting, which this
-    function switches on.
+    The struct's one field, ``object``, is the value cast to ``object_type``, a struct or map type,
+    and null if the value is no object. Of repeated keys the last one counts; Spark offers that
+    only as a session setting, which this function switches on.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
+    array ``[text, checksum of text]``, whose second element is the checksum only if the text was
+    exactly one value.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', {checksum}, ']'))"
-    checked = f"if(try_variant_get(_sealed, '$[1]', 'bigint') = {checksum}, _sealed, NULL)"
-    # A filter cannot be pushed through explode, so later filters do not repeat the parsing.
+    parsed = f"""if(try_variant_get(_sealed, '$[1]', 'bigint') = {checksum},
+                    struct(try_variant_get(_sealed, '$[0]', '{object_type}') AS object), NULL)"""
     return (
         rows.selectExpr("*", f"{sealed} AS _sealed")
-        .selectExpr("*", f"explode(array({checked})) AS {name}")
+        .selectExpr("*", f"{computed_once(parsed)} AS {name}")
         .drop("_sealed")
     )
 
 
-def holds_object(text: str) -> Column:
-    """Whether a text that is known to be valid JSON is an object."""
-    return F.col(text).rlike(r"\A\s*\{")
-
-
-def text_at(document: str, key: str) -> Column:
-    """A top-level string unchanged, any other value as JSON text; null if absent or null."""
-    return F.expr(f"try_variant_get({document}, '$[0].{key}', 'string')")
-
-
-def json_at(document: str, key: str) -> Column:
-    """A top-level value as JSON text. Only an absent key gives null; a null gives ``'null'``."""
-    return F.expr(f"to_json(try_variant_get({document}, '$[0].{key}'))")
+def computed_once(expression: str) -> str:
+    """Wrap a costly SQL expression so that Spark does not copy it into later filters."""
+    return f"explode(array({expression}))"
 
 
-def string_at(document: str, key: str) -> Column:
-    """A top-level value if it is a JSON string, otherwise null."""
-    is_string = F.expr(f"schema_of_variant(try_variant_get({document}, '$[0].{key}')) = 'STRING'")
-    return F.when(is_string, text_at(document, key))
+def with_strings(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """Add a column for each top-level key of the JSON in ``text``; null unless it is a string."""
+    object_type = f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
+    values = {key: f"_json.object.{key}" for key in keys}
+    strings = {
+        key: F.expr(f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)")
+        for key, value in values.items()
+    }
+    return with_json(rows, text, "_json", object_type).withColumns(strings).drop("_json")
 
 
-def with_entries(rows: DataFrame, document: str) -> DataFrame:
-    """Repeat each row once per top-level entry, adding its ``key`` and ``json_type``.
+def with_entries(rows: DataFrame, text: str) -> DataFrame:
+    """Repeat each row per top-level entry of the JSON in ``text``, with ``key`` and ``json_type``.
 
-    Rows whose document is not an object disappear.
+    Rows whose text is not a JSON object disappear.
     """
-    entries = f"try_variant_get({document}, '$[0]', 'map<string,variant>')"
     json_type = F.expr("""
         CASE substring_index(schema_of_variant(_value), '<', 1)
             WHEN 'STRING' THEN 'string'
@@ -64,7 +60,8 @@ def with_entries(rows: DataFrame, document: str) -> DataFrame:
             ELSE 'number'
         END""")
     return (
-        rows.selectExpr("*", f"explode({entries}) AS (key, _value)")
+        with_json(rows, text, "_json", "map<string,variant>")
+        .selectExpr("*", "explode(_json.object) AS (key, _value)")
         .withColumn("json_type", json_type)
-        .drop("_value")
+        .drop("_json", "_value")
     )

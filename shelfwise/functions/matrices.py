@@ -1,28 +1,27 @@
-"""The dense arithmetic that tasks run on one Arrow batch or block of vectors."""
+"""The dense arithmetic that a task runs on one Arrow batch or one bounded block of vectors."""
 
+import math
 import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# Ship these functions with the task, so that executors need not have the package installed.
+# Ship this code with the task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MATCH_SCHEMA = pa.schema(
-    [
-        ("query", pa.string()),
-        ("wanted", pa.int64()),
-        ("rank", pa.int32()),
-        ("item", pa.string()),
-        ("score", pa.float64()),
-    ]
-)
-# Scores that a task holds at a time (32 MB).
-SCORES_AT_ONCE = 1 << 22
-# A generous bound on the floating-point error of a dot product, relative to the vectors' lengths.
-RELATIVE_ERROR = 1e-13
+MATCH_COLUMNS = "query string, wanted bigint, rank int, item string, score double"
+# Numbers in the largest matrix that a task builds at a time (16 MB).
+MATRIX_SIZE = 1 << 21
+# A generous bound on floating-point error, relative to the lengths of the vectors involved.
+RELATIVE_ERROR = 1e-12
+CENTRE_ITERATIONS = 8
+SAMPLED_ITEMS_PER_CELL = 48
+SAMPLED_QUERIES = 256
+FLOOR_PROBES = 2
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -30,72 +29,175 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def to_lists(chosen: np.ndarray) -> pa.Array:
-    """The column numbers that are true in each row of a boolean matrix."""
-    offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32))
+def in_parts(rows: np.ndarray, width: int) -> list[np.ndarray]:
+    """Split rows so that a matrix with ``width`` columns for each part stays small."""
+    return np.array_split(rows, max(1, min(len(rows), math.ceil(len(rows) * width / MATRIX_SIZE))))
+
+
+def fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """A few steps of k-means on a shuffled sample. A centre that attracts nothing stays put."""
+    centres = sample[:count].copy()
+    for _ in range(CENTRE_ITERATIONS):
+        nearest = nearest_centre(sample, centres)
+        sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
+        np.add.at(sums, nearest, sample)
+        np.divide(sums, sizes[:, None], out=centres, where=sizes[:, None] > 0)
+    return centres
+
+
+def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    offsets = 0.5 * (centres**2).sum(axis=1)
+    parts = in_parts(vectors, len(centres))
+    return np.concatenate([(part @ centres.T - offsets).argmax(axis=1) for part in parts])
+
+
+def place(vectors: np.ndarray, centres: np.ndarray, typical_query: np.ndarray) -> list[np.ndarray]:
+    """Each vector's cell, its distance from the centre, and how far it outscores the centre."""
+    cells = nearest_centre(vectors, centres)
+    residuals = vectors - centres[cells]
+    return [cells.astype(np.int32), np.linalg.norm(residuals, axis=1), residuals @ typical_query]
+
+
+@dataclass
+class Cells:
+    """Groups of similar items, each summed up by its size and its largest `place` figures."""
+
+    centres: np.ndarray
+    typical_query: np.ndarray
+    sizes: np.ndarray
+    radii: np.ndarray
+    lifts: np.ndarray
+
+    def promising(self, queries: np.ndarray, depths: np.ndarray, probes: int) -> np.ndarray:
+        """Mark each query's ``probes`` best cells, and more until they hold ``depth`` items."""
+        order = np.argsort(-queries @ self.centres.T, axis=1)
+        items_before = self.sizes[order].cumsum(axis=1) - self.sizes[order]
+        taken = (items_before < depths[:, None]) | (np.arange(len(self.sizes)) < probes)
+        chosen = np.empty_like(taken)
+        np.put_along_axis(chosen, order, taken, axis=1)
+        return chosen & (self.sizes > 0)
+
+    def reachable(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """Mark every cell in which a query could reach its floor; the others cannot matter.
+
+        With ``m`` the typical query and ``c`` a cell's centre, an item ``x`` of that cell scores
+        ``q.c + m.(x - c) + (q - m).(x - c)``. The lift bounds the second term, the radius the third.
+        """
+        unusual = np.linalg.norm(queries - self.typical_query, axis=1)[:, None]
+        longest = np.linalg.norm(self.centres, axis=1) + self.radii
+        error = RELATIVE_ERROR * (unusual + np.linalg.norm(self.typical_query)) * longest
+        bounds = queries @ self.centres.T + self.lifts + unusual * self.radii + error
+        return (bounds >= floors[:, None]) & (self.sizes > 0)
+
+    def probes_for(self, recall: float, k: int, queries: np.ndarray, items: np.ndarray) -> int:
+        """How many cells the sample queries must visit to find that share of their top ``k``."""
+        k, cells = min(k, len(items)), nearest_centre(items, self.centres)
+        turns = np.argsort(np.argsort(-queries @ self.centres.T, axis=1), axis=1)
+        best = [np.argpartition(part @ items.T, -k)[:, -k:] for part in in_parts(queries, len(items))]
+        needed = np.take_along_axis(turns, cells[np.vstack(best)], axis=1)
+        return int(np.quantile(needed, recall, method="higher")) + 1
 
 
 class ItemBlock:
-    """A bounded set of (item, vector) rows that queries are matched against."""
+    """A bounded table of (item, vector) rows, arranged for queries like those of a first batch.
 
-    def __init__(self, items: pa.Table):
-        items = items.sort_by("item")
-        self.ids = items["item"].combine_chunks()
-        self.vectors = to_matrix(items["vector"])
-        self.longest = np.linalg.norm(self.vectors, axis=1).max()
+    Matching is exact unless a ``recall`` to aim for is given.
+    """
 
-    def match(self, queries: pa.RecordBatch) -> pa.RecordBatch:
+    def __init__(self, items: pa.Table, queries: pa.RecordBatch, recall: float | None = None):
+        items, queries = items.sort_by("item"), queries[:SAMPLED_QUERIES]
+        self.ids, self.vectors = items["item"].combine_chunks(), to_matrix(items["vector"])
+        self.longest = np.linalg.norm(self.vectors, axis=1).max()
+        self.earlier_copies = _earlier_copies(self.vectors)
+
+        count, examples = math.isqrt(len(items)), to_matrix(queries["vector"])
+        sample = np.random.default_rng(0).permutation(len(items))[: count * SAMPLED_ITEMS_PER_CELL]
+        centres, typical = fit_centres(self.vectors[sample], count), examples.mean(axis=0)
+        cells, *figures = place(self.vectors, centres, typical)
+        self.members = [np.flatnonzero(cells == cell) for cell in range(count)]
+        largest = (np.array([part[at].max(initial=0) for at in self.members]) for part in figures)
+        self.cells = Cells(centres, typical, np.bincount(cells, minlength=count), *largest)
+        k = int(np.median(queries["depth"]))
+        self.probes = recall and self.cells.probes_for(recall, k, examples, self.vectors)
+
+    def match(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each query's ``depth`` best items that reach its ``floor``; ties go to the lower id."""
-        vectors = to_matrix(queries["vector"])
+        vectors, floors = to_matrix(queries["vector"]), queries["floor"].to_numpy()
         depths = np.minimum(queries["depth"].to_numpy(), len(self.ids))
-        floors = queries["floor"].to_numpy()
-        step = max(1, SCORES_AT_ONCE // len(self.ids))
-        scores = np.empty((min(step, len(vectors)), len(self.ids)))
-        found = []
-        for start in range(0, len(vectors), step):
-            part = slice(start, start + step)
-            rows, *rest = self._best(vectors[part], depths[part], floors[part], scores)
-            found.append((rows + start, *rest))
-        rows, ranks, items, exact = map(np.concatenate, zip(*found))
-        asked = queries.select(["query", "wanted"]).take(rows).columns
-        return pa.record_batch([*asked, ranks, self.ids.take(items), exact], schema=MATCH_SCHEMA)
-
-    def _best(self, vectors, depths, floors, buffer):
-        scores = np.matmul(vectors, self.vectors.T, out=buffer[: len(vectors)])
+        # Queries of similar depth go together, so that one deep query does not slow down the rest.
+        widths = 4 ** np.ceil(np.log2(depths) / 2).astype(int)
+        for width in np.unique(widths):
+            for part in in_parts(np.flatnonzero(widths == width), max(width, len(self.members))):
+                rows, items, scores = self._best(vectors[part], depths[part], floors[part])
+                yield pa.record_batch(
+                    {
+                        "query": queries["query"].take(part[rows]),
+                        "wanted": queries["wanted"].take(part[rows]),
+                        "rank": (_places(rows) + 1).astype(np.int32),
+                        "item": self.ids.take(items),
+                        "score": scores,
+                    }
+                )
+
+    def _best(self, vectors: np.ndarray, depths: np.ndarray, floors: np.ndarray):
+        """Raise the floors by a look at the best cells, then collect whatever reaches them."""
+        depth = depths.max()
+        chosen = self.cells.promising(vectors, np.full_like(depths, depth), FLOOR_PROBES)
+        best = np.full((len(vectors), depth), -np.inf)
+        for rows, _, scores in self._scan(vectors, chosen, depth):
+            best[rows] = np.partition(np.hstack([best[rows], scores]), -depth)[:, -depth:]
         lengths = np.linalg.norm(vectors, axis=1)
-        cuts = np.maximum(_reached_by(scores, depths), floors)
-        # A zero vector ties with everything, so only the lowest ids can win.
-        scores[lengths == 0, depths.max() :] = -np.inf
-        margins = RELATIVE_ERROR * lengths * self.longest
-        rows, items = np.divmod(np.flatnonzero(scores >= (cuts - margins)[:, None]), len(self.ids))
-        # A matrix product's last bit depends on a row's position. This sum's does not, which keeps
-        # equal vectors tied across batches and blocks.
-        exact = np.empty(len(rows))
-        for start in range(0, len(rows), 1 << 14):
-            part = slice(start, start + (1 << 14))
-            exact[part] = (vectors[rows[part]] * self.vectors[items[part]]).sum(axis=1) + 0.0
-        order = np.lexsort((-exact, rows))
-        ranks = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
-        kept = ranks <= depths[rows]
-        return rows[kept], ranks[kept], items[order][kept], exact[order][kept]
-
-
-def _reached_by(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each row, a high value that at least ``count`` of its scores reach.
-
-    Ranking the maxima of a few hundred stripes is much cheaper than ranking the whole row.
-    """
-    stripes = min(scores.shape[1], max(128, 4 * counts.max()))
-    usable = scores.shape[1] // stripes * stripes
-    peaks = scores[:, :usable].reshape(len(scores), -1, stripes).max(axis=1)
-    return np.sort(peaks, axis=1)[np.arange(len(scores)), stripes - counts]
-
-
-def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = 0.5 * (centres**2).sum(axis=1)
-    parts = np.array_split(vectors, 1 + len(vectors) * len(centres) // SCORES_AT_ONCE)
-    return np.concatenate([(part @ centres.T - offsets).argmax(axis=1) for part in parts])
+        floors = np.maximum(floors, best.min(axis=1)) - RELATIVE_ERROR * lengths * self.longest
+
+        wanted = self.cells.reachable(vectors, floors)
+        if self.probes:
+            wanted &= chosen | self.cells.promising(vectors, depths, self.probes)
+        # A zero vector ties with everything, so the lowest ids win without a search.
+        zeros = np.flatnonzero(~vectors.any(axis=1))
+        wanted[zeros] = False
+        found, pending = [(zeros.repeat(depth), np.tile(np.arange(depth), len(zeros)))], 0
+        for rows, items, scores in self._scan(vectors, wanted, depth):
+            row, item = np.divmod(np.flatnonzero(scores >= floors[rows, None]), len(items))
+            found.append((rows[row], items[item]))
+            pending += len(row)
+            if pending > MATRIX_SIZE:
+                found, pending = [self._settle(vectors, depths, found)[:2]], 0
+        return self._settle(vectors, depths, found)
+
+    def _scan(self, vectors: np.ndarray, chosen: np.ndarray, depth: int):
+        """Yield (query rows, items, scores) for the chosen cells, without surplus equal items."""
+        for members, visiting in zip(self.members, chosen.T):
+            if visiting.any():
+                items = members[self.earlier_copies[members] < depth]
+                for rows in in_parts(np.flatnonzero(visiting), len(items)):
+                    yield rows, items, vectors[rows] @ self.vectors[items].T
+
+    def _settle(self, vectors: np.ndarray, depths: np.ndarray, found: list):
+        """Score the found pairs again, sort them and keep each query's best.
+
+        The last bit of a matrix product depends on a row's position. That of this sum does not,
+        which keeps equal vectors tied across batches and blocks.
+        """
+        rows, items = map(np.concatenate, zip(*found))
+        parts = in_parts(np.arange(len(rows)), 32 * vectors.shape[1])
+        scores = np.concatenate(
+            [(vectors[rows[at]] * self.vectors[items[at]]).sum(axis=1) + 0.0 for at in parts]
+        )
+        order = np.lexsort((items, -scores, rows))
+        kept = order[_places(rows[order]) < depths[rows[order]]]
+        return rows[kept], items[kept], scores[kept]
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Number the elements of each run in a sorted array from 0."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each row, how many rows before it are equal to it."""
+    _, groups = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.argsort(groups, kind="stable")
+    return _places(groups[order])[np.argsort(order)]
 
 
 def compress_equations(equations: np.ndarray) -> np.ndarray:

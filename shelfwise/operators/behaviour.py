@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.defaults import WINDOW_DAYS
 from shelfwise.functions import events as measure
 from shelfwise.functions import money
-from shelfwise.functions.documents import string_at, with_document
+from shelfwise.functions.documents import with_strings
 from shelfwise.functions.events import ADD_TO_CART, CORE_TYPES, PURCHASE, VIEW, is_type
 from shelfwise.functions.keys import every_salt, salt
 from shelfwise.functions.times import as_utc, micros, period_number
@@ -122,8 +122,7 @@ def traffic_by_channel(events: DataFrame, run_date: date, days: int = WINDOW_DAY
     """
     channel = ["source", "device", "referrer"]
     visits = (
-        with_document(rolling_window(events, run_date, days), "attributes", "document")
-        .withColumns({key: string_at("document", key) for key in ("device", "referrer")})
+        with_strings(rolling_window(events, run_date, days), "attributes", ["device", "referrer"])
         .groupBy(*channel, "session_id", "user_id")
         .agg(measure.events(), measure.purchases())
     )

@@ -30,6 +30,8 @@ PAIR = ("product_a", "product_b")
 MARK_ORDER = ("offset", "own", "event_id", "product_id")
 CROWDED_SLOT_EVENTS = 1000
 SLICE_MARKS = 256
+# Ordinary cells are shuffled in stretches of 2^5 consecutive slots.
+STRETCH_BITS = 5
 
 
 def co_visitation(
@@ -69,25 +71,16 @@ def pair_counts(
         {
             "slot": period_number("event_ts", limit),
             "offset": F.expr(f"pmod(unix_micros(event_ts), {micros(limit)})"),
+            "roles": F.expr("array(true, false)"),
         }
     )
-    marks = slotted.selectExpr("*", "explode(array(true, false)) AS own").selectExpr(
-        *by,
-        "session_id",
-        "if(own, slot, slot + 1) AS slot",
-        "offset",
-        "own",
-        "if(own, event_id, NULL) AS event_id",
-        "product_id",
-        "1L AS weight",
-    )
-    crowded = slotted.groupBy(*cell).count().where(f"count > {CROWDED_SLOT_EVENTS}").drop("count")
+    crowded = slotted.groupBy(*cell).count().where(f"count > {CROWDED_SLOT_EVENTS}")
     if crowded.isEmpty():
-        pairs = _compare_marks(marks, cell)
+        pairs = _count_ordinary_cells(slotted, cell)
     else:
-        crowded = materialize(crowded.withColumn("slot", F.expr("explode(array(slot, slot + 1))")))
-        pairs = _compare_marks(marks.join(crowded, cell, "left_anti"), cell).unionByName(
-            _count_crowded_cells(marks.join(crowded, cell, "left_semi"), cell)
+        ordinary, crowded = _split_roles(slotted, crowded, cell)
+        pairs = _count_ordinary_cells(ordinary, cell).unionByName(
+            _count_crowded_cells(crowded, cell)
         )
     return pairs.groupBy(*by, *PAIR).agg(F.sum("pairs").alias("co_occurrences"))
 
@@ -118,6 +111,46 @@ def added_pair_counts(
     )
 
 
+def _split_roles(
+    slotted: DataFrame, crowded_slots: DataFrame, cell: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Divide each event's two ``roles`` into those played in ordinary and in crowded cells.
+
+    A crowded slot crowds its own cell and the next. Its neighbours' events thus have one mark in
+    a crowded cell: the carried one in the slot before, and the own one in the slot after.
+    """
+    affected = materialize(
+        crowded_slots.selectExpr(
+            *cell, "stack(4, -1, false, 0, true, 0, false, 1, true) AS (shift, own)"
+        )
+        .withColumn("slot", F.expr("slot + shift"))
+        .groupBy(*cell)
+        .agg(F.collect_set("own").alias("crowded_roles"))
+    )
+    flagged = slotted.join(affected, list(cell), "left")
+    return (
+        flagged.withColumn("roles", F.expr("coalesce(array_except(roles, crowded_roles), roles)")),
+        flagged.where("crowded_roles IS NOT NULL").withColumn("roles", F.col("crowded_roles")),
+    )
+
+
+def _marks(slotted: DataFrame) -> DataFrame:
+    """One mark per role of each event: true for its own cell and false for the next."""
+    return slotted.withColumn("own", F.explode("roles")).withColumns(
+        {"slot": F.expr("if(own, slot, slot + 1)"), "event_id": F.expr("if(own, event_id, NULL)")}
+    )
+
+
+def _count_ordinary_cells(slotted: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Shuffle events rather than marks: only those in a stretch's last slot travel twice."""
+    stretches = f"sequence(slot >> {STRETCH_BITS}, (slot + 1) >> {STRETCH_BITS})"
+    shuffled = slotted.withColumn("stretch", F.explode(F.expr(stretches))).repartition(
+        "session_id", "stretch"
+    )
+    marks = _marks(shuffled).where(f"slot >> {STRETCH_BITS} = stretch")
+    return _compare_marks(marks.selectExpr("*", "1L AS weight"), [*cell, "stretch"]).drop("stretch")
+
+
 def _compare_marks(marks: DataFrame, group: Sequence[str]) -> DataFrame:
     """Pair the marks inside each group, which the caller has bounded in size."""
     return (
@@ -135,9 +168,9 @@ def _compare_marks(marks: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_crowded_cells(marks: DataFrame, cell: Sequence[str]) -> DataFrame:
+def _count_crowded_cells(slotted: DataFrame, cell: Sequence[str]) -> DataFrame:
     """Count cells of any size: among exact copies, inside each slice, and between slices."""
-    merged = marks.groupBy(*cell, *MARK_ORDER).agg(F.count("*").alias("weight"))
+    merged = _marks(slotted).groupBy(*cell, *MARK_ORDER).agg(F.count("*").alias("weight"))
     sliced = with_position(merged, [*cell, *MARK_ORDER]).withColumn(
         "slice", F.expr(f"position div {SLICE_MARKS}")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.documents import string_at, with_document
+from shelfwise.functions.documents import with_strings
 from shelfwise.functions.keys import nulls_last
 
 
@@ -51,8 +51,8 @@ def unlisted_products(events: DataFrame, products: DataFrame) -> DataFrame:
 
 def unlisted_users(events: DataFrame, users: DataFrame) -> DataFrame:
     """Users seen in events but not in the dimension, with their first time and usual device."""
-    described = with_document(_unlisted(events, users, "user_id"), "attributes", "document")
-    per_device = described.groupBy("user_id", string_at("document", "device").alias("device")).agg(
+    described = with_strings(_unlisted(events, users, "user_id"), "attributes", ["device"])
+    per_device = described.groupBy("user_id", "device").agg(
         F.count("*").alias("events"), F.min("event_ts").alias("first_ts")
     )
     return per_device.groupBy("user_id").agg(

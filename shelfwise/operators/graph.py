@@ -1,20 +1,22 @@
 """The co-visitation table as a graph of products.
 
-The iterative jobs are joins and aggregates whose lineage is cut with reliable checkpoints.
+The iterative jobs are joins and aggregates whose lineage is cut in the cluster's shared folder.
 """
 
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import TOP_K
 from shelfwise.operators.ranking import top_n
 from shelfwise.operators.similar import between_different_products, neighbour_lists
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, store
 
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
+STEPS_PER_CHECKPOINT = 4
 MAX_HOPS = 3
 
 
@@ -46,17 +48,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     cost a small multiple of the first (Boegeholz, Brand and Todor, 2020).
     """
     both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
-    edges = materialize(edges)
+    edges = store(edges)
     merges = []
-    for attempt in count():
-        own, other = (f"struct(xxhash64({attempt}, {end}), {end} AS id)" for end in ("node", "other"))
+    for seed in count():
+        own, other = (f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in ("node", "other"))
         leaders = materialize(
             edges.selectExpr(both_ways)
             .groupBy("node")
             .agg(F.expr(f"min(least({own}, {other})).id AS component"))
         )
         merges.append(leaders)
-        edges = materialize(
+        edges = store(
             edges.join(leaders.toDF("a", "new_a"), "a")
             .join(leaders.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
@@ -78,10 +80,12 @@ def product_centrality(
 ) -> DataFrame:
     """Weighted PageRank and degrees of every product on an edge. The scores add up to one.
 
-    What is not passed along an edge in an iteration, be it the undamped part or the score of a
-    product without outgoing edges, is shared evenly by all products.
+    What an iteration does not pass along an edge, be it the undamped part or the score of a product
+    without outgoing edges, is shared evenly by all products. A final score is thus a weighted sum
+    of what an even spread has become after 0, 1, 2, ... steps along the edges. Those steps need no
+    total between them, so several run as one query that shuffles the edges once.
     """
-    edges = materialize(between_different_products(co_visitation))
+    edges = store(between_different_products(co_visitation))
     ends = "stack(2, product_a, co_occurrences, product_b, NULL) AS (product_id, outgoing)"
     nodes = materialize(
         edges.selectExpr(ends)
@@ -92,28 +96,39 @@ def product_centrality(
             F.expr("count_if(outgoing IS NULL) AS in_degree"),
         )
     )
-    node_count = max(nodes.count(), 1)
-    # The weightless loops keep a row for the products that nothing points to.
-    links = materialize(
+    links = store(
         edges.withColumnRenamed("product_a", "product_id")
         .join(nodes, "product_id")
         .select("product_id", "product_b", damping * F.expr("co_occurrences / out_weight"))
-        .union(nodes.where("in_degree = 0").selectExpr("product_id", "product_id", "0D"))
         .toDF("product_id", "target", "weight")
-    )
-    received, even_share = nodes.selectExpr("product_id", "0D AS received"), 1 / node_count
-    for _ in range(iterations):
-        passed = Observation()
-        received = materialize(
-            links.join(received, "product_id")
-            .groupBy(F.col("target").alias("product_id"))
-            .agg(F.expr(f"sum(weight * (received + {even_share!r}D)) AS received"))
-            .observe(passed, F.expr("coalesce(sum(received), 0D) AS total"))
+    ).where("target IS NOT NULL")
+    spread = _spread_evenly(nodes, links, iterations)
+    totals = dict(spread.groupBy("steps").sum("amount").collect())
+    # shares[n] is what each product was handed n iterations before the last.
+    shares = []
+    for _ in range(iterations + 1):
+        moving = sum(share * totals.get(age, 0) for age, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - moving) / totals.get(0, 1))
+    score = F.sum(F.col("amount") * F.lit(shares)[F.col("steps")]).alias("score")
+    return spread.groupBy("product_id").agg(score).join(nodes.drop("out_weight"), "product_id")
+
+
+def _spread_evenly(nodes: DataFrame, links: DataFrame, max_steps: int) -> DataFrame:
+    """Put 1 on every node; return each node's ``amount`` after every number of ``steps``."""
+    latest = nodes.selectExpr("product_id", "1D AS amount", "0 AS steps")
+    saved, unsaved = [latest], []
+    for steps in range(1, max_steps + 1):
+        latest = (
+            links.join(latest, "product_id")
+            .groupBy("target")
+            .agg(F.expr("sum(weight * amount) AS amount"))
+            .selectExpr("target AS product_id", "amount", f"{steps} AS steps")
         )
-        even_share = (1 - passed.get["total"]) / node_count
-    return nodes.join(received, "product_id").select(
-        "product_id", (F.col("received") + even_share).alias("score"), "out_degree", "in_degree"
-    )
+        unsaved.append(latest)
+        if len(unsaved) == STEPS_PER_CHECKPOINT or steps == max_steps:
+            saved.append(store(reduce(DataFrame.union, unsaved)))
+            latest, unsaved = saved[-1].where(f"steps = {steps}"), []
+    return reduce(DataFrame.union, saved)
 
 
 def similar_items_multi_hop(

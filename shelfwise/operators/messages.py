@@ -7,21 +7,24 @@ Parsing is done by Spark's own expressions and no payload can make it fail: an u
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.documents import holds_object, json_at, text_at, with_document
+from shelfwise.functions.documents import computed_once, with_json
 from shelfwise.functions.money import MONEY
 from shelfwise.sources.schemas import DEAD_LETTERS, FACT_EVENTS
 
 TEXT_KEYS = ("user_id", "session_id", "product_id", "event_type", "currency", "source")
 
+# Keys are read as text, or as variants where an absent key, a null and a string must be told apart.
+PAYLOAD_TYPE = "struct<{}, event_id: variant, quantity: variant, attributes: variant>".format(
+    ", ".join(f"{key}: string" for key in (*TEXT_KEYS, "event_ts", "price"))
+)
+
 # What a payload is taken to say when it leaves these keys out.
 DEFAULT_QUANTITY = 1
 DEFAULT_ATTRIBUTES = "{}"
 # JSON values of event_id that mean "no id".
 BLANK_IDS = ('""', "0", "0.0", "false", "[]", "{}")
 
-ISO_DATE_TIME = (
-    r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
-)
+ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 QUANTITY = r"\A[+-]?\d{1,10}\z"
 NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\z"
 # A price may have 18 integer digits.
@@ -34,39 +37,37 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is null for a usable payload, and otherwise the first of ``bad_utf8``,
     ``bad_json``, ``not_object`` and ``bad_value`` that applies.
     """
-    decoded = messages.withColumn("_text", F.expr("try_validate_utf8(cast(payload AS string))"))
-    checked = {"event_ts": _timestamp, "quantity": _quantity, "price": _price}
+    decoded = messages.selectExpr("*", "try_validate_utf8(string(payload)) AS _text")
+    converters = {"event_ts": _timestamp, "quantity": _quantity, "price": _price}
     typed = (
-        with_document(decoded, "_text", "_body")
-        .withColumns({f"_{key}": text_at("_body", key) for key in checked})
-        .withColumns({key: convert(F.col(f"_{key}")) for key, convert in checked.items()})
+        with_json(decoded, "_text", "_json", PAYLOAD_TYPE)
+        .selectExpr("*", "_json.object AS _sent")
+        .selectExpr("*", *(f"string(_sent.{key}) AS _{key}" for key in converters))
+        .selectExpr("*", *(f"{convert(f'_{key}')} AS {key}" for key, convert in converters.items()))
     )
-    misfit = " OR ".join(f"(_{key} IS NOT NULL AND {key} IS NULL)" for key in checked)
-    reason = (
-        F.when(F.expr("_text IS NULL"), "bad_utf8")
-        .when(F.expr("_body IS NULL"), "bad_json")
-        .when(~holds_object("_text"), "not_object")
-        .when(F.expr(misfit), "bad_value")
-    )
-    has_id = ~json_at("_body", "event_id").isin(*BLANK_IDS)
-    lacks_quantity = json_at("_body", "quantity").isNull()
+    misfit = " OR ".join(f"(_{key} IS NOT NULL AND {key} IS NULL)" for key in converters)
+    reason = f"""
+        CASE WHEN _text IS NULL THEN 'bad_utf8'
+             WHEN _json IS NULL THEN 'bad_json'
+             WHEN _sent IS NULL THEN 'not_object'
+             WHEN {misfit} THEN 'bad_value'
+        END"""
+    has_id = ~F.to_json("_sent.event_id").isin(*BLANK_IDS)
     return typed.select(
         *messages.columns,
-        reason.alias("reason"),
-        F.when(has_id, text_at("_body", "event_id")).alias("sent_event_id"),
-        *(text_at("_body", key).alias(key) for key in TEXT_KEYS),
+        F.expr(f"{computed_once(reason)} AS reason"),
+        F.when(has_id, F.expr("string(_sent.event_id)")).alias("sent_event_id"),
+        *(f"_sent.{key}" for key in TEXT_KEYS),
         "event_ts",
         # The date is the one that the client wrote, which need not be the UTC date.
         F.expr("try_cast(left(_event_ts, 10) AS date) AS event_date"),
-        F.when(lacks_quantity, DEFAULT_QUANTITY).otherwise(F.col("quantity")).alias("quantity"),
+        F.expr(f"if(_sent.quantity IS NULL, {DEFAULT_QUANTITY}, quantity) AS quantity"),
         "price",
-        F.coalesce(json_at("_body", "attributes"), F.lit(DEFAULT_ATTRIBUTES)).alias("attributes"),
+        F.coalesce(F.to_json("_sent.attributes"), F.lit(DEFAULT_ATTRIBUTES)).alias("attributes"),
     )
 
 
-def accepted_events(
-    parsed: DataFrame, *keep: str, missing_id: Column | None = None
-) -> DataFrame:
+def accepted_events(parsed: DataFrame, *keep: str, missing_id: Column | None = None) -> DataFrame:
     """The usable rows of `parse_messages` as event rows, preceded by the columns in ``keep``.
 
     Events sent without an id get ``missing_id``, by default a random UUID.
@@ -95,19 +96,18 @@ def message_uuid() -> Column:
     return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
 
 
-def _timestamp(text: Column) -> Column:
+def _timestamp(text: str) -> str:
     """Read an ISO-8601 date-time. Spark's cast needs the seconds, and a zone to mean UTC."""
-    with_seconds = F.when(text.substr(17, 1) == ":", text).otherwise(
-        F.overlay(text, F.lit(":00"), 17, 0)
-    )
-    zone = F.when(text.rlike(r"T[^Z+-]*\z"), "Z").otherwise("")
-    complete = F.concat(F.replace(with_seconds, F.lit(","), F.lit(".")), zone)
-    return F.when(text.rlike(ISO_DATE_TIME), complete.try_cast("timestamp"))
+    with_seconds = f"overlay({text} PLACING if(substr({text}, 17, 1) = ':', '', ':00') FROM 17 FOR 0)"
+    zone = f"if(trim('0123456789:.,' FROM substr({text}, 12)) = '', 'Z', '')"
+    value = f"try_cast(replace({with_seconds}, ',', '.') || {zone} AS timestamp)"
+    return f"if({text} RLIKE r'{ISO_DATE_TIME}', {value}, NULL)"
 
 
-def _quantity(text: Column) -> Column:
-    return F.when(text.rlike(QUANTITY), text.try_cast("bigint"))
+def _quantity(text: str) -> str:
+    return f"if({text} RLIKE r'{QUANTITY}', try_cast({text} AS bigint), NULL)"
 
 
-def _price(text: Column) -> Column:
-    return F.when(text.rlike(NUMBER), text.try_cast(ACCEPTED_PRICE).cast(MONEY))
+def _price(text: str) -> str:
+    value = f"cast(try_cast({text} AS {ACCEPTED_PRICE}) AS {MONEY})"
+    return f"if({text} RLIKE r'{NUMBER}', {value}, NULL)"

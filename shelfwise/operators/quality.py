@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import WINDOW_DAYS
-from shelfwise.functions.documents import with_document, with_entries
+from shelfwise.functions.documents import with_entries
 from shelfwise.functions.events import CORE_TYPES
 from shelfwise.functions.times import as_utc, calendar, utc_date
 from shelfwise.operators.windows import window_start
@@ -150,9 +150,8 @@ def event_checks(
 
 def attribute_profile(events: DataFrame) -> DataFrame:
     """Which top-level keys and JSON types occur in the free-form attributes, and when."""
-    documents = with_document(events.select("event_date", "attributes"), "attributes", "document")
     return (
-        with_entries(documents, "document")
+        with_entries(events, "attributes")
         .groupBy(F.col("key").alias("attribute_key"), "json_type")
         .agg(
             F.count("*").alias("events"),

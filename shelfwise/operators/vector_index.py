@@ -1,12 +1,14 @@
 """An inverted-file index that spreads a large set of vectors over the cluster.
 
-Items are grouped into *cells* of similar vectors. A query is sent only to the cells that can hold
-its best matches, and each task scores one bounded block of a cell against one bounded lane of its
-visitors. Only a few numbers per cell ever leave the executors, beside the bounded sample from
-which the cell centres are drawn. The centres steer the work but never decide an exact result.
+Items are grouped into *cells* of similar vectors. A query is shuffled only to the cells that can
+hold its best matches, and each task scores one bounded *block* of a cell against one bounded
+*lane* of its visitors. Only a few numbers per cell ever leave the executors, beside the bounded
+samples from which the centres are drawn. These steer the work but never decide an exact result.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,149 +17,108 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import every_salt, salt
 from shelfwise.functions.matrices import (
-    MATCH_SCHEMA,
-    SCORES_AT_ONCE,
+    MATCH_COLUMNS,
+    SAMPLED_ITEMS_PER_CELL,
+    SAMPLED_QUERIES,
+    Cells,
     ItemBlock,
-    nearest_centre,
-    to_lists,
+    fit_centres,
+    in_parts,
+    place,
     to_matrix,
 )
 from shelfwise.sources.scratch import materialize
 
-MATCH_COLUMNS = "query string, wanted bigint, rank int, item string, score double"
-
+CELL_ITEMS = 50_000
 MAX_CELLS = 4096
-SAMPLED_ITEMS_PER_CELL = 48
-SAMPLED_QUERIES = 1000
-CENTRE_ITERATIONS = 8
-BLOCK_ITEMS = 50_000
-LANE_QUERIES = 50_000
-# Added to every upper bound, relative to its size, to cover floating-point error.
-BOUND_MARGIN = 1e-9
+MIN_SAMPLED_ITEMS = 20_000
+BLOCK_ITEMS = 150_000
+LANE_QUERIES = 100_000
 
 
 class VectorIndex:
     """Index (item, vector) rows for queries like the given (query, vector) rows. Built at once."""
 
     def __init__(self, items: DataFrame, item_count: int, queries: DataFrame):
-        cells = min(MAX_CELLS, math.ceil(math.sqrt(item_count)))
-        self._item_sample = _sample(items, "item", cells * SAMPLED_ITEMS_PER_CELL, item_count)
+        count = min(MAX_CELLS, math.ceil(item_count / CELL_ITEMS))
+        sampled = max(MIN_SAMPLED_ITEMS, count * SAMPLED_ITEMS_PER_CELL)
+        self._item_sample = _sample(items, "item", sampled, item_count)
         self._query_sample = _sample(queries, "query", SAMPLED_QUERIES)
-        self._typical_query = self._query_sample.mean(axis=0)
-        self._centres = _fit_centres(self._item_sample, cells)
-        self._items = materialize(
-            items.select("item", "vector", self._placement().alias("at")).select(
-                "item", "vector", "at.*"
-            )
-        )
-        summary = self._items.groupBy("cell").agg(F.count("*"), F.max("distance"), F.max("lift"))
-        self._sizes, self._radii, self._lifts = self._per_cell(summary)
+        centres, typical = fit_centres(self._item_sample, count), self._query_sample.mean(axis=0)
 
-    def likely_matches(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Match each query in its ``probes`` most promising cells, or more to fill its depth."""
-        centres, sizes = self._centres, self._sizes
+        @F.arrow_udf("cell int, distance double, lift double")
+        def placement(vectors: pa.Array) -> pa.Array:
+            figures = place(to_matrix(vectors), centres, typical)
+            return pa.StructArray.from_arrays(figures, ["cell", "distance", "lift"])
 
-        def choose(vectors: np.ndarray, depths: np.ndarray) -> np.ndarray:
-            order = np.argsort(-vectors @ centres.T, axis=1, kind="stable")
-            before = sizes[order].cumsum(axis=1) - sizes[order]
-            taken = (before < depths[:, None]) | (np.arange(len(centres)) < probes)
-            chosen = np.empty_like(taken)
-            np.put_along_axis(chosen, order, taken, axis=1)
-            return chosen
+        placed = items.withColumn("placement", placement("vector"))
+        self._items = materialize(placed.select("item", "vector", "placement.*"))
+        summary = self._items.groupBy("cell").agg(F.count("*"), F.max("distance"), F.max("lift"))
+        self._cells = Cells(centres, typical, *_per_cell(summary, len(centres)))
 
-        return self._match_in_cells(queries, choose, "depth")
+    def first_look(self, queries: DataFrame) -> DataFrame:
+        """Match each query in its most promising cell, or in as many as fill its depth."""
+        return self._match(queries, partial(self._cells.promising, probes=1), "depth")
 
     def matches_above_floor(self, queries: DataFrame) -> DataFrame:
-        """Match each query in every cell that could hold a score reaching its ``floor``.
-
-        With ``m`` the typical query and ``c`` a cell's centre, an item ``x`` of that cell scores
-        ``q.c + m.(x - c) + (q - m).(x - c)``. The cell's lift bounds the second term and its
-        radius the third, so skipped cells cannot change the result.
-        """
-        centres, typical = self._centres, self._typical_query
-        radii, lifts = self._radii, self._lifts
-        reach = np.linalg.norm(centres, axis=1) + radii
-
-        def choose(vectors: np.ndarray, floors: np.ndarray) -> np.ndarray:
-            unusual = np.linalg.norm(vectors - typical, axis=1)[:, None]
-            margin = BOUND_MARGIN * (unusual + np.linalg.norm(typical)) * reach
-            return vectors @ centres.T + lifts + unusual * radii + margin >= floors[:, None]
+        """Match each query in every cell that could hold a score reaching its ``floor``."""
+        return self._match(queries, self._cells.reachable, "floor")
 
-        return self._match_in_cells(queries, choose, "floor")
+    def likely_matches(self, queries: DataFrame, recall: float, k: int) -> DataFrame:
+        """Match each query in enough cells to find a ``recall`` share of the true top ``k``.
 
-    def probes_for(self, recall: float, k: int) -> int:
-        """How many cells a query must visit to find that share of its top ``k``, by the samples.
-
-        Neighbours within a sample lie further apart than in the whole, so this errs on the safe
-        side.
+        The loss is shared between the choice of cells and the search inside them. Neighbours in a
+        sample lie further apart than in the whole, so the estimate errs on the safe side.
         """
-        k = min(k, len(self._item_sample))
-        cells = nearest_centre(self._item_sample, self._centres)
-        needed = []
-        for query in self._query_sample:
-            turns = np.argsort(np.argsort(-self._centres @ query, kind="stable"))
-            needed.append(turns[cells[np.argpartition(self._item_sample @ query, -k)[-k:]]])
-        return int(np.quantile(needed, recall, method="higher")) + 1
-
-    def _placement(self) -> Column:
-        centres, typical = self._centres, self._typical_query
+        share = math.sqrt(recall)
+        probes = self._cells.probes_for(share, k, self._query_sample, self._item_sample)
+        return self._match(queries, partial(self._cells.promising, probes=probes), "depth", share)
 
-        @F.arrow_udf("cell int, distance double, lift double")
-        def place(vectors: pa.Array) -> pa.Array:
-            matrix = to_matrix(vectors)
-            cells = nearest_centre(matrix, centres)
-            residuals = matrix - centres[cells]
-            return pa.StructArray.from_arrays(
-                [cells.astype(np.int32), np.linalg.norm(residuals, axis=1), residuals @ typical],
-                ["cell", "distance", "lift"],
-            )
-
-        return place("vector")
-
-    def _match_in_cells(self, queries: DataFrame, choose, setting: str) -> DataFrame:
-        """Send each query to the cells that ``choose`` picks from its vector and ``setting``."""
-        filled = self._sizes > 0
-        step = max(1, SCORES_AT_ONCE // len(filled))
+    def _match(
+        self, queries: DataFrame, choose: Callable, setting: str, recall: float | None = None
+    ) -> DataFrame:
+        """Send each query to the cells that ``choose`` marks for its vector and ``setting``."""
+        sizes = self._cells.sizes
 
         @F.arrow_udf("array<int>")
         def route(vectors: pa.Array, settings: pa.Array) -> pa.Array:
             matrix, values = to_matrix(vectors), settings.to_numpy()
-            parts = (slice(start, start + step) for start in range(0, len(matrix), step))
-            return to_lists(np.vstack([choose(matrix[at], values[at]) for at in parts]) & filled)
+            parts = in_parts(np.arange(len(matrix)), len(sizes))
+            chosen = np.vstack([choose(matrix[part], values[part]) for part in parts])
+            offsets = np.append(0, chosen.sum(axis=1).cumsum())
+            return pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32))
 
         def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             if not visitors.num_rows or not residents.num_rows:
-                return MATCH_SCHEMA.empty_table()
-            return pa.Table.from_batches(map(ItemBlock(residents).match, visitors.to_batches()))
+                return pa.table({})
+            (lane,) = visitors.combine_chunks().to_batches()
+            return pa.Table.from_batches(ItemBlock(residents, lane, recall).match(lane))
 
         routed = materialize(queries.withColumn("cells", route("vector", setting)))
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
-        (visitors,) = self._per_cell(visits.groupBy("cell").count())
-        blocks, lanes = _parts(self._sizes, BLOCK_ITEMS), _parts(visitors, LANE_QUERIES)
+        (visitors,) = _per_cell(visits.groupBy("cell").count(), len(sizes))
+        block_counts, lane_counts = np.ceil(sizes / BLOCK_ITEMS), np.ceil(visitors / LANE_QUERIES)
+        blocks, lanes = _of_cell(block_counts), _of_cell(lane_counts)
         visits = visits.withColumn("lane", salt(["query"], lanes))
         items = self._items.select("item", "vector", "cell", salt(["item"], blocks).alias("block"))
         # Scoring is heavy for its bytes, so Spark must not merge these tasks by size.
-        tasks = max(
-            queries.sparkSession.sparkContext.defaultParallelism,
-            int(visitors @ np.ceil(self._sizes / BLOCK_ITEMS)) // (10 * LANE_QUERIES),
-        )
-        tile = ["cell", "block", "lane"]
+        tile, tasks = ["cell", "block", "lane"], max(1, int(block_counts @ lane_counts))
         left = visits.withColumn("block", every_salt(blocks)).repartition(tasks, *tile)
         right = items.withColumn("lane", every_salt(lanes)).repartition(tasks, *tile)
         return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(match, MATCH_COLUMNS)
 
-    def _per_cell(self, summary: DataFrame) -> np.ndarray:
-        """Collect at most `MAX_CELLS` rows of (cell, figures...) as one array per figure."""
-        figures = np.zeros((len(self._centres), len(summary.columns) - 1))
-        for cell, *values in summary.collect():
-            figures[cell] = values
-        return figures.T
 
+def _per_cell(summary: DataFrame, cells: int) -> np.ndarray:
+    """Collect at most `MAX_CELLS` rows of (cell, figures...) as one array per figure."""
+    figures = np.zeros((cells, len(summary.columns) - 1))
+    for cell, *values in summary.collect():
+        figures[cell] = values
+    return figures.T
 
-def _parts(counts: np.ndarray, part_size: int) -> Column:
-    """How many parts of ``part_size`` the count of the row's cell needs."""
-    parts = np.maximum(1, np.ceil(counts / part_size)).astype(int)
-    return F.expr(f"array({', '.join(map(str, parts))})[cell]")
+
+def _of_cell(counts: np.ndarray) -> Column:
+    """The entry of ``counts`` for the row's cell, and at least one."""
+    return F.expr(f"array({', '.join(str(max(1, int(count))) for count in counts)})[cell]")
 
 
 def _sample(rows: DataFrame, key: str, size: int, total: int | None = None) -> np.ndarray:
@@ -166,14 +127,3 @@ def _sample(rows: DataFrame, key: str, size: int, total: int | None = None) -> n
     if total is not None:
         rows = rows.where(draw <= 2 * size / total)
     return to_matrix(rows.orderBy(draw).limit(size).select("vector").toArrow()["vector"])
-
-
-def _fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
-    """A few steps of k-means. A centre that attracts nothing stays where it is."""
-    centres = sample[:cells].copy()
-    for _ in range(CENTRE_ITERATIONS):
-        nearest = nearest_centre(sample, centres)
-        sums, counts = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
-        np.add.at(sums, nearest, sample)
-        np.divide(sums, counts[:, None], out=centres, where=counts[:, None] > 0)
-    return centres

@@ -1,8 +1,9 @@
 """Each query vector's best items by dot product, without a row for every (query, item) pair.
 
-Scores live only inside a task's matrix product; just the winners become rows. Items whose counted
-size is small are broadcast. Beyond that they stay distributed in a `VectorIndex`, where a first
-look at each query's best cells sets a floor that rules out most of the others.
+Scores live only inside a task's matrix products, and just the winners become rows. Similar items
+are grouped into cells. A first look at a query's best cells sets a floor, and an upper bound per
+cell then rules out those that cannot reach it, which keeps the result exact. Items whose measured
+size is small are broadcast; beyond that they stay distributed in a `VectorIndex`.
 """
 
 from collections.abc import Iterator
@@ -12,13 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import TOP_K
-from shelfwise.functions.matrices import ItemBlock
+from shelfwise.functions.matrices import MATCH_COLUMNS, ItemBlock
 from shelfwise.operators.ranking import top_n
-from shelfwise.operators.vector_index import MATCH_COLUMNS, VectorIndex
+from shelfwise.operators.vector_index import VectorIndex
 from shelfwise.sources.scratch import materialize
 
-MAX_BROADCAST_BYTES = 32 << 20
-FLOOR_PROBES = 2
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def best_matches(
@@ -55,8 +55,8 @@ def best_matches(
             matches = matches.join(excluded, ["query", "item"], "left_anti")
         return _rank(matches, k)
 
-    if recall is None and item_bytes <= MAX_BROADCAST_BYTES:
-        matches = _match_broadcast(queries, items)
+    if item_bytes <= MAX_BROADCAST_BYTES:
+        matches = _match_broadcast(queries, items, recall)
         if skip_self or excluded is not None:
             matches = finish(matches)
         return matches.select("query", "rank", "item", "score")
@@ -66,15 +66,13 @@ def best_matches(
         return _no_matches(queries)
     index = VectorIndex(items, item_count, queries)
     if recall is None:
-        first_look = finish(index.likely_matches(queries, FLOOR_PROBES))
-        floors = first_look.where("rank = wanted").select("query", "score")
+        floors = finish(index.first_look(queries)).where("rank = wanted").select("query", "score")
         raised = queries.join(floors, "query", "left").withColumn(
             "floor", F.coalesce("score", "floor")
         )
         matches = index.matches_above_floor(raised.drop("score"))
     else:
-        typical_k = k if isinstance(k, int) else TOP_K
-        matches = index.likely_matches(queries, index.probes_for(recall, typical_k + skip_self))
+        matches = index.likely_matches(queries, recall, k if isinstance(k, int) else TOP_K)
     return finish(matches).select("query", "rank", "item", "score")
 
 
@@ -98,13 +96,15 @@ def _with_depth(
     )
 
 
-def _match_broadcast(queries: DataFrame, items: DataFrame) -> DataFrame:
+def _match_broadcast(queries: DataFrame, items: DataFrame, recall: float | None) -> DataFrame:
     context = queries.sparkSession.sparkContext
     shared = context.broadcast(items.toArrow())
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = ItemBlock(shared.value)
-        return (block.match(batch) for batch in batches if batch.num_rows)
+        block = None
+        for batch in filter(len, batches):
+            block = block or ItemBlock(shared.value, batch, recall)
+            yield from block.match(batch)
 
     return queries.repartition(context.defaultParallelism, "query").mapInArrow(match, MATCH_COLUMNS)
 

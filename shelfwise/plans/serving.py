@@ -1,4 +1,8 @@
-"""Writing the tables that a shop front reads its recommendations from."""
+"""Writing the tables that a shop front reads its recommendations from.
+
+A clustered write reads its input twice, once to find the key ranges. Lists are costly to compute,
+so they are checkpointed first.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +12,7 @@ from shelfwise.operators.factor_model import FactorModel
 from shelfwise.operators.recommend import recommend_blended
 from shelfwise.operators.similar import similar_items_with_fallback
 from shelfwise.sources import schemas
+from shelfwise.sources.scratch import materialize
 from shelfwise.sources.tables import Table
 from shelfwise.sources.warehouse import Warehouse
 
@@ -17,7 +22,7 @@ def write_user_recommendations(
 ) -> Table:
     """Replace ``user_recommendations`` with the top ``k`` of every user of the model."""
     lists = model.top_products(k=k, recall=recall)
-    return warehouse.table(schemas.USER_RECOMMENDATIONS).replace(lists)
+    return warehouse.table(schemas.USER_RECOMMENDATIONS).replace(materialize(lists))
 
 
 def write_blended_recommendations(
@@ -31,7 +36,7 @@ def write_blended_recommendations(
 ) -> Table:
     """Replace ``blended_recommendations`` with a list for each of ``users``, warm or cold."""
     lists = recommend_blended(users, model, ratings, popularity, alpha, top_k)
-    return warehouse.table(schemas.BLENDED_RECOMMENDATIONS).replace(lists)
+    return warehouse.table(schemas.BLENDED_RECOMMENDATIONS).replace(materialize(lists))
 
 
 def write_similar_products(
@@ -43,7 +48,7 @@ def write_similar_products(
 ) -> Table:
     """Replace ``similar_products`` with a list for every product of the catalogue."""
     lists = similar_items_with_fallback(products, co_visitation, popularity, k)
-    return warehouse.table(schemas.SIMILAR_PRODUCTS).replace(lists)
+    return warehouse.table(schemas.SIMILAR_PRODUCTS).replace(materialize(lists))
 
 
 def write_responses(

@@ -41,3 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the optimizer then knows.
+
+    A checkpoint keeps the size estimate of its plan. In a loop of joins those estimates multiply
+    until planning takes longer than the work.
+    """
+    path = new_location(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
