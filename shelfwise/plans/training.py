@@ -149,7 +149,7 @@ def train_ranker(
         candidates, events, source.users(), source.products(), as_of
     )
     ranker = reranking.fit_ranker(reranking.with_engagement(described, events, as_of))
-    ranker.save(f"{target.model_path(RANKER_NAME)}/{cutoff}")
+    ranker.write().overwrite().save(f"{target.model_path(RANKER_NAME)}/{cutoff}")
     return ranker
 
 

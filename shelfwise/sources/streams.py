@@ -13,6 +13,8 @@ MAX_BATCH_RECORDS = 50_000_000
 
 def parquet_stream(spark: SparkSession, path: str, spec: TableSpec = RAW_MESSAGES) -> DataFrame:
     """Follow a folder into which Parquet files are dropped, or read one file as a stream."""
+    if not path:
+        raise ValueError("a stream needs the path of its source")
     if FileSystem(spark, path).is_file(path):
         # Spark takes a plain path for a folder, but accepts a pattern that matches one file.
         folder, slash, name = path.rpartition("/")

@@ -11,6 +11,8 @@ class Warehouse:
     """Tables live at ``<root>/<name>.parquet``, as a single file or as a folder of files."""
 
     def __init__(self, spark: SparkSession, root: str):
+        if not root:
+            raise ValueError("a warehouse needs the path of its folder")
         self.spark = spark
         self.root = str(root).rstrip("/")
 
