@@ -198,15 +198,3 @@ def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     _, groups = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
     order = np.argsort(groups, kind="stable")
     return _places(groups[order])[np.argsort(order)]
-
-
-def compress_equations(equations: np.ndarray) -> np.ndarray:
-    """At most as many rows as columns that pose the same least-squares problem."""
-    return np.linalg.qr(equations, mode="r") if len(equations) > equations.shape[1] else equations
-
-
-def solve_ridge(equations: np.ndarray, l2: float) -> tuple[np.ndarray, float]:
-    """Minimize ``|Ax - b|^2 + l2 |x|^2`` for rows ``[A b]``; return ``x`` and the minimum."""
-    inputs, targets = equations[:, :-1], equations[:, -1]
-    solution = np.linalg.solve(inputs.T @ inputs + l2 * np.eye(inputs.shape[1]), inputs.T @ targets)
-    return solution, float(((inputs @ solution - targets) ** 2).sum() + l2 * solution @ solution)

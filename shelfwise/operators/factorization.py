@@ -1,9 +1,9 @@
 """Fitting the matrix factorization with MLlib's alternating least squares.
 
-ALS wants integer ids and solves each id in one task. String ids are therefore numbered by a
-distributed sort, which cannot collide as hashes would. An id with very many explicit ratings is
-dealt over several numbers whose vectors are averaged afterwards: ALS scales its regularization
-by the number of ratings, so every large random share of them estimates the same vector.
+MLlib wants integer ids, so string ids are numbered by a distributed sort, which cannot collide as
+hashes would. It also solves each id in one task, so the ratings of a hot id are dealt over several
+numbers, its *shares*. In that case MLlib only gets the model close: the last iterations solve the
+same equations for whole ids, with each id's work spread over as many tasks as it needs.
 """
 
 import math
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.defaults import FACTORS, L2_REGULARIZATION, MAX_ITERATIONS
 from shelfwise.functions.keys import every_salt, salt
+from shelfwise.operators.least_squares import gather_equations, solve_ridge
 from shelfwise.operators.ranking import with_position
 from shelfwise.sources.schemas import MODEL_FACTORS
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, store
 
 KINDS = ("user", "product")
-MAX_RATINGS_PER_NUMBER = 500_000
+MAX_RATINGS_PER_NUMBER = 2_000_000
+WHOLE_ID_ITERATIONS = 2
 # ALS blocks are added for parallelism above the first size, and for memory above the second.
 MIN_BLOCK_RATINGS = 5_000
 MAX_BLOCK_RATINGS = 5_000_000
@@ -35,6 +37,9 @@ class TrainingSettings:
     seed: int = 42
 
 
+DEFAULT_SETTINGS = TrainingSettings()
+
+
 class TrainingSet:
     """(user, product, rating) rows, numbered and checkpointed once for any number of fits.
 
@@ -52,59 +57,92 @@ class TrainingSet:
             )
         # The serial number tells copies of a row apart; the checkpoint fixes it across retries.
         ratings = materialize(ratings.withColumn("serial", F.monotonically_increasing_id()))
-        self._numbers = self._number_ids(ratings)
+        self._ids = _number_ids(ratings)
+        self.rows, self._has_hot_ids = self._ids.selectExpr(
+            "coalesce(sum(rows) FILTER (WHERE kind = 'user'), 0)", "any(shares > 1)"
+        ).first()
         for kind in KINDS:
-            first_numbers = self._numbers.where(f"kind = '{kind}' AND share = 0").selectExpr(
-                f"id AS {kind}_id", "number", "shares"
+            numbers = self._ids.where(f"kind = '{kind}'").selectExpr(
+                f"id AS {kind}_id", f"number AS {kind}", "shares"
             )
+            share = F.col(kind) + salt(["serial", kind], F.col("shares"))
             ratings = (
-                ratings.join(first_numbers, f"{kind}_id")
-                .withColumn(kind, F.col("number") + salt(["serial", "number"], F.col("shares")))
-                .drop(f"{kind}_id", "number", "shares")
+                ratings.join(numbers, f"{kind}_id")
+                .withColumn(f"{kind}_share", share)
+                .drop(f"{kind}_id", "shares")
             )
-        self._ratings = materialize(ratings.select(*KINDS, "rating"))
-        self.rows = self._ratings.count()
+        self._ratings = materialize(ratings.drop("serial", "ratings"))
 
-    def fit(self, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    def fit(self, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
         """Fit a model and return one (kind, id, ratings, factors) row per user and product."""
-        spark = self._ratings.sparkSession
         if not self.rows:
-            return spark.createDataFrame([], MODEL_FACTORS.ddl)
-        blocks = self._blocks(spark.sparkContext.defaultParallelism)
+            return self._ratings.sparkSession.createDataFrame([], MODEL_FACTORS.ddl)
+        last = min(WHOLE_ID_ITERATIONS, settings.max_iterations) if self._has_hot_ids else 0
+        users, products = self._fit_shares(settings, settings.max_iterations - last)
+        for _ in range(last):
+            products = self._solve_whole_ids("product", "user", users, settings)
+            users = self._solve_whole_ids("user", "product", products, settings)
+        return self._ids.join(users.union(products), "number").selectExpr(
+            "kind", "id", "ratings", "vector AS factors"
+        )
+
+    def _fit_shares(self, settings: TrainingSettings, iterations: int) -> list[DataFrame]:
+        """The (number, vector) rows of the users' and of the products' shares."""
+        cores = self._ratings.sparkSession.sparkContext.defaultParallelism
+        for_speed = min(cores, MAX_BLOCKS_FOR_PARALLELISM, self.rows / MIN_BLOCK_RATINGS)
+        blocks = math.ceil(max(for_speed, self.rows / MAX_BLOCK_RATINGS))
         fitted = ALS(
             rank=settings.factors,
             regParam=settings.l2,
-            maxIter=settings.max_iterations,
+            maxIter=iterations,
             implicitPrefs=self.implicit,
             seed=settings.seed,
-            userCol="user",
-            itemCol="product",
+            userCol="user_share",
+            itemCol="product_share",
             numUserBlocks=blocks,
             numItemBlocks=blocks,
         ).fit(self._ratings)
-        vectors = fitted.userFactors.union(fitted.itemFactors).withColumnRenamed("id", "number")
-        means = ", ".join(f"avg(features[{index}])" for index in range(settings.factors))
-        return (
-            self._numbers.join(vectors, "number")
-            .groupBy("kind", "id", "ratings")
-            .agg(F.expr(f"array({means}) AS factors"))
-        )
+        return [
+            factors.selectExpr("id AS number", "cast(features AS array<double>) AS vector")
+            for factors in (fitted.userFactors, fitted.itemFactors)
+        ]
 
-    def _number_ids(self, ratings: DataFrame) -> DataFrame:
-        """One row per share of each id; the shares of an id have consecutive numbers."""
-        # A share of implicit feedback would take the other shares' pairs for negatives.
-        shares = "1" if self.implicit else f"ceil(ratings / {MAX_RATINGS_PER_NUMBER})"
-        ids = (
-            ratings.selectExpr(
-                "stack(2, 'user', user_id, 'product', product_id) AS (kind, id)", "ratings"
-            )
-            .groupBy("kind", "id")
-            .agg(F.sum("ratings").alias("ratings"))
-            .withColumn("shares", F.expr(shares))
-            .withColumn("share", every_salt(F.col("shares")))
+    def _solve_whole_ids(
+        self, kind: str, other: str, fixed: DataFrame, settings: TrainingSettings
+    ) -> DataFrame:
+        """Half an iteration: the best vector of each id of one kind, given the other kind's."""
+        partners = fixed.join(self._ids, "number", "left_semi").toDF("partner", "vector")
+        pairs = self._ratings.groupBy(F.col(kind).alias("key"), F.col(other).alias("partner"))
+        equations = F.col("equations")
+        if self.implicit:
+            # All pairs share the equation "0, with weight 1". A rated pair adds what turns that
+            # into "1, with weight 1 + rating".
+            rated = pairs.agg(F.expr("sum(rating) weight"), F.expr("1 + 1 / sum(rating) target"))
+            unrated = partners.selectExpr("*", "0 AS key", "0D AS target", "1 AS weight")
+            common = materialize(gather_equations(unrated, settings.factors).select("equations"))
+            equations = F.concat(equations, common.scalar())
+        else:
+            rated = pairs.agg(F.expr("count(*) weight"), F.expr("avg(rating) target"))
+        # MLlib scales the regularization by an id's number of rows.
+        fit = solve_ridge(equations, settings.l2 * F.col("rows"), settings.factors)
+        return store(
+            gather_equations(rated.join(partners, "partner"), settings.factors)
+            .withColumnRenamed("key", "number")
+            .join(self._ids, "number")
+            .select("number", fit["solution"].alias("vector"))
         )
-        return with_position(ids, ["kind", "id", "share"]).withColumnRenamed("position", "number")
 
-    def _blocks(self, parallelism: int) -> int:
-        for_speed = min(parallelism, MAX_BLOCKS_FOR_PARALLELISM, self.rows / MIN_BLOCK_RATINGS)
-        return math.ceil(max(for_speed, self.rows / MAX_BLOCK_RATINGS))
+
+def _number_ids(ratings: DataFrame) -> DataFrame:
+    """Give each id as many consecutive numbers as it has ``shares``, starting with ``number``."""
+    ids = (
+        ratings.selectExpr(
+            "stack(2, 'user', user_id, 'product', product_id) AS (kind, id)", "ratings"
+        )
+        .groupBy("kind", "id")
+        .agg(F.sum("ratings").alias("ratings"), F.count("*").alias("rows"))
+        .withColumn("shares", F.expr(f"ceil(rows / {MAX_RATINGS_PER_NUMBER})"))
+        .withColumn("share", every_salt(F.col("shares")))
+    )
+    numbered = with_position(ids, ["kind", "id", "share"])
+    return numbered.where("share = 0").withColumnRenamed("position", "number")

@@ -1,16 +1,11 @@
 """Vectors for users who appeared after training, fitted against the fixed product vectors."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import L2_REGULARIZATION
-from shelfwise.functions.keys import salt
-from shelfwise.functions.matrices import compress_equations, solve_ridge
 from shelfwise.operators.factor_model import FactorModel
-
-CHUNK_PRODUCTS = 20_000
+from shelfwise.operators.least_squares import gather_equations, solve_ridge
 
 
 def fold_in_users(
@@ -19,48 +14,28 @@ def fold_in_users(
     """Solve one ridge regression per rated user whom the model lacks.
 
     ``embedding`` minimizes the squared error over the user's ratings of known products plus
-    ``l2`` times its squared length, and ``objective`` is that minimum.
-
-    Repeated ratings of a product become one weighted equation. A user's equations are gathered in
-    bounded chunks, each of which shrinks to a square matrix before the chunks meet.
+    ``l2`` times its squared length, and ``objective`` is that minimum. Repeated ratings of a
+    product become one equation for their mean, weighted by their number.
     """
-    width = model.size + 1
-
-    @F.pandas_udf("array<double>")
-    def compress(chunks: pd.Series) -> pd.Series:
-        return chunks.map(lambda flat: compress_equations(np.reshape(flat, (-1, width))).ravel())
-
-    @F.pandas_udf("embedding array<double>, minimum double")
-    def solve(systems: pd.Series) -> pd.DataFrame:
-        solved = [solve_ridge(np.reshape(flat, (-1, width)), l2) for flat in systems]
-        return pd.DataFrame(solved, columns=["embedding", "minimum"])
-
-    pairs = (
+    equations = (
         ratings.groupBy("user_id", "product_id")
         .agg(
-            F.expr("count(*) AS ratings"),
-            F.expr("avg(rating) AS mean_rating"),
+            F.expr("count(*) AS weight"),
+            F.expr("avg(rating) AS target"),
             # The error that remains even if the mean is predicted exactly.
             F.expr("var_pop(rating) * count(*) AS scatter"),
         )
         .join(model.users.select("user_id"), "user_id", "left_anti")
+        .join(model.products.selectExpr("product_id", "embedding AS vector"), "product_id")
+        .withColumnsRenamed({"user_id": "key", "product_id": "partner"})
     )
-    chunks = pairs.groupBy("user_id").agg(F.expr(f"ceil(count(*) / {CHUNK_PRODUCTS}) AS chunks"))
-    equation = "transform(array_append(embedding, mean_rating), x -> x * sqrt(ratings))"
-    gathered = [
-        F.expr("flatten(collect_list(equations)) AS equations"),
-        F.expr("sum(ratings) AS ratings"),
-        F.expr("sum(scatter) AS scatter"),
-    ]
     return (
-        pairs.join(chunks.where("chunks > 1"), "user_id", "left")
-        .join(model.products.select("product_id", "embedding"), "product_id")
-        .withColumn("equations", F.expr(equation))
-        .groupBy("user_id", salt(["product_id"], F.expr("coalesce(chunks, 1)")))
-        .agg(*gathered)
-        .withColumn("equations", compress("equations"))
-        .groupBy("user_id")
-        .agg(*gathered)
-        .withColumn("fit", solve("equations"))
-        .selectExpr("user_id", "ratings", "fit.embedding", "fit.minimum + scatter AS objective")
+        gather_equations(equations, model.size, "weight", "scatter")
+        .withColumn("fit", solve_ridge(F.col("equations"), F.lit(l2), model.size))
+        .selectExpr(
+            "key AS user_id",
+            "weight AS ratings",
+            "fit.solution AS embedding",
+            "fit.minimum + scatter AS objective",
+        )
     )

@@ -13,7 +13,7 @@ from shelfwise.functions.times import as_utc
 from shelfwise.operators import evaluation, reranking
 from shelfwise.operators.dimensions import distinct_ids
 from shelfwise.operators.factor_model import FactorModel
-from shelfwise.operators.factorization import TrainingSet, TrainingSettings
+from shelfwise.operators.factorization import DEFAULT_SETTINGS, TrainingSet, TrainingSettings
 from shelfwise.operators.ratings import train_and_holdout
 from shelfwise.operators.windows import known_by
 from shelfwise.plans.concurrency import run_together
@@ -54,7 +54,7 @@ def train(
     store: ModelStore,
     ratings: DataFrame,
     run_date: date,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = DEFAULT_SETTINGS,
     implicit: bool = False,
 ) -> FactorModel:
     """Fit a model, put it into service as the version of ``run_date`` and load it back."""
@@ -64,7 +64,7 @@ def train(
 
 
 def evaluate_ratings(
-    warehouse: Warehouse, ratings: DataFrame, settings: TrainingSettings = TrainingSettings()
+    warehouse: Warehouse, ratings: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Fit on the training split, store ``rating_metrics`` and return the holdout predictions."""
     train_ratings, holdout = train_and_holdout(ratings)
@@ -78,7 +78,7 @@ def evaluate_ranking(
     warehouse: Warehouse,
     ratings: DataFrame,
     k: int = TOP_K,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit on the training split, store ``ranking_metrics`` and return each user's figures."""
     train_ratings, holdout = train_and_holdout(ratings)

@@ -15,9 +15,14 @@ STREAM_PRODUCT_POPULARITY = f"SELECT * EXCLUDE (partition_date) FROM ({PRODUCT_P
 STREAM_CO_VISITATION = CO_VISITATION
 MESSAGES_TO_POPULARITY = popularity_of(WINDOW_WITH_MESSAGES)
 
-STREAM_TRENDING = """
+
+def _period_start(timestamp: str, hours: int) -> str:
+    return f"timezone('UTC', time_bucket(INTERVAL {hours} HOUR, timezone('UTC', {timestamp})))"
+
+
+STREAM_TRENDING = f"""
     WITH totals AS (
-        SELECT to_timestamp((floor(epoch(event_ts) / 21600) - back) * 21600) AS window_start,
+        SELECT {_period_start("event_ts", 6)} - to_hours(6 * back) AS window_start,
                product_id, count(*) AS views
         FROM fact_events, range(4) AS starts(back)
         WHERE event_type = 'view' AND product_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL)
@@ -28,7 +33,7 @@ STREAM_TRENDING = """
     FROM totals QUALIFY rank <= 10"""
 
 STREAM_INGEST_HEALTH = f"""
-    SELECT to_timestamp(floor(epoch(publish_ts) / 3600) * 3600) AS publish_hour,
+    SELECT {_period_start("publish_ts", 1)} AS publish_hour,
            count(*) AS deliveries, count(DISTINCT message_id) AS messages,
            count(*) - count(reason) AS accepted, count(reason) AS rejected,
            count(*) FILTER (reason IS NULL AND event_id IS NULL) AS without_id,

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from shelfwise.operators import evaluation, factorization, fold_in
+from shelfwise.operators import evaluation, factorization, fold_in, least_squares
 from shelfwise.operators.factor_model import FactorModel
 from shelfwise.operators.factorization import TrainingSettings
 from shelfwise.operators.ratings import train_and_holdout
@@ -46,6 +46,30 @@ def test_a_planted_structure_is_recovered_on_held_out_pairs(
     assert model.products.count() == 20
 
 
+@pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
+def test_a_hot_users_vector_solves_the_same_equations_as_any_other_users(
+    spark, planted, monkeypatch, implicit
+):
+    monkeypatch.setattr(factorization, "MAX_RATINGS_PER_NUMBER", 30)
+    kiosk = [("kiosk", str(number % 45), 1.0 + number % 3) for number in range(100)]
+    ratings = planted.union(frame(spark, RATING, kiosk))
+    fitted = factorization.TrainingSet(ratings, implicit).fit(TrainingSettings(2, 0.1, 3))
+    vectors = {(row["kind"], row["id"]): np.array(row["factors"]) for row in records(fitted)}
+    products = [name for kind, name in vectors if kind == "product"]
+
+    for user in ("kiosk", "u"):
+        own = rows(ratings.where(ratings.user_id == user), "product_id", "rating")
+        if implicit:
+            strengths = np.array([sum(r for p, r in own if p == name) for name in products])
+            names, targets, weights, rated = products, strengths > 0, 1 + strengths, len(dict(own))
+        else:
+            (names, targets), weights, rated = zip(*own), np.ones(len(own)), len(own)
+        inputs = np.array([vectors["product", name] for name in names])
+        gram = inputs.T * weights @ inputs + 0.1 * rated * np.eye(2)
+        expected = np.linalg.solve(gram, inputs.T * weights @ targets)
+        assert vectors["user", user] == pytest.approx(expected, abs=1e-5)
+
+
 def test_no_ratings_give_an_empty_model_that_replaces_the_exported_one(spark, warehouse):
     now = at("2026-03-31 22:00")
     exported = warehouse.table(schemas.PRODUCT_EMBEDDINGS)
@@ -85,7 +109,7 @@ def test_a_retraining_that_stops_midway_leaves_the_previous_model_in_service(spa
 
 @pytest.mark.parametrize("chunk", [20_000, 12], ids=["one chunk", "several chunks"])
 def test_folding_in_solves_each_new_users_ridge_regression(spark, monkeypatch, chunk):
-    monkeypatch.setattr(fold_in, "CHUNK_PRODUCTS", chunk)
+    monkeypatch.setattr(least_squares, "CHUNK_EQUATIONS", chunk)
     chance = np.random.default_rng(2)
     products = {"zero": np.zeros(3), **{str(number): chance.normal(size=3) for number in range(50)}}
     ratings = [("busy", str(chance.integers(50)), float(chance.choice([1, 3]))) for _ in range(300)]
