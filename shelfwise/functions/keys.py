@@ -5,6 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MORE_THAN_ANY_PARTITION_COUNT = 1 << 30
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str) -> DataFrame:
+    """An inner or left equi-join in which a hot key of ``rows`` is spread over many tasks.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which a ``table``
+    just aggregated by the keys does not, and only if no later step counts on the join's
+    partitioning. The first is ensured by hiding the table's partitioning from the planner, the
+    second by a session setting. Neither costs anything if the table is small enough to broadcast.
+    """
+    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    unpartitioned = table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+    return rows.join(unpartitioned, keys if isinstance(keys, str) else list(keys), how)
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left equi-join in which null matches null. The keys appear once."""

@@ -9,7 +9,7 @@ is never paired, and what remains of other bulk orders is cut into chunks of bou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.keys import salt
+from shelfwise.functions.keys import look_up, salt
 from shelfwise.sources.scratch import materialize
 
 MIN_SHARED_ORDERS = 2
@@ -25,7 +25,7 @@ def bought_together(items: DataFrame) -> DataFrame:
     bulk_orders = sizes.where(f"size > {BULK_ORDER_PRODUCTS}").selectExpr(
         "order_id", "struct(size, order_id) AS bulk"
     )
-    lines = materialize(lines.join(bulk_orders, "order_id", "left"))
+    lines = materialize(look_up(lines, bulk_orders, "order_id", "left"))
     products = materialize(
         lines.groupBy("product_id").agg(
             F.count("*").alias("orders"), F.max("bulk").alias("skipped")

@@ -10,7 +10,7 @@ from shelfwise.functions import events as measure
 from shelfwise.functions import money
 from shelfwise.functions.documents import with_strings
 from shelfwise.functions.events import ADD_TO_CART, CORE_TYPES, PURCHASE, VIEW, is_type
-from shelfwise.functions.keys import every_salt, salt
+from shelfwise.functions.keys import every_salt, look_up, salt
 from shelfwise.functions.times import as_utc, micros, period_number
 from shelfwise.operators.windows import known_by, rolling_window
 
@@ -104,7 +104,7 @@ def abandoned_carts(
     )
     value = F.sum(F.when(abandoned, money.times("price", "quantity")))
     return (
-        additions.join(purchases, key, "left")
+        look_up(additions, purchases, key, "left")
         .groupBy("event_date", "currency")
         .agg(
             F.count("*").alias("additions"),

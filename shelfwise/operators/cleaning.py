@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import MAX_GAP_MINUTES
+from shelfwise.functions.keys import look_up
 from shelfwise.functions.times import gap_limit, micros, period_number
 from shelfwise.operators.ranking import top_n
 
@@ -42,7 +43,7 @@ def infer_sessions(events: DataFrame, max_minutes: int = MAX_GAP_MINUTES) -> Dat
         "user_id", "slot", F.max("opening").over(in_time).alias("session_start")
     )
     return (
-        visits.join(sessions, ["user_id", "slot"])
+        look_up(visits, sessions, ["user_id", "slot"], "inner")
         .groupBy("user_id", "session_start")
         .agg(
             F.max("event_ts").alias("session_end"),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import MAX_GAP_MINUTES, MIN_CO_OCCURRENCES, WINDOW_DAYS
+from shelfwise.functions.keys import look_up
 from shelfwise.functions.times import gap_limit, micros, period_number
 from shelfwise.operators.ranking import with_position
 from shelfwise.operators.windows import rolling_window
@@ -97,7 +98,7 @@ def added_pair_counts(
     touched = new.select(
         "session_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
     ).distinct()
-    nearby = stored.withColumn("slot", slot).join(touched, ["session_id", "slot"], "left_semi")
+    nearby = look_up(stored.withColumn("slot", slot), touched, ["session_id", "slot"], "left_semi")
     signed = (
         materialize(nearby.drop("slot"))
         .selectExpr("*", "explode(array(1, -1)) AS sign")
@@ -193,7 +194,7 @@ def _count_between_slices(sliced: DataFrame, cell: Sequence[str]) -> DataFrame:
         F.min("slice").alias("first_slice"), F.max("slice").alias("last_slice")
     )
     steps = (
-        sliced.join(extents, list(cell))
+        look_up(sliced, extents, cell, "inner")
         .selectExpr(
             *cell,
             "last_slice",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.defaults import CANDIDATES_PER_RESULT, TOP_K
 from shelfwise.functions import events as measure
+from shelfwise.functions.keys import look_up
 from shelfwise.operators.factor_model import FactorModel
 from shelfwise.operators.popularity import popularity_scores
 from shelfwise.operators.ranking import top_n, with_previous
@@ -142,7 +143,7 @@ def blend_sweep(
     ``future`` event on it.
     """
     views = history.where("product_id IS NOT NULL").groupBy("product_id").agg(measure.views())
-    relevant = materialize(_relevant_pairs(future).join(model.users, "user_id", "left_semi"))
+    relevant = materialize(_relevant_pairs(future).join(model.users.select("user_id"), "user_id"))
     users = _relevant_counts(relevant)
     each_alpha = F.explode(F.lit([float(alpha) for alpha in alphas])).alias("alpha")
     scored = (
@@ -150,7 +151,7 @@ def blend_sweep(
         .drop("rank")
         .join(popularity_scores(views), "product_id", "left")
         .fillna(0.0, ["pop_score"])
-        .join(relevant.join(users, "user_id"), ["user_id", "product_id"], "left")
+        .join(look_up(relevant, users, "user_id", "inner"), ["user_id", "product_id"], "left")
         .repartition("user_id")
         .select("*", each_alpha)
         .withColumn("score", blend(F.col("alpha")))

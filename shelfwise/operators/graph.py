@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import TOP_K
+from shelfwise.functions.keys import look_up
 from shelfwise.operators.ranking import top_n
 from shelfwise.operators.similar import between_different_products, neighbour_lists
 from shelfwise.sources.scratch import materialize, store
@@ -35,7 +36,7 @@ def product_families(co_visitation: DataFrame, k: int = TOP_K) -> DataFrame:
     families = members.groupBy("component").agg(
         F.min("node").alias("family_id"), F.count("*").alias("family_size")
     )
-    return members.join(families, "component").selectExpr(
+    return look_up(members, families, "component", "inner").selectExpr(
         "node AS product_id", "family_id", "family_size"
     )
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.keys import salt
+from shelfwise.functions.keys import look_up, salt
 
 CHUNK_EQUATIONS = 20_000
 
@@ -32,7 +32,7 @@ def gather_equations(rows: DataFrame, size: int, *totals: str) -> DataFrame:
     ]
     equation = F.expr("transform(array_append(vector, target), x -> x * sqrt(weight))")
     return (
-        rows.join(chunks.where("chunks > 1"), "key", "left")
+        look_up(rows, chunks.where("chunks > 1"), "key", "left")
         .withColumn("equations", equation)
         .groupBy("key", salt(["partner"], F.expr("coalesce(chunks, 1)")))
         .agg(*gathered)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import money
+from shelfwise.functions.keys import look_up
 from shelfwise.operators.dimensions import profile
 
 # A header's total may differ from the sum of its lines by this much.
@@ -59,14 +60,15 @@ def category_revenue_by_country(
 
     Headers and dimensions are reduced to one row per key first, so repeats multiply nothing.
     """
+    countries = profile(users, "user_id", ["country"])
+    categories = profile(products, "product_id", ["category"])
     completed = (
         orders.groupBy("order_id")
         .agg(F.min("user_id").alias("user_id"), F.expr("every(status <=> 'completed') AS done"))
         .where("done")
-        .join(profile(users, "user_id", ["country"]), "user_id", "left")
     )
     per_order = (
-        items.join(profile(products, "product_id", ["category"]), "product_id", "left")
+        look_up(items, categories, "product_id", "left")
         .groupBy("order_id", "category", "currency")
         .agg(
             F.sum("quantity").alias("units"),
@@ -74,7 +76,7 @@ def category_revenue_by_country(
         )
     )
     return (
-        per_order.join(completed, "order_id")
+        per_order.join(look_up(completed, countries, "user_id", "left"), "order_id")
         .groupBy("country", "category", "currency")
         .agg(
             F.count("*").alias("order_count"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.defaults import ALPHA, CANDIDATES_PER_RESULT, CATEGORY_WEIGHT, TOP_K
 from shelfwise.functions.events import PURCHASE, is_type
+from shelfwise.functions.keys import look_up
 from shelfwise.operators.dimensions import distinct_ids
 from shelfwise.operators.factor_model import FactorModel
 from shelfwise.operators.popularity import MEASURES, most_popular, popularity_scores
@@ -95,10 +96,8 @@ def recommend_with_category_prior(
     """
     categories = popularity.groupBy("category").agg(F.sum("views").alias("category_views"))
     share = F.try_divide("category_views", popularity.agg(F.sum("views")).scalar())
-    priors = (
-        popularity_scores(popularity)
-        .join(categories, "category", "left")
-        .select("product_id", "category", "pop_score", share.alias("category_prior"))
+    priors = look_up(popularity_scores(popularity), categories, "category", "left").select(
+        "product_id", "category", "pop_score", share.alias("category_prior")
     )
     warm = route_users(users, ratings, model).where("is_warm").select("user_id")
     scored = (
@@ -127,7 +126,7 @@ def recommend_available_unbought(
 ) -> DataFrame:
     """The model's top ``k`` among products on sale that the user has never bought."""
     users = distinct_ids(users, "user_id")
-    bought = events.where(is_type(PURCHASE)).join(users, "user_id", "left_semi")
+    bought = look_up(events.where(is_type(PURCHASE)), users, "user_id", "left_semi")
     on_sale = distinct_ids(products.where("is_active"), "product_id")
     return model.top_products(users, k, among=on_sale, excluded=bought)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import ALPHA, CANDIDATES_PER_RESULT, TOP_K
-from shelfwise.functions.keys import join_null_safe
+from shelfwise.functions.keys import join_null_safe, look_up
 from shelfwise.operators.dimensions import distinct_ids
 from shelfwise.operators.factor_model import FactorModel
 from shelfwise.operators.popularity import most_popular, popularity_scores, top_by_category
@@ -67,7 +67,7 @@ def answer_recommend_requests(
     calls = valid_requests(to_endpoint(requests, RECOMMEND))
     routes = route_users(calls, ratings, model).select("user_id", "is_warm")
     calls = materialize(
-        calls.join(routes, "user_id", "left").select(
+        look_up(calls, routes, "user_id", "left").select(
             "request_id", "user_id", "category", "top_k", "alpha", "page_offset", "is_warm"
         )
     )
@@ -117,15 +117,13 @@ def _blended_pages(calls: DataFrame, model: FactorModel, popularity: DataFrame)
     candidates = with_pop_score(model.top_products(depths, F.col("fetch")), popularity)
     rank = F.row_number().over(Window.partitionBy(*question).orderBy(*blend_order()))
     answers = (
-        calls.select(*question)
-        .distinct()
-        .join(candidates, "user_id")
+        look_up(calls.select(*question).distinct(), candidates, "user_id", "inner")
         .where(f"rank <= {CANDIDATES_PER_RESULT} * top_k")
         .withColumn("blended_score", blend(F.col("alpha")))
         .withColumn("rank", rank)
     )
     return (
-        calls.join(answers, question)
+        look_up(calls, answers, question, "inner")
         .where("rank BETWEEN page_offset + 1 AND page_offset + top_k")
         .withColumn("source", F.lit("blended"))
     )
@@ -140,7 +138,7 @@ def _popular_pages(calls: DataFrame, popularity: DataFrame) -> DataFrame:
     )
     scopes = distinct_ids(popularity, "category").withColumn("scope", F.col("category"))
     return _pages(
-        calls.join(scopes, "category", "left").drop("category"),
+        look_up(calls, scopes, "category", "left").drop("category"),
         as_cold_answers(overall.unionByName(by_category), "scope"),
         ["scope"],
     ).withColumn("source", F.lit("popular"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.defaults import LONG_WINDOW_DAYS
 from shelfwise.functions import events as measure
+from shelfwise.functions.keys import look_up
 from shelfwise.operators.dimensions import profile
 from shelfwise.operators.ranking import top_n
 from shelfwise.operators.windows import between, window_start
@@ -68,12 +69,12 @@ def with_features(
         F.count("*").alias("product_users"), F.sum("pair_heat").alias("product_heat")
     )
     by_category = (
-        pairs.join(catalogue, "product_id")
+        look_up(pairs, catalogue, "product_id", "inner")
         .groupBy("user_id", "category")
         .agg(F.sum("pair_events").alias("category_events"))
     )
     return (
-        candidates.join(catalogue.join(by_product, "product_id", "full"), "product_id", "left")
+        look_up(candidates, catalogue.join(by_product, "product_id", "full"), "product_id", "left")
         .join(profile(users, "user_id", ["country", "device_type"]), "user_id", "left")
         .join(by_user, "user_id", "left")
         .join(pairs, PAIR, "left")

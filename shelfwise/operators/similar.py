@@ -20,9 +20,9 @@ def similar_items(
     edges = co_visitation.selectExpr(
         "product_a AS product_id", "product_b AS similar_product", "co_occurrences"
     )
-    if products is not None:
-        edges = edges.join(distinct_ids(products, "product_id"), "product_id", "left_semi")
     ranked = top_n(edges, k, [F.desc("co_occurrences"), "similar_product"], per=["product_id"])
+    if products is not None:
+        ranked = ranked.join(distinct_ids(products, "product_id"), "product_id")
     return ranked.select("product_id", "rank", "similar_product", "co_occurrences")
 
 

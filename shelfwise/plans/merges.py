@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import WINDOW_DAYS
-from shelfwise.functions.keys import join_null_safe
+from shelfwise.functions.keys import join_null_safe, look_up
 from shelfwise.operators import features, messages
 from shelfwise.operators.co_visitation import PAIR, added_pair_counts, session_visits
 from shelfwise.operators.dimensions import distinct_ids
@@ -141,5 +141,5 @@ def _stage(warehouse: Warehouse, main: TableSpec, rows: DataFrame) -> DataFrame:
 
 def _not_yet_in(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Probe the large stored table with the batch's keys, so that only matches travel on."""
-    held = stored.select(key).join(distinct_ids(rows, key), key, "left_semi").distinct()
+    held = look_up(stored.select(key), distinct_ids(rows, key), key, "left_semi").distinct()
     return rows.join(held, key, "left_anti")

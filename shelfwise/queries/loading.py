@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.events import ADD_TO_CART, VIEW
 from shelfwise.functions.keys import join_null_safe
 from shelfwise.operators import cleaning, dimensions, messages
 from shelfwise.plans import loading, maintenance
@@ -61,11 +62,12 @@ def backfill_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store views and other events as separate appends, compact the table and report per date."""
+    """Append views, cart additions and other events in turn, compact, and report per date."""
     events = Warehouse(spark, data_dir).events()
     table = Warehouse.scratch(spark).table(schemas.FACT_EVENTS).create()
-    is_view = F.expr("event_type <=> 'view'")
-    table.append(events.where(is_view)).append(events.where(~is_view))
+    views, adds = (F.col("event_type").eqNullSafe(kind) for kind in (VIEW, ADD_TO_CART))
+    for part in (views, adds, ~(views | adds)):
+        table.append(events.where(part))
 
     before = maintenance.compact(table).selectExpr("event_date", "files AS files_before")
     after = (

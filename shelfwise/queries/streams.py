@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.times import utc_date
-from shelfwise.operators.co_visitation import frequent_pairs
 from shelfwise.operators.messages import normalize_events
 from shelfwise.plans.daily import daily_run
 from shelfwise.plans.refresh import FeatureRefresh
@@ -87,7 +86,7 @@ def stream_co_visitation(
         _installment(F.col("event_date"), run_date),
         lambda stream: features.start_co_visitation(stream, target, run_date),
     )
-    return frequent_pairs(target.read(schemas.PAIR_COUNTS))
+    return features.live_co_visitation(target)
 
 
 def stream_trending(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     # The default timestamp encoding carries no statistics for data skipping.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
+    # Let Spark discard checkpoints that nothing uses any more, which matters in long streams.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

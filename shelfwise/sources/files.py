@@ -25,6 +25,12 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder; 0 if it is missing."""
+        if not self.exists(folder):
+            return 0
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shelfwise.functions.keys import join_null_safe
 from shelfwise.sources.tables import Table
 
+# Increments are folded in once they reach this share of the size of the settled totals.
+FOLD_SHARE = 0.1
+
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], change_id: str) -> Table:
     """Let ``rows`` take the place of all stored rows with the same keys; null matches null."""
@@ -28,6 +31,33 @@ def accumulate(table: Table, rows: DataFrame, keys: Sequence[str], change_id: st
     return table.rewrite_once(merged, change_id)
 
 
+class RunningTotals:
+    """Totals per key for changes that are small but fall all over a large table.
+
+    `accumulate` would rewrite such a table for every change. Here a change is appended to the
+    table's ``recent`` tier, which is folded into the ``settled`` one whenever it has grown large
+    enough to pay for that. The cost of a change thus follows its own size, not the table's.
+    """
+
+    def __init__(self, table: Table):
+        self.table = table
+
+    def add(self, rows: DataFrame, change_id: str) -> None:
+        """Add the measures of ``rows`` to their keys' totals, once per change id."""
+        table = self.table.append_once(rows.withColumn("tier", F.lit("recent")), change_id)
+        if table.partition_bytes("recent") > FOLD_SHARE * table.partition_bytes("settled"):
+            table.rewrite_once(
+                lambda: self.read().withColumn("tier", F.lit("settled")), change_id, whole=True
+            )
+
+    def read(self) -> DataFrame:
+        """One row per key, with every change counted."""
+        rows = self.table.read().drop("tier")
+        if self.table.partition_bytes("recent"):
+            return sum_by(rows, self.table.spec.cluster_by)
+        return rows
+
+
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Total every column that is not a key."""
     measures = [F.sum(column).alias(column) for column in rows.columns if column not in keys]

@@ -169,6 +169,12 @@ CO_VISITATION = TableSpec(
 CO_VISITATION_90D = CO_VISITATION.named("co_visitation_90d")
 # Unlike co_visitation this also holds the pairs seen once, which later events may complete.
 PAIR_COUNTS = CO_VISITATION.named("pair_counts")
+LIVE_PAIR_COUNTS = replace(
+    CO_VISITATION,
+    name="live_pair_counts",
+    types={**CO_VISITATION.types, "tier": "string"},
+    partition_by="tier",
+)
 SESSION_VISITS = TableSpec(
     "session_visits",
     _types(

@@ -82,6 +82,9 @@ class Table:
         """The stored rows, each with the path of its ``file``."""
         return self.read().selectExpr("*", "_metadata.file_path AS file")
 
+    def partition_bytes(self, value: str) -> int:
+        return self._files.size(f"{self.path}/{self.spec.partition_by}={value}")
+
     def create(self, rows: DataFrame | None = None) -> "Table":
         """Create the table, empty or holding ``rows``. An existing table is an error."""
         if self.exists():

@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.defaults import MAX_GAP_MINUTES, TOP_K, WINDOW_DAYS
 from shelfwise.functions.events import VIEW, is_type
 from shelfwise.functions.times import gap_limit, period_number, period_start, shifted, utc_date
-from shelfwise.operators.co_visitation import PAIR, added_pair_counts, session_visits
+from shelfwise.operators.co_visitation import added_pair_counts, frequent_pairs, session_visits
 from shelfwise.operators.features import user_daily_activity
 from shelfwise.operators.popularity import product_totals, with_categories
 from shelfwise.operators.ranking import top_n
 from shelfwise.operators.windows import rolling_window
 from shelfwise.sources import schemas
-from shelfwise.sources.merging import accumulate, upsert
+from shelfwise.sources.merging import RunningTotals, accumulate, upsert
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming.batches import for_each_batch
@@ -75,21 +75,29 @@ def start_co_visitation(
     days: int = WINDOW_DAYS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add to ``pair_counts`` the pairs that each batch forms with itself and with earlier ones."""
-    counts = warehouse.table(schemas.PAIR_COUNTS).ensure()
+    """Count the pairs that each batch forms with itself and with earlier ones.
+
+    Read the result with `live_co_visitation`.
+    """
+    counts = RunningTotals(warehouse.table(schemas.LIVE_PAIR_COUNTS).ensure())
     history = warehouse.table(schemas.SESSION_VISITS).ensure()
 
     def update(visits: DataFrame, change_id: str) -> None:
         reach = _either_side(visits, "event_ts", gap_limit(MAX_GAP_MINUTES))
         earlier = history.read_partitions_of(reach.withColumn("visit_date", utc_date("event_ts")))
-        # Counting comes first, so that a retry never finds the batch among the earlier visits.
-        accumulate(counts, added_pair_counts(earlier.drop("visit_date"), visits), PAIR, change_id)
+        # Counting comes first: once the batch is among the stored visits, its count is final.
+        counts.add(added_pair_counts(earlier.drop("visit_date"), visits), change_id)
         history.append_once(visits.withColumn("visit_date", utc_date("event_ts")), change_id)
 
     visits = session_visits(rolling_window(events, run_date, days))
     return for_each_batch(visits, update, warehouse.checkpoint_path("co_visitation"), interval)
 
 
+def live_co_visitation(warehouse: Warehouse) -> DataFrame:
+    """The co-visitation table as `start_co_visitation` has it so far."""
+    return frequent_pairs(RunningTotals(warehouse.table(schemas.LIVE_PAIR_COUNTS)).read())
+
+
 def start_trending(
     events: DataFrame, warehouse: Warehouse, k: int = TOP_K, interval: str | None = None
 ) -> StreamingQuery:

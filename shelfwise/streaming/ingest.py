@@ -1,5 +1,8 @@
 """Streaming raw messages into event tables."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,17 +53,22 @@ def start_unique_ingest(
         events.append_once(rows, change_id)
         rejects.append_once(dead_letters(first_seen), change_id)
 
-    first_seen = (
-        _parse(messages)
-        .selectExpr(
-            "*",
-            "coalesce(if(reason IS NULL, sent_event_id, NULL), 'msg-' || message_id) AS identity",
-        )
-        .dropDuplicates(["identity", "reason"])
-    )
+    identity = "coalesce(if(reason IS NULL, sent_event_id, NULL), 'msg-' || message_id)"
+    identified = _parse(messages).withColumn("identity", F.expr(identity))
+    first_seen = _first_of_each(identified, ["identity", "reason"])
     return for_each_batch(first_seen, store, warehouse.checkpoint_path("unique_ingest"), interval)
 
 
+def _first_of_each(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop repeats, first inside each task so that a flood of copies is not sent to one place."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 def _parse(messages: DataFrame) -> DataFrame:
     """Parse, and let go of the payloads that need not be kept."""
     return parse_messages(messages).withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))

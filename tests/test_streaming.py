@@ -15,6 +15,7 @@ from shelfwise.queries import streams
 from shelfwise.queries.loading_sql import ACCEPTED_MESSAGES
 from shelfwise.sources import schemas
 from shelfwise.sources.files import FileSystem, OwnedFolder
+from shelfwise.sources.merging import RunningTotals
 from shelfwise.sources.streams import parquet_stream
 from shelfwise.sources.tables import SchemaMismatchError, Table
 from shelfwise.sources.warehouse import Warehouse
@@ -184,7 +185,7 @@ def test_a_late_visit_pairs_with_stored_ones_on_both_sides_of_midnight(spark, wa
         after_rewrite(),
     )
     expected = co_visitation(events(spark, *FIRST, *LATE), RUN_DATE, min_count=1)
-    assert rows(warehouse.read(schemas.PAIR_COUNTS)) == rows(expected)
+    assert rows(RunningTotals(warehouse.table(schemas.LIVE_PAIR_COUNTS)).read()) == rows(expected)
 
 
 def test_late_views_can_lift_a_product_into_a_trending_list(warehouse, event_inbox):

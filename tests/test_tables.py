@@ -13,7 +13,7 @@ from shelfwise.queries import loading as loading_queries
 from shelfwise.queries import quality as quality_queries
 from shelfwise.sources import schemas, scratch
 from shelfwise.sources.files import FileSystem
-from shelfwise.sources.merging import accumulate, upsert
+from shelfwise.sources.merging import RunningTotals, accumulate, upsert
 from shelfwise.sources.schemas import TableSpec
 from shelfwise.sources.tables import SchemaMismatchError, Table
 from shelfwise.sources.warehouse import Warehouse
@@ -88,6 +88,28 @@ def test_a_rewrite_that_dies_with_a_partition_gone_loses_and_doubles_nothing(spa
         assert rows(table.read()) == [*STORED[:3], (TUESDAY, "b", 14)]
 
 
+def test_small_increments_count_at_once_but_are_folded_in_only_when_they_add_up(spark, warehouse):
+    def pairs(count: int):
+        return spark.range(count).selectExpr(
+            "md5(string(id)) AS product_a", "string(NULL) AS product_b", "1L AS co_occurrences"
+        )
+
+    def histogram():
+        return rows(totals.read().groupBy("co_occurrences").count())
+
+    totals = RunningTotals(warehouse.table(schemas.LIVE_PAIR_COUNTS).create())
+    totals.add(pairs(5000), "first")
+    settled = data_files(totals.table.path)
+    for _ in range(2):
+        totals.add(pairs(2), "small")
+    assert all(path.exists() for path in settled)
+    assert histogram() == [(1, 4998), (2, 2)]
+
+    totals.add(pairs(5000), "large")
+    assert totals.table.partition_bytes("recent") == 0
+    assert histogram() == [(2, 4998), (3, 2)]
+
+
 def test_compaction_merges_small_partitions_and_cuts_large_ones_by_key(spark, warehouse):
     table = warehouse.table(SALES).create().append(frame(spark, SALES, STORED))
     for part in range(8):
