@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.defaults import MAX_GAP_MINUTES, MIN_CO_OCCURRENCES, WINDOW_DAYS
 from shelfwise.functions.keys import look_up
+from shelfwise.functions.parallelism import unmerged_tasks
 from shelfwise.functions.times import gap_limit, micros, period_number
 from shelfwise.operators.ranking import with_position
 from shelfwise.operators.windows import rolling_window
@@ -146,7 +147,7 @@ def _count_ordinary_cells(slotted: DataFrame, cell: Sequence[str]) -> DataFrame:
     """Shuffle events rather than marks: only those in a stretch's last slot travel twice."""
     stretches = f"sequence(slot >> {STRETCH_BITS}, (slot + 1) >> {STRETCH_BITS})"
     shuffled = slotted.withColumn("stretch", F.explode(F.expr(stretches))).repartition(
-        "session_id", "stretch"
+        *unmerged_tasks(slotted.sparkSession), "session_id", "stretch"
     )
     marks = _marks(shuffled).where(f"slot >> {STRETCH_BITS} = stretch")
     return _compare_marks(marks.selectExpr("*", "1L AS weight"), [*cell, "stretch"]).drop("stretch")

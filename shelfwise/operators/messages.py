@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.documents import computed_once, with_json
 from shelfwise.functions.money import MONEY
+from shelfwise.functions.parallelism import over_all_cores
 from shelfwise.sources.schemas import DEAD_LETTERS, FACT_EVENTS
 
 TEXT_KEYS = ("user_id", "session_id", "product_id", "event_type", "currency", "source")
@@ -37,7 +38,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``reason`` is null for a usable payload, and otherwise the first of ``bad_utf8``,
     ``bad_json``, ``not_object`` and ``bad_value`` that applies.
     """
-    decoded = messages.selectExpr("*", "try_validate_utf8(string(payload)) AS _text")
+    decoded = over_all_cores(messages).selectExpr("*", "try_validate_utf8(string(payload)) _text")
     converters = {"event_ts": _timestamp, "quantity": _quantity, "price": _price}
     typed = (
         with_json(decoded, "_text", "_json", PAYLOAD_TYPE)
@@ -72,7 +73,10 @@ def accepted_events(parsed: DataFrame, *keep: str, missing_id: Column | None = N
 
     Events sent without an id get ``missing_id``, by default a random UUID.
     """
-    event_id = F.coalesce("sent_event_id", F.expr("uuid()") if missing_id is None else missing_id)
+    if missing_id is None:
+        # A retried task draws the same random values again, possibly for other messages.
+        missing_id = _uuid_of("uuid(), message_id", version=4)
+    event_id = F.coalesce("sent_event_id", missing_id)
     return (
         parsed.where("reason IS NULL")
         .withColumn("event_id", event_id)
@@ -92,8 +96,13 @@ def normalize_events(messages: DataFrame) -> DataFrame:
 
 def message_uuid() -> Column:
     """A name-based UUID that is the same whenever the same message is processed again."""
-    digest = F.md5(F.expr("concat_ws(':', message_id, unix_micros(publish_ts))"))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+    return _uuid_of("message_id, unix_micros(publish_ts)", version=3)
+
+
+def _uuid_of(values: str, version: int) -> Column:
+    digest = F.expr(f"md5(concat_ws(':', {values}))")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digest, groups, rf"$1-$2-\{version}$3-8$4-$5")
 
 
 def _timestamp(text: str) -> str:

@@ -12,11 +12,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.parallelism import unmerged_tasks
 from shelfwise.sources.files import FileSystem
 from shelfwise.sources.schemas import TableSpec
 
 SCHEMA_FILE = "_schema.json"
-SMALL_SESSION_TASKS = 64
 
 Distribution = Callable[[DataFrame], DataFrame]
 
@@ -175,13 +175,13 @@ class Table:
 
         A hot key is cut further by the input partition that its rows come from.
         """
-        session_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if tasks is None and self.spec.partition_by and session_tasks <= SMALL_SESSION_TASKS:
-            # Judging by bytes alone, Spark would have one task open every partition's file.
-            tasks = session_tasks
-        ranges = [*filter(None, [tasks]), *self.spec.sort_order, "_origin"]
+        if not self.spec.cluster_by:
+            return rows
+        count = [tasks] if tasks else []
+        if self.spec.partition_by and not tasks:
+            count = unmerged_tasks(self.spark)
         tagged = rows.withColumn("_origin", F.spark_partition_id())
-        return tagged.repartitionByRange(*ranges).drop("_origin")
+        return tagged.repartitionByRange(*count, *self.spec.sort_order, "_origin").drop("_origin")
 
     def _apply_rewrite(
         self, staged: str, change_id: str, scope: str, distribute: Distribution
@@ -197,9 +197,9 @@ class Table:
         return self.spark.read.schema(self.spec.ddl).parquet(path).selectExpr(*self.spec.columns)
 
     def _writer(self, rows: DataFrame, distribute: Distribution) -> DataFrameWriter:
-        rows = self._conform(rows)
+        rows = distribute(self._conform(rows))
         if self.spec.cluster_by:
-            rows = distribute(rows).sortWithinPartitions(*self.spec.sort_order)
+            rows = rows.sortWithinPartitions(*self.spec.sort_order)
         if self.spec.partition_by:
             return rows.write.partitionBy(self.spec.partition_by)
         return rows.write
