@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise import defaults
 from shelfwise.operators import quality, recommend
@@ -37,8 +38,12 @@ def create(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def ingest(warehouse: Warehouse, args: Arguments) -> None:
     """Stream raw messages into the event table."""
-    start = start_unique_ingest if args.unique else start_ingest
-    start(_message_stream(warehouse, args), warehouse, args.interval).awaitTermination()
+    messages = _message_stream(warehouse, args)
+    if args.unique or args.forget_after:
+        running = start_unique_ingest(messages, warehouse, args.interval, args.forget_after)
+    else:
+        running = start_ingest(messages, warehouse, args.interval)
+    running.awaitTermination()
 
 
 def stream(warehouse: Warehouse, args: Arguments) -> None:
@@ -87,11 +92,12 @@ def check(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def refresh(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Rebuild the feature tables for one run date."""
     job = FeatureRefresh(warehouse, warehouse, args.run_date, args.days)
-    job.core_tables()
-    if args.extended:
-        job.user_features()
-        job.product_features()
-        job.long_co_visitation()
+    if args.scope == "recent":
+        merges.merge_recent_activity(warehouse, warehouse.events(), args.run_date)
+    else:
+        job.core_tables()
+    if args.scope == "all":
+        job.extra_tables()
     return describe_core_tables(warehouse)
 
 
@@ -138,10 +144,12 @@ def publish(warehouse: Warehouse, args: Arguments) -> None:
 
 def suggest(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Recommend products to the given users, from the model or else by popularity."""
+    # Filtering on the clustering key lets the scan skip the files of all other users.
+    events = warehouse.events().where(F.col("user_id").isin(args.users))
     inputs = (
         _ids(warehouse.spark, "user_id", args.users),
         training.load_model(training.model_store(warehouse)),
-        interactions_for_ml(warehouse.events(), args.run_date, args.days),
+        interactions_for_ml(events, args.run_date, args.days),
         warehouse.read(schemas.PRODUCT_POPULARITY),
     )
     if args.unblended:
@@ -152,8 +160,19 @@ def suggest(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def similar(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """List the products most often visited after the given ones."""
     products = _ids(warehouse.spark, "product_id", args.products)
-    lists = similar_items(warehouse.read(schemas.CO_VISITATION), products, args.top_k)
-    return lists.orderBy("product_id", "rank")
+    pairs = warehouse.read(schemas.CO_VISITATION).where(F.col("product_a").isin(args.products))
+    return similar_items(pairs, products, args.top_k).orderBy("product_id", "rank")
+
+
+def respond(warehouse: Warehouse, args: Arguments) -> None:
+    """Answer a table of recommend requests, and set the invalid ones aside."""
+    serving.write_responses(
+        warehouse,
+        Table(warehouse.spark, args.requests, schemas.RECOMMENDATION_REQUESTS).verify().read(),
+        training.load_model(training.model_store(warehouse)),
+        interactions_for_ml(warehouse.events(), args.run_date, args.days),
+        warehouse.read(schemas.PRODUCT_POPULARITY),
+    )
 
 
 def daily(warehouse: Warehouse, args: Arguments) -> None:
@@ -205,9 +224,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(create).add_argument("--source", help="folder of Parquet tables to load")
-    command(ingest, source, trigger).add_argument(
-        "--unique", action="store_true", help="store each event once, in unique_events"
-    )
+    ingesting = command(ingest, source, trigger)
+    ingesting.add_argument("--unique", action="store_true", help="fill unique_events instead")
+    ingesting.add_argument("--forget-after", help="like --unique, keeping ids for, say, '7 days'")
     command(stream, source, trigger, window).add_argument(
         "table", choices=["activity", "popularity", "co-visitation", "trending", "health"]
     )
@@ -216,7 +235,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(compact)
     command(check, clock).add_argument("--dimensions", action="store_true")
     command(refresh, window).add_argument(
-        "--extended", action="store_true", help="also user, product and 90-day features"
+        "--scope",
+        choices=["recent", "core", "all"],
+        default="core",
+        help="the last two days of activity, the four core tables, or every feature table",
     )
     command(train, window, data, model, kept).add_argument("--implicit", action="store_true")
     command(tune, window, data, kept)
@@ -230,6 +252,7 @@ def build_parser() -> argparse.ArgumentParser:
     suggesting.add_argument("--alpha", type=float, default=defaults.ALPHA, help="model's weight")
     suggesting.add_argument("--unblended", action="store_true", help="rank by the model alone")
     command(similar, lists).add_argument("products", nargs="+", metavar="PRODUCT")
+    command(respond, window).add_argument("--requests", required=True, help="Parquet table")
     command(daily, source, kept).add_argument(
         "--run-date", type=date.fromisoformat, default=now.date()
     )

@@ -81,7 +81,8 @@ class Cells:
         """Mark every cell in which a query could reach its floor; the others cannot matter.
 
         With ``m`` the typical query and ``c`` a cell's centre, an item ``x`` of that cell scores
-        ``q.c + m.(x - c) + (q - m).(x - c)``. The lift bounds the second term, the radius the third.
+        ``q.c + m.(x - c) + (q - m).(x - c)``. The lift bounds the second term and the radius
+        the third.
         """
         unusual = np.linalg.norm(queries - self.typical_query, axis=1)[:, None]
         longest = np.linalg.norm(self.centres, axis=1) + self.radii
@@ -93,8 +94,9 @@ class Cells:
         """How many cells the sample queries must visit to find that share of their top ``k``."""
         k, cells = min(k, len(items)), nearest_centre(items, self.centres)
         turns = np.argsort(np.argsort(-queries @ self.centres.T, axis=1), axis=1)
-        best = [np.argpartition(part @ items.T, -k)[:, -k:] for part in in_parts(queries, len(items))]
-        needed = np.take_along_axis(turns, cells[np.vstack(best)], axis=1)
+        parts = in_parts(queries, len(items))
+        best = np.vstack([cells[np.argpartition(part @ items.T, -k)[:, -k:]] for part in parts])
+        needed = np.take_along_axis(turns, best, axis=1)
         return int(np.quantile(needed, recall, method="higher")) + 1
 
 

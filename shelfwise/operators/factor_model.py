@@ -93,7 +93,7 @@ def score_pairs(model: FactorModel, ratings: DataFrame) -> DataFrame:
 def similar_by_factors(
     embeddings: DataFrame, k: int = TOP_K, recall: float | None = None
 ) -> DataFrame:
-    """Each product's ``k`` nearest others by cosine. All-zero vectors have no direction to match."""
+    """Each product's ``k`` nearest others by cosine. Zero vectors have no direction to match."""
     directions = (
         embeddings.withColumn("length", vectors.length("embedding"))
         .where("exists(embedding, x -> x != 0)")

@@ -25,7 +25,7 @@ DEFAULT_ATTRIBUTES = "{}"
 # JSON values of event_id that mean "no id".
 BLANK_IDS = ('""', "0", "0.0", "false", "[]", "{}")
 
-ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+ISO_DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 QUANTITY = r"\A[+-]?\d{1,10}\z"
 NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\z"
 # A price may have 18 integer digits.
@@ -107,7 +107,8 @@ def _uuid_of(values: str, version: int) -> Column:
 
 def _timestamp(text: str) -> str:
     """Read an ISO-8601 date-time. Spark's cast needs the seconds, and a zone to mean UTC."""
-    with_seconds = f"overlay({text} PLACING if(substr({text}, 17, 1) = ':', '', ':00') FROM 17 FOR 0)"
+    missing_seconds = f"if(substr({text}, 17, 1) = ':', '', ':00')"
+    with_seconds = f"overlay({text} PLACING {missing_seconds} FROM 17 FOR 0)"
     zone = f"if(trim('0123456789:.,' FROM substr({text}, 12)) = '', 'Z', '')"
     value = f"try_cast(replace({with_seconds}, ',', '.') || {zone} AS timestamp)"
     return f"if({text} RLIKE r'{ISO_DATE_TIME}', {value}, NULL)"

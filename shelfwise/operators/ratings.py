@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwise.defaults import WINDOW_DAYS
 from shelfwise.functions.events import PURCHASE, is_type, rating

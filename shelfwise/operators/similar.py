@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import TOP_K
+from shelfwise.functions.keys import look_up
 from shelfwise.operators.dimensions import distinct_ids
 from shelfwise.operators.popularity import most_popular, popularity_order
 from shelfwise.operators.ranking import as_array, top_n
@@ -20,9 +21,9 @@ def similar_items(
     edges = co_visitation.selectExpr(
         "product_a AS product_id", "product_b AS similar_product", "co_occurrences"
     )
-    ranked = top_n(edges, k, [F.desc("co_occurrences"), "similar_product"], per=["product_id"])
     if products is not None:
-        ranked = ranked.join(distinct_ids(products, "product_id"), "product_id")
+        edges = look_up(edges, distinct_ids(products, "product_id"), "product_id", "left_semi")
+    ranked = top_n(edges, k, [F.desc("co_occurrences"), "similar_product"], per=["product_id"])
     return ranked.select("product_id", "rank", "similar_product", "co_occurrences")
 
 

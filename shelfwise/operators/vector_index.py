@@ -101,8 +101,8 @@ class VectorIndex:
         blocks, lanes = _of_cell(block_counts), _of_cell(lane_counts)
         visits = visits.withColumn("lane", salt(["query"], lanes))
         items = self._items.select("item", "vector", "cell", salt(["item"], blocks).alias("block"))
-        # Scoring is heavy for its bytes, so Spark must not merge these tasks by size.
-        tile, tasks = ["cell", "block", "lane"], max(1, int(block_counts @ lane_counts))
+        # Tiles are heavy for their bytes; with tasks to spare, few of them hash to the same one.
+        tile, tasks = ["cell", "block", "lane"], 1 + 3 * int(block_counts @ lane_counts)
         left = visits.withColumn("block", every_salt(blocks)).repartition(tasks, *tile)
         right = items.withColumn("lane", every_salt(lanes)).repartition(tasks, *tile)
         return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(match, MATCH_COLUMNS)

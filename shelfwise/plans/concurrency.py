@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from shelfwise.sources.scratch import shared_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -15,6 +17,8 @@ def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run ``job`` for each of a few items and return the results in order."""
+    # Settled before the threads start, so that they cannot each pick a folder of their own.
+    shared_folder(spark)
     with ThreadPoolExecutor() as pool:
         # Each thread needs its own copy of the caller's job group and other local properties.
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

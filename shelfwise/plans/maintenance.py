@@ -37,24 +37,24 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     at least halves its files. All others are well laid out already and are not read. If the job
     stops midway, the next write to the table finishes it from the staged copy.
     """
-    table.verify()
+    table.open_for_changes()
     column = table.spec.partition_by
     before = materialize(partition_files(table))
-    small, large, files = [], [], 0
-    for partition in before.collect():
-        needed = math.ceil(partition.rows / rows_per_file)
-        if needed == 1 and partition.files > 1:
-            small.append(partition[column])
-        elif partition.files >= 2 * (needed + 1):
-            large.append(partition[column])
-            files += needed
+    small, large, ranges = [], [], 0
+    for value, files, size in before.selectExpr(f"string({column})", "files", "rows").collect():
+        needed = math.ceil(size / rows_per_file)
+        if needed == 1 and files > 1:
+            small.append(value)
+        elif files >= 2 * (needed + 1):
+            large.append(value)
+            ranges += needed
 
     def distribute(rows: DataFrame) -> DataFrame:
         tasks = min(len(small), table.spark.sparkContext.defaultParallelism)
         merged = rows.where(is_one_of(column, small)).repartition(max(tasks, 1), column)
         if not large:
             return merged
-        return merged.union(table.by_key_range(rows.where(is_one_of(column, large)), files))
+        return merged.union(table.by_key_range(rows.where(is_one_of(column, large)), ranges))
 
     if small or large:
         table.rewrite_once(

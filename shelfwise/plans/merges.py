@@ -30,7 +30,7 @@ def merge_new_events(warehouse: Warehouse, raw_messages: DataFrame) -> None:
     named after their message, so merging a batch again, in whole or in part, inserts nothing
     twice. Unusable messages go to ``dead_letters``, likewise once.
     """
-    events = warehouse.table(schemas.FACT_EVENTS).verify()
+    events = warehouse.table(schemas.FACT_EVENTS).open_for_changes()
     rejects = warehouse.table(schemas.DEAD_LETTERS).ensure()
     parsed = materialize(messages.parse_messages(raw_messages))
 
@@ -50,7 +50,7 @@ def merge_recent_activity(
     Their ``action`` tells whether they were ``inserted`` or ``replaced`` a stored row. Earlier
     partitions are not touched, even when late events belong to them.
     """
-    main = warehouse.table(schemas.USER_DAILY_ACTIVITY).verify()
+    main = warehouse.table(schemas.USER_DAILY_ACTIVITY).open_for_changes()
     keys = ["user_id", "event_date"]
     fresh = features.user_daily_activity(events, run_date, dates - 1)
     stored = rolling_window(main.read(), run_date, dates - 1).selectExpr(
@@ -78,7 +78,7 @@ def merge_recent_interactions(
     Pairs with a new or an expired event are summed again rather than adjusted, so a repeated merge
     counts nothing twice. Their ``action`` is ``inserted``, ``updated``, ``deleted`` or ``kept``.
     """
-    main = warehouse.table(schemas.USER_PRODUCT_INTERACTIONS).verify()
+    main = warehouse.table(schemas.USER_PRODUCT_INTERACTIONS).open_for_changes()
     keys, measures = ["user_id", "product_id"], "struct(interactions, purchases, last_event_ts)"
     stored = main.read()
     last_run = stored.agg(F.min("partition_date")).first()[0] or run_date
@@ -124,10 +124,9 @@ def merge_co_visitation(
     Only the stretches of sessions around new events are looked at. A ``batch_name`` takes effect
     once, so a merge can be repeated.
     """
-    main = warehouse.table(schemas.PAIR_COUNTS).verify()
-    counted, new = (
-        session_visits(rolling_window(rows, run_date, days)) for rows in (counted_events, new_events)
-    )
+    main = warehouse.table(schemas.PAIR_COUNTS).open_for_changes()
+    counted = session_visits(rolling_window(counted_events, run_date, days))
+    new = session_visits(rolling_window(new_events, run_date, days))
     staged = _stage(warehouse, main.spec, added_pair_counts(counted, new))
     accumulate(main, staged, PAIR, batch_name)
     return staged

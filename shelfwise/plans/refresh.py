@@ -1,5 +1,6 @@
 """Rebuilding feature tables from the events."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -37,13 +38,16 @@ class FeatureRefresh:
 
     def core_tables(self) -> list[Table]:
         """The scheduled refresh: the four tables that serving depends on, built side by side."""
-        rebuilds = (
+        return self._together(
             self.user_daily_activity,
             self.user_product_interactions,
             self.product_popularity,
             self.co_visitation,
         )
-        return run_together(self.target.spark, lambda rebuild: rebuild(), rebuilds)
+
+    def extra_tables(self) -> list[Table]:
+        """The tables for ranking and analysis, which can be refreshed less often."""
+        return self._together(self.user_features, self.product_features, self.long_co_visitation)
 
     def user_daily_activity(self) -> Table:
         rows = features.user_daily_activity(self._events, self.run_date, self.days)
@@ -75,6 +79,9 @@ class FeatureRefresh:
         rows = features.product_features(self._events, products, self.run_date, self.days)
         return self._replace(schemas.PRODUCT_FEATURES, rows)
 
+    def _together(self, *rebuilds: Callable[[], Table]) -> list[Table]:
+        return run_together(self.target.spark, lambda rebuild: rebuild(), rebuilds)
+
     def _replace(self, spec: TableSpec, rows: DataFrame) -> Table:
         return self.target.table(spec).replace(rows)
 

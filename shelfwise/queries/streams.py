@@ -60,7 +60,7 @@ def stream_daily_activity(
         run_date,
         lambda stream: features.start_daily_activity(normalize_events(stream), target, run_date),
     )
-    return target.read(schemas.USER_DAILY_ACTIVITY)
+    return target.read(schemas.LIVE_DAILY_ACTIVITY)
 
 
 def stream_product_popularity(

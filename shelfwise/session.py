@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses. The library itself accepts any session."""
+"""Session settings. The command line builds its own session; the library accepts any."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Let Spark discard checkpoints that nothing uses any more, which matters in long streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few dozen plans in every batch; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,3 +34,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting and put it back afterwards."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

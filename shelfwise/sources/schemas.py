@@ -133,6 +133,7 @@ USER_DAILY_ACTIVITY = TableSpec(
     partition_by="event_date",
     cluster_by=("user_id",),
 )
+LIVE_DAILY_ACTIVITY = USER_DAILY_ACTIVITY.named("live_daily_activity")
 USER_PRODUCT_INTERACTIONS = TableSpec(
     "user_product_interactions",
     _types(

@@ -17,6 +17,9 @@ from shelfwise.sources.files import FileSystem
 from shelfwise.sources.schemas import TableSpec
 
 SCHEMA_FILE = "_schema.json"
+# Staged rows are complete once this marker is there, so no cluster setting may leave it out.
+SUCCESS_FILE = "_SUCCESS"
+WRITE_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 Distribution = Callable[[DataFrame], DataFrame]
 
@@ -25,9 +28,12 @@ class SchemaMismatchError(ValueError):
     """Rows or files do not have the columns and types that their table declares."""
 
 
-def is_one_of(column: str, values: list) -> Column:
-    """Like ``isin``, except that None among the values matches null."""
-    listed = F.col(column).isin([value for value in values if value is not None])
+def is_one_of(column: str, values: list[str | None]) -> Column:
+    """Whether a column's text is among the values, where None matches null.
+
+    Partition values travel as text because Spark's dates reach further than Python's.
+    """
+    listed = F.col(column).cast("string").isin([value for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed
 
 
@@ -48,22 +54,25 @@ class Table:
         return self._files.exists(self.path)
 
     def verify(self) -> "Table":
-        """Fail unless the table exists with exactly the declared columns.
-
-        A job calls this before it builds on the stored rows, so it also finishes any rewrite that
-        was interrupted.
-        """
-        self.finish_interrupted_rewrite()
+        """Fail unless the table exists with exactly the declared columns."""
         if not self.exists():
             raise FileNotFoundError(f"table {self.spec.name} does not exist at {self.path}")
         if self._files.exists(f"{self.path}/{SCHEMA_FILE}"):
             self._check_types(json.loads(self._files.read_text(f"{self.path}/{SCHEMA_FILE}")))
         elif self._files.names(self.path):
             self._check_types(dict(self.spark.read.parquet(self.path).dtypes))
-        elif not self._files.exists(f"{self.path}/_SUCCESS"):
+        elif not self._files.exists(f"{self.path}/{SUCCESS_FILE}"):
             raise FileNotFoundError(f"{self.path} is an empty folder, not a table")
         return self
 
+    def open_for_changes(self) -> "Table":
+        """Finish any interrupted rewrite, then `verify` the table and its partitioning."""
+        self._finish_interrupted_rewrite()
+        column, names = self.verify().spec.partition_by, self._files.names(self.path)
+        if column and not all(name.startswith(f"{column}=") for name in names):
+            raise SchemaMismatchError(f"{self.spec.name} is not partitioned by {column}")
+        return self
+
     def read(self) -> DataFrame:
         return self._read(self.path)
 
@@ -72,9 +81,10 @@ class Table:
         column = self.spec.partition_by
         if column is None:
             return self.read()
-        return self.read_partitions([row[0] for row in rows.select(column).distinct().collect()])
+        values = rows.selectExpr(f"string({column})").distinct().collect()
+        return self.read_partitions([value for (value,) in values])
 
-    def read_partitions(self, values: list) -> DataFrame:
+    def read_partitions(self, values: list[str | None]) -> DataFrame:
         """The stored rows with one of the given partition values, of which one may be None."""
         return self.read().where(is_one_of(self.spec.partition_by, values))
 
@@ -95,25 +105,25 @@ class Table:
         return self
 
     def ensure(self) -> "Table":
-        """Create the table empty if it is missing, and otherwise verify it."""
-        self.finish_interrupted_rewrite()
-        return self.verify() if self.exists() else self.create()
+        """Create the table empty if it is missing, and otherwise `open_for_changes`."""
+        self._finish_interrupted_rewrite()
+        return self.open_for_changes() if self.exists() else self.create()
 
     def replace(self, rows: DataFrame) -> "Table":
         """Replace the whole content, including the partitions that ``rows`` do not reach."""
-        self.finish_interrupted_rewrite()
+        self._finish_interrupted_rewrite()
         self._overwrite(rows, "static", self.by_key_range)
         return self
 
     def replace_partitions(self, rows: DataFrame) -> "Table":
         """Replace the partitions that ``rows`` fall into and leave the others untouched."""
-        self.finish_interrupted_rewrite()
+        self._finish_interrupted_rewrite()
         self._overwrite(rows, "dynamic", self.by_key_range)
         return self
 
     def append(self, rows: DataFrame) -> "Table":
         """Add ``rows`` as new files, each sorted by the clustering keys."""
-        self.finish_interrupted_rewrite()
+        self._finish_interrupted_rewrite()
         self._writer(rows, self._by_size).mode("append").parquet(self.path)
         return self
 
@@ -123,15 +133,16 @@ class Table:
         The files are written aside and then moved in. A retry that finds them complete only
         moves those that are left, so values generated in the first attempt stay as they are.
         """
-        self.finish_interrupted_rewrite()
+        self._finish_interrupted_rewrite()
         staged = f"{self._changes}/appends/{change_id}"
-        if not self._files.exists(f"{staged}/_SUCCESS"):
+        if not self._files.exists(f"{staged}/{SUCCESS_FILE}"):
             writer = self._writer(rows, self._by_size).option("partitionOverwriteMode", "static")
             writer.mode("overwrite").parquet(staged)
         partitions = self._files.names(staged) if self.spec.partition_by else ["."]
         for partition in partitions:
-            for name in self._files.names(f"{staged}/{partition}"):
+            if names := self._files.names(f"{staged}/{partition}"):
                 self._files.make_folder(f"{self.path}/{partition}")
+            for name in names:
                 self._files.move(f"{staged}/{partition}/{name}", f"{self.path}/{partition}/{name}")
         return self
 
@@ -149,11 +160,12 @@ class Table:
         They are staged in full before the first stored file goes, so a rewrite that stops midway
         can always be finished.
         """
-        self.finish_interrupted_rewrite()
+        self._finish_interrupted_rewrite()
         if not self.has_applied(change_id):
             scope = "static" if whole else "dynamic"
             staged = self._files.new_folder(f"{self._changes}/rewrites", f"{change_id}.{scope}")
-            self._conform(new_content()).write.mode("append").parquet(staged.path)
+            writer = self._conform(new_content()).write.options(**WRITE_SUCCESS_FILE)
+            writer.mode("append").parquet(staged.path)
             self._apply_rewrite(staged.path, change_id, scope, distribute or self.by_key_range)
             staged.remove()
         return self
@@ -162,14 +174,6 @@ class Table:
         """Whether the rewrite with this id has been completed."""
         return self._files.exists(f"{self._changes}/applied/{change_id}")
 
-    def finish_interrupted_rewrite(self) -> None:
-        """Complete a rewrite that was staged but not fully applied. Every write starts here."""
-        for name in self._files.names(f"{self._changes}/rewrites"):
-            staged = f"{self._changes}/rewrites/{name}"
-            change_id, scope, _ = name.rsplit(".", 2)
-            if self._files.exists(f"{staged}/_SUCCESS") and not self.has_applied(change_id):
-                self._apply_rewrite(staged, change_id, scope, self.by_key_range)
-
     def by_key_range(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Give each writing task its own key range, so that a lookup can skip the others' files.
 
@@ -183,6 +187,14 @@ class Table:
         tagged = rows.withColumn("_origin", F.spark_partition_id())
         return tagged.repartitionByRange(*count, *self.spec.sort_order, "_origin").drop("_origin")
 
+    def _finish_interrupted_rewrite(self) -> None:
+        """Complete a rewrite that was staged but not fully applied. Every write starts here."""
+        for name in self._files.names(f"{self._changes}/rewrites"):
+            staged = f"{self._changes}/rewrites/{name}"
+            change_id, scope, _ = name.rsplit(".", 2)
+            if self._files.exists(f"{staged}/{SUCCESS_FILE}") and not self.has_applied(change_id):
+                self._apply_rewrite(staged, change_id, scope, self.by_key_range)
+
     def _apply_rewrite(
         self, staged: str, change_id: str, scope: str, distribute: Distribution
     ) -> None:
@@ -200,9 +212,8 @@ class Table:
         rows = distribute(self._conform(rows))
         if self.spec.cluster_by:
             rows = rows.sortWithinPartitions(*self.spec.sort_order)
-        if self.spec.partition_by:
-            return rows.write.partitionBy(self.spec.partition_by)
-        return rows.write
+        writer = rows.write.options(**WRITE_SUCCESS_FILE)
+        return writer.partitionBy(self.spec.partition_by) if self.spec.partition_by else writer
 
     def _by_size(self, rows: DataFrame) -> DataFrame:
         """Let Spark merge small partitions and split hot ones, which needs no sampling pass."""

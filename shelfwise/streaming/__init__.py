@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
-Late events always count, so no job has a watermark. Every write is keyed by its micro-batch,
-which makes a batch that Spark replays after a failure take effect exactly once.
+Late events always count, so no job has a watermark on event time. Every write is keyed by its
+micro-batch, which makes a batch that Spark replays after a failure take effect exactly once.
 """

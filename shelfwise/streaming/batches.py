@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.session import temporary_setting
+
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 
@@ -21,22 +23,20 @@ def for_each_batch(
     there and stops. A replayed batch gets the same change id as before. The id contains that of
     the checkpoint, so streams that share a table, or start afresh, never clash.
     """
+    adaptive = stream.sparkSession.conf.get(ADAPTIVE_SETTING)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not stream_id:
             raise RuntimeError("cannot tell which stream this batch belongs to")
-        settings = batch.sparkSession.conf
-        adaptive_in_stream = settings.get(ADAPTIVE_SETTING)
         batch.persist()
         try:
             # Spark commits a batch's state only once all of it has been computed.
             if batch.count():
                 # A stateful stream turns adaptive execution off, but the batch code relies on it.
-                settings.set(ADAPTIVE_SETTING, stream.sparkSession.conf.get(ADAPTIVE_SETTING))
-                handle(batch, f"{stream_id}-{batch_id}")
+                with temporary_setting(batch.sparkSession, ADAPTIVE_SETTING, adaptive):
+                    handle(batch, f"{stream_id}-{batch_id}")
         finally:
-            settings.set(ADAPTIVE_SETTING, adaptive_in_stream)
             batch.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -36,8 +36,8 @@ def start_daily_activity(
     days: int = WINDOW_DAYS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch to ``user_daily_activity``, rewriting only the dates that it touches."""
-    table = warehouse.table(schemas.USER_DAILY_ACTIVITY).ensure()
+    """Add each batch to ``live_daily_activity``, rewriting only the dates that it touches."""
+    table = warehouse.table(schemas.LIVE_DAILY_ACTIVITY).ensure()
 
     def update(batch: DataFrame, change_id: str) -> None:
         added = user_daily_activity(batch, run_date, days)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.messages import accepted_events, dead_letters, parse_messages
+from shelfwise.session import temporary_setting
 from shelfwise.sources.schemas import DEAD_LETTERS, FACT_EVENTS, UNIQUE_EVENTS
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming.batches import for_each_batch
@@ -24,7 +25,7 @@ def start_ingest(
     Redeliveries and late events stay. The event table must already exist with the right schema:
     a mistyped path should stop the job, not start a second table.
     """
-    events = warehouse.table(FACT_EVENTS).verify()
+    events = warehouse.table(FACT_EVENTS).open_for_changes()
     rejects = warehouse.table(DEAD_LETTERS).ensure()
 
     def store(parsed: DataFrame, change_id: str) -> None:
@@ -35,18 +36,20 @@ def start_ingest(
 
 
 def start_unique_ingest(
-    messages: DataFrame, warehouse: Warehouse, interval: str | None = None
+    messages: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Append each event to ``unique_events`` once, however far apart its copies arrive.
 
     An event without an id is named after its message, so that redeliveries still match, and each
-    unusable message is likewise set aside once. Seen ids are kept for good, so unless the session
-    names a state store they go to one that lives on disk rather than on the heap.
+    unusable message is likewise set aside once. Unless the session names a state store, seen ids
+    go to one that lives on disk rather than on the heap. They are kept for good, or for at least
+    ``forget_after`` (such as ``"7 days"``) from their arrival; a later copy is then stored again.
     """
     events = warehouse.table(UNIQUE_EVENTS).ensure()
     rejects = warehouse.table(DEAD_LETTERS).ensure()
-    settings = messages.sparkSession.conf
-    settings.set(STATE_STORE_SETTING, settings.get(STATE_STORE_SETTING, DISK_STATE_STORE))
 
     def store(first_seen: DataFrame, change_id: str) -> None:
         rows = accepted_events(first_seen, "message_id", missing_id=F.col("identity"))
@@ -55,18 +58,26 @@ def start_unique_ingest(
 
     identity = "coalesce(if(reason IS NULL, sent_event_id, NULL), 'msg-' || message_id)"
     identified = _parse(messages).withColumn("identity", F.expr(identity))
-    first_seen = _first_of_each(identified, ["identity", "reason"])
-    return for_each_batch(first_seen, store, warehouse.checkpoint_path("unique_ingest"), interval)
+    first_seen = _first_of_each(identified, ["identity", "reason"], forget_after)
+    spark, checkpoint = messages.sparkSession, warehouse.checkpoint_path("unique_ingest")
+    state_store = spark.conf.get(STATE_STORE_SETTING, DISK_STATE_STORE)
+    with temporary_setting(spark, STATE_STORE_SETTING, state_store):
+        return for_each_batch(first_seen, store, checkpoint, interval)
 
 
-def _first_of_each(stream: DataFrame, keys: list[str]) -> DataFrame:
+def _first_of_each(stream: DataFrame, keys: list[str], forget_after: str | None) -> DataFrame:
     """Drop repeats, first inside each task so that a flood of copies is not sent to one place."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if forget_after is None:
+        return thinned.dropDuplicates(keys)
+    # By arrival time no row is ever late, so the watermark expires ids but drops no event.
+    stamped = thinned.withColumn("arrived", F.current_timestamp())
+    return stamped.withWatermark("arrived", forget_after).dropDuplicatesWithinWatermark(keys)
 
 
 def _parse(messages: DataFrame) -> DataFrame:

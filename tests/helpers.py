@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfwise.sources.schemas import FACT_EVENTS, RAW_MESSAGES, TableSpec
+from shelfwise.sources.schemas import FACT_EVENTS, TableSpec
 
 RUN_DATE = date(2026, 3, 31)
 

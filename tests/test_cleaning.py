@@ -71,14 +71,17 @@ def test_backfilled_products_take_their_latest_priced_event_once(spark, warehous
 
 def test_backfilled_users_take_the_device_that_most_events_name(spark, warehouse):
     warehouse.table(schemas.DIM_USERS).create()
-    unnamed = ['{"device": 7}', '{"Device": "tv"}', '[{"device": "tv"}]', '{"device": "tv"} x', None]
+    # Made-up attributes; the last of these is broken on purpose.
+    unnamed = ['{"device": 7}', '{"Device": "tv"}', '[{"device": "tv"}]', '{"device": "tv"} x']
     named = ['{"device": "tv", "device": "phone"}', '{"device": "watch"}']
-    traffic = events(spark, *(event(user_id="ann", attributes=text) for text in unnamed * 2 + named))
+    texts = [None, *unnamed, *unnamed, *named]
+    traffic = events(spark, *(event(user_id="ann", attributes=text) for text in texts))
     assert rows(loading.backfill_users(warehouse, traffic), "device_type") == [("phone",)]
     assert rows(loading.backfill_users(warehouse, traffic)) == []
 
 
 def test_the_attribute_profile_lists_top_level_keys_by_their_last_value(spark):
+    # Made-up attributes; the last of these is broken on purpose.
     texts = ['{"a.b": 1, "\\u0061.b": [1], "n": {"deep": 1}, "": 1e3}', '{"n": null}', '"x"', "{"]
     found = quality.attribute_profile(events(spark, *(event(attributes=text) for text in texts)))
     day = date(2026, 3, 20)

@@ -30,8 +30,8 @@ def test_a_shop_is_run_from_its_first_message_to_its_recommendations(warehouse,
         for user in ("ann", "bob")
         for minute, (product, kind) in enumerate([("tea", "view"), ("jam", "purchase")])
     ]
-    inbox = tmp_path / "messages.parquet"
-    pq.write_table(arrow_table(schemas.RAW_MESSAGES, message_records(map(json.dumps, visits))), inbox)
+    inbox, messages = tmp_path / "messages.parquet", message_records(map(json.dumps, visits))
+    pq.write_table(arrow_table(schemas.RAW_MESSAGES, messages), inbox)
 
     run("create")
     run(f"ingest --messages {inbox}")

@@ -19,16 +19,17 @@ def test_families_follow_mutual_links_along_a_long_chain(spark):
 
 
 def test_centrality_equals_power_iteration_with_dead_ends(spark):
-    edges = [("a", "b", 3), ("a", "c", 2), ("b", "a", 5), ("b", "d", 2), ("e", "a", 2), ("a", "a", 9)]
+    edges = [("a", "b", 3), ("a", "c", 2), ("b", "a", 5), ("b", "d", 2), ("e", "a", 2)]
     weights = np.zeros((5, 5))
-    for source, target, weight in edges[:-1]:
+    for source, target, weight in edges:
         weights["abcde".index(source), "abcde".index(target)] = weight
     weights[weights.sum(axis=1) == 0] = 1
     scores = np.full(5, 1 / 5)
     for _ in range(6):
         scores = 0.15 / 5 + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
 
-    found = rows(graph.product_centrality(frame(spark, CO_VISITATION, edges), iterations=6))
+    pairs = frame(spark, CO_VISITATION, [*edges, ("a", "a", 9), ("a", None, 9)])
+    found = rows(graph.product_centrality(pairs, iterations=6))
 
     assert [row[1] for row in found] == pytest.approx(scores, rel=1e-12)
     assert [row[2:] for row in found] == [(2, 2), (2, 1), (0, 1), (0, 1), (1, 0)]

@@ -97,7 +97,8 @@ def test_dead_letters_keep_every_byte_and_complete_the_accepted_rows(raw):
 
 def test_redeliveries_without_an_id_get_different_ids_unless_named_after_the_message(spark):
     copies = frame(spark, RAW_MESSAGES, message_records(["{}", "{}"]) * 3)
-    assert len({uuid.UUID(row["event_id"]) for row in records(messages.normalize_events(copies))}) == 6
+    fresh = {uuid.UUID(row["event_id"]) for row in records(messages.normalize_events(copies))}
+    assert [event_id.version for event_id in fresh] == [4] * 6
 
     named = messages.accepted_events(
         messages.parse_messages(copies), missing_id=messages.message_uuid()

@@ -124,7 +124,8 @@ def test_requests_are_paged_hinted_and_checked(spark, warehouse, inputs):
 
 
 def test_browse_requests_get_a_page_of_their_own_list(spark, popularity):
-    pairs = frame(spark, schemas.CO_VISITATION, [("tea", "jam", 2), ("tea", "pie", 5), (None, "x", 9)])
+    edges = [("tea", "jam", 2), ("tea", "pie", 5), (None, "tea", 9)]
+    pairs = frame(spark, schemas.CO_VISITATION, edges)
     calls = [
         {"request_id": 1, "endpoint": "similar", "product_id": "tea", "page_offset": 1},
         {"request_id": 2, "endpoint": "similar"},

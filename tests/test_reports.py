@@ -81,13 +81,14 @@ def test_bought_together_equals_brute_force_with_overlapping_bulk_orders(spark,
     monkeypatch.setattr(baskets, "CHUNK_PRODUCTS", 5)
     chance = random.Random(3)
     sizes = [40, 20, 20, 12, 7, *(chance.randint(1, 6) for _ in range(40))]
-    carts = {str(n): [f"p{i}" for i in chance.sample(range(60), size)] for n, size in enumerate(sizes)}
+    catalogue = [f"p{number}" for number in range(60)]
+    carts = {str(order): chance.sample(catalogue, size) for order, size in enumerate(sizes)}
     lines = [(order, item) for order, items in carts.items() for item in items]
     holding = Counter(item for _, item in lines)
     shared = Counter(pair for items in carts.values() for pair in permutations(items, 2))
 
-    odd_lines = lines[:9] + [(None, "p1"), (None, "p2"), ("empty", None)]
-    found = baskets.bought_together(frame(spark, "order_id string, product_id string", lines + odd_lines))
+    lines += [*lines[:9], (None, "p1"), (None, "p2"), ("empty", None)]
+    found = baskets.bought_together(frame(spark, "order_id string, product_id string", lines))
 
     expected = [
         (a, b, count, count / holding[a], count / holding[a] / (holding[b] / len(carts)))
@@ -142,7 +143,8 @@ def test_audiences_as_small_as_the_sample_shops_are_exact(spark, shop_dir, shop_
 def test_lag_percentiles_lie_within_half_a_percent_of_their_rank(spark, shop_dir, shop_db):
     exact = shop_db.sql(f"""
         SELECT source, list_sort(list((epoch_us(publish_ts) - epoch_us(event_ts)) / 1e6))
-        FROM (SELECT DISTINCT * FROM ({ACCEPTED_MESSAGES})) WHERE event_ts IS NOT NULL GROUP BY 1""")
+        FROM (SELECT DISTINCT * FROM ({ACCEPTED_MESSAGES}))
+        WHERE event_ts IS NOT NULL GROUP BY source""")
     lags, found = dict(exact.fetchall()), rows(reports.approx_ingest_lag(spark, shop_dir))
     assert len(found) == len(lags)
     for source, count, least, most, *percentiles in found:

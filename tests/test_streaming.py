@@ -110,7 +110,7 @@ def test_ingestion_needs_its_settings_and_the_right_table(spark, warehouse, mess
 
 def test_ingestion_stores_each_delivery_once_across_a_crash(warehouse, message_inbox):
     warehouse.table(schemas.FACT_EVENTS).create()
-    # The last payload is broken on purpose.
+    # Made-up payloads; the last is broken on purpose.
     batch = message_records([payload("2026-03-30T10:00:00Z"), payload("1970-01-01T00:00:00Z"), "{"])
     message_inbox.run_with_crash(
         lambda stream: start_ingest(stream, warehouse),
@@ -121,7 +121,8 @@ def test_ingestion_stores_each_delivery_once_across_a_crash(warehouse, message_i
     stored = warehouse.events()
     assert rows(stored, "event_date") == [(date(1970, 1, 1),)] * 2 + [(date(2026, 3, 30),)] * 2
     assert len(set(rows(stored, "event_id"))) == 4
-    assert rows(warehouse.read(schemas.DEAD_LETTERS), "payload", "reason") == [(b"{", "bad_json")] * 2
+    rejected = warehouse.read(schemas.DEAD_LETTERS)
+    assert rows(rejected, "payload", "reason") == [(b"{", "bad_json")] * 2
 
 
 def test_unique_ingestion_remembers_ids_across_a_crash(warehouse, message_inbox):
@@ -138,6 +139,14 @@ def test_unique_ingestion_remembers_ids_across_a_crash(warehouse, message_inbox)
     assert rows(warehouse.read(schemas.DEAD_LETTERS), "message_id") == [(2,)]
 
 
+def test_ids_can_be_forgotten_without_dropping_old_events(warehouse, message_inbox):
+    for _ in range(2):
+        message_inbox.deliver(message_records([payload("1970-01-01T00:00:00Z", event_id="a")] * 2))
+        running = start_unique_ingest(message_inbox.stream, warehouse, forget_after="0 seconds")
+        running.awaitTermination()
+    assert rows(warehouse.read(schemas.UNIQUE_EVENTS), "event_id") == [("a",), ("a",)]
+
+
 def test_health_counts_a_message_once_even_if_redelivered_later(warehouse, message_inbox):
     times = ["2026-03-30T11:00:00Z", "2026-03-30T10:59:59Z", "2026-03-30T12:00:01Z", "never", None]
     first = message_records(map(payload, times))
@@ -157,7 +166,7 @@ def test_daily_activity_counts_late_events_under_their_own_date(spark, warehouse
         after_rewrite(),
     )
     expected = user_daily_activity(events(spark, *FIRST, *LATE), RUN_DATE)
-    assert rows(warehouse.read(schemas.USER_DAILY_ACTIVITY)) == rows(expected)
+    assert rows(warehouse.read(schemas.LIVE_DAILY_ACTIVITY)) == rows(expected)
 
 
 def test_popularity_follows_the_stream_under_every_listing(spark, warehouse, event_inbox):
@@ -177,7 +186,7 @@ def test_popularity_follows_the_stream_under_every_listing(spark, warehouse, eve
     ]
 
 
-def test_a_late_visit_pairs_with_stored_ones_on_both_sides_of_midnight(spark, warehouse, event_inbox):
+def test_a_late_visit_pairs_with_stored_ones_across_midnight(spark, warehouse, event_inbox):
     event_inbox.run_with_crash(
         lambda stream: features.start_co_visitation(stream, warehouse, RUN_DATE),
         FIRST,

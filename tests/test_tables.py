@@ -45,6 +45,20 @@ def test_a_table_is_created_once_and_verified_by_its_schema(spark, warehouse):
         table.append(frame(spark, other, STORED))
 
 
+def test_a_table_without_its_partitioning_can_be_read_but_not_changed(spark, warehouse):
+    warehouse.table(replace(SALES, partition_by=None)).replace(frame(spark, SALES, STORED))
+    assert rows(warehouse.table(SALES).verify().read()) == STORED
+    with pytest.raises(SchemaMismatchError, match="not partitioned by day"):
+        warehouse.table(SALES).open_for_changes()
+
+
+def test_a_date_beyond_pythons_range_does_not_stop_a_merge(spark, table):
+    far = spark.sql("SELECT DATE '9999-12-31' + 1 AS day, 'a' AS shop, 1L AS units")
+    for batch in ("first", "second"):
+        accumulate(table, far, KEYS, batch)
+    assert rows(table.read().where("year(day) = 10000").select("units")) == [(2,)]
+
+
 def test_replacing_drops_partitions_that_the_new_rows_do_not_reach(spark, table):
     assert rows(table.replace(frame(spark, SALES, STORED[1:2])).verify().read()) == STORED[1:2]
     assert rows(table.replace(frame(spark, SALES, [])).verify().read()) == []
@@ -54,8 +68,8 @@ def test_files_hold_sorted_key_ranges_and_a_hot_key_is_spread(spark, warehouse):
     sales = spark.range(9000, numPartitions=8).selectExpr(
         "DATE '2026-03-30' AS day", "if(id % 3 = 0, 'hot', string(id)) AS shop", "id AS units"
     )
-    table = warehouse.table(SALES).create(sales)
-    files = sorted(pq.ParquetFile(path).read()["shop"].to_pylist() for path in data_files(table.path))
+    paths = data_files(warehouse.table(SALES).create(sales).path)
+    files = sorted(pq.ParquetFile(path).read()["shop"].to_pylist() for path in paths)
     assert all(shops == sorted(shops) for shops in files)
     assert all(lower[-1] <= upper[0] for lower, upper in pairwise(files))
     assert sum("hot" in shops for shops in files) > 1
@@ -121,7 +135,8 @@ def test_compaction_merges_small_partitions_and_cuts_large_ones_by_key(spark, wa
     maintenance.compact(table, rows_per_file=100)
 
     assert rows(table.read()) == before
-    assert rows(maintenance.partition_files(table)) == [(None, 1, 9), (MONDAY, 2, 161), (TUESDAY, 1, 2)]
+    layout = rows(maintenance.partition_files(table))
+    assert layout == [(None, 1, 9), (MONDAY, 2, 161), (TUESDAY, 1, 2)]
     assert data_files(f"{table.path}/day={TUESDAY}") == untouched
     assert records(maintenance.lookup_costs(table, ["shop"]))[0]["mean_files_read"] < 1.2
 

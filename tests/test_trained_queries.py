@@ -48,7 +48,7 @@ def error(ratings, predict) -> float:
 
 def assert_factors_fit(factors: list[dict], ratings) -> None:
     vectors = {(row["kind"], row["id"]): np.array(row["factors"]) for row in factors}
-    counts = Counter(key for user, item, _ in ratings for key in (("user", user), ("product", item)))
+    counts = Counter(key for rating in ratings for key in zip(("user", "product"), rating))
     assert {(row["kind"], row["id"]): row["ratings"] for row in factors} == counts
     assert {len(vector) for vector in vectors.values()} == {32}
     fit = error(ratings, lambda user, product: vectors["user", user] @ vectors["product", product])

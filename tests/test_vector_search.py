@@ -91,7 +91,8 @@ def test_search_is_exact_and_refills_what_is_left_out(spark, either_path):
         excluded=frame(spark, "query string, item string", banned),
         skip_self=True,
     )
-    assert rows(found) == brute_force(queries, items, 5, lambda q, i: q != i and (q, i) not in banned)
+    expected = brute_force(queries, items, 5, lambda q, i: q != i and (q, i) not in banned)
+    assert rows(found) == expected
 
 
 def test_every_query_can_have_its_own_length(spark, either_path):
@@ -120,9 +121,9 @@ def test_nothing_matches_when_either_side_is_empty(spark, either_path):
 
 def test_cosine_ignores_length_and_zero_vectors(spark):
     embeddings = [("a", [3.0, 4.0]), ("b", [3e200, 4e200]), ("c", [1e-200, 0.0]), ("z", [0.0, 0.0])]
-    found = similar_by_factors(frame(spark, "product_id string, embedding array<double>", embeddings))
+    products = frame(spark, "product_id string, embedding array<double>", embeddings)
     assert_same_rows(
-        rows(found.where("product_id != 'c'")),
+        rows(similar_by_factors(products).where("product_id != 'c'")),
         [("a", 1, "b", 1.0), ("a", 2, "c", 0.6), ("b", 1, "a", 1.0), ("b", 2, "c", 0.6)],
     )
 
