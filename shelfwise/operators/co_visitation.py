@@ -25,13 +25,13 @@ from shelfwise.functions.parallelism import unmerged_tasks
 from shelfwise.functions.times import gap_limit, micros, period_number
 from shelfwise.operators.ranking import with_position
 from shelfwise.operators.windows import rolling_window
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, store
 
 PAIR = ("product_a", "product_b")
 # At the same offset a carried mark sorts first: it is exactly one gap limit away and must not pair.
 MARK_ORDER = ("offset", "own", "event_id", "product_id")
-CROWDED_SLOT_EVENTS = 1000
-SLICE_MARKS = 256
+CROWDED_SLOT_EVENTS = 512
+SLICE_MARKS = 128
 # Ordinary cells are shuffled in stretches of 2^5 consecutive slots.
 STRETCH_BITS = 5
 
@@ -76,11 +76,12 @@ def pair_counts(
             "roles": F.expr("array(true, false)"),
         }
     )
-    crowded = slotted.groupBy(*cell).count().where(f"count > {CROWDED_SLOT_EVENTS}")
-    if crowded.isEmpty():
+    sizes = slotted.groupBy(*cell).count()
+    crowded_slots = materialize(sizes.where(f"count > {CROWDED_SLOT_EVENTS}"))
+    if crowded_slots.isEmpty():
         pairs = _count_ordinary_cells(slotted, cell)
     else:
-        ordinary, crowded = _split_roles(slotted, crowded, cell)
+        ordinary, crowded = _split_roles(slotted, crowded_slots, cell)
         pairs = _count_ordinary_cells(ordinary, cell).unionByName(
             _count_crowded_cells(crowded, cell)
         )
@@ -96,9 +97,8 @@ def added_pair_counts(
     slot can pair with them; these are counted with and without the new ones.
     """
     slot = period_number("event_ts", gap_limit(max_minutes))
-    touched = new.select(
-        "session_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-    ).distinct()
+    around = new.select("session_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+    touched = store(around.distinct())
     nearby = look_up(stored.withColumn("slot", slot), touched, ["session_id", "slot"], "left_semi")
     signed = (
         materialize(nearby.drop("slot"))
@@ -121,7 +121,7 @@ def _split_roles(
     A crowded slot crowds its own cell and the next. Its neighbours' events thus have one mark in
     a crowded cell: the carried one in the slot before, and the own one in the slot after.
     """
-    affected = materialize(
+    affected = store(
         crowded_slots.selectExpr(
             *cell, "stack(4, -1, false, 0, true, 0, false, 1, true) AS (shift, own)"
         )
@@ -182,7 +182,7 @@ def _count_crowded_cells(slotted: DataFrame, cell: Sequence[str]) -> DataFrame:
         "product_id AS product_b",
         "weight * (weight - 1) div 2 AS pairs",
     )
-    inside_slices = _compare_marks(sliced, [*cell, "slice"]).drop("slice")
+    inside_slices = _compare_marks(_by_slice(sliced, cell), [*cell, "slice"]).drop("slice")
     return among_copies.unionByName(inside_slices).unionByName(_count_between_slices(sliced, cell))
 
 
@@ -220,6 +220,9 @@ def _count_between_slices(sliced: DataFrame, cell: Sequence[str]) -> DataFrame:
         .groupBy(*cell, "slice", F.col("product_id").alias("product_b"))
         .agg(F.sum("weight").alias("later"))
     )
-    return in_reach.join(arrivals, [*cell, "slice"]).selectExpr(
-        *cell, *PAIR, "earlier * later AS pairs"
-    )
+    met = _by_slice(in_reach, cell).join(_by_slice(arrivals, cell), [*cell, "slice"])
+    return met.selectExpr(*cell, *PAIR, "earlier * later AS pairs")
+
+
+def _by_slice(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+    return rows.repartition(*unmerged_tasks(rows.sparkSession), *cell, "slice")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.documents import with_strings
-from shelfwise.functions.keys import look_up, nulls_last
+from shelfwise.functions.keys import nulls_last
+from shelfwise.sources.scratch import store
 
 
 def profile(dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -69,4 +70,4 @@ def _unlisted(events: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     broadcasts them and no event row is shuffled, however large the dimension is.
     """
     missing = distinct_ids(events, key).join(distinct_ids(dimension, key), key, "left_anti")
-    return look_up(events, missing, key, "left_semi")
+    return events.join(store(missing), key, "left_semi")

@@ -89,6 +89,11 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*DEAD_LETTERS.columns)
 
 
+def without_usable_payloads(parsed: DataFrame) -> DataFrame:
+    """Keep only the payloads that `dead_letters` needs, which halves a parsed batch."""
+    return parsed.withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))
+
+
 def normalize_events(messages: DataFrame) -> DataFrame:
     """One typed event for each usable delivery, with the ids of its message."""
     return accepted_events(parse_messages(messages), "message_id", "sent_event_id")

@@ -15,6 +15,7 @@ Order = Sequence[Column | str]
 GROUP_LIMIT = 1000
 # monotonically_increasing_id puts the partition number above this many bits of row number.
 ROW_BITS = 33
+CHUNK_ROWS = 4000
 
 
 def top_n(rows: DataFrame, n: int, order: Order, per: Sequence[str] = ()) -> DataFrame:
@@ -53,18 +54,24 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     start = f"array({', '.join(f'{value}L' for value in starts)})[{partition}]"
-    return placed.withColumn("position", F.expr(f"{start} + _serial % {2**ROW_BITS}")).drop(
-        "_serial"
-    )
+    position = F.expr(f"{start} + _serial % {2**ROW_BITS}")
+    return placed.withColumn("position", position).drop("_serial")
 
 
 def with_previous(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
-    """Add the struct ``previous`` with ``columns`` of the row before, like a table-wide lag."""
-    placed = with_position(rows, order)
-    before = placed.select(
-        (F.col("position") + 1).alias("position"), F.struct(*columns).alias("previous")
+    """Add the struct ``previous`` with ``columns`` of the row before, like a table-wide lag.
+
+    The lag runs over bounded chunks, each of which also gets the last row of the one before.
+    """
+    own, following = f"position div {CHUNK_ROWS}", f"(position + 1) div {CHUNK_ROWS}"
+    previous = F.lag(F.struct(*columns)).over(Window.partitionBy("_chunk").orderBy("position"))
+    return (
+        with_position(rows, order)
+        .withColumn("_chunk", F.expr(f"explode(sequence({own}, {following}))"))
+        .withColumn("previous", previous)
+        .where(f"_chunk = {own}")
+        .drop("position", "_chunk")
     )
-    return placed.join(before, "position", "left").drop("position")
 
 
 def as_array(shortlist: DataFrame) -> Column:

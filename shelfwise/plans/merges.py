@@ -16,7 +16,7 @@ from shelfwise.operators.windows import between, rolling_window, window_start
 from shelfwise.sources import schemas
 from shelfwise.sources.merging import accumulate, upsert
 from shelfwise.sources.schemas import TableSpec
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import store
 from shelfwise.sources.warehouse import Warehouse
 
 # Dates, ending with the run date, whose daily activity a merge computes again.
@@ -32,7 +32,7 @@ def merge_new_events(warehouse: Warehouse, raw_messages: DataFrame) -> None:
     """
     events = warehouse.table(schemas.FACT_EVENTS).open_for_changes()
     rejects = warehouse.table(schemas.DEAD_LETTERS).ensure()
-    parsed = materialize(messages.parse_messages(raw_messages))
+    parsed = store(messages.without_usable_payloads(messages.parse_messages(raw_messages)))
 
     accepted = messages.accepted_events(parsed, "message_id", missing_id=messages.message_uuid())
     candidates = top_n(accepted, 1, ["message_id"], per=["event_id"]).drop("message_id", "rank")
@@ -88,7 +88,7 @@ def merge_recent_interactions(
     last_expired = window_start(run_date, days) - timedelta(days=1)
     expired = between(events, window_start(last_run, days), last_expired)
     arrived = rolling_window(new_events, run_date, days)
-    touched = materialize(expired.select(*keys).union(arrived.select(*keys)).distinct())
+    touched = store(expired.select(*keys).union(arrived.select(*keys)).distinct())
     fresh = features.user_product_interactions(
         join_null_safe(events, touched, keys, "left_semi"), run_date, days
     )

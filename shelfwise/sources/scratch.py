@@ -46,8 +46,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size the optimizer then knows.
 
-    A checkpoint keeps the size estimate of its plan. In a loop of joins those estimates multiply
-    until planning takes longer than the work.
+    A result that turns out small is thus broadcast before a large table is shuffled to meet it.
+    A checkpoint keeps only the estimate of its plan, and in a loop of joins such estimates even
+    multiply until planning takes longer than the work.
     """
     path = new_location(rows.sparkSession, "step")
     rows.write.parquet(path)

@@ -20,7 +20,7 @@ from shelfwise.operators.ranking import top_n
 from shelfwise.operators.windows import rolling_window
 from shelfwise.sources import schemas
 from shelfwise.sources.merging import RunningTotals, accumulate, upsert
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, store
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming.batches import for_each_batch
 
@@ -115,7 +115,7 @@ def start_trending(
         added = views.withColumn("week", week).groupBy(*keys).agg(F.count("*").alias("views"))
         accumulate(slot_views, added, keys, change_id)
 
-        slots = materialize(views.select("slot_start").distinct())
+        slots = store(views.select("slot_start").distinct())
         reach = _either_side(slots, "slot_start", TRENDING_SLOT * (TRENDING_SLOTS - 1))
         totals = (
             slot_views.read_partitions_of(reach.withColumn("week", week))

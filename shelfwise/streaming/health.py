@@ -10,7 +10,7 @@ from shelfwise.functions.times import period_start, shifted, utc_date
 from shelfwise.operators.messages import parse_messages
 from shelfwise.sources.merging import sum_by, upsert
 from shelfwise.sources.schemas import DELIVERY_LOG, INGEST_HEALTH
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, store
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming.batches import for_each_batch
 
@@ -34,9 +34,11 @@ def start_ingest_health(
         log.append_once(
             sum_by(deliveries, ["publish_date", "publish_hour", "message_id"]), change_id
         )
+        touched = store(deliveries.select("publish_date", "publish_hour").distinct())
         hours = (
-            log.read_partitions_of(deliveries)
-            .join(deliveries.select("publish_hour").distinct(), "publish_hour", "left_semi")
+            log.read_partitions_of(touched)
+            .where(F.col("publish_hour") >= touched.agg(F.min("publish_hour")).scalar())
+            .join(touched, "publish_hour", "left_semi")
             .groupBy("publish_hour")
             .agg(
                 F.count_distinct("message_id").alias("messages"),

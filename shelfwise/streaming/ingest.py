@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.messages import accepted_events, dead_letters, parse_messages
+from shelfwise.operators.messages import (
+    accepted_events,
+    dead_letters,
+    parse_messages,
+    without_usable_payloads,
+)
 from shelfwise.session import temporary_setting
 from shelfwise.sources.schemas import DEAD_LETTERS, FACT_EVENTS, UNIQUE_EVENTS
 from shelfwise.sources.warehouse import Warehouse
@@ -28,11 +33,12 @@ def start_ingest(
     events = warehouse.table(FACT_EVENTS).open_for_changes()
     rejects = warehouse.table(DEAD_LETTERS).ensure()
 
-    def store(parsed: DataFrame, change_id: str) -> None:
-        events.append_once(accepted_events(parsed), change_id)
-        rejects.append_once(dead_letters(parsed), change_id)
+    def store(batch: DataFrame, change_id: str) -> None:
+        events.append_once(accepted_events(batch), change_id)
+        rejects.append_once(dead_letters(batch), change_id)
 
-    return for_each_batch(_parse(messages), store, warehouse.checkpoint_path("ingest"), interval)
+    parsed = without_usable_payloads(parse_messages(messages))
+    return for_each_batch(parsed, store, warehouse.checkpoint_path("ingest"), interval)
 
 
 def start_unique_ingest(
@@ -57,7 +63,8 @@ def start_unique_ingest(
         rejects.append_once(dead_letters(first_seen), change_id)
 
     identity = "coalesce(if(reason IS NULL, sent_event_id, NULL), 'msg-' || message_id)"
-    identified = _parse(messages).withColumn("identity", F.expr(identity))
+    parsed = without_usable_payloads(parse_messages(messages))
+    identified = parsed.withColumn("identity", F.expr(identity))
     first_seen = _first_of_each(identified, ["identity", "reason"], forget_after)
     spark, checkpoint = messages.sparkSession, warehouse.checkpoint_path("unique_ingest")
     state_store = spark.conf.get(STATE_STORE_SETTING, DISK_STATE_STORE)
@@ -78,8 +85,3 @@ def _first_of_each(stream: DataFrame, keys: list[str], forget_after: str | None)
     # By arrival time no row is ever late, so the watermark expires ids but drops no event.
     stamped = thinned.withColumn("arrived", F.current_timestamp())
     return stamped.withWatermark("arrived", forget_after).dropDuplicatesWithinWatermark(keys)
-
-
-def _parse(messages: DataFrame) -> DataFrame:
-    """Parse, and let go of the payloads that need not be kept."""
-    return parse_messages(messages).withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))

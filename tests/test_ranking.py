@@ -36,6 +36,15 @@ def test_positions_run_through_all_partitions(spark, scores):
     assert rows(placed) == [(*row, place) for place, row in enumerate(in_order(SCORES))]
 
 
+def test_the_previous_row_is_found_across_chunks(scores, monkeypatch):
+    monkeypatch.setattr(ranking, "CHUNK_ROWS", 4)
+    found = ranking.with_previous(scores, ["team", "value"], ["value"])
+    before = [None, *(value for _, value in in_order(SCORES))]
+    assert rows(found.selectExpr("team", "value", "previous.value AS before")) == [
+        (*row, value) for row, value in zip(in_order(SCORES), before)
+    ]
+
+
 def test_an_empty_list_is_refused(scores):
     with pytest.raises(ValueError):
         ranking.top_n(scores, 0, ["value"])
