@@ -3,7 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from importlib import import_module
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,12 @@ from shelfwise.operators.similar import similar_items
 from shelfwise.plans import loading, maintenance, merges, serving, training
 from shelfwise.plans.daily import daily_run
 from shelfwise.plans.refresh import FeatureRefresh, describe_core_tables
+from shelfwise.queries.catalog import find_queries
 from shelfwise.session import build_session
 from shelfwise.sources import schemas
+from shelfwise.sources.models import NoSuchVersionError
 from shelfwise.sources.streams import kafka_stream, parquet_stream
-from shelfwise.sources.tables import Table
+from shelfwise.sources.tables import SchemaMismatchError, Table
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import features as live
 from shelfwise.streaming.health import start_ingest_health
@@ -182,11 +184,10 @@ def daily(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def query(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Run a function of shelfwise.queries, such as reports.session_funnel. Only reads."""
-    module, _, name = args.name.partition(".")
-    function = getattr(import_module(f"shelfwise.queries.{module}"), name)
+    """Run a query by name, such as session_funnel. The warehouse is only read."""
+    function = find_queries()[args.name]
     clock = {"run_date": args.now.date(), "now": args.now}
-    accepted = {key: value for key, value in clock.items() if key in function.__annotations__}
+    accepted = {key: value for key, value in clock.items() if key in signature(function).parameters}
     return function(warehouse.spark, warehouse.root, **accepted)
 
 
@@ -256,14 +257,20 @@ def build_parser() -> argparse.ArgumentParser:
     command(daily, source, kept).add_argument(
         "--run-date", type=date.fromisoformat, default=now.date()
     )
-    command(query, clock).add_argument("name", metavar="MODULE.FUNCTION")
+    command(query, clock).add_argument(
+        "name", choices=list(find_queries()), metavar="NAME", help="one of %(choices)s"
+    )
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"shelfwise {args.run.__name__}")
-    result = args.run(Warehouse(spark, args.warehouse), args)
+    try:
+        result = args.run(Warehouse(spark, args.warehouse), args)
+    except (FileExistsError, FileNotFoundError, NoSuchVersionError, SchemaMismatchError) as error:
+        parser.exit(1, f"shelfwise: {error}\n")
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

@@ -19,10 +19,10 @@ def unmerged_tasks(spark: SparkSession) -> list[int]:
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a micro-batch, or a table of only a few files; leave larger tables as they are."""
+    """Deal out a micro-batch, or a scan of too few partitions; leave larger scans as they are."""
     spark = rows.sparkSession
     tasks = min(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
-    if rows.isStreaming or 0 < len(rows.inputFiles()) < min(tasks, SMALL_SESSION_TASKS):
+    if rows.isStreaming or rows.rdd.getNumPartitions() < tasks:
         return rows.repartition(tasks)
     return rows
 

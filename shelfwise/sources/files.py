@@ -63,7 +63,7 @@ class FileSystem:
 
 
 class OwnedFolder:
-    """A uniquely named folder made by this run, and so the only kind that may be removed."""
+    """A folder newly made by this run, and so the only kind that may be removed."""
 
     def __init__(self, files: FileSystem, path: str):
         if files.exists(path):

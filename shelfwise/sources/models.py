@@ -2,8 +2,9 @@
 
 A model is one factor table that holds its string ids. It is written to a numbered slot that no
 kept version uses, and goes into service only when a new *release* file names that slot. A job
-that stops earlier leaves the previous release intact. The slot of a dropped version is reused by
-the next model, so the store never holds more than one table beyond those it keeps.
+that stops earlier leaves the previous release intact. A dropped version's files are removed if this
+run made their folder. Otherwise the next model reuses the slot, so the store never holds more than
+one table beyond those it keeps.
 """
 
 import json
@@ -14,11 +15,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.files import FileSystem
+from shelfwise.sources.files import FileSystem, OwnedFolder
 from shelfwise.sources.schemas import MODEL_FACTORS
 from shelfwise.sources.tables import Table
 
 
+class NoSuchVersionError(LookupError):
+    """The store does not hold the version that was asked for."""
+
+
 @dataclass(frozen=True)
 class ModelVersion:
     """A kept model: the date that names it, where it lies and how it was trained."""
@@ -38,6 +43,7 @@ class ModelStore:
         self.path = path
         self.keep = keep
         self._files = FileSystem(spark, path)
+        self._own_slots: dict[int, OwnedFolder] = {}
 
     def versions(self) -> list[ModelVersion]:
         """The kept versions, oldest first."""
@@ -47,7 +53,7 @@ class ModelStore:
         """The version in service."""
         current = self._latest_release()[1]
         if current is None:
-            raise FileNotFoundError(f"no model has been published at {self.path}")
+            raise NoSuchVersionError(f"no model has been published at {self.path}")
         return current
 
     def factors(self, version: ModelVersion | None = None) -> DataFrame:
@@ -71,10 +77,16 @@ class ModelStore:
         """Store a model and put it into service. It supersedes one of the same date."""
         kept = self.versions()
         free_slot = min(set(range(len(kept) + 1)) - {model.slot for model in kept})
-        self._slot(free_slot).replace(factors)
+        table = self._slot(free_slot)
+        if not table.exists():
+            self._own_slots[free_slot] = OwnedFolder(self._files, table.path)
+        table.replace(factors)
+
         new = ModelVersion(version.isoformat(), free_slot, settings)
-        others = [model for model in kept if model.version != new.version]
-        self._release([*others, new][-self.keep :], new)
+        kept = [*(model for model in kept if model.version != new.version), new][-self.keep :]
+        self._release(kept, new)
+        for slot in self._own_slots.keys() - {model.slot for model in kept}:
+            self._own_slots.pop(slot).remove()
         return new
 
     def roll_back(self) -> ModelVersion:
@@ -82,7 +94,7 @@ class ModelStore:
         kept = self.versions()
         place = kept.index(self.current())
         if place == 0:
-            raise LookupError(f"no version before {kept[0].version} is kept at {self.path}")
+            raise NoSuchVersionError(f"no version before {kept[0].version} is kept at {self.path}")
         self._release(kept, kept[place - 1])
         return kept[place - 1]
 

@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +60,15 @@ class Table:
             raise FileNotFoundError(f"table {self.spec.name} does not exist at {self.path}")
         if self._files.exists(f"{self.path}/{SCHEMA_FILE}"):
             self._check_types(json.loads(self._files.read_text(f"{self.path}/{SCHEMA_FILE}")))
-        elif self._files.names(self.path):
+            return self
+        try:
             self._check_types(dict(self.spark.read.parquet(self.path).dtypes))
-        elif not self._files.exists(f"{self.path}/{SUCCESS_FILE}"):
-            raise FileNotFoundError(f"{self.path} is an empty folder, not a table")
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A table that was replaced by no rows has no file to read a schema from.
+            if not self._files.exists(f"{self.path}/{SUCCESS_FILE}"):
+                raise FileNotFoundError(f"{self.path} is an empty folder, not a table") from error
         return self
 
     def open_for_changes(self) -> "Table":

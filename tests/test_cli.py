@@ -14,6 +14,13 @@ def test_ingestion_refuses_to_start_without_source_and_target(arguments):
         cli.main(["ingest", *arguments])
 
 
+def test_a_missing_table_is_reported_in_one_line(warehouse, capsys):
+    with pytest.raises(SystemExit) as stopped:
+        cli.main(["compact", "--warehouse", warehouse.root])
+    assert stopped.value.code == 1
+    assert capsys.readouterr().err.startswith("shelfwise: table fact_events does not exist")
+
+
 def test_a_shop_is_run_from_its_first_message_to_its_recommendations(warehouse, tmp_path, capsys):
     def run(line: str) -> str:
         cli.main([*line.split(), "--warehouse", warehouse.root])
@@ -42,7 +49,7 @@ def test_a_shop_is_run_from_its_first_message_to_its_recommendations(warehouse,
     assert warehouse.read(schemas.BLENDED_RECOMMENDATIONS).count() == 4
     assert "|tea       |1   |jam            |2" in run("similar tea")
     assert "future_rows" in run("check --now 2026-03-20T12:00")
-    assert "|tea       |2     |0" in run("query reports.session_funnel --now 2026-03-31")
+    assert "|tea       |2     |0" in run("query session_funnel --now 2026-03-31")
 
     assert "2026-03-30" in run("rollback")
     run(f"suggest ann stranger --run-date 2026-03-31 --top-k 1 --output {tmp_path}/lists")

@@ -7,7 +7,19 @@ from shelfwise.functions import money
 from shelfwise.operators import features, popularity, ratings
 from shelfwise.plans import refresh
 from shelfwise.sources import schemas
-from tests.helpers import RUN_DATE, at, data_files, event, events, frame, plan_of, rows
+from shelfwise.sources.tables import Table
+from tests.helpers import (
+    RUN_DATE,
+    Crash,
+    at,
+    crash_in,
+    data_files,
+    event,
+    events,
+    frame,
+    plan_of,
+    rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +114,24 @@ def test_the_window_prunes_partitions_and_columns(warehouse, traffic, catalogue)
     assert "attributes" not in plan
 
 
+def test_a_refresh_that_stops_midway_can_be_run_again(warehouse, traffic):
+    warehouse.table(schemas.FACT_EVENTS).create(traffic)
+    warehouse.table(schemas.DIM_PRODUCTS).create()
+    refresh.FeatureRefresh(warehouse, warehouse, date(2026, 3, 24)).core_tables()
+
+    job = refresh.FeatureRefresh(warehouse, warehouse, RUN_DATE)
+    with crash_in(Table, "replace"), pytest.raises(Crash):
+        job.core_tables()
+    job.core_tables()
+
+    assert rows(refresh.describe_core_tables(warehouse)) == [
+        ("co_visitation", 0, 0, None),
+        ("product_popularity", 5, 3, RUN_DATE),
+        ("user_daily_activity", 5, 8, date(2026, 3, 1)),
+        ("user_product_interactions", 6, 8, RUN_DATE),
+    ]
+
+
 def test_the_ratings_view_sees_events_stored_after_it_was_published(spark, warehouse, traffic):
     table = warehouse.table(schemas.FACT_EVENTS).create(traffic)
     assert refresh.publish_ratings_view(warehouse, RUN_DATE, name="ratings").count() == 6

@@ -1,23 +1,20 @@
 """Every query that SQL can state must return what DuckDB does for the sample shop."""
 
-import pkgutil
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import shelfwise.queries
+from shelfwise.queries.catalog import find_queries
 from tests.helpers import assert_same_rows, plan_of, rows
 
 
 def stated_queries():
-    """Pair each query function with the constant of the same name in its SQL module."""
-    for found in pkgutil.iter_modules(shelfwise.queries.__path__, "shelfwise.queries."):
-        if found.name.endswith("_sql"):
-            statements, module = import_module(found.name), import_module(found.name[:-4])
-            for name, function in vars(module).items():
-                own = getattr(function, "__module__", None) == module.__name__
-                if own and hasattr(statements, name.upper()):
-                    yield pytest.param(function, getattr(statements, name.upper()), id=name)
+    """Pair each query with the constant of the same name in the SQL module beside it."""
+    for name, query in find_queries().items():
+        beside = f"{query.__module__}_sql"
+        if sql := find_spec(beside) and getattr(import_module(beside), name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))

@@ -61,6 +61,11 @@ def test_only_users_with_ratings_and_a_vector_are_served_by_the_model(spark, inp
     }
 
 
+def test_the_whole_catalogue_can_be_scored_for_a_known_user(spark, model):
+    scored = model.score_catalogue(users(spark, "idle", "new")).drop("user_id")
+    assert rows(scored) == [(1, "oil", 1.25), (2, "jam", 1), (3, "pie", 1), (4, "tea", 1)]
+
+
 def test_the_blend_mixes_rating_and_popularity(spark, inputs):
     found = recommend.recommend_blended(users(spark, "warm"), *inputs)
     assert_same_rows(

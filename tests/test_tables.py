@@ -141,6 +141,16 @@ def test_compaction_merges_small_partitions_and_cuts_large_ones_by_key(spark, wa
     assert records(maintenance.lookup_costs(table, ["shop"]))[0]["mean_files_read"] < 1.2
 
 
+def test_a_compaction_that_stops_midway_is_finished_before_the_next_append(spark, table):
+    again = frame(spark, SALES, STORED)
+    table.append(again)
+    with crash_in(Table, "_overwrite"), pytest.raises(Crash):
+        maintenance.compact(table)
+    shutil.rmtree(f"{table.path}/day={MONDAY}")
+
+    assert rows(table.append(again).read()) == in_order(STORED * 3)
+
+
 def test_lookup_costs_count_the_files_whose_range_covers_each_value(spark, warehouse):
     table = warehouse.table(SALES).create()
     for shops in (["a", "c"], ["b", "b", None], [None]):

@@ -81,11 +81,14 @@ def test_no_ratings_give_an_empty_model_that_replaces_the_exported_one(spark, wa
     assert rows(exported.verify().read()) == []
 
 
-def test_the_store_keeps_the_last_versions_and_rolls_back(spark, warehouse):
+@pytest.mark.parametrize("separate_runs", [False, True])
+def test_the_store_keeps_the_last_versions_and_rolls_back(spark, warehouse, separate_runs):
     store = training.model_store(warehouse, keep=2)
     for day in range(1, 6):
+        if separate_runs:
+            store = training.model_store(warehouse, keep=2)
         store.publish(factors(spark, float(day)), date(2026, 3, day), {"factors": 1})
-    assert len(list(Path(store.path, "slots").iterdir())) == 3
+    assert len(list(Path(store.path, "slots").iterdir())) == (3 if separate_runs else 2)
 
     assert store.roll_back().version == "2026-03-04"
     assert rows(store.all_factors(), "model_version", "factors", "is_current") == [
