@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.defaults import FACTORS, TOP_K
 from shelfwise.functions import vectors
 from shelfwise.operators.vector_search import best_matches
+from shelfwise.sources.scratch import store
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,8 @@ class FactorModel:
         if among is not None:
             items = items.join(among, "product_id", "left_semi")
         if excluded is not None:
-            excluded = excluded.selectExpr("user_id AS query", "product_id AS item").distinct()
+            pairs = excluded.selectExpr("user_id AS query", "product_id AS item")
+            excluded = store(pairs.distinct())
         return best_matches(
             queries.withColumnsRenamed({"user_id": "query", "embedding": "vector"}),
             items.selectExpr("product_id AS item", "embedding AS vector"),

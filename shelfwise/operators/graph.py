@@ -102,7 +102,7 @@ def product_centrality(
         .join(nodes, "product_id")
         .select("product_id", "product_b", damping * F.expr("co_occurrences / out_weight"))
         .toDF("product_id", "target", "weight")
-    ).where("target IS NOT NULL")
+    )
     spread = _spread_evenly(nodes, links, iterations)
     totals = dict(spread.groupBy("steps").sum("amount").collect())
     # shares[n] is what each product was handed n iterations before the last.
@@ -116,11 +116,13 @@ def product_centrality(
 
 def _spread_evenly(nodes: DataFrame, links: DataFrame, max_steps: int) -> DataFrame:
     """Put 1 on every node; return each node's ``amount`` after every number of ``steps``."""
+    # Spark infers this filter for inner steps only. Stating it lets all steps share their shuffles.
+    links = links.where("target IS NOT NULL")
     latest = nodes.selectExpr("product_id", "1D AS amount", "0 AS steps")
     saved, unsaved = [latest], []
     for steps in range(1, max_steps + 1):
         latest = (
-            links.join(latest, "product_id")
+            look_up(links, latest, "product_id", "inner")
             .groupBy("target")
             .agg(F.expr("sum(weight * amount) AS amount"))
             .selectExpr("target AS product_id", "amount", f"{steps} AS steps")

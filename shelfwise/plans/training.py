@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import TOP_K
@@ -33,6 +34,12 @@ TUNING_COLUMNS = (
 )
 
 
+class _Trial(NamedTuple):
+    settings: TrainingSettings
+    factors: DataFrame
+    error: Row
+
+
 def model_store(warehouse: Warehouse, name: str = MODEL_NAME, keep: int = 1) -> ModelStore:
     return ModelStore(warehouse.spark, warehouse.model_path(name), keep)
 
@@ -67,7 +74,7 @@ def evaluate_ratings(
     warehouse: Warehouse, ratings: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Fit on the training split, store ``rating_metrics`` and return the holdout predictions."""
-    train_ratings, holdout = train_and_holdout(ratings)
+    train_ratings, holdout = train_and_holdout(materialize(ratings))
     predictions = materialize(evaluation.predict_ratings(_fit(train_ratings, settings), holdout))
     metrics = evaluation.rating_error(predictions, train_ratings)
     warehouse.table(schemas.RATING_METRICS).replace(metrics)
@@ -81,7 +88,7 @@ def evaluate_ranking(
     settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit on the training split, store ``ranking_metrics`` and return each user's figures."""
-    train_ratings, holdout = train_and_holdout(ratings)
+    train_ratings, holdout = train_and_holdout(materialize(ratings))
     model = _fit(train_ratings, settings)
     lists = model.top_products(distinct_ids(holdout, "user_id"), k)
     by_user = materialize(evaluation.ranking_by_user(lists, holdout, k))
@@ -103,26 +110,26 @@ def tune(
     train_ratings, holdout = train_and_holdout(materialize(ratings))
     training_set = TrainingSet(train_ratings)
 
-    def try_out(settings: TrainingSettings):
+    def try_out(settings: TrainingSettings) -> _Trial:
         factors = materialize(training_set.fit(settings))
         model = FactorModel.from_factors(factors, settings.factors)
-        predictions = evaluation.predict_ratings(model, holdout)
-        return factors, evaluation.rating_error(predictions, train_ratings).first()
+        error = evaluation.rating_error(evaluation.predict_ratings(model, holdout), train_ratings)
+        return _Trial(settings, factors, error.first())
 
-    trials = dict(zip(grid, run_together(store.spark, try_out, grid)))
-    best = min(grid, key=lambda tried: (trials[tried][1].rmse or 0, tried.factors, tried.l2))
-    store.publish(trials[best][0], run_date, {**asdict(best), "implicit": False})
+    trials = run_together(store.spark, try_out, grid)
+    best = min(trials, key=lambda t: (t.error.rmse or 0, t.settings.factors, t.settings.l2))
+    store.publish(best.factors, run_date, {**asdict(best.settings), "implicit": False})
     report = [
         (
-            tried.factors,
-            tried.l2,
+            trial.settings.factors,
+            trial.settings.l2,
             training_set.rows,
-            error.scored_ratings,
-            error.rmse,
-            error.baseline_rmse,
-            tried == best,
+            trial.error.scored_ratings,
+            trial.error.rmse,
+            trial.error.baseline_rmse,
+            trial is best,
         )
-        for tried, (_, error) in trials.items()
+        for trial in trials
     ]
     return store.spark.createDataFrame(report, TUNING_COLUMNS)
 

@@ -9,7 +9,7 @@ from shelfwise.defaults import ALPHA, TARGET_RECALL, TOP_K, TRENDING_DAYS
 from shelfwise.operators import popularity, recommend, requests
 from shelfwise.operators.co_visitation import co_visitation
 from shelfwise.operators.dimensions import distinct_ids
-from shelfwise.operators.factor_model import score_pairs
+from shelfwise.operators.factor_model import FactorModel, score_pairs
 from shelfwise.plans import serving
 from shelfwise.plans.training import exported_model
 from shelfwise.queries import RUN_DATE
@@ -139,6 +139,6 @@ def callers(shop: Warehouse) -> DataFrame:
     return requests.to_endpoint(shop.requests(), requests.RECOMMEND).select("user_id")
 
 
-def _serving_inputs(shop: Warehouse, run_date: date):
+def _serving_inputs(shop: Warehouse, run_date: date) -> tuple[FactorModel, DataFrame, DataFrame]:
     """The model, the ratings that make a user warm, and popularity."""
     return exported_model(shop), current_ratings(shop, run_date), current_popularity(shop, run_date)

@@ -1,16 +1,15 @@
 """The streaming jobs, run over a stored backlog.
 
-The backlog is replayed in two installments, the older rows and then those of the last days, so
-each job stops once and resumes from its checkpoint.
+The backlog is replayed in two installments, so each job stops midway and resumes from its
+checkpoint.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.functions.times import utc_date
 from shelfwise.operators.messages import normalize_events
+from shelfwise.operators.windows import rolling_window
 from shelfwise.plans.daily import daily_run
 from shelfwise.plans.refresh import FeatureRefresh
 from shelfwise.queries import RUN_DATE
@@ -23,30 +22,26 @@ from shelfwise.streaming.health import start_ingest_health
 from shelfwise.streaming.ingest import start_ingest, start_unique_ingest
 from shelfwise.streaming.replay import replay
 
-SECOND_INSTALLMENT = timedelta(days=3)
 
-
-def ingest_events(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw messages into an empty event table and return that table."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
     target.table(schemas.FACT_EVENTS).create()
-    _replay_messages(shop, run_date, lambda stream: start_ingest(stream, target))
+    replay(shop.messages(), "publish_ts", lambda stream: start_ingest(stream, target))
     return target.events()
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the messages so that each event is stored once, despite redeliveries and retries."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    _replay_messages(shop, run_date, lambda stream: start_unique_ingest(stream, target))
+    replay(shop.messages(), "publish_ts", lambda stream: start_unique_ingest(stream, target))
     return target.read(schemas.UNIQUE_EVENTS)
 
 
-def stream_ingest_health(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
-) -> DataFrame:
+def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the message stream by the hour."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    _replay_messages(shop, run_date, lambda stream: start_ingest_health(stream, target))
+    replay(shop.messages(), "publish_ts", lambda stream: start_ingest_health(stream, target))
     return target.read(schemas.INGEST_HEALTH)
 
 
@@ -55,9 +50,9 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Maintain daily user activity straight from the message stream."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    _replay_messages(
-        shop,
-        run_date,
+    replay(
+        shop.messages(),
+        "publish_ts",
         lambda stream: features.start_daily_activity(normalize_events(stream), target, run_date),
     )
     return target.read(schemas.LIVE_DAILY_ACTIVITY)
@@ -68,9 +63,10 @@ def stream_product_popularity(
 ) -> DataFrame:
     """Maintain product popularity from streamed events and the stored catalogue."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    events = rolling_window(shop.events(), run_date)
     replay(
-        shop.events().select("product_id", "event_type", "event_date", "quantity", "price"),
-        _installment(F.col("event_date"), run_date),
+        events.select("product_id", "event_type", "event_date", "quantity", "price"),
+        "event_date",
         lambda stream: features.start_popularity(stream, shop.products(), target, run_date),
     )
     return target.read(schemas.LIVE_POPULARITY)
@@ -81,22 +77,20 @@ def stream_co_visitation(
 ) -> DataFrame:
     """Maintain co-visitation counts as session events arrive, in any order."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    events = rolling_window(shop.events(), run_date)
     replay(
-        shop.events().select("event_id", "session_id", "product_id", "event_ts", "event_date"),
-        _installment(F.col("event_date"), run_date),
+        events.select("event_id", "session_id", "product_id", "event_ts", "event_date"),
+        "event_date",
         lambda stream: features.start_co_visitation(stream, target, run_date),
     )
     return features.live_co_visitation(target)
 
 
-def stream_trending(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def stream_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten most viewed products of every sliding 24-hour period."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    replay(
-        shop.events().select("product_id", "event_type", "event_ts"),
-        _installment(utc_date("event_ts"), run_date),
-        lambda stream: features.start_trending(stream, target),
-    )
+    events = shop.events().select("product_id", "event_type", "event_ts")
+    replay(events, "event_ts", lambda stream: features.start_trending(stream, target))
     return target.read(schemas.TRENDING)
 
 
@@ -106,14 +100,14 @@ def messages_to_popularity(
     """Ingest the backlog on top of the event history, then refresh product popularity."""
     shop = Warehouse(spark, data_dir)
     target = _copy_history(shop)
-    _replay_messages(shop, run_date, lambda stream: start_ingest(stream, target))
+    replay(shop.messages(), "publish_ts", lambda stream: start_ingest(stream, target))
     return FeatureRefresh(target, target, run_date).product_popularity().read()
 
 
 def messages_to_recommendations(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The whole daily run: ingest, refresh the features, train, and serve the blend."""
+    """The whole daily run in one go: ingest, refresh the features, train, and serve the blend."""
     shop = Warehouse(spark, data_dir)
     target = _copy_history(shop)
     messages = parquet_stream(spark, shop.table(schemas.RAW_MESSAGES).path)
@@ -125,11 +119,3 @@ def _copy_history(shop: Warehouse) -> Warehouse:
     target.table(schemas.FACT_EVENTS).create().append(shop.events())
     target.table(schemas.DIM_PRODUCTS).create(shop.products())
     return target
-
-
-def _replay_messages(shop: Warehouse, run_date: date, start) -> None:
-    replay(shop.messages(), _installment(utc_date("publish_ts"), run_date), start)
-
-
-def _installment(day: Column, run_date: date) -> Column:
-    return F.when(day >= run_date - SECOND_INSTALLMENT, 2).otherwise(1)

@@ -46,9 +46,8 @@ class RunningTotals:
         """Add the measures of ``rows`` to their keys' totals, once per change id."""
         table = self.table.append_once(rows.withColumn("tier", F.lit("recent")), change_id)
         if table.partition_bytes("recent") > FOLD_SHARE * table.partition_bytes("settled"):
-            table.rewrite_once(
-                lambda: self.read().withColumn("tier", F.lit("settled")), change_id, whole=True
-            )
+            folded = self.read().withColumn("tier", F.lit("settled"))
+            table.rewrite_once(lambda: folded, f"{change_id}-fold", whole=True)
 
     def read(self) -> DataFrame:
         """One row per key, with every change counted."""

@@ -72,8 +72,8 @@ class Table:
         return self
 
     def open_for_changes(self) -> "Table":
-        """Finish any interrupted rewrite, then `verify` the table and its partitioning."""
-        self._finish_interrupted_rewrite()
+        """Finish any interrupted change, then `verify` the table and its partitioning."""
+        self._finish_interrupted_change()
         column, names = self.verify().spec.partition_by, self._files.names(self.path)
         if column and not all(name.startswith(f"{column}=") for name in names):
             raise SchemaMismatchError(f"{self.spec.name} is not partitioned by {column}")
@@ -112,24 +112,24 @@ class Table:
 
     def ensure(self) -> "Table":
         """Create the table empty if it is missing, and otherwise `open_for_changes`."""
-        self._finish_interrupted_rewrite()
+        self._finish_interrupted_change()
         return self.open_for_changes() if self.exists() else self.create()
 
     def replace(self, rows: DataFrame) -> "Table":
         """Replace the whole content, including the partitions that ``rows`` do not reach."""
-        self._finish_interrupted_rewrite()
+        self._finish_interrupted_change()
         self._overwrite(rows, "static", self.by_key_range)
         return self
 
     def replace_partitions(self, rows: DataFrame) -> "Table":
         """Replace the partitions that ``rows`` fall into and leave the others untouched."""
-        self._finish_interrupted_rewrite()
+        self._finish_interrupted_change()
         self._overwrite(rows, "dynamic", self.by_key_range)
         return self
 
     def append(self, rows: DataFrame) -> "Table":
         """Add ``rows`` as new files, each sorted by the clustering keys."""
-        self._finish_interrupted_rewrite()
+        self._finish_interrupted_change()
         self._writer(rows, self._by_size).mode("append").parquet(self.path)
         return self
 
@@ -139,18 +139,7 @@ class Table:
         The files are written aside and then moved in. A retry that finds them complete only
         moves those that are left, so values generated in the first attempt stay as they are.
         """
-        self._finish_interrupted_rewrite()
-        staged = f"{self._changes}/appends/{change_id}"
-        if not self._files.exists(f"{staged}/{SUCCESS_FILE}"):
-            writer = self._writer(rows, self._by_size).option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").parquet(staged)
-        partitions = self._files.names(staged) if self.spec.partition_by else ["."]
-        for partition in partitions:
-            if names := self._files.names(f"{staged}/{partition}"):
-                self._files.make_folder(f"{self.path}/{partition}")
-            for name in names:
-                self._files.move(f"{staged}/{partition}/{name}", f"{self.path}/{partition}/{name}")
-        return self
+        return self._change_once(change_id, "append", lambda: self._writer(rows, self._by_size))
 
     def rewrite_once(
         self,
@@ -166,19 +155,12 @@ class Table:
         They are staged in full before the first stored file goes, so a rewrite that stops midway
         can always be finished.
         """
-        self._finish_interrupted_rewrite()
-        if not self.has_applied(change_id):
-            scope = "static" if whole else "dynamic"
-            staged = self._files.new_folder(f"{self._changes}/rewrites", f"{change_id}.{scope}")
-            writer = self._conform(new_content()).write.options(**WRITE_SUCCESS_FILE)
-            writer.mode("append").parquet(staged.path)
-            self._apply_rewrite(staged.path, change_id, scope, distribute or self.by_key_range)
-            staged.remove()
-        return self
-
-    def has_applied(self, change_id: str) -> bool:
-        """Whether the rewrite with this id has been completed."""
-        return self._files.exists(f"{self._changes}/applied/{change_id}")
+        return self._change_once(
+            change_id,
+            "static" if whole else "dynamic",
+            lambda: self._conform(new_content()).write,
+            distribute,
+        )
 
     def by_key_range(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Give each writing task its own key range, so that a lookup can skip the others' files.
@@ -193,20 +175,49 @@ class Table:
         tagged = rows.withColumn("_origin", F.spark_partition_id())
         return tagged.repartitionByRange(*count, *self.spec.sort_order, "_origin").drop("_origin")
 
-    def _finish_interrupted_rewrite(self) -> None:
-        """Complete a rewrite that was staged but not fully applied. Every write starts here."""
-        for name in self._files.names(f"{self._changes}/rewrites"):
-            staged = f"{self._changes}/rewrites/{name}"
-            change_id, scope, _ = name.rsplit(".", 2)
-            if self._files.exists(f"{staged}/{SUCCESS_FILE}") and not self.has_applied(change_id):
-                self._apply_rewrite(staged, change_id, scope, self.by_key_range)
+    def _change_once(
+        self,
+        change_id: str,
+        kind: str,
+        writer: Callable[[], DataFrameWriter],
+        distribute: Distribution | None = None,
+    ) -> "Table":
+        """Stage a change in a folder whose name says how to apply it, and then apply it."""
+        self._finish_interrupted_change()
+        if not self._has_applied(change_id):
+            staged = self._files.new_folder(f"{self._changes}/staged", f"{change_id}.{kind}")
+            writer().options(**WRITE_SUCCESS_FILE).mode("append").parquet(staged.path)
+            self._apply(staged.path, change_id, kind, distribute)
+            staged.remove()
+        return self
+
+    def _finish_interrupted_change(self) -> None:
+        """Complete a change that was staged but not fully applied. Every write starts here."""
+        for name in self._files.names(f"{self._changes}/staged"):
+            staged = f"{self._changes}/staged/{name}"
+            change_id, kind, _ = name.rsplit(".", 2)
+            if self._files.exists(f"{staged}/{SUCCESS_FILE}") and not self._has_applied(change_id):
+                self._apply(staged, change_id, kind)
 
-    def _apply_rewrite(
-        self, staged: str, change_id: str, scope: str, distribute: Distribution
+    def _has_applied(self, change_id: str) -> bool:
+        return self._files.exists(f"{self._changes}/applied/{change_id}")
+
+    def _apply(
+        self, staged: str, change_id: str, kind: str, distribute: Distribution | None = None
     ) -> None:
-        self._overwrite(self._read(staged), scope, distribute)
+        """Bring staged rows into the table. Doing so again, in whole or part, changes nothing."""
+        if kind == "append":
+            self._move_files_in(staged)
+        else:
+            self._overwrite(self._read(staged), kind, distribute or self.by_key_range)
         self._files.create_text(f"{self._changes}/applied/{change_id}", "")
 
+    def _move_files_in(self, staged: str) -> None:
+        for partition in self._files.names(staged) if self.spec.partition_by else ["."]:
+            self._files.make_folder(f"{self.path}/{partition}")
+            for name in self._files.names(f"{staged}/{partition}"):
+                self._files.move(f"{staged}/{partition}/{name}", f"{self.path}/{partition}/{name}")
+
     def _overwrite(self, rows: DataFrame, scope: str, distribute: Distribution) -> None:
         writer = self._writer(rows, distribute).option("partitionOverwriteMode", scope)
         writer.mode("overwrite").parquet(self.path)

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.sources import scratch
@@ -10,28 +11,29 @@ from shelfwise.sources.files import FileSystem
 from shelfwise.sources.schemas import TableSpec
 from shelfwise.sources.streams import parquet_stream
 
+StartStream = Callable[[DataFrame], StreamingQuery]
 
-def replay(
-    rows: DataFrame, installment: Column, start: Callable[[DataFrame], StreamingQuery]
-) -> None:
-    """Feed all ``rows``, unchanged, to a streaming job, one ``installment`` after the other.
+
+def replay(rows: DataFrame, time_column: str, start: StartStream, installments: int = 2) -> None:
+    """Feed all ``rows``, unchanged and oldest first, to a streaming job in equal installments.
 
     ``start`` receives the stream and must return a query that stops when it has caught up. It is
-    started anew for each installment and resumes from its checkpoint, as a job on a schedule
-    does.
+    started anew for each installment and resumes from its checkpoint, as a job on a schedule does.
     """
     spark = rows.sparkSession
     folder = scratch.new_location(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    rows.withColumn("installment", installment).write.partitionBy("installment").parquet(waiting)
+
+    shares = [number / installments for number in range(1, installments + 1)]
+    ends = rows.agg(F.percentile_approx(time_column, shares, 1000)).scalar()
+    passed = (f"if({time_column} > _ends[{number}], 1, 0)" for number in range(installments - 1))
+    dealt = rows.withColumn("_ends", ends).withColumn("part", F.expr(" + ".join(["0", *passed])))
+    dealt.drop("_ends").write.partitionBy("part").parquet(waiting)
 
     files = FileSystem(spark, folder)
     files.make_folder(inbox)
     stream = parquet_stream(spark, inbox, TableSpec("replay", dict(rows.dtypes)))
-    installments = files.names(waiting)
-    if not installments:
-        start(stream).awaitTermination()
-    for number, part in enumerate(installments):
-        for name in files.names(f"{waiting}/{part}"):
-            files.move(f"{waiting}/{part}/{name}", f"{inbox}/{number}-{name}")
+    for number in range(installments):
+        for name in files.names(f"{waiting}/part={number}"):
+            files.move(f"{waiting}/part={number}/{name}", f"{inbox}/{number}-{name}")
         start(stream).awaitTermination()

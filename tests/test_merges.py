@@ -48,7 +48,7 @@ def test_recent_activity_is_upserted_and_earlier_dates_stay(spark, warehouse):
     earlier = data_files(f"{table.path}/event_date=2026-03-29")
     everything = stored.union(stored).union(events(spark, event("2026-03-31")))
 
-    with crash_in(Table, "_apply_rewrite"), pytest.raises(Crash):
+    with crash_in(Table, "_apply"), pytest.raises(Crash):
         merges.merge_recent_activity(warehouse, everything, RUN_DATE)
     merges.merge_recent_activity(warehouse, everything, RUN_DATE)
 

@@ -85,9 +85,9 @@ def event_inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "events", schemas.FACT_EVENTS)
 
 
-def after_rewrite():
-    """Die once a table is rewritten but before Spark commits the batch."""
-    return crash_in(OwnedFolder, "remove")
+def after_write(number: int = 1):
+    """Die after one of a batch's writes, before Spark commits the batch."""
+    return crash_in(OwnedFolder, "remove", on_call=number)
 
 
 def payload(time: str | None = None, **keys) -> str:
@@ -152,7 +152,7 @@ def test_health_counts_a_message_once_even_if_redelivered_later(warehouse, messa
     first = message_records(map(payload, times))
     second = first[:2] + message_records([payload(event_id="a")], 10)
     message_inbox.run_with_crash(
-        lambda stream: start_ingest_health(stream, warehouse), first, second, after_rewrite()
+        lambda stream: start_ingest_health(stream, warehouse), first, second, after_write()
     )
     hour = at("2026-03-30 12:00")
     assert rows(warehouse.read(schemas.INGEST_HEALTH)) == [(hour, 8, 6, 7, 1, 6, 2, 1)]
@@ -163,7 +163,7 @@ def test_daily_activity_counts_late_events_under_their_own_date(spark, warehouse
         lambda stream: features.start_daily_activity(stream, warehouse, RUN_DATE),
         FIRST,
         LATE,
-        after_rewrite(),
+        after_write(),
     )
     expected = user_daily_activity(events(spark, *FIRST, *LATE), RUN_DATE)
     assert rows(warehouse.read(schemas.LIVE_DAILY_ACTIVITY)) == rows(expected)
@@ -176,7 +176,7 @@ def test_popularity_follows_the_stream_under_every_listing(spark, warehouse, eve
         lambda stream: features.start_popularity(stream, products, warehouse, RUN_DATE),
         FIRST,
         LATE,
-        after_rewrite(),
+        after_write(),
     )
     assert rows(warehouse.read(schemas.LIVE_POPULARITY)) == [
         (None, None, 2, 0, 0),
@@ -186,12 +186,13 @@ def test_popularity_follows_the_stream_under_every_listing(spark, warehouse, eve
     ]
 
 
-def test_a_late_visit_pairs_with_stored_ones_across_midnight(spark, warehouse, event_inbox):
+@pytest.mark.parametrize("write", [1, 3], ids=["after counting", "after storing visits"])
+def test_a_late_visit_pairs_with_stored_ones_across_midnight(spark, warehouse, event_inbox, write):
     event_inbox.run_with_crash(
         lambda stream: features.start_co_visitation(stream, warehouse, RUN_DATE),
         FIRST,
         LATE,
-        after_rewrite(),
+        after_write(write),
     )
     expected = co_visitation(events(spark, *FIRST, *LATE), RUN_DATE, min_count=1)
     assert rows(RunningTotals(warehouse.table(schemas.LIVE_PAIR_COUNTS)).read()) == rows(expected)
@@ -203,7 +204,7 @@ def test_late_views_can_lift_a_product_into_a_trending_list(warehouse, event_inb
         lambda stream: features.start_trending(stream, warehouse, k=1),
         first,
         [visit("2026-03-19 00:00", "jam")] * 2,
-        after_rewrite(),
+        after_write(),
     )
     leaders = [("tea", 2), ("jam", 3), ("jam", 3), ("jam", 3), ("jam", 2)]
     assert rows(warehouse.read(schemas.TRENDING)) == [
