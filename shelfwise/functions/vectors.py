@@ -3,13 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# More terms than this would make a method too large for the JVM's just-in-time compiler.
+MAX_WRITTEN_OUT_TERMS = 32
+
 
 def dot(left: str, right: str, size: int) -> Column:
     """The dot product of two vectors of ``size`` numbers; null if either is null.
 
-    The sum is written out because Spark compiles that, while it interprets lambda functions.
+    A short sum is written out because Spark compiles that, while it interprets lambda functions.
     """
-    terms = " + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(size))
+    if size <= MAX_WRITTEN_OUT_TERMS:
+        terms = " + ".join(f"get({left}, {at}) * get({right}, {at})" for at in range(size))
+    else:
+        terms = f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
     return F.expr(f"""
         CASE WHEN {left} IS NULL OR {right} IS NULL THEN NULL
              WHEN size({left}) = {size} AND size({right}) = {size} THEN 0D + {terms}

@@ -39,7 +39,8 @@ LANE_QUERIES = 100_000
 class VectorIndex:
     """Index (item, vector) rows for queries like the given (query, vector) rows. Built at once."""
 
-    def __init__(self, items: DataFrame, item_count: int, queries: DataFrame):
+    def __init__(self, items: DataFrame, queries: DataFrame):
+        item_count = items.count()
         count = min(MAX_CELLS, math.ceil(item_count / CELL_ITEMS))
         sampled = max(MIN_SAMPLED_ITEMS, count * SAMPLED_ITEMS_PER_CELL)
         self._item_sample = _sample(items, "item", sampled, item_count)

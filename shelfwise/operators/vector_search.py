@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.defaults import TOP_K
+from shelfwise.functions.keys import look_up
 from shelfwise.functions.matrices import MATCH_COLUMNS, ItemBlock
 from shelfwise.operators.ranking import top_n
 from shelfwise.operators.vector_index import VectorIndex
@@ -44,36 +44,21 @@ def best_matches(
     item_count, item_bytes = items.selectExpr(
         "count(*)", "sum(octet_length(item) + 8L * size(vector))"
     ).first()
-    if not item_count:
-        return _no_matches(queries)
     queries = _with_depth(queries, k, item_count, excluded, skip_self)
-
-    def finish(matches: DataFrame) -> DataFrame:
-        if skip_self:
-            matches = matches.where("query != item")
-        if excluded is not None:
-            matches = matches.join(excluded, ["query", "item"], "left_anti")
-        return _rank(matches, k)
-
-    if item_bytes <= MAX_BROADCAST_BYTES:
+    if not item_count:
+        matches = _no_matches(queries)
+    elif item_bytes <= MAX_BROADCAST_BYTES:
         matches = _match_broadcast(queries, items, recall)
-        if skip_self or excluded is not None:
-            matches = finish(matches)
-        return matches.select("query", "rank", "item", "score")
-
-    queries = materialize(queries)
-    if queries.isEmpty():
-        return _no_matches(queries)
-    index = VectorIndex(items, item_count, queries)
-    if recall is None:
-        floors = finish(index.first_look(queries)).where("rank = wanted").select("query", "score")
-        raised = queries.join(floors, "query", "left").withColumn(
-            "floor", F.coalesce("score", "floor")
-        )
-        matches = index.matches_above_floor(raised.drop("score"))
     else:
-        matches = index.likely_matches(queries, recall, k if isinstance(k, int) else TOP_K)
-    return finish(matches).select("query", "rank", "item", "score")
+        matches = _match_distributed(queries, items, recall)
+
+    if skip_self:
+        matches = matches.where("query != item")
+    if excluded is not None:
+        matches = matches.join(excluded, ["query", "item"], "left_anti")
+    if skip_self or excluded is not None:
+        matches = _keep_wanted(matches)
+    return matches.select("query", "rank", "item", "score")
 
 
 def _with_depth(
@@ -109,13 +94,37 @@ def _match_broadcast(queries: DataFrame, items: DataFrame, recall: float | None)
     return queries.repartition(context.defaultParallelism, "query").mapInArrow(match, MATCH_COLUMNS)
 
 
-def _rank(matches: DataFrame, k: int | Column) -> DataFrame:
-    order = [F.desc("score"), F.asc("item")]
-    if isinstance(k, int):
-        return top_n(matches.drop("rank"), k, order, per=["query"])
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(*order))
+def _match_distributed(queries: DataFrame, items: DataFrame, recall: float | None) -> DataFrame:
+    """Search an index once per distinct query, among only as many equal items as can be asked for.
+
+    Equal vectors cannot be told apart by any index, so a large group of them is thinned out first.
+    """
+    question = ["vector", "depth"]
+    leaders = materialize(
+        queries.groupBy(*question, "floor")
+        .agg(F.min("query").alias("query"))
+        .withColumn("wanted", F.col("depth"))
+    )
+    deepest, usual = leaders.selectExpr("max(depth)", "percentile_approx(depth, 0.5)").first()
+    if deepest is None:
+        return _no_matches(queries)
+    index = VectorIndex(materialize(top_n(items, deepest, ["item"], per=["vector"])), leaders)
+    if recall is None:
+        floors = _keep_wanted(index.first_look(leaders)).where("rank = wanted")
+        raised = leaders.join(floors.select("query", "score"), "query", "left")
+        found = index.matches_above_floor(raised.withColumn("floor", F.coalesce("score", "floor")))
+    else:
+        found = index.likely_matches(leaders, recall, usual)
+    answers = _keep_wanted(found).selectExpr("query AS leader", "rank", "item", "score")
+    followers = queries.join(leaders.selectExpr(*question, "query AS leader"), question)
+    return look_up(followers.select("query", "wanted", "leader"), answers, "leader", "inner")
+
+
+def _keep_wanted(matches: DataFrame) -> DataFrame:
+    """Rank each query's matches anew; it has at most its depth from each block that it visited."""
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "item"))
     return matches.withColumn("rank", rank).where("rank <= wanted")
 
 
 def _no_matches(queries: DataFrame) -> DataFrame:
-    return queries.sparkSession.createDataFrame([], MATCH_COLUMNS).drop("wanted")
+    return queries.sparkSession.createDataFrame([], MATCH_COLUMNS)

@@ -44,10 +44,16 @@ class RunningTotals:
 
     def add(self, rows: DataFrame, change_id: str) -> None:
         """Add the measures of ``rows`` to their keys' totals, once per change id."""
-        table = self.table.append_once(rows.withColumn("tier", F.lit("recent")), change_id)
+        table = self.table
+
+        def folded() -> DataFrame:
+            totals = sum_by(table.read().drop("tier").unionByName(rows), table.spec.cluster_by)
+            return totals.withColumn("tier", F.lit("settled"))
+
         if table.partition_bytes("recent") > FOLD_SHARE * table.partition_bytes("settled"):
-            folded = self.read().withColumn("tier", F.lit("settled"))
-            table.rewrite_once(lambda: folded, f"{change_id}-fold", whole=True)
+            table.rewrite_once(folded, change_id, whole=True)
+        else:
+            table.append_once(rows.withColumn("tier", F.lit("recent")), change_id)
 
     def read(self) -> DataFrame:
         """One row per key, with every change counted."""

@@ -2,6 +2,7 @@ from decimal import Decimal
 
 import pytest
 
+from shelfwise.functions import vectors
 from shelfwise.operators import recommend, requests, similar
 from shelfwise.operators.factor_model import FactorModel
 from shelfwise.plans import serving
@@ -159,6 +160,13 @@ def test_the_similar_fallback_is_full_even_for_a_product_that_fills_the_top_list
     ]
 
 
+@pytest.mark.parametrize("size", [32, 33])
+def test_short_and_long_dot_products_agree(spark, size):
+    ramp = frame(spark, "vector array<double>", [(list(range(size)),), (None,)])
+    squares = sum(number**2 for number in range(size))
+    assert rows(ramp.select(vectors.dot("vector", "vector", size))) == [(None,), (squares,)]
+
+
 def test_vectors_of_another_size_are_refused_rather_than_cut(spark, model):
     pairs = frame(spark, "user_id string, product_id string", [("warm", "tea")])
     with pytest.raises(Exception, match="expected vectors of 1 numbers"):

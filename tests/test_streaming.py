@@ -186,7 +186,7 @@ def test_popularity_follows_the_stream_under_every_listing(spark, warehouse, eve
     ]
 
 
-@pytest.mark.parametrize("write", [1, 3], ids=["after counting", "after storing visits"])
+@pytest.mark.parametrize("write", [1, 2], ids=["after counting", "after storing visits"])
 def test_a_late_visit_pairs_with_stored_ones_across_midnight(spark, warehouse, event_inbox, write):
     event_inbox.run_with_crash(
         lambda stream: features.start_co_visitation(stream, warehouse, RUN_DATE),

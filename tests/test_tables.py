@@ -112,16 +112,16 @@ def test_small_increments_count_at_once_but_are_folded_in_only_when_they_add_up(
         return rows(totals.read().groupBy("co_occurrences").count())
 
     totals = RunningTotals(warehouse.table(schemas.LIVE_PAIR_COUNTS).create())
-    totals.add(pairs(5000), "first")
+    for change_id in ("first", "second", "second"):
+        totals.add(pairs(5000), change_id)
+    assert totals.table.partition_bytes("recent") == 0
+    assert histogram() == [(2, 5000)]
+
     settled = data_files(totals.table.path)
-    for _ in range(2):
-        totals.add(pairs(2), "small")
+    for change_id in ("small", "small", "also small"):
+        totals.add(pairs(2), change_id)
     assert all(path.exists() for path in settled)
-    assert histogram() == [(1, 4998), (2, 2)]
-
-    totals.add(pairs(5000), "large")
-    assert totals.table.partition_bytes("recent") == 0
-    assert histogram() == [(2, 4998), (3, 2)]
+    assert histogram() == [(2, 4998), (4, 2)]
 
 
 def test_compaction_merges_small_partitions_and_cuts_large_ones_by_key(spark, warehouse):

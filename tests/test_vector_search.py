@@ -51,8 +51,8 @@ def either_path(request, monkeypatch):
     if request.param == "index":
         monkeypatch.setattr(vector_search, "MAX_BROADCAST_BYTES", 0)
         monkeypatch.setattr(vector_index, "CELL_ITEMS", 40)
-        monkeypatch.setattr(vector_index, "BLOCK_ITEMS", 60)
-        monkeypatch.setattr(vector_index, "LANE_QUERIES", 25)
+        monkeypatch.setattr(vector_index, "BLOCK_ITEMS", 30)
+        monkeypatch.setattr(vector_index, "LANE_QUERIES", 15)
 
 
 small_vectors = st.lists(st.tuples(*[st.integers(-2, 2)] * 3), min_size=1, max_size=60)
