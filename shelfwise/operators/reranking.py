@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +15,7 @@ from shelfwise.functions.keys import look_up
 from shelfwise.operators.dimensions import profile
 from shelfwise.operators.ranking import top_n
 from shelfwise.operators.windows import between, window_start
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, store
 
 HORIZON = timedelta(days=7)
 # An event counts half towards the "heat" features after this many days.
@@ -55,13 +55,13 @@ def with_features(
     Every table joined has one row per key, so candidates are neither dropped nor repeated.
     """
     heat = F.pow(0.5, F.date_diff(F.lit(as_of), "event_date") / HALF_LIFE_DAYS)
-    pairs = materialize(
+    pairs = store(
         between(events, window_start(as_of, days), as_of)
         .dropna(subset=PAIR)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("pair_events"), measure.purchases(), F.sum(heat).alias("pair_heat"))
     )
-    catalogue = profile(products, "product_id", ["category", "price", "is_active"])
+    catalogue = store(profile(products, "product_id", ["category", "price", "is_active"]))
     by_user = pairs.groupBy("user_id").agg(
         F.sum("pair_events").alias("user_events"), F.sum("pair_heat").alias("user_heat")
     )
@@ -69,7 +69,7 @@ def with_features(
         F.count("*").alias("product_users"), F.sum("pair_heat").alias("product_heat")
     )
     by_category = (
-        look_up(pairs, catalogue, "product_id", "inner")
+        pairs.join(catalogue, "product_id")
         .groupBy("user_id", "category")
         .agg(F.sum("pair_events").alias("category_events"))
     )
@@ -98,17 +98,16 @@ def with_engagement(candidates: DataFrame, events: DataFrame, as_of: date) -> Da
 
 def fit_ranker(examples: DataFrame) -> PipelineModel:
     """Learn the chance of engagement from candidates `with_features` and `with_engagement`."""
-    stages = [
+    encoders = [
         FeatureHasher(
             inputCols=CATEGORICAL_FEATURES, outputCol="hashed", numFeatures=HASHED_FEATURES
         ),
         VectorAssembler(inputCols=[*NUMERIC_FEATURES, "hashed"], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=RANKER_L2, maxIter=RANKER_ITERATIONS),
     ]
-    labelled = examples.selectExpr(
-        *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "double(engaged) AS label"
-    )
-    return Pipeline(stages=stages).fit(materialize(labelled))
+    encoded = PipelineModel(encoders).transform(examples)
+    labelled = materialize(encoded.selectExpr("features", "double(engaged) AS label"))
+    learner = LogisticRegression(family="binomial", regParam=RANKER_L2, maxIter=RANKER_ITERATIONS)
+    return PipelineModel([*encoders, learner.fit(labelled)])
 
 
 def rerank(ranker: PipelineModel, described: DataFrame, k: int) -> DataFrame:

@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Let Spark discard checkpoints that nothing uses any more, which matters in long streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A stream runs the same few dozen plans in every batch; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down planning.

@@ -1,12 +1,26 @@
-"""Every query that SQL can state must return what DuckDB does for the sample shop."""
+"""Every query that SQL can state must return what DuckDB does."""
 
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.queries.catalog import find_queries
-from tests.helpers import assert_same_rows, plan_of, rows
+from tests.awkward_shop import awkward_tables
+from tests.helpers import arrow_table, assert_same_rows, duckdb_over, plan_of, rows
+
+
+@pytest.fixture(scope="module")
+def tables(shop_dir, tmp_path_factory) -> str:
+    """The whole sample shop, with awkward rows added to every table."""
+    folder = tmp_path_factory.mktemp("tables")
+    for spec, records in awkward_tables():
+        added = arrow_table(spec, records)
+        given = pq.read_table(f"{shop_dir}/{spec.name}.parquet").cast(added.schema)
+        pq.write_table(pa.concat_tables([given, added]), folder / f"{spec.name}.parquet")
+    return str(folder)
 
 
 def stated_queries():
@@ -18,8 +32,10 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, shop_dir, shop_db, query, sql):
-    result, expected = query(spark, shop_dir), shop_db.sql(sql).to_arrow_table()
+def test_query_matches_its_sql(spark, tables, query, sql):
+    with duckdb_over(tables) as database:
+        expected = database.sql(sql).to_arrow_table()
+    result = query(spark, tables)
 
     assert result.columns == expected.column_names
     assert expected.num_rows > 0
