@@ -1,4 +1,4 @@
-"""Business settings shared by the jobs. Each one is the default of a keyword argument."""
+"""Business settings shared by the jobs, mostly as the defaults of their arguments."""
 
 # Days that the rolling windows reach back from the run date.
 WINDOW_DAYS = 30

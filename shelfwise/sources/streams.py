@@ -12,7 +12,11 @@ MAX_BATCH_RECORDS = 50_000_000
 
 
 def parquet_stream(spark: SparkSession, path: str, spec: TableSpec = RAW_MESSAGES) -> DataFrame:
-    """Follow a folder into which Parquet files are dropped, or read one file as a stream."""
+    """Follow a folder into which Parquet files are dropped, or read one file as a stream.
+
+    Spark passes over a file modified more than a week before the newest that it has seen, so copy
+    old files in without keeping their times.
+    """
     if not path:
         raise ValueError("a stream needs the path of its source")
     if FileSystem(spark, path).is_file(path):

@@ -107,13 +107,14 @@ class Table:
             raise FileExistsError(f"table {self.spec.name} already exists at {self.path}")
         if rows is not None:
             self._writer(rows, self.by_key_range).parquet(self.path)
-        self._files.create_text(f"{self.path}/{SCHEMA_FILE}", json.dumps(dict(self.spec.types)))
-        return self
+        return self._record_schema()
 
     def ensure(self) -> "Table":
-        """Create the table empty if it is missing, and otherwise `open_for_changes`."""
-        self._finish_interrupted_change()
-        return self.open_for_changes() if self.exists() else self.create()
+        """`open_for_changes`, or else create the table empty, even if an earlier try broke off."""
+        try:
+            return self.open_for_changes()
+        except FileNotFoundError:
+            return self._record_schema()
 
     def replace(self, rows: DataFrame) -> "Table":
         """Replace the whole content, including the partitions that ``rows`` do not reach."""
@@ -175,6 +176,10 @@ class Table:
         tagged = rows.withColumn("_origin", F.spark_partition_id())
         return tagged.repartitionByRange(*count, *self.spec.sort_order, "_origin").drop("_origin")
 
+    def _record_schema(self) -> "Table":
+        self._files.create_text(f"{self.path}/{SCHEMA_FILE}", json.dumps(dict(self.spec.types)))
+        return self
+
     def _change_once(
         self,
         change_id: str,

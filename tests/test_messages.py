@@ -1,4 +1,5 @@
 import json
+import random
 import uuid
 from collections import Counter
 from datetime import date, datetime
@@ -89,6 +90,25 @@ def test_unusable_payloads_get_their_reason(parsed, reason):
     assert found == dict.fromkeys(REJECTED[reason], reason)
 
 
+def test_damaged_payloads_are_json_exactly_when_python_says_so(spark):
+    # A made-up payload, damaged on purpose at a random place.
+    whole = '{"user_id": "u\\u00e9", "attributes": {"tags": [1.5, null, true]}}'
+    chance, payloads = random.Random(1), []
+    for _ in range(2000):
+        place, stray = chance.randint(0, len(whole)), chance.choice(["", *'"\\,:{}[] \n\0e-0./'])
+        payloads.append(whole[:place] + stray + whole[place + chance.randint(0, 1) :])
+
+    def reason(payload: str) -> str | None:
+        try:
+            json.loads(payload)
+        except ValueError:
+            return "bad_json"
+        return None
+
+    found = messages.parse_messages(frame(spark, RAW_MESSAGES, message_records(payloads)))
+    assert rows(found, "message_id", "reason") == list(enumerate(map(reason, payloads)))
+
+
 def test_dead_letters_keep_every_byte_and_complete_the_accepted_rows(raw):
     letters = rows(messages.dead_letters(messages.parse_messages(raw)), "message_id", "payload")
     assert letters == rows(raw, "message_id", "payload")[len(ACCEPTED) :]

@@ -220,9 +220,11 @@ def test_ingesting_the_sample_backlog_equals_normalizing_it_at_once(spark, shop_
 
 
 def test_the_deduplicated_sample_backlog_holds_each_id_once(spark, shop_dir, shop_db):
-    stored = rows(streams.stream_dedup_events(spark, shop_dir), "event_id", "message_id")
-    sent = shop_db.sql(
-        f"SELECT coalesce(event_id, 'msg-' || message_id), message_id FROM ({ACCEPTED_MESSAGES})"
-    ).fetchall()
-    assert [row[:1] for row in stored] == in_order({row[:1] for row in sent})
-    assert set(stored) <= set(sent)
+    stored = streams.stream_dedup_events(spark, shop_dir)
+    ids = f"SELECT DISTINCT coalesce(event_id, 'msg-' || message_id) FROM ({ACCEPTED_MESSAGES})"
+    assert rows(stored, "event_id") == in_order(shop_db.sql(ids).fetchall())
+
+    sent = normalize_events(Warehouse(spark, shop_dir).messages()).selectExpr(
+        "coalesce(sent_event_id, 'msg-' || message_id) AS event_id", *stored.columns[1:]
+    )
+    assert set(rows(stored)) <= set(rows(sent))
