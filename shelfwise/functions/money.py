@@ -10,7 +10,9 @@ def times(amount: str, count: str) -> Column:
     """Multiply a money column by a ``bigint`` column without losing a decimal place.
 
     Spark would cut the plain product to six or seven places to make room for integer digits.
-    Whole units and the fraction are therefore multiplied separately, which is exact for any
-    result below 10^28.
+    Ordinary values are therefore multiplied in narrower types. Those that do not fit are split into
+    whole units and a fraction, which is slower but exact for any result below 10^28.
     """
-    return F.expr(f"cast(floor({amount}) * {count} AS decimal(28,0)) + pmod({amount}, 1) * {count}")
+    narrow = f"try_cast({amount} AS decimal(27,9)) * try_cast({count} AS decimal(10,0))"
+    split = f"cast(floor({amount}) * {count} AS decimal(28,0)) + pmod({amount}, 1) * {count}"
+    return F.expr(f"coalesce({narrow}, {split})")

@@ -117,17 +117,18 @@ def abandoned_carts(
 def traffic_by_channel(events: DataFrame, run_date: date, days: int = WINDOW_DAYS) -> DataFrame:
     """Traffic by source, device and referrer, with subtotals told apart by ``depth``.
 
-    Events are first reduced to one row per visit, since the rollup and the two exact distinct
-    counts multiply whatever they are given.
+    Events are first reduced to one row per visit. Its attributes are then parsed once, and the
+    rollup and the two exact distinct counts, which multiply their input, get far fewer rows.
     """
     channel = ["source", "device", "referrer"]
     visits = (
-        with_strings(rolling_window(events, run_date, days), "attributes", ["device", "referrer"])
-        .groupBy(*channel, "session_id", "user_id")
+        rolling_window(events, run_date, days)
+        .groupBy("source", "attributes", "session_id", "user_id")
         .agg(measure.events(), measure.purchases())
     )
     return (
-        visits.rollup(*channel)
+        with_strings(visits, "attributes", ["device", "referrer"])
+        .rollup(*channel)
         .agg(
             F.expr(f"{len(channel)} - bit_count(grouping_id()) AS depth"),
             F.sum("events").alias("events"),

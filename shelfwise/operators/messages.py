@@ -22,8 +22,8 @@ PAYLOAD_TYPE = "struct<{}, event_id: variant, quantity: variant, attributes: var
 # What a payload is taken to say when it leaves these keys out.
 DEFAULT_QUANTITY = 1
 DEFAULT_ATTRIBUTES = "{}"
-# JSON values of event_id that mean "no id".
-BLANK_IDS = ('""', "0", "0.0", "false", "[]", "{}")
+# Beside null and the empty string, these JSON values of event_id mean "no id".
+BLANK_IDS = ("0", "0.0", "false", "[]", "{}")
 
 ISO_DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 QUANTITY = r"\A[+-]?\d{1,10}\z"
@@ -43,7 +43,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     typed = (
         with_json(decoded, "_text", "_json", PAYLOAD_TYPE)
         .selectExpr("*", "_json.object AS _sent")
-        .selectExpr("*", *(f"string(_sent.{key}) AS _{key}" for key in converters))
+        .selectExpr("*", *(f"string(_sent.{key}) AS _{key}" for key in ("event_id", *converters)))
         .selectExpr("*", *(f"{convert(f'_{key}')} AS {key}" for key, convert in converters.items()))
     )
     misfit = " OR ".join(f"(_{key} IS NOT NULL AND {key} IS NULL)" for key in converters)
@@ -53,11 +53,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
              WHEN _sent IS NULL THEN 'not_object'
              WHEN {misfit} THEN 'bad_value'
         END"""
-    has_id = ~F.to_json("_sent.event_id").isin(*BLANK_IDS)
+    sent_id = f"""
+        CASE WHEN _event_id NOT IN {BLANK_IDS} OR schema_of_variant(_sent.event_id) = 'STRING'
+             THEN nullif(_event_id, '')
+        END"""
     return typed.select(
         *messages.columns,
         F.expr(f"{computed_once(reason)} AS reason"),
-        F.when(has_id, F.expr("string(_sent.event_id)")).alias("sent_event_id"),
+        F.expr(f"{sent_id} AS sent_event_id"),
         *(f"_sent.{key}" for key in TEXT_KEYS),
         "event_ts",
         # The date is the one that the client wrote, which need not be the UTC date.

@@ -149,15 +149,23 @@ def event_checks(
 
 
 def attribute_profile(events: DataFrame) -> DataFrame:
-    """Which top-level keys and JSON types occur in the free-form attributes, and when."""
+    """Which top-level keys and JSON types occur in the free-form attributes, and when.
+
+    Producers repeat the same few texts, and parsing costs far more than grouping, so each distinct
+    text is parsed once.
+    """
+    totals = [
+        F.sum("events").alias("events"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    ]
+    dated = events.selectExpr(
+        "attributes", "1 AS events", "event_date AS first_date", "event_date AS last_date"
+    )
     return (
-        with_entries(events, "attributes")
+        with_entries(dated.groupBy("attributes").agg(*totals), "attributes")
         .groupBy(F.col("key").alias("attribute_key"), "json_type")
-        .agg(
-            F.count("*").alias("events"),
-            F.min("event_date").alias("first_date"),
-            F.max("event_date").alias("last_date"),
-        )
+        .agg(*totals)
     )
 
 
