@@ -49,11 +49,14 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
         stream = self._fs.create(self._path(draft))
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, path)
