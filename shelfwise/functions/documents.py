@@ -5,19 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Put before a number's digits while it passes through the parser as a string.
+NUMBER_MARK = "#5e0c1b7a9d42#"
+# Spark reads a number with an exponent, or of more than 38 digits, as a double.
+_MAY_HOLD_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[\d.]{38}|[\d.]++[eE])"
+_UP_TO_INEXACT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?[\d.]{1,37}+(?![\d.eE]))*+)'
+_NUMBER_AS_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+
 
 def with_json(rows: DataFrame, text: str, name: str, object_type: str) -> DataFrame:
     """Parse column ``text`` into the struct ``name``, which is null if the text is not JSON.
 
     The struct's one field, ``object``, is the value cast to ``object_type``, a struct or map type,
     and null if the value is no object. Of repeated keys the last one counts; Spark offers that
-    only as a session setting, which this function switches on.
+    only as a session setting, which `shelfwise.session.configure` switches on.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     array ``[text, checksum of text]``, whose second element is the checksum only if the text was
     exactly one value.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checksum = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', {checksum}, ']'))"
     parsed = f"""if(try_variant_get(_sealed, '$[1]', 'bigint') = {checksum},
@@ -29,6 +35,22 @@ def with_json(rows: DataFrame, text: str, name: str, object_type: str) -> DataFr
     )
 
 
+def protect_numbers(text: str) -> str:
+    """SQL for the JSON in ``text`` with each number that Spark would round as a marked string.
+
+    The text is JSON afterwards exactly if it was before.
+    """
+    pattern = _UP_TO_INEXACT_NUMBER + _NUMBER_AS_VALUE
+    marked = f"""regexp_replace({text}, r'{pattern}', '$1"{NUMBER_MARK}$2"')"""
+    return f"if({text} RLIKE r'{_MAY_HOLD_INEXACT_NUMBER}', {marked}, {text})"
+
+
+def restore_numbers(value: str) -> str:
+    """SQL for a text read from protected JSON, with its numbers as they were written."""
+    restored = f"""regexp_replace({value}, '^{NUMBER_MARK}|"{NUMBER_MARK}([^"]*)"', '$1')"""
+    return f"if(contains({value}, '{NUMBER_MARK}'), {restored}, {value})"
+
+
 def computed_once(expression: str) -> str:
     """Wrap a costly SQL expression so that Spark does not copy it into later filters."""
     return f"explode(array({expression}))"

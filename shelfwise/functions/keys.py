@@ -14,9 +14,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
     Spark splits a skewed join only if both sides come straight from a shuffle, which a ``table``
     just aggregated by the keys does not, and only if no later step counts on the join's
     partitioning. The first is ensured by hiding the table's partitioning from the planner, the
-    second by a session setting. Neither costs anything if the table is small enough to broadcast.
+    second by `shelfwise.session.configure`. Neither costs anything if the table can be broadcast.
     """
-    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     unpartitioned = table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
     return rows.join(unpartitioned, keys if isinstance(keys, str) else list(keys), how)
 

@@ -7,7 +7,13 @@ Parsing is done by Spark's own expressions and no payload can make it fail: an u
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.documents import computed_once, with_json
+from shelfwise.functions.documents import (
+    NUMBER_MARK,
+    computed_once,
+    protect_numbers,
+    restore_numbers,
+    with_json,
+)
 from shelfwise.functions.money import MONEY
 from shelfwise.functions.parallelism import over_all_cores
 from shelfwise.sources.schemas import DEAD_LETTERS, FACT_EVENTS
@@ -39,11 +45,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``bad_json``, ``not_object`` and ``bad_value`` that applies.
     """
     decoded = over_all_cores(messages).selectExpr("*", "try_validate_utf8(string(payload)) _text")
+    protected = decoded.selectExpr("*", f"{protect_numbers('_text')} AS _protected")
     converters = {"event_ts": _timestamp, "quantity": _quantity, "price": _price}
+    texts = {key: f"string(_sent.{key})" for key in ("event_id", *TEXT_KEYS, *converters)}
+    texts["attributes"] = "to_json(_sent.attributes)"
     typed = (
-        with_json(decoded, "_text", "_json", PAYLOAD_TYPE)
+        with_json(protected, "_protected", "_json", PAYLOAD_TYPE)
         .selectExpr("*", "_json.object AS _sent")
-        .selectExpr("*", *(f"string(_sent.{key}) AS _{key}" for key in ("event_id", *converters)))
+        .selectExpr("*", *(f"{text} AS _marked_{key}" for key, text in texts.items()))
+        .selectExpr("*", *(f"{restore_numbers(f'_marked_{key}')} AS _{key}" for key in texts))
         .selectExpr("*", *(f"{convert(f'_{key}')} AS {key}" for key, convert in converters.items()))
     )
     misfit = " OR ".join(f"(_{key} IS NOT NULL AND {key} IS NULL)" for key in converters)
@@ -54,20 +64,21 @@ def parse_messages(messages: DataFrame) -> DataFrame:
              WHEN {misfit} THEN 'bad_value'
         END"""
     sent_id = f"""
-        CASE WHEN _event_id NOT IN {BLANK_IDS} OR schema_of_variant(_sent.event_id) = 'STRING'
+        CASE WHEN _marked_event_id RLIKE '^{NUMBER_MARK}[-0.]+([eE]|$)' THEN NULL
+             WHEN _event_id NOT IN {BLANK_IDS} OR schema_of_variant(_sent.event_id) = 'STRING'
              THEN nullif(_event_id, '')
         END"""
     return typed.select(
         *messages.columns,
         F.expr(f"{computed_once(reason)} AS reason"),
         F.expr(f"{sent_id} AS sent_event_id"),
-        *(f"_sent.{key}" for key in TEXT_KEYS),
+        *(F.col(f"_{key}").alias(key) for key in TEXT_KEYS),
         "event_ts",
         # The date is the one that the client wrote, which need not be the UTC date.
         F.expr("try_cast(left(_event_ts, 10) AS date) AS event_date"),
         F.expr(f"if(_sent.quantity IS NULL, {DEFAULT_QUANTITY}, quantity) AS quantity"),
         "price",
-        F.coalesce(F.to_json("_sent.attributes"), F.lit(DEFAULT_ATTRIBUTES)).alias("attributes"),
+        F.coalesce("_attributes", F.lit(DEFAULT_ATTRIBUTES)).alias("attributes"),
     )
 
 
@@ -102,6 +113,11 @@ def normalize_events(messages: DataFrame) -> DataFrame:
     return accepted_events(parse_messages(messages), "message_id", "sent_event_id")
 
 
+def message_name() -> Column:
+    """An id for an event that came without one, shared by all deliveries of its message."""
+    return F.expr("'msg-' || message_id")
+
+
 def message_uuid() -> Column:
     """A name-based UUID that is the same whenever the same message is processed again."""
     return _uuid_of("message_id, unix_micros(publish_ts)", version=3)
@@ -123,7 +139,9 @@ def _timestamp(text: str) -> str:
 
 
 def _quantity(text: str) -> str:
-    return f"if({text} RLIKE r'{QUANTITY}', try_cast({text} AS bigint), NULL)"
+    """Quoted or not, a quantity is written as plain digits. The parser hides the point of 2.0."""
+    is_plain = f"{text} RLIKE r'{QUANTITY}' AND schema_of_variant(_sent.quantity) NOT LIKE 'DEC%'"
+    return f"if({is_plain}, try_cast({text} AS bigint), NULL)"
 
 
 def _price(text: str) -> str:

@@ -5,13 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What results and the handling of hot keys rely on. See `configure`.
+REQUIRED_SETTINGS = {
+    # Of repeated JSON keys the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a skewed join even where that costs the following aggregate another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 RECOMMENDED_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even where that costs the following aggregate another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default timestamp encoding carries no statistics for data skipping.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
@@ -37,6 +43,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Give a session built elsewhere the two required settings. Opening a warehouse does this."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting and put it back afterwards."""

@@ -1,6 +1,8 @@
 import pytest
 
+from shelfwise.functions.documents import with_strings
 from shelfwise.functions.keys import look_up
+from shelfwise.session import REQUIRED_SETTINGS, configure
 from tests.helpers import plan_of
 
 AS_IF_LARGE = {
@@ -17,7 +19,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
     session = spark.newSession()
     for setting, value in AS_IF_LARGE.items():
         session.conf.set(setting, value)
-    facts = session.range(60_000, numPartitions=8).selectExpr(
+    facts = configure(session).range(60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
     )
     totals = look_up(facts, facts.groupBy("key").count(), "key", how).groupBy("key")
@@ -25,3 +27,12 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
 
     assert len(result.collect()) == 40_001
     assert "skew=true" in plan_of(result)
+
+
+def test_building_a_plan_leaves_the_session_alone(spark):
+    session = spark.newSession()
+    for setting in REQUIRED_SETTINGS:
+        session.conf.set(setting, "false")
+    texts = session.range(1).selectExpr("id", "'{}' AS text")
+    look_up(with_strings(texts, "text", ["key"]), session.range(1), "id", "inner")
+    assert {session.conf.get(setting) for setting in REQUIRED_SETTINGS} == {"false"}

@@ -37,6 +37,12 @@ ACCEPTED = {
     '{"price": 4e1}': {"price": Decimal(40)},
     '{"price": 0.0000000015}': {"price": Decimal("0.000000002")},
     '{"price": 999999999999999999.123456789}': {"price": Decimal("999999999999999999.123456789")},
+    '{"price": 1.23456789123456789e8}': {"price": Decimal("123456789.123456789")},
+    f'{{"event_id": {"1234567890" * 4}}}': {"sent_event_id": "1234567890" * 4},
+    '{"event_id": -0.0e7, "user_id": 1E+400}': {"sent_event_id": None, "user_id": "1E+400"},
+    '{"attributes": {"a": 1e999 }}': {"attributes": '{"a":1e999}'},
+    '{"attributes": 2e-999, "source": [1e1]}': {"attributes": "2e-999", "source": "[1e1]"},
+    r'{"attributes": ["\\", "\":1e5,", 7e0]}': {"attributes": r'["\\","\":1e5,",7e0]'},
     '{"attributes": "{}"}': {"attributes": '"{}"'},
     '{"attributes": {"a": {"b": 1, "b": [1, 2]}}}': {"attributes": '{"a":{"b":[1,2]}}'},
     '{"event_ts": "2025-11-19T23:30:00-03:00"}': {
@@ -56,12 +62,14 @@ REJECTED = {
     "bad_json": [
         *("", " ", "{bad", "{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "x\ny"}'),
         *("{} x", "{}{}", "{},{}", "{}]", "{},1]", "{} // note", "[" * 5000),
+        *('{"a": 1, 1e5: 2}', '{"a": 01e5}', '{"a": 1.e5}', '{"a": 1e}', '{"a": 1e5.1}'),
     ],
     "not_object": ["[{}]", "null", "7", '"{}"'],
     "bad_value": [
         *(f'{{"event_ts": {value}}}' for value in ('"soon"', '""', "1774600000000", "{}")),
         *(f'{{"event_ts": "{text}"}}' for text in ("2026-03-01", "2026-02-30T10:00:00Z")),
         *(f'{{"quantity": {value}}}' for value in ("2.5", '""', "10000000000", "true", '"1\\n"')),
+        *(f'{{"quantity": {value}}}' for value in ("2.0", '"2.0"', "1e2", '"1e2"')),
         *(f'{{"price": {value}}}' for value in ("1e18", '"1,5"', '"NaN"', '"1e-999999999"', "[]")),
     ],
 }
@@ -109,6 +117,12 @@ def test_damaged_payloads_are_json_exactly_when_python_says_so(spark):
     assert rows(found, "message_id", "reason") == list(enumerate(map(reason, payloads)))
 
 
+def test_a_long_payload_keeps_every_number(spark):
+    attributes = "[" + '"text",1.5,' * 50_000 + "1e999]"
+    batch = frame(spark, RAW_MESSAGES, message_records([f'{{"attributes": {attributes}}}']))
+    assert rows(messages.normalize_events(batch), "attributes") == [(attributes,)]
+
+
 def test_dead_letters_keep_every_byte_and_complete_the_accepted_rows(raw):
     letters = rows(messages.dead_letters(messages.parse_messages(raw)), "message_id", "payload")
     assert letters == rows(raw, "message_id", "payload")[len(ACCEPTED) :]
