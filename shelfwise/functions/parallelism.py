@@ -1,21 +1,22 @@
 """Keeping the cores busy on work that is heavy for its bytes.
 
-Spark sizes tasks by bytes. That is right for large inputs, but leaves a small input in one task
+Spark sizes tasks by bytes. That is right for most work, but leaves a small input in one task
 even when every row is costly, as in parsing, pairing or opening a file per partition.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-SMALL_SESSION_TASKS = 64
+PAIRS_PER_TASK = 20_000_000
 
 
-def unmerged_tasks(spark: SparkSession) -> list[int]:
-    """The leading argument for a ``repartition`` that a small session should not coalesce.
+def tasks_for(spark: SparkSession, pairs: float = 0) -> int:
+    """A task count for ``repartition``, which Spark will then not coalesce.
 
-    A large session gets no argument, and Spark chooses the number of tasks as usual.
+    It is the session's number of shuffle partitions, or more if so many ``pairs`` are expected.
     """
-    tasks = _shuffle_partitions(spark)
-    return [tasks] if tasks <= SMALL_SESSION_TASKS else []
+    return max(_shuffle_partitions(spark), math.ceil(pairs / PAIRS_PER_TASK))
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:

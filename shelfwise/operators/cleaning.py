@@ -21,6 +21,17 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return identified.unionByName(events.where("event_id IS NULL OR event_id = ''"))
 
 
+def not_yet_in(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` that ``stored`` lacks, its row of the lowest ``message_id``.
+
+    Copies are dropped inside each task first, and the large stored table is probed with the
+    batch's keys, so that only matches travel on.
+    """
+    held = look_up(stored.select(key), rows.select(key).distinct(), key, "left_semi").distinct()
+    first = top_n(rows, 1, ["message_id"], per=[key]).drop("rank")
+    return first.join(held, key, "left_anti")
+
+
 def infer_sessions(events: DataFrame, max_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """Group each user's events that lack a session id into sessions, split at long pauses.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.defaults import MAX_GAP_MINUTES, MIN_CO_OCCURRENCES, WINDOW_DAYS
 from shelfwise.functions.keys import look_up
-from shelfwise.functions.parallelism import unmerged_tasks
+from shelfwise.functions.parallelism import tasks_for
 from shelfwise.functions.times import gap_limit, micros, period_number
 from shelfwise.operators.ranking import with_position
 from shelfwise.operators.windows import rolling_window
@@ -48,10 +48,10 @@ def co_visitation(
     return frequent_pairs(pair_counts(visits, max_minutes), min_count)
 
 
-def session_visits(events: DataFrame) -> DataFrame:
+def session_visits(events: DataFrame, *keep: str) -> DataFrame:
     """The events that can pair, reduced to the columns that pairing needs."""
     return events.where("session_id IS NOT NULL AND event_ts IS NOT NULL").selectExpr(
-        "session_id", "event_ts", "event_id", "product_id"
+        "session_id", "event_ts", "event_id", "product_id", *keep
     )
 
 
@@ -78,12 +78,14 @@ def pair_counts(
     )
     sizes = slotted.groupBy(*cell).count()
     crowded_slots = materialize(sizes.where(f"count > {CROWDED_SLOT_EVENTS}"))
-    if crowded_slots.isEmpty():
+    (crowded_events,) = crowded_slots.agg(F.sum("count")).first()
+    if not crowded_events:
         pairs = _count_ordinary_cells(slotted, cell)
     else:
         ordinary, crowded = _split_roles(slotted, crowded_slots, cell)
+        tasks = tasks_for(visits.sparkSession, pairs=crowded_events * SLICE_MARKS)
         pairs = _count_ordinary_cells(ordinary, cell).unionByName(
-            _count_crowded_cells(crowded, cell)
+            _count_crowded_cells(crowded, cell, tasks)
         )
     return pairs.groupBy(*by, *PAIR).agg(F.sum("pairs").alias("co_occurrences"))
 
@@ -147,7 +149,7 @@ def _count_ordinary_cells(slotted: DataFrame, cell: Sequence[str]) -> DataFrame:
     """Shuffle events rather than marks: only those in a stretch's last slot travel twice."""
     stretches = f"sequence(slot >> {STRETCH_BITS}, (slot + 1) >> {STRETCH_BITS})"
     shuffled = slotted.withColumn("stretch", F.explode(F.expr(stretches))).repartition(
-        *unmerged_tasks(slotted.sparkSession), "session_id", "stretch"
+        tasks_for(slotted.sparkSession), "session_id", "stretch"
     )
     marks = _marks(shuffled).where(f"slot >> {STRETCH_BITS} = stretch")
     return _compare_marks(marks.selectExpr("*", "1L AS weight"), [*cell, "stretch"]).drop("stretch")
@@ -170,7 +172,7 @@ def _compare_marks(marks: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_crowded_cells(slotted: DataFrame, cell: Sequence[str]) -> DataFrame:
+def _count_crowded_cells(slotted: DataFrame, cell: Sequence[str], tasks: int) -> DataFrame:
     """Count cells of any size: among exact copies, inside each slice, and between slices."""
     merged = _marks(slotted).groupBy(*cell, *MARK_ORDER).agg(F.count("*").alias("weight"))
     sliced = with_position(merged, [*cell, *MARK_ORDER]).withColumn(
@@ -182,11 +184,12 @@ def _count_crowded_cells(slotted: DataFrame, cell: Sequence[str]) -> DataFrame:
         "product_id AS product_b",
         "weight * (weight - 1) div 2 AS pairs",
     )
-    inside_slices = _compare_marks(_by_slice(sliced, cell), [*cell, "slice"]).drop("slice")
-    return among_copies.unionByName(inside_slices).unionByName(_count_between_slices(sliced, cell))
+    by_slice = sliced.repartition(tasks, *cell, "slice")
+    inside = _compare_marks(by_slice, [*cell, "slice"]).drop("slice")
+    return among_copies.unionByName(inside).unionByName(_count_between_slices(sliced, cell, tasks))
 
 
-def _count_between_slices(sliced: DataFrame, cell: Sequence[str]) -> DataFrame:
+def _count_between_slices(sliced: DataFrame, cell: Sequence[str], tasks: int) -> DataFrame:
     """Multiply each slice's events per product by the earlier events in reach of all of them.
 
     An own mark is in reach of every slice after its own, a carried mark of every slice before.
@@ -220,9 +223,6 @@ def _count_between_slices(sliced: DataFrame, cell: Sequence[str]) -> DataFrame:
         .groupBy(*cell, "slice", F.col("product_id").alias("product_b"))
         .agg(F.sum("weight").alias("later"))
     )
-    met = _by_slice(in_reach, cell).join(_by_slice(arrivals, cell), [*cell, "slice"])
+    earlier, later = (side.repartition(tasks, *cell, "slice") for side in (in_reach, arrivals))
+    met = earlier.join(later, [*cell, "slice"])
     return met.selectExpr(*cell, *PAIR, "earlier * later AS pairs")
-
-
-def _by_slice(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
-    return rows.repartition(*unmerged_tasks(rows.sparkSession), *cell, "slice")

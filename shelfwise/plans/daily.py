@@ -4,11 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfwise.operators.ratings import interactions_for_ml
-from shelfwise.plans.concurrency import run_together
-from shelfwise.plans.refresh import FeatureRefresh
+from shelfwise.plans.refresh import FeatureRefresh, publish_ratings_view
 from shelfwise.plans.serving import write_blended_recommendations
 from shelfwise.plans.training import model_store, train
+from shelfwise.sources.concurrency import run_together
 from shelfwise.sources.schemas import PRODUCT_POPULARITY
 from shelfwise.sources.tables import Table
 from shelfwise.sources.warehouse import Warehouse
@@ -24,7 +23,7 @@ def daily_run(
     step replaces its output.
     """
     start_ingest(messages, warehouse).awaitTermination()
-    ratings = interactions_for_ml(warehouse.events(), run_date)
+    ratings = publish_ratings_view(warehouse, run_date)
     steps = (
         lambda: train(model_store(warehouse, keep=keep), ratings, run_date),
         FeatureRefresh(warehouse, warehouse, run_date).core_tables,

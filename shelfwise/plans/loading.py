@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.money import MONEY
 from shelfwise.operators.dimensions import unlisted_products, unlisted_users
-from shelfwise.plans.concurrency import run_together
-from shelfwise.sources.schemas import DIM_PRODUCTS, DIM_USERS, STAR_SCHEMA, TableSpec
+from shelfwise.sources.concurrency import run_together
+from shelfwise.sources.schemas import DIM_PRODUCTS, DIM_USERS, FACT_EVENTS, STAR_SCHEMA, TableSpec
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.tables import Table
 from shelfwise.sources.warehouse import Warehouse
@@ -31,6 +31,14 @@ def load_star_schema(warehouse: Warehouse, source: Warehouse | None = None) -> N
     )
 
 
+def copy_of_history(source: Warehouse) -> Warehouse:
+    """A new warehouse in the shared folder with the events and products, to try jobs out on."""
+    copy = Warehouse.scratch(source.spark)
+    copy.table(FACT_EVENTS).create().append(source.events())
+    copy.table(DIM_PRODUCTS).create(source.products())
+    return copy
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct ids and the sum of the money column for each table and partition."""
 

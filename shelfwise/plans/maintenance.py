@@ -1,12 +1,12 @@
 """Looking after stored tables: compaction, layout reports and the quality log."""
 
-import math
 from datetime import datetime
-from uuid import uuid4
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.parallelism import tasks_for
 from shelfwise.functions.times import as_utc
 from shelfwise.operators.quality import event_checks
 from shelfwise.operators.ranking import with_position
@@ -16,53 +16,63 @@ from shelfwise.sources.tables import Table, is_one_of
 from shelfwise.sources.warehouse import Warehouse
 
 ROWS_PER_FILE = 4_000_000
+# Large partitions go in groups, which bounds the plan and the staged copy.
+PARTITIONS_PER_REWRITE = 16
 
 
 def partition_files(table: Table) -> DataFrame:
-    """The number of ``files`` and ``rows`` in each partition."""
-    column = table.spec.partition_by
+    """Each partition's ``files`` and ``rows``, and whether the files' key ranges ``overlap``."""
+    column, key = table.spec.partition_by, F.struct(F.lit(0), *table.spec.cluster_by)
+    in_order = Window.partitionBy(column).orderBy("low", "high")
     return (
         table.read_with_file()
         .groupBy(column, "file")
-        .count()
+        .agg(F.count("*").alias("rows"), F.min(key).alias("low"), F.max(key).alias("high"))
+        .withColumn("overlaps", F.col("low") < F.lag("high").over(in_order))
         .groupBy(column)
-        .agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+        .agg(
+            F.expr("count(*) AS files"),
+            F.expr("sum(rows) AS rows"),
+            F.expr("count_if(overlaps) > 0 AS overlap"),
+        )
     )
 
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite fragmented partitions as few, clustered files; return `partition_files` as it was.
 
-    A partition that fits one file becomes one. A larger one is cut into key ranges, provided that
-    at least halves its files. All others are well laid out already and are not read. If the job
-    stops midway, the next write to the table finishes it from the staged copy.
+    A partition of any size is rewritten if its files' key ranges overlap, or if it has at least
+    twice the files that it needs. It never gains a file. If the job stops midway, the next write to
+    the table finishes it from the staged copy.
     """
     table.open_for_changes()
     column = table.spec.partition_by
     before = materialize(partition_files(table))
-    small, large, ranges = [], [], 0
-    for value, files, size in before.selectExpr(f"string({column})", "files", "rows").collect():
-        needed = math.ceil(size / rows_per_file)
-        if needed == 1 and files > 1:
-            small.append(value)
-        elif files >= 2 * (needed + 1):
-            large.append(value)
-            ranges += needed
-
-    def distribute(rows: DataFrame) -> DataFrame:
-        tasks = min(len(small), table.spark.sparkContext.defaultParallelism)
-        merged = rows.where(is_one_of(column, small)).repartition(max(tasks, 1), column)
-        if not large:
-            return merged
-        return merged.union(table.by_key_range(rows.where(is_one_of(column, large)), ranges))
-
-    if small or large:
-        table.rewrite_once(
-            lambda: table.read_partitions(small + large), uuid4().hex, distribute=distribute
+    needed = f"ceil(rows / {rows_per_file})"
+    fragmented = before.where(f"overlap OR files >= 2 * {needed}")
+    targets = dict(fragmented.selectExpr(f"string({column})", f"least(files, {needed})").collect())
+
+    if small := [value for value, files in targets.items() if files == 1]:
+        tasks = min(len(small), tasks_for(table.spark))
+        table.rewrite_partitions(
+            table.read_partitions(small), lambda rows: rows.repartition(tasks, column)
         )
+    large = [value for value, files in targets.items() if files > 1]
+    for start in range(0, len(large), PARTITIONS_PER_REWRITE):
+        group = {value: targets[value] for value in large[start : start + PARTITIONS_PER_REWRITE]}
+        table.rewrite_partitions(table.read_partitions([*group]), partial(_in_ranges, table, group))
     return before
 
 
+def _in_ranges(table: Table, files_of: dict[str | None, int], rows: DataFrame) -> DataFrame:
+    """Cut each partition into its own number of key ranges."""
+    parts = (
+        table.by_key_range(rows.where(is_one_of(table.spec.partition_by, [value])), files)
+        for value, files in files_of.items()
+    )
+    return reduce(DataFrame.union, parts)
+
+
 def lookup_costs(table: Table, columns: list[str]) -> DataFrame:
     """How much of a table an equality lookup on each of ``columns`` has to read.
 

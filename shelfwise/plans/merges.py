@@ -1,45 +1,51 @@
 """Keeping stored tables fresh between full refreshes, by staging changes and merging them in."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import WINDOW_DAYS
-from shelfwise.functions.keys import join_null_safe, look_up
+from shelfwise.functions.keys import join_null_safe
 from shelfwise.operators import features, messages
-from shelfwise.operators.co_visitation import PAIR, added_pair_counts, session_visits
-from shelfwise.operators.dimensions import distinct_ids
-from shelfwise.operators.ranking import top_n
+from shelfwise.operators.cleaning import not_yet_in
 from shelfwise.operators.windows import between, rolling_window, window_start
+from shelfwise.plans.feature_tables import FeatureTables, window_note
 from shelfwise.sources import schemas
-from shelfwise.sources.merging import accumulate, upsert
 from shelfwise.sources.schemas import TableSpec
-from shelfwise.sources.scratch import store
+from shelfwise.sources.scratch import short_lived_results, store
+from shelfwise.sources.tables import replace_together
 from shelfwise.sources.warehouse import Warehouse
 
 # Dates, ending with the run date, whose daily activity a merge computes again.
 RECENT_DATES = 2
 
 
-def merge_new_events(warehouse: Warehouse, raw_messages: DataFrame) -> None:
+def merge_new_events(
+    warehouse: Warehouse,
+    raw_messages: DataFrame,
+    feature_specs: Sequence[TableSpec] = (),
+    missing_id: Column | None = None,
+) -> None:
     """Insert the events of a batch of messages that ``fact_events`` does not hold yet.
 
-    Among messages with the same event id the lowest message id wins. Events without an id are
-    named after their message, so merging a batch again, in whole or in part, inserts nothing
-    twice. Unusable messages go to ``dead_letters``, likewise once.
+    Among messages with the same event id the lowest message id wins. Events without an id get
+    ``missing_id``, by default a UUID made from their message, so merging a batch again, in whole or
+    in part, inserts nothing twice. Unusable messages go to ``dead_letters``, likewise once. The
+    given feature tables count the new events in the same commit.
     """
     events = warehouse.table(schemas.FACT_EVENTS).open_for_changes()
     rejects = warehouse.table(schemas.DEAD_LETTERS).ensure()
-    parsed = store(messages.without_usable_payloads(messages.parse_messages(raw_messages)))
-
-    accepted = messages.accepted_events(parsed, "message_id", missing_id=messages.message_uuid())
-    candidates = top_n(accepted, 1, ["message_id"], per=["event_id"]).drop("message_id", "rank")
-    events.append(_not_yet_in(events.read(), candidates, "event_id"))
-
-    unusable = messages.dead_letters(parsed).distinct()
-    rejects.append(_not_yet_in(rejects.read(), unusable, "message_id"))
+    missing_id = messages.message_uuid() if missing_id is None else missing_id
+    with short_lived_results(warehouse.spark):
+        parsed = store(messages.without_usable_payloads(messages.parse_messages(raw_messages)))
+        usable = messages.accepted_events(parsed, "message_id", missing_id=missing_id)
+        new = store(not_yet_in(events.read(), usable, "event_id").drop("message_id"))
+        unusable = not_yet_in(rejects.read(), messages.dead_letters(parsed), "message_id")
+        tables = FeatureTables(warehouse, feature_specs)
+        tables.take_in(new, uuid4().hex, also={events: new, rejects: unusable})
 
 
 def merge_recent_activity(
@@ -50,7 +56,7 @@ def merge_recent_activity(
     Their ``action`` tells whether they were ``inserted`` or ``replaced`` a stored row. Earlier
     partitions are not touched, even when late events belong to them.
     """
-    main = warehouse.table(schemas.USER_DAILY_ACTIVITY).open_for_changes()
+    main = FeatureTables(warehouse).settle(schemas.USER_DAILY_ACTIVITY).open_for_changes()
     keys = ["user_id", "event_date"]
     fresh = features.user_daily_activity(events, run_date, dates - 1)
     stored = rolling_window(main.read(), run_date, dates - 1).selectExpr(
@@ -61,7 +67,8 @@ def merge_recent_activity(
         main.spec,
         join_null_safe(fresh, stored, keys, "left").fillna("inserted", ["action"]),
     )
-    upsert(main, staged.drop("action"), keys, uuid4().hex)
+    unchanged = join_null_safe(main.read_partitions_of(staged), staged, keys, "left_anti")
+    main.replace_partitions(unchanged.unionByName(staged.drop("action")))
     return staged
 
 
@@ -80,7 +87,7 @@ def merge_recent_interactions(
     """
     main = warehouse.table(schemas.USER_PRODUCT_INTERACTIONS).open_for_changes()
     keys, measures = ["user_id", "product_id"], "struct(interactions, purchases, last_event_ts)"
-    stored = main.read()
+    stored = FeatureTables(warehouse).read(main.spec)
     last_run = stored.agg(F.min("partition_date")).first()[0] or run_date
     if last_run > run_date:
         raise ValueError(f"the table stands at {last_run} and cannot roll back to {run_date}")
@@ -107,38 +114,11 @@ def merge_recent_interactions(
         .unionByName(staged.where("action != 'deleted'").drop("action"))
         .withColumn("partition_date", F.lit(run_date))
     )
-    main.rewrite_once(lambda: merged, uuid4().hex, whole=True)
-    return staged
-
-
-def merge_co_visitation(
-    warehouse: Warehouse,
-    counted_events: DataFrame,
-    new_events: DataFrame,
-    run_date: date,
-    batch_name: str,
-    days: int = WINDOW_DAYS,
-) -> DataFrame:
-    """Add to ``pair_counts`` what ``new_events`` add to the ``counted_events``; return that.
-
-    Only the stretches of sessions around new events are looked at. A ``batch_name`` takes effect
-    once, so a merge can be repeated.
-    """
-    main = warehouse.table(schemas.PAIR_COUNTS).open_for_changes()
-    counted = session_visits(rolling_window(counted_events, run_date, days))
-    new = session_visits(rolling_window(new_events, run_date, days))
-    staged = _stage(warehouse, main.spec, added_pair_counts(counted, new))
-    accumulate(main, staged, PAIR, batch_name)
+    replace_together({main: merged}, window_note(run_date, days))
     return staged
 
 
 def _stage(warehouse: Warehouse, main: TableSpec, rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the staging table beside ``main`` and read them back."""
     staging = TableSpec(f"{main.name}_staging", dict(rows.dtypes))
-    return warehouse.table(staging).replace(rows).read()
-
-
-def _not_yet_in(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Probe the large stored table with the batch's keys, so that only matches travel on."""
-    held = look_up(stored.select(key), distinct_ids(rows, key), key, "left_semi").distinct()
-    return rows.join(held, key, "left_anti")
+    return warehouse.table(staging).overwrite(rows).read()

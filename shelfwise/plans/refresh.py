@@ -1,7 +1,6 @@
 """Rebuilding feature tables from the events."""
 
-from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,9 @@ from shelfwise.defaults import LONG_WINDOW_DAYS, WINDOW_DAYS
 from shelfwise.functions.events import RATING_EXPRESSION
 from shelfwise.operators import features, popularity
 from shelfwise.operators.co_visitation import co_visitation
-from shelfwise.plans.concurrency import run_together
+from shelfwise.plans.feature_tables import CORE_TABLES, FeatureTables
 from shelfwise.sources import schemas
+from shelfwise.sources.concurrency import run_together
 from shelfwise.sources.schemas import TableSpec
 from shelfwise.sources.tables import Table
 from shelfwise.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ class FeatureRefresh:
     """Rebuild feature tables in ``target`` from the star schema in ``source``, for one run date.
 
     Each method replaces its table wholly, so that nothing of an earlier run survives, and returns
-    it. Source and target are usually the same warehouse.
+    it. Until then the old rows stay in service. Source and target are usually the same warehouse.
     """
 
     def __init__(
@@ -37,34 +37,25 @@ class FeatureRefresh:
         self._events = source.events()
 
     def core_tables(self) -> list[Table]:
-        """The scheduled refresh: the four tables that serving depends on, built side by side."""
-        return self._together(
-            self.user_daily_activity,
-            self.user_product_interactions,
-            self.product_popularity,
-            self.co_visitation,
-        )
+        """The scheduled refresh: the four tables that serving depends on, switched together."""
+        return self._rebuild(*CORE_TABLES)
 
     def extra_tables(self) -> list[Table]:
         """The tables for ranking and analysis, which can be refreshed less often."""
-        return self._together(self.user_features, self.product_features, self.long_co_visitation)
+        rebuilds = self.user_features, self.product_features, self.long_co_visitation
+        return run_together(self.target.spark, lambda rebuild: rebuild(), rebuilds)
 
     def user_daily_activity(self) -> Table:
-        rows = features.user_daily_activity(self._events, self.run_date, self.days)
-        return self._replace(schemas.USER_DAILY_ACTIVITY, rows)
+        return self._rebuild(schemas.USER_DAILY_ACTIVITY)[0]
 
     def user_product_interactions(self) -> Table:
-        rows = features.user_product_interactions(self._events, self.run_date, self.days)
-        return self._replace(schemas.USER_PRODUCT_INTERACTIONS, rows)
+        return self._rebuild(schemas.USER_PRODUCT_INTERACTIONS)[0]
 
     def product_popularity(self) -> Table:
-        products = self.source.products()
-        rows = popularity.product_popularity(self._events, products, self.run_date, self.days)
-        return self._replace(schemas.PRODUCT_POPULARITY, rows)
+        return self._rebuild(schemas.PRODUCT_POPULARITY)[0]
 
     def co_visitation(self) -> Table:
-        rows = co_visitation(self._events, self.run_date, self.days)
-        return self._replace(schemas.CO_VISITATION, rows)
+        return self._rebuild(schemas.CO_VISITATION)[0]
 
     def long_co_visitation(self) -> Table:
         rows = co_visitation(self._events, self.run_date, LONG_WINDOW_DAYS)
@@ -79,8 +70,10 @@ class FeatureRefresh:
         rows = features.product_features(self._events, products, self.run_date, self.days)
         return self._replace(schemas.PRODUCT_FEATURES, rows)
 
-    def _together(self, *rebuilds: Callable[[], Table]) -> list[Table]:
-        return run_together(self.target.spark, lambda rebuild: rebuild(), rebuilds)
+    def _rebuild(self, *specs: TableSpec) -> list[Table]:
+        tables = FeatureTables(self.target, specs, self.source)
+        tables.rebuild(self._events, self.run_date, self.days)
+        return [self.target.table(spec) for spec in specs]
 
     def _replace(self, spec: TableSpec, rows: DataFrame) -> Table:
         return self.target.table(spec).replace(rows)
@@ -94,8 +87,9 @@ def describe_core_tables(warehouse: Warehouse) -> DataFrame:
         (schemas.PRODUCT_POPULARITY, "views"),
         (schemas.CO_VISITATION, "co_occurrences"),
     )
+    tables = FeatureTables(warehouse)
     summaries = (
-        warehouse.read(spec).selectExpr(
+        tables.read(spec).selectExpr(
             f"'{spec.name}' AS table_name",
             "count(*) AS row_count",
             f"coalesce(sum({measure}), 0) AS total",
@@ -113,9 +107,10 @@ def backfill_popularity_history(
     last_date: date,
     days: int = WINDOW_DAYS,
 ) -> Table:
-    """Write one partition per snapshot date of the span. Other snapshots stay as they are."""
+    """Replace the snapshot of each date of the span, even by an empty one, and no others."""
     snapshots = popularity.popularity_history(events, first_date, last_date, days)
-    return warehouse.table(schemas.POPULARITY_HISTORY).replace_partitions(snapshots)
+    dates = (str(first_date + timedelta(n)) for n in range((last_date - first_date).days + 1))
+    return warehouse.table(schemas.POPULARITY_HISTORY).replace_partitions(snapshots, also=dates)
 
 
 def publish_ratings_view(
@@ -123,24 +118,19 @@ def publish_ratings_view(
     run_date: date | None = None,
     days: int = WINDOW_DAYS,
     name: str = RATINGS_VIEW,
+    source: Warehouse | None = None,
 ) -> DataFrame:
-    """Create or replace a session view of the training ratings, and return it.
+    """Create or replace the warehouse's view of the training ratings, and return it.
 
-    The view is defined in SQL over the table's path, so each read sees the events stored by then;
-    a view over a DataFrame would keep its first file listing. Without a run date the window
-    follows the current UTC date.
+    The view is SQL over the event table of ``source``, by default the same warehouse, so each read
+    sees the events stored by then. Without a run date the window follows the current UTC date.
     """
     today = "date(convert_timezone('UTC', localtimestamp()))"
     anchor = f"DATE '{run_date}'" if run_date else today
-    path = warehouse.table(schemas.FACT_EVENTS).path
-    warehouse.spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS
+    definition = f"""
         SELECT user_id, product_id, {RATING_EXPRESSION} AS rating
-        FROM parquet.{_quoted(path)}
+        FROM ({(source or warehouse).table(schemas.FACT_EVENTS).as_sql()})
         WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_date >= {anchor} - {days:d}
-    """)
-    return warehouse.spark.table(_quoted(name))
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+    """
+    warehouse.save_view(name, definition)
+    return warehouse.view(name)

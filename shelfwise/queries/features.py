@@ -77,7 +77,8 @@ def refresh_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 def interactions_for_ml(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Publish recent events as a view of (user, product, rating) rows for training."""
-    return refresh.publish_ratings_view(Warehouse(spark, data_dir), run_date)
+    shop = Warehouse(spark, data_dir)
+    return refresh.publish_ratings_view(Warehouse.scratch(spark), run_date, source=shop)
 
 
 def purchase_interactions(

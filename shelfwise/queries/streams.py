@@ -1,47 +1,53 @@
-"""The streaming jobs, run over a stored backlog.
+"""The streaming jobs, run over a stored backlog, whose files they read where those lie."""
 
-The backlog is replayed in two installments, so each job stops midway and resumes from its
-checkpoint.
-"""
-
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.functions.money import MONEY
 from shelfwise.operators.messages import normalize_events
 from shelfwise.operators.windows import rolling_window
 from shelfwise.plans.daily import daily_run
+from shelfwise.plans.feature_tables import FeatureTables
+from shelfwise.plans.loading import copy_of_history
 from shelfwise.plans.refresh import FeatureRefresh
 from shelfwise.queries import RUN_DATE
 from shelfwise.queries.serving import callers
 from shelfwise.sources import schemas
+from shelfwise.sources.schemas import TableSpec
+from shelfwise.sources.scratch import store
 from shelfwise.sources.streams import parquet_stream
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.streaming import features
+from shelfwise.streaming.features import start_features, start_trending
 from shelfwise.streaming.health import start_ingest_health
 from shelfwise.streaming.ingest import start_ingest, start_unique_ingest
-from shelfwise.streaming.replay import replay
+
+_MEASURED = ("event_date", "event_type", "quantity", "price")
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw messages into an empty event table and return that table."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
     target.table(schemas.FACT_EVENTS).create()
-    replay(shop.messages(), "publish_ts", lambda stream: start_ingest(stream, target))
+    start_ingest(_stream(shop, schemas.RAW_MESSAGES), target).awaitTermination()
     return target.events()
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the messages so that each event is stored once, despite redeliveries and retries."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    replay(shop.messages(), "publish_ts", lambda stream: start_unique_ingest(stream, target))
-    return target.read(schemas.UNIQUE_EVENTS)
+    table = target.table(schemas.UNIQUE_EVENTS).create()
+    messages = _stream(shop, schemas.RAW_MESSAGES)
+    start_unique_ingest(messages, target, target=table.spec).awaitTermination()
+    return table.read()
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the message stream by the hour."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    replay(shop.messages(), "publish_ts", lambda stream: start_ingest_health(stream, target))
+    start_ingest_health(_stream(shop, schemas.RAW_MESSAGES), target).awaitTermination()
     return target.read(schemas.INGEST_HEALTH)
 
 
@@ -49,58 +55,69 @@ def stream_daily_activity(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Maintain daily user activity straight from the message stream."""
-    shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    replay(
-        shop.messages(),
-        "publish_ts",
-        lambda stream: features.start_daily_activity(normalize_events(stream), target, run_date),
-    )
-    return target.read(schemas.LIVE_DAILY_ACTIVITY)
+    shop = Warehouse(spark, data_dir)
+    events = normalize_events(_stream(shop, schemas.RAW_MESSAGES)).select("user_id", *_MEASURED)
+    return _streamed_table(shop, events, schemas.USER_DAILY_ACTIVITY, run_date)
 
 
 def stream_product_popularity(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Maintain product popularity from streamed events and the stored catalogue."""
-    shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    events = rolling_window(shop.events(), run_date)
-    replay(
-        events.select("product_id", "event_type", "event_date", "quantity", "price"),
-        "event_date",
-        lambda stream: features.start_popularity(stream, shop.products(), target, run_date),
-    )
-    return target.read(schemas.LIVE_POPULARITY)
+    shop = Warehouse(spark, data_dir)
+    events = _stream(shop, schemas.FACT_EVENTS).select("product_id", *_MEASURED)
+    return _streamed_table(shop, events, schemas.PRODUCT_POPULARITY, run_date).drop("partition_date")
 
 
 def stream_co_visitation(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Maintain co-visitation counts as session events arrive, in any order."""
-    shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    events = rolling_window(shop.events(), run_date)
-    replay(
-        events.select("event_id", "session_id", "product_id", "event_ts", "event_date"),
-        "event_date",
-        lambda stream: features.start_co_visitation(stream, target, run_date),
+    shop = Warehouse(spark, data_dir)
+    events = _stream(shop, schemas.FACT_EVENTS).select(
+        "event_id", "session_id", "product_id", "event_ts", "event_date"
     )
-    return features.live_co_visitation(target)
+    return _streamed_table(shop, events, schemas.CO_VISITATION, run_date)
 
 
 def stream_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten most viewed products of every sliding 24-hour period."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    events = shop.events().select("product_id", "event_type", "event_ts")
-    replay(events, "event_ts", lambda stream: features.start_trending(stream, target))
+    start_trending(_stream(shop, schemas.FACT_EVENTS), target).awaitTermination()
     return target.read(schemas.TRENDING)
 
 
+def roll_live_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Stream the events under last week's run date, move it on, and then stream the messages.
+
+    Each key of activity, popularity and co-visitation is shown with its count just before the move
+    and at the end, null where it was absent.
+    """
+    shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    target.table(schemas.FACT_EVENTS).create()
+    target.table(schemas.DIM_PRODUCTS).create(shop.products())
+    live = [schemas.USER_DAILY_ACTIVITY, schemas.PRODUCT_POPULARITY, schemas.CO_VISITATION]
+    tables = FeatureTables(target, live).start_empty(run_date - timedelta(weeks=1))
+
+    start_features(_stream(shop, schemas.FACT_EVENTS), tables, keep_events=True).awaitTermination()
+    before = store(_keyed_counts(tables, "count_before").drop("purchases", "revenue"))
+    tables.move_to(run_date)
+    # Missing ids stay null, so that no random id decides the order of equal times.
+    messages, no_id = _stream(shop, schemas.RAW_MESSAGES), F.lit(None)
+    start_ingest(messages, target, features=live, missing_id=no_id).awaitTermination()
+
+    both = before.unionByName(_keyed_counts(tables, "count_after"), allowMissingColumns=True)
+    keys, figures = both.columns[:3], both.columns[3:]
+    return both.groupBy(*keys).agg(*(F.max(figure).alias(figure) for figure in figures))
+
+
 def messages_to_popularity(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Ingest the backlog on top of the event history, then refresh product popularity."""
     shop = Warehouse(spark, data_dir)
-    target = _copy_history(shop)
-    replay(shop.messages(), "publish_ts", lambda stream: start_ingest(stream, target))
+    target = copy_of_history(shop)
+    start_ingest(_stream(shop, schemas.RAW_MESSAGES), target).awaitTermination()
     return FeatureRefresh(target, target, run_date).product_popularity().read()
 
 
@@ -109,13 +126,33 @@ def messages_to_recommendations(
 ) -> DataFrame:
     """The whole daily run in one go: ingest, refresh the features, train, and serve the blend."""
     shop = Warehouse(spark, data_dir)
-    target = _copy_history(shop)
-    messages = parquet_stream(spark, shop.table(schemas.RAW_MESSAGES).path)
-    return daily_run(target, messages, callers(shop), run_date).read()
+    messages = _stream(shop, schemas.RAW_MESSAGES)
+    return daily_run(copy_of_history(shop), messages, callers(shop), run_date).read()
 
 
-def _copy_history(shop: Warehouse) -> Warehouse:
-    target = Warehouse.scratch(shop.spark)
-    target.table(schemas.FACT_EVENTS).create().append(shop.events())
-    target.table(schemas.DIM_PRODUCTS).create(shop.products())
-    return target
+def _stream(shop: Warehouse, spec: TableSpec) -> DataFrame:
+    return parquet_stream(shop.spark, shop.table(spec).path, spec)
+
+
+def _streamed_table(shop: Warehouse, events: DataFrame, spec: TableSpec, run_date: date) -> DataFrame:
+    tables = FeatureTables(Warehouse.scratch(shop.spark), [spec], shop).start_empty(run_date)
+    start_features(rolling_window(events, run_date), tables).awaitTermination()
+    return tables.read(spec)
+
+
+def _keyed_counts(tables: FeatureTables, count_name: str) -> DataFrame:
+    """The two keys, the count, the purchases and the revenue of every row of the tables."""
+
+    def described(spec: TableSpec) -> DataFrame:
+        key_a, key_b, count = spec.columns[:3]
+        has_sales = "revenue" in spec.types
+        return tables.read(spec).selectExpr(
+            f"'{spec.name}' AS table_name",
+            f"{key_a} AS key_a",
+            f"string({key_b}) AS key_b",
+            f"{count} AS {count_name}",
+            "purchases" if has_sales else "bigint(NULL) AS purchases",
+            "revenue" if has_sales else f"CAST(NULL AS {MONEY}) AS revenue",
+        )
+
+    return reduce(DataFrame.unionByName, map(described, tables.specs))

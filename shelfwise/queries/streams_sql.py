@@ -4,6 +4,7 @@ from shelfwise.queries.features_sql import (
     CO_VISITATION,
     IN_WINDOW,
     PRODUCT_POPULARITY,
+    co_visitation_of,
     daily_activity_of,
     popularity_of,
 )
@@ -40,3 +41,23 @@ STREAM_INGEST_HEALTH = f"""
            count(*) FILTER (reason IS NULL AND event_ts < publish_ts - INTERVAL 1 HOUR) AS late,
            count(*) FILTER (reason IS NULL AND event_ts > publish_ts) AS future
     FROM ({PARSED_MESSAGES}) GROUP BY ALL"""
+
+
+def _keyed_counts(events: str) -> str:
+    return f"""
+        SELECT 'user_daily_activity' AS table_name, user_id AS key_a, event_date::VARCHAR AS key_b,
+               events AS total, purchases, revenue
+        FROM ({daily_activity_of(events)})
+        UNION ALL SELECT 'product_popularity', product_id, category, views, purchases, revenue
+        FROM ({popularity_of(events)})
+        UNION ALL SELECT 'co_visitation', *, NULL, NULL FROM ({co_visitation_of(events)})"""
+
+
+ROLL_LIVE_FEATURES = f"""
+    SELECT table_name, key_a, key_b, max(earlier) AS count_before, max(total) AS count_after,
+           max(purchases) AS purchases, max(revenue) AS revenue
+    FROM (
+        SELECT table_name, key_a, key_b, total AS earlier
+        FROM ({_keyed_counts("FROM fact_events WHERE event_date >= DATE '2026-02-22'")})
+        UNION ALL BY NAME FROM ({_keyed_counts(WINDOW_WITH_MESSAGES)}))
+    GROUP BY ALL"""

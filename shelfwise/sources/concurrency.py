@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,9 +18,15 @@ def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run ``job`` for each of a few items and return the results in order."""
+    items = list(items)
+    if len(items) == 1:
+        return [job(items[0])]
     # Settled before the threads start, so that they cannot each pick a folder of their own.
     shared_folder(spark)
     with ThreadPoolExecutor() as pool:
-        # Each thread needs its own copy of the caller's job group and other local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        # Each thread needs its own copy of the caller's context, job group and local properties.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

@@ -1,5 +1,9 @@
 """Folder operations on whatever file system Spark can reach: HDFS, object stores, local disk."""
 
+import json
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -48,6 +52,26 @@ class FileSystem:
         finally:
             stream.close()
 
+    def add_entry(self, log: str, value: object) -> None:
+        """Add a numbered JSON file to a folder in which later ones supersede earlier ones."""
+        self.create_text(_entry_path(log, self._count_entries(log) + 1), json.dumps(value))
+
+    def entries_from_last(self, log: str) -> Iterator:
+        for number in range(self._count_entries(log), 0, -1):
+            yield json.loads(self.read_text(_entry_path(log, number)))
+
+    def last_entry(self, log: str):
+        return next(self.entries_from_last(log), None)
+
+    def _count_entries(self, log: str) -> int:
+        """By bisection, because listing a long log would take longer each time."""
+
+        def is_missing(number: int) -> bool:
+            return not self.exists(_entry_path(log, number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def create_text(self, path: str, text: str) -> None:
         self.create_bytes(path, text.encode())
 
@@ -61,9 +85,6 @@ class FileSystem:
             stream.close()
         self.move(draft, path)
 
-    def new_folder(self, parent: str, prefix: str) -> "OwnedFolder":
-        return OwnedFolder(self, f"{parent}/{prefix}.{uuid4().hex}")
-
 
 class OwnedFolder:
     """A folder newly made by this run, and so the only kind that may be removed."""
@@ -77,3 +98,7 @@ class OwnedFolder:
 
     def remove(self) -> None:
         self._files._fs.delete(self._files._path(self.path), True)
+
+
+def _entry_path(log: str, number: int) -> str:
+    return f"{log}/{number:08d}.json"

@@ -1,4 +1,4 @@
-"""Merging rows into a stored table. Only the partitions that they fall into are rewritten."""
+"""Combining new rows with stored ones."""
 
 from collections.abc import Sequence
 
@@ -8,62 +8,21 @@ from pyspark.sql import functions as F
 from shelfwise.functions.keys import join_null_safe
 from shelfwise.sources.tables import Table
 
-# Increments are folded in once they reach this share of the size of the settled totals.
-FOLD_SHARE = 0.1
 
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
+    """Let ``rows`` take the place of all stored rows with the same keys; null matches null.
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], change_id: str) -> Table:
-    """Let ``rows`` take the place of all stored rows with the same keys; null matches null."""
-
-    def merged() -> DataFrame:
-        stored = table.read_partitions_of(rows)
-        return join_null_safe(stored, rows.select(*keys), keys, "left_anti").unionByName(rows)
-
-    return table.rewrite_once(merged, change_id)
-
-
-def accumulate(table: Table, rows: DataFrame, keys: Sequence[str], change_id: str) -> Table:
-    """Add the measures of ``rows`` to the stored ones with the same keys, once per change id."""
-
-    def merged() -> DataFrame:
-        return sum_by(table.read_partitions_of(rows).unionByName(rows), keys)
-
-    return table.rewrite_once(merged, change_id)
-
-
-class RunningTotals:
-    """Totals per key for changes that are small but fall all over a large table.
-
-    `accumulate` would rewrite such a table for every change. Here a change is appended to the
-    table's ``recent`` tier, which is folded into the ``settled`` one whenever it has grown large
-    enough to pay for that. The cost of a change thus follows its own size, not the table's.
+    The table is written anew, so this is for summaries that grow with time and not with traffic.
     """
-
-    def __init__(self, table: Table):
-        self.table = table
-
-    def add(self, rows: DataFrame, change_id: str) -> None:
-        """Add the measures of ``rows`` to their keys' totals, once per change id."""
-        table = self.table
-
-        def folded() -> DataFrame:
-            totals = sum_by(table.read().drop("tier").unionByName(rows), table.spec.cluster_by)
-            return totals.withColumn("tier", F.lit("settled"))
-
-        if table.partition_bytes("recent") > FOLD_SHARE * table.partition_bytes("settled"):
-            table.rewrite_once(folded, change_id, whole=True)
-        else:
-            table.append_once(rows.withColumn("tier", F.lit("recent")), change_id)
-
-    def read(self) -> DataFrame:
-        """One row per key, with every change counted."""
-        rows = self.table.read().drop("tier")
-        if self.table.partition_bytes("recent"):
-            return sum_by(rows, self.table.spec.cluster_by)
-        return rows
+    others = join_null_safe(table.read(), rows.select(*keys), keys, "left_anti")
+    return table.replace(others.unionByName(rows).hint("rebalance"))
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Total every column that is not a key."""
-    measures = [F.sum(column).alias(column) for column in rows.columns if column not in keys]
-    return rows.groupBy(*keys).agg(*measures)
+    """Total every column that is not a key; of timestamps, keep the latest."""
+    measures = [
+        (F.max if kind == "timestamp" else F.sum)(column).alias(column)
+        for column, kind in rows.dtypes
+        if column not in keys
+    ]
+    return rows.groupBy(*keys).agg(*measures).select(*rows.columns)

@@ -7,7 +7,6 @@ run made their folder. Otherwise the next model reuses the slot, so the store ne
 one table beyond those it keeps.
 """
 
-import json
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
@@ -80,7 +79,7 @@ class ModelStore:
         table = self._slot(free_slot)
         if not table.exists():
             self._own_slots[free_slot] = OwnedFolder(self._files, table.path)
-        table.replace(factors)
+        table.overwrite(factors)
 
         new = ModelVersion(version.isoformat(), free_slot, settings)
         kept = [*(model for model in kept if model.version != new.version), new][-self.keep :]
@@ -102,15 +101,12 @@ class ModelStore:
         return Table(self.spark, f"{self.path}/slots/{slot}", MODEL_FACTORS)
 
     def _latest_release(self) -> tuple[list[ModelVersion], ModelVersion | None]:
-        names = self._files.names(f"{self.path}/releases")
-        if not names:
+        release = self._files.last_entry(f"{self.path}/releases")
+        if release is None:
             return [], None
-        release = json.loads(self._files.read_text(f"{self.path}/releases/{names[-1]}"))
         kept = [ModelVersion(**model) for model in release["kept"]]
         return kept, next(model for model in kept if model.version == release["current"])
 
     def _release(self, kept: list[ModelVersion], current: ModelVersion) -> None:
-        names = self._files.names(f"{self.path}/releases")
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         release = {"current": current.version, "kept": [asdict(model) for model in kept]}
-        self._files.create_text(f"{self.path}/releases/{number:08d}.json", json.dumps(release))
+        self._files.add_entry(f"{self.path}/releases", release)

@@ -133,7 +133,6 @@ USER_DAILY_ACTIVITY = TableSpec(
     partition_by="event_date",
     cluster_by=("user_id",),
 )
-LIVE_DAILY_ACTIVITY = USER_DAILY_ACTIVITY.named("live_daily_activity")
 USER_PRODUCT_INTERACTIONS = TableSpec(
     "user_product_interactions",
     _types(
@@ -143,14 +142,12 @@ USER_PRODUCT_INTERACTIONS = TableSpec(
     partition_by="partition_date",
     cluster_by=("user_id", "product_id"),
 )
-LIVE_POPULARITY = TableSpec(
-    "live_popularity",
-    _types(f"product_id string, category string, views bigint, purchases bigint, revenue {MONEY}"),
-    cluster_by=("product_id", "category"),
-)
 PRODUCT_POPULARITY = TableSpec(
     "product_popularity",
-    {**LIVE_POPULARITY.types, "partition_date": "date"},
+    _types(
+        f"product_id string, category string, views bigint, purchases bigint, revenue {MONEY}, "
+        "partition_date date"
+    ),
     partition_by="partition_date",
     cluster_by=("product_id", "category"),
 )
@@ -168,21 +165,16 @@ CO_VISITATION = TableSpec(
     cluster_by=("product_a", "product_b"),
 )
 CO_VISITATION_90D = CO_VISITATION.named("co_visitation_90d")
-# Unlike co_visitation this also holds the pairs seen once, which later events may complete.
-PAIR_COUNTS = CO_VISITATION.named("pair_counts")
-LIVE_PAIR_COUNTS = replace(
-    CO_VISITATION,
-    name="live_pair_counts",
-    types={**CO_VISITATION.types, "tier": "string"},
-    partition_by="tier",
-)
+# The pairs seen too seldom for co_visitation, which later events may complete.
+RARE_PAIRS = CO_VISITATION.named("rare_pairs")
 SESSION_VISITS = TableSpec(
     "session_visits",
     _types(
-        "session_id string, event_ts timestamp, event_id string, product_id string, visit_date date"
+        "session_id string, event_ts timestamp, event_id string, product_id string, "
+        "event_date date, visit_date date"
     ),
     partition_by="visit_date",
-    cluster_by=("session_id",),
+    cluster_by=("event_ts",),
 )
 USER_FEATURES = TableSpec(
     "user_features",
@@ -204,9 +196,9 @@ PRODUCT_FEATURES = TableSpec(
 )
 SLOT_VIEWS = TableSpec(
     "slot_views",
-    _types("slot_start timestamp, product_id string, views bigint, week bigint"),
-    partition_by="week",
-    cluster_by=("slot_start", "product_id"),
+    _types("slot bigint, product_id string, views bigint, day bigint"),
+    partition_by="day",
+    cluster_by=("slot", "product_id"),
 )
 TRENDING = TableSpec(
     "trending", _types("window_start timestamp, rank int, product_id string, views bigint")
@@ -223,6 +215,8 @@ PRODUCT_EMBEDDINGS = TableSpec(
 USER_EMBEDDINGS = TableSpec(
     "user_embeddings", _types("user_id string, embedding array<double>, updated_at timestamp")
 )
+FOLDED_IN_USERS = TableSpec("folded_in_users", _types("user_id string"))
+CONTENT_WEIGHTS = TableSpec("content_weights", _types("feature int, weights array<double>"))
 RATING_METRICS = TableSpec(
     "rating_metrics",
     _types("scored_ratings bigint, unscored_ratings bigint, rmse double, baseline_rmse double"),
@@ -246,6 +240,14 @@ BLENDED_RECOMMENDATIONS = TableSpec(
     ),
     cluster_by=("user_id",),
 )
+RANKED_RECOMMENDATIONS = TableSpec(
+    "ranked_recommendations",
+    _types(
+        "user_id string, rank int, source string, product_id string, predicted_rating double, "
+        "score double"
+    ),
+    cluster_by=("user_id",),
+)
 SIMILAR_PRODUCTS = TableSpec(
     "similar_products",
     _types("product_id string, rank int, similar_product string, score bigint, source string"),
@@ -258,6 +260,20 @@ RESPONSES = TableSpec(
         "category string, predicted_rating double, pop_score double, blended_score double"
     ),
 )
+ALL_RESPONSES = TableSpec(
+    "responses",
+    _types(
+        "request_id bigint, rank int, endpoint string, product_id string, score double, "
+        "source string, category string, pop_score double, blended_score double"
+    ),
+)
+REQUEST_LOG = TableSpec(
+    "request_log",
+    _types(
+        "request_id bigint, requested_at timestamp, endpoint string, user_id string, "
+        "product_id string, branch string, results bigint"
+    ),
+)
 REJECTED_REQUESTS = TableSpec(
     "rejected_requests", {**RECOMMENDATION_REQUESTS.types, "reason": "string"}
 )

@@ -6,12 +6,19 @@ Nothing is stored on an executor alone, so losing one never loses an intermediat
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.sources.files import FileSystem, OwnedFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[str | None] = ContextVar("folder of short-lived results", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, and point Spark's checkpoints at it.
@@ -34,11 +41,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    parent = _short_lived.get() or shared_folder(spark).rstrip("/")
+    return f"{parent}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results made in this block in a new folder, and then remove that."""
+    path = new_location(spark, "batch")
+    folder = OwnedFolder(FileSystem(spark, path), path)
+    token = _short_lived.set(path)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage with a reliable checkpoint."""
+    if _short_lived.get():
+        # Spark alone decides where a checkpoint lies and when it goes.
+        return store(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -1,26 +1,35 @@
 """Typed Parquet tables that keep their partitioning and clustering on every write.
 
-Parquet folders have no transactions, so the writes that must survive a retry take a change id
-and stage their rows in a ``.changes`` folder beside the table before they touch it. A table is
-meant to have one writer at a time.
+Parquet folders have no transactions. So rows are first written aside, for one table or several,
+and a single small file in the warehouse's ``_commits`` folder then makes them count:
+
+* A replacement goes to the idle one of two folders under ``<table>.versions``. Readers of the old
+  rows are not disturbed, and a failure leaves those rows in service.
+* An append is staged under ``<table>.changes`` and its files are moved in. It takes a change id,
+  so that a retry adds nothing.
+
+A table is meant to have one writer at a time.
 """
 
 import json
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Iterable, Mapping
+from functools import cached_property, partial
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.parallelism import unmerged_tasks
-from shelfwise.sources.files import FileSystem
+from shelfwise.functions.parallelism import tasks_for
+from shelfwise.sources.concurrency import run_together
+from shelfwise.sources.files import FileSystem, OwnedFolder
 from shelfwise.sources.schemas import TableSpec
 
 SCHEMA_FILE = "_schema.json"
-# Staged rows are complete once this marker is there, so no cluster setting may leave it out.
+# This marker tells a table without rows from an empty folder, so no setting may leave it out.
 SUCCESS_FILE = "_SUCCESS"
 WRITE_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Distribution = Callable[[DataFrame], DataFrame]
 
@@ -39,41 +48,62 @@ def is_one_of(column: str, values: list[str | None]) -> Column:
 
 
 class Table:
-    """The table described by ``spec``, stored at ``path``."""
+    """The table described by ``spec``, named by the path at which it is created."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, commits: str | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.spec = spec
-        self._changes = f"{self.path}.changes"
+        self._home = path.rstrip("/")
+        self._changes = f"{self._home}.changes"
+        self._versions = f"{self._home}.versions"
+        self._commits = commits or f"{self._home.rpartition('/')[0] or '.'}/_commits"
 
     @cached_property
     def _files(self) -> FileSystem:
-        return FileSystem(self.spark, self.path)
+        return FileSystem(self.spark, self._home)
+
+    @property
+    def path(self) -> str:
+        """Where the rows in service lie."""
+        slot, _ = self._in_service()
+        return f"{self._versions}/{slot}" if slot else self._home
+
+    def note(self) -> dict:
+        """What was recorded with the replacement that is in service."""
+        _, release = self._in_service()
+        return json.loads(self._files.read_text(release)) if release else {}
+
+    def recent(self) -> "Table":
+        """A side table for additions to the rows in service. Each replacement starts without any."""
+        return Table(self.spark, f"{self.path}/_recent/rows", self.spec, self._commits)
 
     def exists(self) -> bool:
         return self._files.exists(self.path)
 
+    def size_in_bytes(self) -> int:
+        return self._files.size(self.path)
+
     def verify(self) -> "Table":
         """Fail unless the table exists with exactly the declared columns."""
-        if not self.exists():
-            raise FileNotFoundError(f"table {self.spec.name} does not exist at {self.path}")
-        if self._files.exists(f"{self.path}/{SCHEMA_FILE}"):
-            self._check_types(json.loads(self._files.read_text(f"{self.path}/{SCHEMA_FILE}")))
+        path = self.path
+        if not self._files.exists(path):
+            raise FileNotFoundError(f"table {self.spec.name} does not exist at {path}")
+        if self._files.exists(f"{path}/{SCHEMA_FILE}"):
+            self._check_types(json.loads(self._files.read_text(f"{path}/{SCHEMA_FILE}")))
             return self
         try:
-            self._check_types(dict(self.spark.read.parquet(self.path).dtypes))
+            self._check_types(dict(self.spark.read.parquet(path).dtypes))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             # A table that was replaced by no rows has no file to read a schema from.
-            if not self._files.exists(f"{self.path}/{SUCCESS_FILE}"):
-                raise FileNotFoundError(f"{self.path} is an empty folder, not a table") from error
+            if not self._files.exists(f"{path}/{SUCCESS_FILE}"):
+                raise FileNotFoundError(f"{path} is an empty folder, not a table") from error
         return self
 
     def open_for_changes(self) -> "Table":
         """Finish any interrupted change, then `verify` the table and its partitioning."""
-        self._finish_interrupted_change()
+        self.finish_interrupted_change()
         column, names = self.verify().spec.partition_by, self._files.names(self.path)
         if column and not all(name.startswith(f"{column}=") for name in names):
             raise SchemaMismatchError(f"{self.spec.name} is not partitioned by {column}")
@@ -84,11 +114,7 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall into."""
-        column = self.spec.partition_by
-        if column is None:
-            return self.read()
-        values = rows.selectExpr(f"string({column})").distinct().collect()
-        return self.read_partitions([value for (value,) in values])
+        return self.read_partitions(self.partitions_of(rows))
 
     def read_partitions(self, values: list[str | None]) -> DataFrame:
         """The stored rows with one of the given partition values, of which one may be None."""
@@ -98,15 +124,27 @@ class Table:
         """The stored rows, each with the path of its ``file``."""
         return self.read().selectExpr("*", "_metadata.file_path AS file")
 
-    def partition_bytes(self, value: str) -> int:
-        return self._files.size(f"{self.path}/{self.spec.partition_by}={value}")
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        values = rows.selectExpr(f"string({self.spec.partition_by})").distinct()
+        return [value for (value,) in values.collect()]
+
+    def file_names(self, partition: str) -> list[str]:
+        return self._files.names(self._partition_path(partition))
+
+    def as_sql(self) -> str:
+        """A query with the declared columns that lists the files anew whenever it runs."""
+        if not self._files.names(self.path):
+            # SQL cannot be told the schema of a path, so an empty table gets a file that has it.
+            self.verify()._write_no_rows(NULL_PARTITION, "append")
+        columns = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items())
+        return f"SELECT {', '.join(columns)} FROM parquet.`{self.path.replace('`', '``')}`"
 
     def create(self, rows: DataFrame | None = None) -> "Table":
         """Create the table, empty or holding ``rows``. An existing table is an error."""
         if self.exists():
             raise FileExistsError(f"table {self.spec.name} already exists at {self.path}")
         if rows is not None:
-            self._writer(rows, self.by_key_range).parquet(self.path)
+            self._writer(rows, self._spread_out).parquet(self.path)
         return self._record_schema()
 
     def ensure(self) -> "Table":
@@ -117,115 +155,118 @@ class Table:
             return self._record_schema()
 
     def replace(self, rows: DataFrame) -> "Table":
-        """Replace the whole content, including the partitions that ``rows`` do not reach."""
-        self._finish_interrupted_change()
-        self._overwrite(rows, "static", self.by_key_range)
+        """Replace the whole content, which ``rows`` may be derived from, without an outage."""
+        replace_together({self: rows}, self.note())
+        return self
+
+    def overwrite(self, rows: DataFrame) -> "Table":
+        """Replace the whole content in place, which suits a table that is not in service."""
+        self._overwrite(rows, self.path, "static", self._spread_out)
         return self
 
-    def replace_partitions(self, rows: DataFrame) -> "Table":
-        """Replace the partitions that ``rows`` fall into and leave the others untouched."""
-        self._finish_interrupted_change()
-        self._overwrite(rows, "dynamic", self.by_key_range)
+    def replace_partitions(self, rows: DataFrame, also: Iterable[str] = ()) -> "Table":
+        """Replace the partitions that ``rows`` fall into, and those ``also`` named even by nothing.
+
+        Spark writes the rows aside first, so a failure in that step changes nothing.
+        """
+        self.finish_interrupted_change()
+        before = {partition: self.file_names(partition) for partition in also}
+        self._overwrite(rows, self.path, "dynamic", self._spread_out)
+        for partition, names in before.items():
+            if names and names == self.file_names(partition):
+                self._write_no_rows(partition, "overwrite")
         return self
 
     def append(self, rows: DataFrame) -> "Table":
-        """Add ``rows`` as new files, each sorted by the clustering keys."""
-        self._finish_interrupted_change()
-        self._writer(rows, self._by_size).mode("append").parquet(self.path)
+        """Add ``rows`` as new files, each holding a sorted range of the clustering keys."""
+        self.finish_interrupted_change()
+        self._writer(rows, self.by_key_range).mode("append").parquet(self.path)
         return self
 
     def append_once(self, rows: DataFrame, change_id: str) -> "Table":
-        """Append ``rows`` exactly once, however often the same change is tried.
+        append_together({self: rows}, change_id)
+        return self
 
-        The files are written aside and then moved in. A retry that finds them complete only
-        moves those that are left, so values generated in the first attempt stay as they are.
-        """
-        return self._change_once(change_id, "append", lambda: self._writer(rows, self._by_size))
-
-    def rewrite_once(
-        self,
-        new_content: Callable[[], DataFrame],
-        change_id: str,
-        *,
-        whole: bool = False,
-        distribute: Distribution | None = None,
-    ) -> "Table":
-        """Replace partitions with rows derived from the table itself, exactly once.
-
-        ``new_content`` returns all rows of the partitions to replace, or of the ``whole`` table.
-        They are staged in full before the first stored file goes, so a rewrite that stops midway
-        can always be finished.
+    def rewrite_partitions(self, rows: DataFrame, distribute: Distribution | None = None) -> None:
+        """Replace partitions with ``rows`` that come from them and could not be computed again.
+
+        A full copy is staged before the first stored file goes, so a rewrite that stops at any
+        point can be finished.
         """
-        return self._change_once(
-            change_id,
-            "static" if whole else "dynamic",
-            lambda: self._conform(new_content()).write,
-            distribute,
-        )
+        _change_once({self: lambda: self._conform(rows).write}, uuid4().hex, "rewrite", distribute)
+
+    def finish_interrupted_change(self) -> None:
+        """Complete a change that was committed but not fully applied. Every write starts here."""
+        for name in self._files.names(f"{self._changes}/staged"):
+            change, _, attempt = name.rsplit(".", 2)
+            is_applied = self._files.exists(f"{self._changes}/staged/{name}/_applied")
+            if not is_applied and self._committed_attempt(change) == attempt:
+                self._apply(f"{self._changes}/staged/{name}")
 
     def by_key_range(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Give each writing task its own key range, so that a lookup can skip the others' files.
 
-        A hot key is cut further by the input partition that its rows come from.
+        A hot key is cut further by the input partition that its rows come from. Without a number
+        of ``tasks``, Spark merges neighbouring ranges that turn out small.
         """
+        if not self.spec.cluster_by:
+            return rows.repartition(tasks) if tasks else rows.hint("rebalance")
+        keys = [*filter(None, [tasks]), *self.spec.sort_order, "_origin"]
+        return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys).drop("_origin")
+
+    def _spread_out(self, rows: DataFrame) -> DataFrame:
+        """Ranges for a whole table. Opening a file per partition is slow, so those stay unmerged."""
         if not self.spec.cluster_by:
             return rows
-        count = [tasks] if tasks else []
-        if self.spec.partition_by and not tasks:
-            count = unmerged_tasks(self.spark)
-        tagged = rows.withColumn("_origin", F.spark_partition_id())
-        return tagged.repartitionByRange(*count, *self.spec.sort_order, "_origin").drop("_origin")
+        return self.by_key_range(rows, tasks_for(self.spark) if self.spec.partition_by else None)
 
     def _record_schema(self) -> "Table":
         self._files.create_text(f"{self.path}/{SCHEMA_FILE}", json.dumps(dict(self.spec.types)))
         return self
 
-    def _change_once(
-        self,
-        change_id: str,
-        kind: str,
-        writer: Callable[[], DataFrameWriter],
-        distribute: Distribution | None = None,
-    ) -> "Table":
-        """Stage a change in a folder whose name says how to apply it, and then apply it."""
-        self._finish_interrupted_change()
-        if not self._has_applied(change_id):
-            staged = self._files.new_folder(f"{self._changes}/staged", f"{change_id}.{kind}")
-            writer().options(**WRITE_SUCCESS_FILE).mode("append").parquet(staged.path)
-            self._apply(staged.path, change_id, kind, distribute)
-            staged.remove()
-        return self
+    def _in_service(self) -> tuple[str | None, str | None]:
+        """The folder name and the commit file of the last replacement that was committed."""
+        for slot, release in self._files.entries_from_last(f"{self._versions}/pointers"):
+            if self._files.exists(f"{self._commits}/releases/{release}"):
+                return slot, f"{self._commits}/releases/{release}"
+        return None, None
 
-    def _finish_interrupted_change(self) -> None:
-        """Complete a change that was staged but not fully applied. Every write starts here."""
-        for name in self._files.names(f"{self._changes}/staged"):
-            staged = f"{self._changes}/staged/{name}"
-            change_id, kind, _ = name.rsplit(".", 2)
-            if self._files.exists(f"{staged}/{SUCCESS_FILE}") and not self._has_applied(change_id):
-                self._apply(staged, change_id, kind)
+    def _prepare_replacement(self, rows: DataFrame, release: str) -> None:
+        self.finish_interrupted_change()
+        idle = "b" if self._in_service()[0] == "a" else "a"
+        self._overwrite(rows, f"{self._versions}/{idle}", "static", self._spread_out)
+        self._files.add_entry(f"{self._versions}/pointers", [idle, release])
 
-    def _has_applied(self, change_id: str) -> bool:
-        return self._files.exists(f"{self._changes}/applied/{change_id}")
+    def _committed_attempt(self, change: str) -> str | None:
+        commit = f"{self._commits}/changes/{change}"
+        return self._files.read_text(commit) if self._files.exists(commit) else None
 
-    def _apply(
-        self, staged: str, change_id: str, kind: str, distribute: Distribution | None = None
-    ) -> None:
+    def _apply(self, staged: str, distribute: Distribution | None = None) -> None:
         """Bring staged rows into the table. Doing so again, in whole or part, changes nothing."""
-        if kind == "append":
-            self._move_files_in(staged)
+        path = self.path
+        if staged.rsplit(".", 2)[1] == "rewrite":
+            self._overwrite(self._read(staged), path, "dynamic", distribute or self.by_key_range)
         else:
-            self._overwrite(self._read(staged), kind, distribute or self.by_key_range)
-        self._files.create_text(f"{self._changes}/applied/{change_id}", "")
+            for partition in self._files.names(staged) if self.spec.partition_by else ["."]:
+                self._files.make_folder(f"{path}/{partition}")
+                for name in self._files.names(f"{staged}/{partition}"):
+                    self._files.move(f"{staged}/{partition}/{name}", f"{path}/{partition}/{name}")
+        self._files.create_text(f"{staged}/_applied", "")
+
+    def _write_no_rows(self, partition: str, mode: str) -> None:
+        nothing = self.spark.range(0, numPartitions=1).select(
+            F.lit(None).cast(f"struct<{self.spec.ddl}>").alias("row")
+        )
+        columns = nothing.select("row.*").drop(*filter(None, [self.spec.partition_by]))
+        columns.write.mode(mode).parquet(self._partition_path(partition))
 
-    def _move_files_in(self, staged: str) -> None:
-        for partition in self._files.names(staged) if self.spec.partition_by else ["."]:
-            self._files.make_folder(f"{self.path}/{partition}")
-            for name in self._files.names(f"{staged}/{partition}"):
-                self._files.move(f"{staged}/{partition}/{name}", f"{self.path}/{partition}/{name}")
+    def _partition_path(self, value: str) -> str:
+        column = self.spec.partition_by
+        return f"{self.path}/{column}={value}" if column else self.path
 
-    def _overwrite(self, rows: DataFrame, scope: str, distribute: Distribution) -> None:
+    def _overwrite(self, rows: DataFrame, path: str, scope: str, distribute: Distribution) -> None:
         writer = self._writer(rows, distribute).option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").parquet(self.path)
+        writer.mode("overwrite").parquet(path)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).parquet(path).selectExpr(*self.spec.columns)
@@ -237,12 +278,6 @@ class Table:
         writer = rows.write.options(**WRITE_SUCCESS_FILE)
         return writer.partitionBy(self.spec.partition_by) if self.spec.partition_by else writer
 
-    def _by_size(self, rows: DataFrame) -> DataFrame:
-        """Let Spark merge small partitions and split hot ones, which needs no sampling pass."""
-        if self.spec.partition_by:
-            return rows.hint("rebalance", self.spec.partition_by)
-        return rows.hint("rebalance")
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         self._check_types(dict(rows.dtypes))
         return rows.selectExpr(*self.spec.columns)
@@ -256,3 +291,50 @@ class Table:
         ]
         if differences:
             raise SchemaMismatchError(f"{self.spec.name}: {'; '.join(differences)}")
+
+
+def replace_together(contents: Mapping[Table, DataFrame], note: Mapping | None = None) -> None:
+    """Write new contents for tables of one warehouse, and put all into service at one moment."""
+    first, release = next(iter(contents)), uuid4().hex
+    run_together(
+        first.spark, lambda table: table._prepare_replacement(contents[table], release), contents
+    )
+    first._files.create_text(f"{first._commits}/releases/{release}", json.dumps(note or {}))
+
+
+def append_together(contents: Mapping[Table, DataFrame], change_id: str) -> None:
+    """Append to tables of one warehouse, to all or none, and once however often it is tried.
+
+    A retry that finds the change committed only moves the files that are left, so values generated
+    in the first attempt stay as they are.
+    """
+    writers = {
+        table: partial(table._writer, rows, table.by_key_range) for table, rows in contents.items()
+    }
+    _change_once(writers, change_id, "append")
+
+
+def _change_once(
+    writers: Mapping[Table, Callable[[], DataFrameWriter]],
+    change_id: str,
+    kind: str,
+    distribute: Distribution | None = None,
+) -> None:
+    """Stage a change in folders whose names say how to apply it, commit it, and then apply it."""
+    first, attempt = next(iter(writers)), uuid4().hex
+    change = f"{first.spec.name}.{change_id}"
+    for table in writers:
+        table.finish_interrupted_change()
+    if first._committed_attempt(change):
+        return
+
+    def stage(table: Table) -> OwnedFolder:
+        folder = OwnedFolder(table._files, f"{table._changes}/staged/{change}.{kind}.{attempt}")
+        writers[table]().mode("append").parquet(folder.path)
+        return folder
+
+    staged = run_together(first.spark, stage, writers)
+    first._files.create_text(f"{first._commits}/changes/{change}", attempt)
+    for table, folder in zip(writers, staged, strict=True):
+        table._apply(folder.path, distribute)
+        folder.remove()

@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.session import configure
 from shelfwise.sources import schemas, scratch
+from shelfwise.sources.files import FileSystem
 from shelfwise.sources.schemas import TableSpec
 from shelfwise.sources.tables import Table
 
 
 class Warehouse:
-    """Tables live at ``<root>/<name>.parquet``, as a single file or as a folder of files."""
+    """Tables are created at ``<root>/<name>.parquet``, as a single file or as a folder of files.
+
+    Every job starts by opening a warehouse, so this is also where the session is set up.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         if not root:
             raise ValueError("a warehouse needs the path of its folder")
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = str(root).rstrip("/")
 
     @classmethod
@@ -27,6 +32,18 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def save_view(self, name: str, sql: str) -> None:
+        """Keep a query with the warehouse under a name, in place of any earlier one."""
+        FileSystem(self.spark, self.root).add_entry(f"{self.root}/views/{name}", sql)
+
+    def view(self, name: str) -> DataFrame:
+        """Make a saved view known to this session under its name, and return its rows."""
+        sql = FileSystem(self.spark, self.root).last_entry(f"{self.root}/views/{name}")
+        if sql is None:
+            raise FileNotFoundError(f"view {name} does not exist in {self.root}")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {sql}")
+        return self.spark.table(f"`{name}`")
+
     def model_path(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 

@@ -5,9 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.session import temporary_setting
-
-ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+from shelfwise.sources.scratch import short_lived_results
 
 
 def for_each_batch(
@@ -15,15 +13,14 @@ def for_each_batch(
     handle: Callable[[DataFrame, str], object],
     checkpoint: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(rows, change_id)`` for every micro-batch.
 
     The stream runs every ``interval``, such as ``"1 minute"``; without one it works off what is
     there and stops. A replayed batch gets the same change id as before. The id contains that of
-    the checkpoint, so streams that share a table, or start afresh, never clash.
+    the checkpoint, so streams that share a table, or start afresh, never clash. A batch's
+    intermediate results are removed when it ends.
     """
-    adaptive = stream.sparkSession.conf.get(ADAPTIVE_SETTING)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -31,10 +28,8 @@ def for_each_batch(
             raise RuntimeError("cannot tell which stream this batch belongs to")
         batch.persist()
         try:
-            # Spark commits a batch's state only once all of it has been computed.
             if batch.count():
-                # A stateful stream turns adaptive execution off, but the batch code relies on it.
-                with temporary_setting(batch.sparkSession, ADAPTIVE_SETTING, adaptive):
+                with short_lived_results(batch.sparkSession):
                     handle(batch, f"{stream_id}-{batch_id}")
         finally:
             batch.unpersist()
@@ -42,7 +37,6 @@ def for_each_batch(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(run)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -1,101 +1,47 @@
 """Feature tables maintained continuously, in whatever order events arrive.
 
-Totals per product are bounded by the catalogue and live in Spark's state store. Totals keyed by
-time or by pair would fill that store for ever, so there each batch is added to the stored table.
+A batch appends what it adds and leaves the settled files alone.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.defaults import MAX_GAP_MINUTES, TOP_K, WINDOW_DAYS
+from shelfwise.defaults import TOP_K
 from shelfwise.functions.events import VIEW, is_type
-from shelfwise.functions.times import gap_limit, period_number, period_start, shifted, utc_date
-from shelfwise.operators.co_visitation import added_pair_counts, frequent_pairs, session_visits
-from shelfwise.operators.features import user_daily_activity
-from shelfwise.operators.popularity import product_totals, with_categories
+from shelfwise.functions.times import micros, period_number
 from shelfwise.operators.ranking import top_n
-from shelfwise.operators.windows import rolling_window
+from shelfwise.plans.feature_tables import FeatureTables
 from shelfwise.sources import schemas
-from shelfwise.sources.merging import RunningTotals, accumulate, upsert
-from shelfwise.sources.scratch import materialize, store
+from shelfwise.sources.merging import sum_by
+from shelfwise.sources.scratch import store
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming.batches import for_each_batch
 
 # Trending periods last this many slots and start with every slot.
 TRENDING_SLOT = timedelta(hours=6)
 TRENDING_SLOTS = 4
+# The views of a day are summed into fewer files once batches have left this many.
+FOLD_FILES = 64
 
 
-def start_daily_activity(
-    events: DataFrame,
-    warehouse: Warehouse,
-    run_date: date,
-    days: int = WINDOW_DAYS,
-    interval: str | None = None,
+def start_features(
+    events: DataFrame, tables: FeatureTables, interval: str | None = None, keep_events: bool = False
 ) -> StreamingQuery:
-    """Add each batch to ``live_daily_activity``, rewriting only the dates that it touches."""
-    table = warehouse.table(schemas.LIVE_DAILY_ACTIVITY).ensure()
+    """Count each batch of events in the feature tables, for the window at which those stand.
 
-    def update(batch: DataFrame, change_id: str) -> None:
-        added = user_daily_activity(batch, run_date, days)
-        accumulate(table, added, ["user_id", "event_date"], change_id)
-
-    used = rolling_window(events, run_date, days).select(
-        "user_id", "event_date", "event_type", "price", "quantity"
-    )
-    return for_each_batch(used, update, warehouse.checkpoint_path("daily_activity"), interval)
-
-
-def start_popularity(
-    events: DataFrame,
-    products: DataFrame,
-    warehouse: Warehouse,
-    run_date: date,
-    days: int = WINDOW_DAYS,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Upsert the running totals of every product in a batch into ``live_popularity``."""
-    table = warehouse.table(schemas.LIVE_POPULARITY).ensure()
-
-    def update(changed: DataFrame, change_id: str) -> None:
-        upsert(table, with_categories(changed, products), ["product_id"], change_id)
-
-    totals = product_totals(rolling_window(events, run_date, days))
-    checkpoint = warehouse.checkpoint_path("popularity")
-    return for_each_batch(totals, update, checkpoint, interval, output_mode="update")
-
-
-def start_co_visitation(
-    events: DataFrame,
-    warehouse: Warehouse,
-    run_date: date,
-    days: int = WINDOW_DAYS,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Count the pairs that each batch forms with itself and with earlier ones.
-
-    Read the result with `live_co_visitation`.
+    With ``keep_events`` the batch also goes to the warehouse's event table, in the same commit.
     """
-    counts = RunningTotals(warehouse.table(schemas.LIVE_PAIR_COUNTS).ensure())
-    history = warehouse.table(schemas.SESSION_VISITS).ensure()
-
-    def update(visits: DataFrame, change_id: str) -> None:
-        reach = _either_side(visits, "event_ts", gap_limit(MAX_GAP_MINUTES))
-        earlier = history.read_partitions_of(reach.withColumn("visit_date", utc_date("event_ts")))
-        # Counting comes first: once the batch is among the stored visits, its count is final.
-        counts.add(added_pair_counts(earlier.drop("visit_date"), visits), change_id)
-        history.append_once(visits.withColumn("visit_date", utc_date("event_ts")), change_id)
-
-    visits = session_visits(rolling_window(events, run_date, days))
-    return for_each_batch(visits, update, warehouse.checkpoint_path("co_visitation"), interval)
+    warehouse = tables.warehouse
+    kept_in = [warehouse.table(schemas.FACT_EVENTS).open_for_changes()] if keep_events else []
 
+    def update(batch: DataFrame, change_id: str) -> None:
+        tables.take_in(batch, change_id, also=dict.fromkeys(kept_in, batch))
 
-def live_co_visitation(warehouse: Warehouse) -> DataFrame:
-    """The co-visitation table as `start_co_visitation` has it so far."""
-    return frequent_pairs(RunningTotals(warehouse.table(schemas.LIVE_PAIR_COUNTS)).read())
+    checkpoint = warehouse.checkpoint_path("-".join(spec.name for spec in tables.specs))
+    return for_each_batch(events, update, checkpoint, interval)
 
 
 def start_trending(
@@ -103,44 +49,36 @@ def start_trending(
 ) -> StreamingQuery:
     """Keep in ``trending`` the ``k`` most viewed products of every sliding 24-hour period.
 
-    Views are stored once per six-hour slot, and only the periods that a batch touches are ranked
-    again.
+    Views are stored per six-hour slot. Counts only grow, so a period's new list lies among its old
+    one and the products that the batch has viewed in it; only those are counted again.
     """
     slot_views = warehouse.table(schemas.SLOT_VIEWS).ensure()
     lists = warehouse.table(schemas.TRENDING).ensure()
-    week = period_number("slot_start", timedelta(weeks=1))
+    keys, entry = ["day", "slot", "product_id"], ["window_start", "product_id"]
+    day = F.floor(F.col("slot") / (timedelta(days=1) / TRENDING_SLOT))
+    reach = TRENDING_SLOTS - 1
+
+    def in_periods(rows: DataFrame) -> DataFrame:
+        first_slot = rows.withColumn("slot", F.expr(f"explode(sequence(slot - {reach}, slot))"))
+        start = F.timestamp_micros(F.col("slot") * micros(TRENDING_SLOT)).alias("window_start")
+        return first_slot.select(start, "product_id", "views")
 
     def update(views: DataFrame, change_id: str) -> None:
-        keys = ["week", "slot_start", "product_id"]
-        added = views.withColumn("week", week).groupBy(*keys).agg(F.count("*").alias("views"))
-        accumulate(slot_views, added, keys, change_id)
-
-        slots = store(views.select("slot_start").distinct())
-        reach = _either_side(slots, "slot_start", TRENDING_SLOT * (TRENDING_SLOTS - 1))
-        totals = (
-            slot_views.read_partitions_of(reach.withColumn("week", week))
-            .withColumn("window_start", _periods_of_slot())
-            .join(slots.select(_periods_of_slot()), "window_start", "left_semi")
-            .groupBy("window_start", "product_id")
-            .agg(F.sum("views").alias("views"))
-        )
-        ranked = top_n(totals, k, [F.desc("views"), "product_id"], per=["window_start"])
-        upsert(lists, materialize(ranked), ["window_start"], change_id)
-
-    views = (
-        events.where(is_type(VIEW))
-        .select(period_start("event_ts", TRENDING_SLOT).alias("slot_start"), "product_id")
-        .dropna()
-    )
+        added = store(views.withColumn("day", day).groupBy(*keys).agg(F.count("*").alias("views")))
+        slot_views.append_once(added, change_id)
+
+        around = added.selectExpr(f"explode(array(slot - {reach}, slot, slot + {reach})) AS slot")
+        nearby = slot_views.read_partitions_of(around.withColumn("day", day))
+        touched = store(in_periods(added).select(*entry).distinct())
+        recounted = sum_by(in_periods(nearby).join(touched, entry, "left_semi"), entry)
+        standing = lists.read().drop("rank").join(touched, entry, "left_anti")
+        order = [F.desc("views"), "product_id"]
+        lists.replace(top_n(recounted.unionByName(standing), k, order, per=["window_start"]))
+
+        days = slot_views.partitions_of(added)
+        if scattered := [one for one in days if len(slot_views.file_names(one)) > FOLD_FILES]:
+            slot_views.rewrite_partitions(sum_by(slot_views.read_partitions(scattered), keys))
+
+    slot = period_number("event_ts", TRENDING_SLOT).alias("slot")
+    views = events.where(is_type(VIEW)).select(slot, "product_id").dropna()
     return for_each_batch(views, update, warehouse.checkpoint_path("trending"), interval)
-
-
-def _periods_of_slot() -> Column:
-    starts = (shifted("slot_start", -back * TRENDING_SLOT) for back in range(TRENDING_SLOTS))
-    return F.explode(F.array(*starts)).alias("window_start")
-
-
-def _either_side(rows: DataFrame, timestamp: str, distance: timedelta) -> DataFrame:
-    """The times ``distance`` before and after each row's, to find the partitions within reach."""
-    ends = F.array(shifted(timestamp, -distance), shifted(timestamp, distance))
-    return rows.select(F.explode(ends).alias(timestamp))

@@ -10,7 +10,7 @@ from shelfwise.functions.times import period_start, shifted, utc_date
 from shelfwise.operators.messages import parse_messages
 from shelfwise.sources.merging import sum_by, upsert
 from shelfwise.sources.schemas import DELIVERY_LOG, INGEST_HEALTH
-from shelfwise.sources.scratch import materialize, store
+from shelfwise.sources.scratch import store
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming.batches import for_each_batch
 
@@ -46,7 +46,7 @@ def start_ingest_health(
             )
             .withColumn("rejected", F.expr("deliveries - accepted"))
         )
-        upsert(health, materialize(hours), ["publish_hour"], change_id)
+        upsert(health, store(hours), ["publish_hour"])
 
     deliveries = _classify(parse_messages(messages))
     return for_each_batch(deliveries, update, warehouse.checkpoint_path("ingest_health"), interval)

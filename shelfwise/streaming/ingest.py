@@ -1,87 +1,85 @@
-"""Streaming raw messages into event tables."""
+"""Streaming raw messages into event tables, and on into the feature tables."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.operators.cleaning import not_yet_in
 from shelfwise.operators.messages import (
     accepted_events,
     dead_letters,
+    message_name,
     parse_messages,
     without_usable_payloads,
 )
-from shelfwise.session import temporary_setting
-from shelfwise.sources.schemas import DEAD_LETTERS, FACT_EVENTS, UNIQUE_EVENTS
+from shelfwise.plans.feature_tables import FeatureTables
+from shelfwise.sources.schemas import DEAD_LETTERS, FACT_EVENTS, TableSpec
+from shelfwise.sources.scratch import store
+from shelfwise.sources.tables import Table
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming.batches import for_each_batch
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def start_ingest(
-    messages: DataFrame, warehouse: Warehouse, interval: str | None = None
+    messages: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    features: Sequence[TableSpec] = (),
+    missing_id: Column | None = None,
 ) -> StreamingQuery:
     """Append every usable delivery to ``fact_events`` and the others to ``dead_letters``.
 
-    Redeliveries and late events stay. The event table must already exist with the right schema:
-    a mistyped path should stop the job, not start a second table.
+    Redeliveries and late events stay, and are counted at once in the given ``features``. The event
+    table must already exist with the right schema: a mistyped path should stop the job, not start
+    a second table.
     """
     events = warehouse.table(FACT_EVENTS).open_for_changes()
     rejects = warehouse.table(DEAD_LETTERS).ensure()
+    tables = FeatureTables(warehouse, features)
 
-    def store(batch: DataFrame, change_id: str) -> None:
-        events.append_once(accepted_events(batch), change_id)
-        rejects.append_once(dead_letters(batch), change_id)
+    def append(batch: DataFrame, change_id: str) -> None:
+        rows = accepted_events(batch, missing_id=missing_id)
+        if features:
+            # Every table has to see the same generated ids.
+            rows = store(rows)
+        tables.take_in(rows, change_id, also={events: rows, rejects: dead_letters(batch)})
 
     parsed = without_usable_payloads(parse_messages(messages))
-    return for_each_batch(parsed, store, warehouse.checkpoint_path("ingest"), interval)
+    return for_each_batch(parsed, append, warehouse.checkpoint_path("ingest"), interval)
 
 
 def start_unique_ingest(
     messages: DataFrame,
     warehouse: Warehouse,
     interval: str | None = None,
+    features: Sequence[TableSpec] = (),
     forget_after: str | None = None,
+    target: TableSpec = FACT_EVENTS,
 ) -> StreamingQuery:
-    """Append each event to ``unique_events`` once, however far apart its copies arrive.
+    """Like `start_ingest`, but store each event once, however far apart its copies arrive.
 
     An event without an id is named after its message, so that redeliveries still match, and each
-    unusable message is likewise set aside once. Unless the session names a state store, seen ids
-    go to one that lives on disk rather than on the heap. They are kept for good, or for at least
-    ``forget_after`` (such as ``"7 days"``) from their arrival; a later copy is then stored again.
+    unusable message is likewise set aside once. The tables themselves are the memory, so a batch
+    scans their id column. With ``forget_after`` (such as ``"7 days"``) it scans only the files
+    written in that time, and a later copy is stored again.
     """
-    events = warehouse.table(UNIQUE_EVENTS).ensure()
+    events = warehouse.table(target).open_for_changes()
     rejects = warehouse.table(DEAD_LETTERS).ensure()
+    tables = FeatureTables(warehouse, features)
 
-    def store(first_seen: DataFrame, change_id: str) -> None:
-        rows = accepted_events(first_seen, "message_id", missing_id=F.col("identity"))
-        events.append_once(rows, change_id)
-        rejects.append_once(dead_letters(first_seen), change_id)
+    def remembered(table: Table) -> DataFrame:
+        if forget_after is None:
+            return table.read()
+        since = F.current_timestamp() - F.lit(forget_after).cast("interval")
+        return table.read().where(F.col("_metadata.file_modification_time") >= since)
 
-    identity = "coalesce(if(reason IS NULL, sent_event_id, NULL), 'msg-' || message_id)"
-    parsed = without_usable_payloads(parse_messages(messages))
-    identified = parsed.withColumn("identity", F.expr(identity))
-    first_seen = _first_of_each(identified, ["identity", "reason"], forget_after)
-    spark, checkpoint = messages.sparkSession, warehouse.checkpoint_path("unique_ingest")
-    state_store = spark.conf.get(STATE_STORE_SETTING, DISK_STATE_STORE)
-    with temporary_setting(spark, STATE_STORE_SETTING, state_store):
-        return for_each_batch(first_seen, store, checkpoint, interval)
+    def append(batch: DataFrame, change_id: str) -> None:
+        usable = accepted_events(batch, "message_id", missing_id=message_name())
+        rows = store(not_yet_in(remembered(events), usable, "event_id").select(*target.columns))
+        unusable = not_yet_in(remembered(rejects), dead_letters(batch), "message_id")
+        tables.take_in(rows, change_id, also={events: rows, rejects: unusable})
 
-
-def _first_of_each(stream: DataFrame, keys: list[str], forget_after: str | None) -> DataFrame:
-    """Drop repeats, first inside each task so that a flood of copies is not sent to one place."""
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if forget_after is None:
-        return thinned.dropDuplicates(keys)
-    # By arrival time no row is ever late, so the watermark expires ids but drops no event.
-    stamped = thinned.withColumn("arrived", F.current_timestamp())
-    return stamped.withWatermark("arrived", forget_after).dropDuplicatesWithinWatermark(keys)
+    parsed = without_usable_payloads(parse_messages(messages))
+    return for_each_batch(parsed, append, warehouse.checkpoint_path("ingest"), interval)

@@ -9,9 +9,11 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from shelfwise.sources.schemas import FACT_EVENTS, TableSpec
+from shelfwise.sources.tables import Table
 
 RUN_DATE = date(2026, 3, 31)
 
@@ -128,3 +130,20 @@ def crash_in(owner, method: str, on_call: int = 1):
 
     with mock.patch.object(owner, method, unreliable):
         yield
+
+
+def failing_in_write(result: DataFrame) -> DataFrame:
+    """The same rows, but computing them raises an error inside the job that writes them."""
+    return result.where("assert_true(rand() < 0) IS NULL")
+
+
+@contextmanager
+def failed_write_of(table_name: str):
+    """Let the write job of one table fail, and expect the error."""
+    original = Table._conform
+
+    def conform(table: Table, result: DataFrame) -> DataFrame:
+        return original(table, failing_in_write(result) if table.spec.name == table_name else result)
+
+    with mock.patch.object(Table, "_conform", conform), pytest.raises(Exception, match="not true"):
+        yield

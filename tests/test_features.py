@@ -7,15 +7,14 @@ from shelfwise.functions import money
 from shelfwise.operators import features, popularity, ratings
 from shelfwise.plans import refresh
 from shelfwise.sources import schemas
-from shelfwise.sources.tables import Table
+from shelfwise.sources.warehouse import Warehouse
 from tests.helpers import (
     RUN_DATE,
-    Crash,
     at,
-    crash_in,
     data_files,
     event,
     events,
+    failed_write_of,
     frame,
     plan_of,
     rows,
@@ -120,8 +119,10 @@ def test_a_refresh_that_stops_midway_can_be_run_again(warehouse, traffic):
     refresh.FeatureRefresh(warehouse, warehouse, date(2026, 3, 24)).core_tables()
 
     job = refresh.FeatureRefresh(warehouse, warehouse, RUN_DATE)
-    with crash_in(Table, "replace"), pytest.raises(Crash):
+    in_service = rows(refresh.describe_core_tables(warehouse))
+    with failed_write_of("product_popularity"):
         job.core_tables()
+    assert rows(refresh.describe_core_tables(warehouse)) == in_service
     job.core_tables()
 
     assert rows(refresh.describe_core_tables(warehouse)) == [
@@ -140,6 +141,15 @@ def test_the_ratings_view_sees_events_stored_after_it_was_published(spark, wareh
     assert rows(spark.table("ratings")) == rows(ratings.interactions_for_ml(table.read(), RUN_DATE))
 
 
+def test_a_view_of_an_empty_table_shows_later_events_to_a_later_session(spark, warehouse):
+    table = warehouse.table(schemas.FACT_EVENTS).create()
+    assert rows(refresh.publish_ratings_view(warehouse, RUN_DATE)) == []
+
+    table.open_for_changes().append(events(spark, event(user_id="ann", product_id="pie")))
+    later = Warehouse(spark.newSession(), warehouse.root)
+    assert rows(later.view(refresh.RATINGS_VIEW)) == [("ann", "pie", 1.0)]
+
+
 def test_the_ratings_view_can_follow_the_clock(spark, warehouse):
     dated = [event(f"{year}-01-01", user_id=year, product_id="tea") for year in ("2001", "2999")]
     warehouse.table(schemas.FACT_EVENTS).create(events(spark, *dated))
@@ -156,3 +166,6 @@ def test_redoing_one_snapshot_leaves_the_others_alone(warehouse, traffic):
     assert {path.parent.name for path in before if not path.exists()} == {f"snapshot_date={last}"}
     tea = table.read().where("product_id = 'tea'")
     assert [views for _, views in rows(tea, "snapshot_date", "views")] == [1, 2, 4]
+
+    refresh.backfill_popularity_history(warehouse, traffic.limit(0), last, last)
+    assert rows(table.read().select("snapshot_date").distinct()) == [(first,), (date(2026, 3, 21),)]

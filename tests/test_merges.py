@@ -1,21 +1,22 @@
 """Every merge must equal a rebuild, and change nothing when it is repeated."""
 
+import json
 from datetime import date
 
 import pytest
 
 from shelfwise.operators import features
 from shelfwise.operators.co_visitation import co_visitation
+from shelfwise.operators.popularity import product_popularity
 from shelfwise.plans import merges
+from shelfwise.plans.feature_tables import CORE_TABLES, FeatureTables
 from shelfwise.sources import schemas
-from shelfwise.sources.tables import Table
 from tests.helpers import (
     RUN_DATE,
-    Crash,
-    crash_in,
     data_files,
     event,
     events,
+    failed_write_of,
     frame,
     message_records,
     rows,
@@ -48,7 +49,7 @@ def test_recent_activity_is_upserted_and_earlier_dates_stay(spark, warehouse):
     earlier = data_files(f"{table.path}/event_date=2026-03-29")
     everything = stored.union(stored).union(events(spark, event("2026-03-31")))
 
-    with crash_in(Table, "_apply"), pytest.raises(Crash):
+    with failed_write_of(table.spec.name):
         merges.merge_recent_activity(warehouse, everything, RUN_DATE)
     merges.merge_recent_activity(warehouse, everything, RUN_DATE)
 
@@ -95,8 +96,52 @@ def test_a_named_batch_of_visits_is_counted_once(spark, warehouse):
             [("2026-03-20 10:10", "jam")],
         )
     )
-    table = warehouse.table(schemas.PAIR_COUNTS)
-    table.create(co_visitation(stored, RUN_DATE, min_count=1))
+    tables = FeatureTables(warehouse, [schemas.CO_VISITATION])
+    tables.rebuild(stored, RUN_DATE, for_batches=True)
     for _ in range(2):
-        merges.merge_co_visitation(warehouse, stored, new, RUN_DATE, "monday")
-        assert rows(table.read()) == [("jam", "jam", 1), ("tea", "jam", 2)]
+        tables.take_in(new, "monday")
+        assert rows(tables.totals(schemas.CO_VISITATION)) == [("jam", "jam", 1), ("tea", "jam", 2)]
+        assert rows(tables.settle(schemas.CO_VISITATION).read()) == [("tea", "jam", 2)]
+
+
+def test_merged_and_moved_features_equal_a_rebuild_and_survive_failed_writes(spark, warehouse):
+    def served():
+        return [rows(tables.read(spec)) for spec in CORE_TABLES]
+
+    def rebuilt(day):
+        stored = warehouse.events()
+        return [
+            rows(features.user_daily_activity(stored, day)),
+            rows(features.user_product_interactions(stored, day)),
+            rows(product_popularity(stored, warehouse.products(), day)),
+            rows(co_visitation(stored, day)),
+        ]
+
+    visits = [("02-28 23:50", "tea"), ("03-01 00:01", "jam"), ("03-01 00:10", "pie")]
+    history = [event(f"2026-{time}", session_id="s", product_id=item) for time, item in visits]
+    warehouse.table(schemas.FACT_EVENTS).create(events(spark, *history))
+    warehouse.table(schemas.DIM_PRODUCTS).create()
+    tables, yesterday = FeatureTables(warehouse), date(2026, 3, 30)
+    tables.rebuild(warehouse.events(), yesterday)
+    late = {"session_id": "s", "product_id": "jam", "event_ts": "2026-03-01T00:05:00Z"}
+    batch = frame(spark, schemas.RAW_MESSAGES, message_records([json.dumps(late)]))
+
+    before = served()
+    with failed_write_of("product_popularity"):
+        merges.merge_new_events(warehouse, batch, CORE_TABLES)
+    assert served() == before and warehouse.events().count() == 3
+
+    settled = [path for spec in CORE_TABLES for path in data_files(warehouse.table(spec).path)]
+    for _ in range(2):
+        merges.merge_new_events(warehouse, batch, CORE_TABLES)
+    with failed_write_of("co_visitation"):
+        tables.move_to(RUN_DATE)
+    assert served() == rebuilt(yesterday) and warehouse.events().count() == 4
+    assert all(path.exists() for path in settled)
+
+    for _ in range(2):
+        tables.move_to(RUN_DATE)
+    assert served() == rebuilt(RUN_DATE)
+    assert rows(warehouse.read(schemas.CO_VISITATION)) == [("jam", "pie", 2)]
+    assert rows(warehouse.read(schemas.RARE_PAIRS)) == [("jam", "jam", 1)]
+    assert warehouse.read(schemas.SESSION_VISITS).count() == 3

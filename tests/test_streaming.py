@@ -3,6 +3,7 @@
 import json
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 from shelfwise.operators.co_visitation import co_visitation
 from shelfwise.operators.features import user_daily_activity
 from shelfwise.operators.messages import normalize_events
+from shelfwise.plans import feature_tables
+from shelfwise.plans.feature_tables import FeatureTables
 from shelfwise.queries import streams
 from shelfwise.queries.loading_sql import ACCEPTED_MESSAGES
 from shelfwise.sources import schemas
 from shelfwise.sources.files import FileSystem, OwnedFolder
-from shelfwise.sources.merging import RunningTotals
 from shelfwise.sources.streams import parquet_stream
 from shelfwise.sources.tables import SchemaMismatchError, Table
 from shelfwise.sources.warehouse import Warehouse
@@ -27,6 +29,7 @@ from tests.helpers import (
     arrow_table,
     at,
     crash_in,
+    data_files,
     event,
     events,
     frame,
@@ -90,6 +93,12 @@ def after_write(number: int = 1):
     return crash_in(OwnedFolder, "remove", on_call=number)
 
 
+def empty_features(warehouse, spec) -> FeatureTables:
+    for source in (schemas.FACT_EVENTS, schemas.DIM_PRODUCTS):
+        warehouse.table(source).ensure()
+    return FeatureTables(warehouse, [spec]).start_empty(RUN_DATE)
+
+
 def payload(time: str | None = None, **keys) -> str:
     return json.dumps({"event_ts": time, **keys})
 
@@ -128,23 +137,35 @@ def test_ingestion_stores_each_delivery_once_across_a_crash(warehouse, message_i
 def test_unique_ingestion_remembers_ids_across_a_crash(warehouse, message_inbox):
     first = message_records([payload(event_id="a"), payload(), payload("never", event_id="b")])
     resent = message_records([payload(event_id="a", source="retry"), payload(event_id="b")], 10)
+    target = warehouse.table(schemas.UNIQUE_EVENTS).create().spec
     message_inbox.run_with_crash(
-        lambda stream: start_unique_ingest(stream, warehouse),
+        lambda stream: start_unique_ingest(stream, warehouse, target=target),
         first * 2,
         first + resent,
-        crash_in(Table, "append_once", on_call=2),
+        crash_in(Table, "_apply", on_call=2),
     )
     stored = warehouse.read(schemas.UNIQUE_EVENTS)
     assert rows(stored, "event_id", "message_id") == [("a", 0), ("b", 11), ("msg-1", 1)]
     assert rows(warehouse.read(schemas.DEAD_LETTERS), "message_id") == [(2,)]
 
 
+def test_ids_that_differ_only_after_a_nul_all_survive_a_restart(warehouse, message_inbox):
+    warehouse.table(schemas.FACT_EVENTS).create()
+    ids = [f"a\0{number}" for number in range(40)]
+    for batch in (ids[:30], ids[10:]):
+        message_inbox.deliver(message_records(payload(event_id=name) for name in batch * 2))
+        running = start_unique_ingest(message_inbox.stream, warehouse, forget_after="7 days")
+        running.awaitTermination()
+    assert rows(warehouse.events(), "event_id") == [(name,) for name in sorted(ids)]
+
+
 def test_ids_can_be_forgotten_without_dropping_old_events(warehouse, message_inbox):
+    warehouse.table(schemas.FACT_EVENTS).create()
     for _ in range(2):
         message_inbox.deliver(message_records([payload("1970-01-01T00:00:00Z", event_id="a")] * 2))
         running = start_unique_ingest(message_inbox.stream, warehouse, forget_after="0 seconds")
         running.awaitTermination()
-    assert rows(warehouse.read(schemas.UNIQUE_EVENTS), "event_id") == [("a",), ("a",)]
+    assert rows(warehouse.events(), "event_id") == [("a",), ("a",)]
 
 
 def test_health_counts_a_message_once_even_if_redelivered_later(warehouse, message_inbox):
@@ -159,26 +180,22 @@ def test_health_counts_a_message_once_even_if_redelivered_later(warehouse, messa
 
 
 def test_daily_activity_counts_late_events_under_their_own_date(spark, warehouse, event_inbox):
+    tables = empty_features(warehouse, schemas.USER_DAILY_ACTIVITY)
     event_inbox.run_with_crash(
-        lambda stream: features.start_daily_activity(stream, warehouse, RUN_DATE),
-        FIRST,
-        LATE,
-        after_write(),
+        lambda stream: features.start_features(stream, tables), FIRST, LATE, after_write()
     )
     expected = user_daily_activity(events(spark, *FIRST, *LATE), RUN_DATE)
-    assert rows(warehouse.read(schemas.LIVE_DAILY_ACTIVITY)) == rows(expected)
+    assert rows(tables.read(schemas.USER_DAILY_ACTIVITY)) == rows(expected)
 
 
 def test_popularity_follows_the_stream_under_every_listing(spark, warehouse, event_inbox):
-    listings = [("jam", "sweet"), ("jam", "sweet"), ("jam", None)]
-    products = frame(spark, "product_id string, category string", listings)
+    listings = [{"product_id": "jam", "category": name} for name in ("sweet", "sweet", None)]
+    warehouse.table(schemas.DIM_PRODUCTS).create(frame(spark, schemas.DIM_PRODUCTS, listings))
+    tables = empty_features(warehouse, schemas.PRODUCT_POPULARITY)
     event_inbox.run_with_crash(
-        lambda stream: features.start_popularity(stream, products, warehouse, RUN_DATE),
-        FIRST,
-        LATE,
-        after_write(),
+        lambda stream: features.start_features(stream, tables), FIRST, LATE, after_write()
     )
-    assert rows(warehouse.read(schemas.LIVE_POPULARITY)) == [
+    assert rows(tables.read(schemas.PRODUCT_POPULARITY).drop("partition_date")) == [
         (None, None, 2, 0, 0),
         ("jam", None, 0, 2, Decimal(5)),
         ("jam", "sweet", 0, 4, Decimal(10)),
@@ -186,16 +203,33 @@ def test_popularity_follows_the_stream_under_every_listing(spark, warehouse, eve
     ]
 
 
-@pytest.mark.parametrize("write", [1, 2], ids=["after counting", "after storing visits"])
-def test_a_late_visit_pairs_with_stored_ones_across_midnight(spark, warehouse, event_inbox, write):
+@pytest.mark.parametrize("write", [1, 2], ids=["after storing visits", "after counting"])
+def test_a_late_visit_pairs_with_stored_ones_across_midnight(
+    spark, warehouse, event_inbox, monkeypatch, write
+):
+    monkeypatch.setattr(feature_tables, "FOLD_BYTES", 0)
+    tables = empty_features(warehouse, schemas.CO_VISITATION)
     event_inbox.run_with_crash(
-        lambda stream: features.start_co_visitation(stream, warehouse, RUN_DATE),
-        FIRST,
-        LATE,
-        after_write(write),
+        lambda stream: features.start_features(stream, tables), FIRST, LATE, after_write(write)
     )
     expected = co_visitation(events(spark, *FIRST, *LATE), RUN_DATE, min_count=1)
-    assert rows(RunningTotals(warehouse.table(schemas.LIVE_PAIR_COUNTS)).read()) == rows(expected)
+    assert rows(tables.totals(schemas.CO_VISITATION)) == rows(expected)
+
+
+def test_a_batch_of_views_spares_the_stored_ones_and_leaves_no_scratch(
+    spark, warehouse, event_inbox, monkeypatch
+):
+    def run_batch():
+        event_inbox.deliver(FIRST[:1])
+        features.start_trending(event_inbox.stream, warehouse).awaitTermination()
+        return data_files(warehouse.table(schemas.SLOT_VIEWS).path)
+
+    monkeypatch.setattr(features, "FOLD_FILES", 2)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    first, scratch = run_batch(), set(shared.iterdir())
+    assert set(first) < set(run_batch())
+    assert len(run_batch()) == 1 and set(shared.iterdir()) == scratch
+    assert rows(warehouse.read(schemas.TRENDING), "views") == [(3,)] * 4
 
 
 def test_late_views_can_lift_a_product_into_a_trending_list(warehouse, event_inbox):

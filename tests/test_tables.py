@@ -13,11 +13,20 @@ from shelfwise.queries import loading as loading_queries
 from shelfwise.queries import quality as quality_queries
 from shelfwise.sources import schemas, scratch
 from shelfwise.sources.files import FileSystem
-from shelfwise.sources.merging import RunningTotals, accumulate, upsert
+from shelfwise.sources.merging import sum_by, upsert
 from shelfwise.sources.schemas import TableSpec
-from shelfwise.sources.tables import SchemaMismatchError, Table
+from shelfwise.sources.tables import SchemaMismatchError, Table, append_together, replace_together
 from shelfwise.sources.warehouse import Warehouse
-from tests.helpers import Crash, crash_in, data_files, frame, in_order, records, rows
+from tests.helpers import (
+    Crash,
+    crash_in,
+    data_files,
+    failed_write_of,
+    frame,
+    in_order,
+    records,
+    rows,
+)
 
 SALES = TableSpec("sales", {"day": "date", "shop": "string", "units": "bigint"}, "day", ("shop",))
 KEYS = ["day", "shop"]
@@ -55,7 +64,8 @@ def test_a_table_without_its_partitioning_can_be_read_but_not_changed(spark, war
 def test_a_date_beyond_pythons_range_does_not_stop_a_merge(spark, table):
     far = spark.sql("SELECT DATE '9999-12-31' + 1 AS day, 'a' AS shop, 1L AS units")
     for batch in ("first", "second"):
-        accumulate(table, far, KEYS, batch)
+        table.append_once(far, batch)
+    table.rewrite_partitions(sum_by(table.read_partitions_of(far), KEYS))
     assert rows(table.read().where("year(day) = 10000").select("units")) == [(2,)]
 
 
@@ -83,45 +93,62 @@ def test_an_append_that_stops_midway_is_completed_and_never_doubled(spark, table
         assert rows(table.append_once(added, "batch").read()) == in_order(STORED * 2)
 
 
-def test_an_upsert_matches_null_keys_and_spares_other_partitions(spark, table):
-    untouched = data_files(f"{table.path}/day={MONDAY}")
+def test_an_upsert_matches_null_keys(spark, table):
     changes = [(None, None, 10), (TUESDAY, None, 30), (TUESDAY, "c", 50)]
-    upsert(table, frame(spark, SALES, changes), KEYS, "change")
+    upsert(table, frame(spark, SALES, changes), KEYS)
     assert rows(table.read()) == in_order([*changes, STORED[1], STORED[3]])
-    assert data_files(f"{table.path}/day={MONDAY}") == untouched
 
 
-def test_a_rewrite_that_dies_with_a_partition_gone_loses_and_doubles_nothing(spark, table):
-    added = frame(spark, SALES, [(TUESDAY, "b", 10)])
+def test_a_rewrite_that_dies_with_a_partition_gone_loses_and_doubles_nothing(table):
+    untouched = data_files(f"{table.path}/day={MONDAY}")
+    raised = table.read_partitions([str(TUESDAY)]).selectExpr(*KEYS, "units + 10 AS units")
     with crash_in(Table, "_overwrite"), pytest.raises(Crash):
-        accumulate(table, added, KEYS, "batch.1")
+        table.rewrite_partitions(raised)
     shutil.rmtree(f"{table.path}/day={TUESDAY}")
 
     for _ in range(2):
-        accumulate(table, added, KEYS, "batch.1")
-        assert rows(table.read()) == [*STORED[:3], (TUESDAY, "b", 14)]
+        assert rows(table.open_for_changes().read(), "units") == [(1,), (2,), (13,), (14,)]
+    assert data_files(f"{table.path}/day={MONDAY}") == untouched
+
+
+def test_tables_are_replaced_together_and_serve_their_old_rows_until_then(spark, warehouse, table):
+    other = warehouse.table(SALES.named("other"))
+    replace_together(dict.fromkeys([table, other], frame(spark, SALES, STORED)), {"run": 1})
+    new, running_reader = dict.fromkeys([table, other], frame(spark, SALES, STORED[:1])), table.read()
 
+    with failed_write_of("other"):
+        replace_together(new, {"run": 2})
+    assert (rows(table.read()), rows(other.read()), table.note()) == (STORED, STORED, {"run": 1})
 
-def test_small_increments_count_at_once_but_are_folded_in_only_when_they_add_up(spark, warehouse):
-    def pairs(count: int):
-        return spark.range(count).selectExpr(
-            "md5(string(id)) AS product_a", "string(NULL) AS product_b", "1L AS co_occurrences"
-        )
+    replace_together(new, {"run": 2})
+    assert rows(table.read()) == rows(other.read()) == STORED[:1]
+    assert rows(running_reader) == STORED
 
-    def histogram():
-        return rows(totals.read().groupBy("co_occurrences").count())
 
-    totals = RunningTotals(warehouse.table(schemas.LIVE_PAIR_COUNTS).create())
-    for change_id in ("first", "second", "second"):
-        totals.add(pairs(5000), change_id)
-    assert totals.table.partition_bytes("recent") == 0
-    assert histogram() == [(2, 5000)]
+def test_tables_are_appended_to_together_or_not_at_all(spark, warehouse, table):
+    other = warehouse.table(SALES.named("other")).create()
+    added = dict.fromkeys([table, other], frame(spark, SALES, STORED))
+    with failed_write_of("other"):
+        append_together(added, "batch")
+    assert rows(table.open_for_changes().read()) == STORED
 
-    settled = data_files(totals.table.path)
-    for change_id in ("small", "small", "also small"):
-        totals.add(pairs(2), change_id)
-    assert all(path.exists() for path in settled)
-    assert histogram() == [(2, 4998), (4, 2)]
+    for _ in range(2):
+        append_together(added, "batch")
+    assert (rows(table.read()), rows(other.read())) == (in_order(STORED * 2), STORED)
+
+
+def test_a_large_partition_with_few_overlapping_files_is_clustered_too(spark, warehouse):
+    table = warehouse.table(SALES).create()
+    for part in range(5):
+        table.append(frame(spark, SALES, [(MONDAY, f"{n:02}-{part}", 1) for n in range(20)]))
+    maintenance.compact(table, rows_per_file=10)
+
+    paths = data_files(table.path)
+    files = sorted(pq.ParquetFile(path).read()["shop"].to_pylist() for path in paths)
+    assert sum(map(len, files)) == 100 and 1 < len(files) <= 5
+    assert all(lower[-1] < upper[0] for lower, upper in pairwise(files))
+    maintenance.compact(table, rows_per_file=10)
+    assert data_files(table.path) == paths
 
 
 def test_compaction_merges_small_partitions_and_cuts_large_ones_by_key(spark, warehouse):
@@ -136,7 +163,7 @@ def test_compaction_merges_small_partitions_and_cuts_large_ones_by_key(spark, wa
 
     assert rows(table.read()) == before
     layout = rows(maintenance.partition_files(table))
-    assert layout == [(None, 1, 9), (MONDAY, 2, 161), (TUESDAY, 1, 2)]
+    assert layout == [(None, 1, 9, False), (MONDAY, 2, 161, False), (TUESDAY, 1, 2, False)]
     assert data_files(f"{table.path}/day={TUESDAY}") == untouched
     assert records(maintenance.lookup_costs(table, ["shop"]))[0]["mean_files_read"] < 1.2
 
