@@ -2,8 +2,8 @@
 
 MLlib wants integer ids, so string ids are numbered by a distributed sort, which cannot collide as
 hashes would. It also solves each id in one task, so the ratings of a hot id are dealt over several
-numbers, its *shares*. In that case MLlib only gets the model close: the last iterations solve the
-same equations for whole ids, with each id's work spread over as many tasks as it needs.
+numbers, its *shares*. The last iteration always solves the same equations for whole ids, with each
+id's work spread over as many tasks as it needs. The schedule is thus the same at every size.
 """
 
 import math
@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.defaults import FACTORS, L2_REGULARIZATION, MAX_ITERATIONS
 from shelfwise.functions.keys import every_salt, salt
-from shelfwise.operators.least_squares import gather_equations, solve_ridge
+from shelfwise.operators.least_squares import gram_matrix, solve_ridge
 from shelfwise.operators.ranking import with_position
 from shelfwise.sources.schemas import MODEL_FACTORS
 from shelfwise.sources.scratch import materialize, store
 
 KINDS = ("user", "product")
 MAX_RATINGS_PER_NUMBER = 2_000_000
-WHOLE_ID_ITERATIONS = 2
 # ALS blocks are added for parallelism above the first size, and for memory above the second.
 MIN_BLOCK_RATINGS = 5_000
 MAX_BLOCK_RATINGS = 5_000_000
@@ -58,18 +57,17 @@ class TrainingSet:
         # The serial number tells copies of a row apart; the checkpoint fixes it across retries.
         ratings = materialize(ratings.withColumn("serial", F.monotonically_increasing_id()))
         self._ids = _number_ids(ratings)
-        self.rows, self._has_hot_ids = self._ids.selectExpr(
-            "coalesce(sum(rows) FILTER (WHERE kind = 'user'), 0)", "any(shares > 1)"
-        ).first()
+        self.rows = ratings.count()
         for kind in KINDS:
             numbers = self._ids.where(f"kind = '{kind}'").selectExpr(
-                f"id AS {kind}_id", f"number AS {kind}", "shares"
+                f"id AS {kind}_id", f"number AS {kind}", f"rows AS {kind}_rows", "shares", "second"
             )
-            share = F.col(kind) + salt(["serial", kind], F.col("shares"))
+            dealt = salt(["serial", kind], F.col("shares"))
+            share = F.when(dealt == 0, F.col(kind)).otherwise(F.col("second") + dealt - 1)
             ratings = (
                 ratings.join(numbers, f"{kind}_id")
                 .withColumn(f"{kind}_share", share)
-                .drop(f"{kind}_id", "shares")
+                .drop(f"{kind}_id", "shares", "second")
             )
         self._ratings = materialize(ratings.drop("serial", "ratings"))
 
@@ -77,17 +75,15 @@ class TrainingSet:
         """Fit a model and return one (kind, id, ratings, factors) row per user and product."""
         if not self.rows:
             return self._ratings.sparkSession.createDataFrame([], MODEL_FACTORS.ddl)
-        last = min(WHOLE_ID_ITERATIONS, settings.max_iterations) if self._has_hot_ids else 0
-        users, products = self._fit_shares(settings, settings.max_iterations - last)
-        for _ in range(last):
-            products = self._solve_whole_ids("product", "user", users, settings)
-            users = self._solve_whole_ids("user", "product", products, settings)
+        users = self._fit_user_shares(settings, max(settings.max_iterations - 1, 0))
+        products = self._solve_whole_ids("product", "user", users, settings)
+        users = self._solve_whole_ids("user", "product", products, settings)
         return self._ids.join(users.union(products), "number").selectExpr(
             "kind", "id", "ratings", "vector AS factors"
         )
 
-    def _fit_shares(self, settings: TrainingSettings, iterations: int) -> list[DataFrame]:
-        """The (number, vector) rows of the users' and of the products' shares."""
+    def _fit_user_shares(self, settings: TrainingSettings, iterations: int) -> DataFrame:
+        """The (number, vector) rows of the users' shares."""
         cores = self._ratings.sparkSession.sparkContext.defaultParallelism
         for_speed = min(cores, MAX_BLOCKS_FOR_PARALLELISM, self.rows / MIN_BLOCK_RATINGS)
         blocks = math.ceil(max(for_speed, self.rows / MAX_BLOCK_RATINGS))
@@ -102,39 +98,34 @@ class TrainingSet:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
         ).fit(self._ratings)
-        return [
-            factors.selectExpr("id AS number", "cast(features AS array<double>) AS vector")
-            for factors in (fitted.userFactors, fitted.itemFactors)
-        ]
+        return fitted.userFactors.selectExpr("id AS number", "features::array<double> AS vector")
 
     def _solve_whole_ids(
         self, kind: str, other: str, fixed: DataFrame, settings: TrainingSettings
     ) -> DataFrame:
         """Half an iteration: the best vector of each id of one kind, given the other kind's."""
-        partners = fixed.join(self._ids, "number", "left_semi").toDF("partner", "vector")
-        pairs = self._ratings.groupBy(F.col(kind).alias("key"), F.col(other).alias("partner"))
-        equations = F.col("equations")
+        partners, common = fixed.toDF("partner", "vector"), None
+        pairs = self._ratings.selectExpr(
+            f"{kind} AS key", f"{kind}_rows AS key_rows", f"{other} AS partner", "rating"
+        ).groupBy("key", "key_rows", "partner")
         if self.implicit:
             # All pairs share the equation "0, with weight 1". A rated pair adds what turns that
             # into "1, with weight 1 + rating".
             rated = pairs.agg(F.expr("sum(rating) weight"), F.expr("1 + 1 / sum(rating) target"))
-            unrated = partners.selectExpr("*", "0 AS key", "0D AS target", "1 AS weight")
-            common = materialize(gather_equations(unrated, settings.factors).select("equations"))
-            equations = F.concat(equations, common.scalar())
+            common = gram_matrix(fixed.join(self._ids, "number", "left_semi"), settings.factors)
         else:
             rated = pairs.agg(F.expr("count(*) weight"), F.expr("avg(rating) target"))
         # MLlib scales the regularization by an id's number of rows.
-        fit = solve_ridge(equations, settings.l2 * F.col("rows"), settings.factors)
-        return store(
-            gather_equations(rated.join(partners, "partner"), settings.factors)
-            .withColumnRenamed("key", "number")
-            .join(self._ids, "number")
-            .select("number", fit["solution"].alias("vector"))
-        )
+        equations = rated.join(partners, "partner").withColumn("l2", settings.l2 * F.col("key_rows"))
+        solved = solve_ridge(equations, settings.factors, common)
+        return solved.selectExpr("key AS number", "solution AS vector")
 
 
 def _number_ids(ratings: DataFrame) -> DataFrame:
-    """Give each id as many consecutive numbers as it has ``shares``, starting with ``number``."""
+    """Give each id a ``number``, and its further ``shares`` consecutive ones from ``second`` on.
+
+    Those come after all others, so splitting an id changes no other id's number or random start.
+    """
     ids = (
         ratings.selectExpr(
             "stack(2, 'user', user_id, 'product', product_id) AS (kind, id)", "ratings"
@@ -144,5 +135,7 @@ def _number_ids(ratings: DataFrame) -> DataFrame:
         .withColumn("shares", F.expr(f"ceil(rows / {MAX_RATINGS_PER_NUMBER})"))
         .withColumn("share", every_salt(F.col("shares")))
     )
-    numbered = with_position(ids, ["kind", "id", "share"])
-    return numbered.where("share = 0").withColumnRenamed("position", "number")
+    numbered = with_position(ids, [F.col("share") > 0, "kind", "id", "share"])
+    seconds = numbered.where("share = 1").selectExpr("kind", "id", "position AS second")
+    firsts = numbered.where("share = 0").withColumnRenamed("position", "number")
+    return store(firsts.join(seconds, ["kind", "id"], "left"))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import L2_REGULARIZATION
+from shelfwise.functions.keys import look_up
 from shelfwise.operators.factor_model import FactorModel
-from shelfwise.operators.least_squares import gather_equations, solve_ridge
+from shelfwise.operators.least_squares import solve_ridge
+from shelfwise.sources.scratch import store
 
 
 def fold_in_users(
@@ -17,7 +19,7 @@ def fold_in_users(
     ``l2`` times its squared length, and ``objective`` is that minimum. Repeated ratings of a
     product become one equation for their mean, weighted by their number.
     """
-    equations = (
+    pairs = store(
         ratings.groupBy("user_id", "product_id")
         .agg(
             F.expr("count(*) AS weight"),
@@ -26,16 +28,17 @@ def fold_in_users(
             F.expr("var_pop(rating) * count(*) AS scatter"),
         )
         .join(model.users.select("user_id"), "user_id", "left_anti")
-        .join(model.products.selectExpr("product_id", "embedding AS vector"), "product_id")
+        .join(model.products, "product_id", "left_semi")
         .withColumnsRenamed({"user_id": "key", "product_id": "partner"})
     )
+    users = pairs.groupBy("key").agg(
+        F.expr("count(*) AS key_rows"), F.expr("sum(weight) AS ratings"), F.expr("sum(scatter) AS rest")
+    )
+    equations = look_up(pairs, users.select("key", "key_rows"), "key", "inner").join(
+        model.products.selectExpr("product_id AS partner", "embedding AS vector"), "partner"
+    )
     return (
-        gather_equations(equations, model.size, "weight", "scatter")
-        .withColumn("fit", solve_ridge(F.col("equations"), F.lit(l2), model.size))
-        .selectExpr(
-            "key AS user_id",
-            "weight AS ratings",
-            "fit.solution AS embedding",
-            "fit.minimum + scatter AS objective",
-        )
+        solve_ridge(equations.withColumn("l2", F.lit(l2)), model.size)
+        .join(users, "key")
+        .selectExpr("key AS user_id", "ratings", "solution AS embedding", "minimum + rest AS objective")
     )

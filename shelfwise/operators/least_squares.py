@@ -1,58 +1,110 @@
 """One small ridge regression per key, for keys with any number of equations.
 
-A key's equations are gathered in bounded chunks. A QR decomposition shrinks each chunk to a square
-matrix that poses the same problem, and only those meet in one task.
+A task builds and solves the normal equations of a whole batch of keys with stacked matrix
+operations. A key with too many equations for one task is gathered in chunks, of which only the
+small Gram matrices meet.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.keys import look_up, salt
+from shelfwise.functions.keys import salt
+from shelfwise.functions.matrices import in_parts, to_matrix
+from shelfwise.sources.scratch import store
+
+# Ship this code with the task, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_EQUATIONS = 20_000
 
 
-def gather_equations(rows: DataFrame, size: int, *totals: str) -> DataFrame:
-    """Reduce weighted equations ``vector . x = target`` to one row of ``equations`` per ``key``.
+def solve_ridge(equations: DataFrame, size: int, common: np.ndarray | None = None) -> DataFrame:
+    """Per ``key``, the ``solution`` of least squared error plus ``l2 |x|^2``, and that ``minimum``.
 
-    ``rows`` has the columns ``key``, ``vector`` (of ``size`` numbers), ``target``, ``weight`` and
-    ``partner``, which is unique within a key. The columns named in ``totals`` are summed.
+    A row of ``equations`` says that ``vector . x = target`` with a ``weight``. It also has the
+    key's ``l2``, an upper bound ``key_rows`` on the key's rows, and a ``partner`` that tells those
+    apart. ``common`` is the Gram matrix of further vectors, with target 0, that all keys share.
     """
-
-    @F.pandas_udf("array<double>")
-    def compress(chunks: pd.Series) -> pd.Series:
-        return chunks.map(lambda flat: np.linalg.qr(flat.reshape(-1, size + 1), mode="r").ravel())
-
-    chunks = rows.groupBy("key").agg(F.expr(f"ceil(count(*) / {CHUNK_EQUATIONS}) AS chunks"))
-    gathered = [
-        F.flatten(F.collect_list("equations")).alias("equations"),
-        *(F.sum(total).alias(total) for total in totals),
-    ]
-    equation = F.expr("transform(array_append(vector, target), x -> x * sqrt(weight))")
-    return (
-        look_up(rows, chunks.where("chunks > 1"), "key", "left")
-        .withColumn("equations", equation)
-        .groupBy("key", salt(["partner"], F.expr("coalesce(chunks, 1)")))
-        .agg(*gathered)
-        .withColumn("equations", compress("equations"))
-        .groupBy("key")
-        .agg(*gathered)
+    chunks = F.ceil(F.col("key_rows") / CHUNK_EQUATIONS)
+    terms = F.flatten(F.collect_list(F.expr("concat(vector, array(double(target), double(weight)))")))
+    gathered = equations.groupBy(
+        "key", F.col("l2").cast("double"), (chunks == 1).alias("is_whole"), salt(["partner"], chunks)
+    ).agg(terms.alias("terms"))
+    base = np.pad(np.zeros((size, size)) if common is None else common, (0, 1))
+    schema = f"key {dict(equations.dtypes)['key']}, l2 double, numbers array<double>, minimum double"
+    by_chunk = store(gathered.mapInArrow(partial(_solve_chunks, base), schema))
+    of_several_chunks = (
+        by_chunk.where("minimum IS NULL")
+        .groupBy("key", "l2")
+        .agg(F.collect_list("numbers").alias("grams"))
+        .mapInArrow(partial(_solve_sums, base), schema)
     )
+    solved = by_chunk.where("minimum IS NOT NULL").union(of_several_chunks)
+    return solved.selectExpr("key", "numbers AS solution", "minimum")
+
+
+def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
+    """The sum of the outer products of every ``vector`` with itself."""
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (to_matrix(batch["vector"]) for batch in batches if len(batch))
+        total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((size, size)))
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
+    cells = vectors.select("vector").mapInArrow(sum_up, "cell bigint, value double")
+    totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    return totals["value"].to_numpy().reshape(size, size)
 
-def solve_ridge(equations: Column, l2: Column, size: int) -> Column:
-    """The ``solution`` with the least squared error plus ``l2 |x|^2``, and that ``minimum``."""
 
-    def solve_one(flat: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-        matrix = flat.reshape(-1, size + 1)
-        inputs, targets = matrix[:, :-1], matrix[:, -1]
-        x = np.linalg.solve(inputs.T @ inputs + penalty * np.eye(size), inputs.T @ targets)
-        return x, ((inputs @ x - targets) ** 2).sum() + penalty * x @ x
+def _solve_chunks(base: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Solutions for chunks that are whole keys, and for the others their Gram matrices."""
+    for batch in batches:
+        counts = batch["terms"].value_lengths().to_numpy() // (len(base) + 1)
+        # Chunks of similar length are padded to the same, and then multiplied together.
+        padded_counts = 2 ** np.ceil(np.log2(counts)).astype(int)
+        for length in np.unique(padded_counts):
+            numbers_each = max(length, len(base)) * len(base)
+            for rows in in_parts(np.flatnonzero(padded_counts == length), numbers_each):
+                part = batch.take(rows)
+                terms = part["terms"].flatten().to_numpy().reshape(-1, len(base) + 1)
+                stacked = np.zeros((len(rows), length, len(base)))
+                stacked[np.arange(length) < counts[rows, None]] = terms[:, :-1] * terms[:, -1:] ** 0.5
+                grams, is_whole = stacked.mT @ stacked, np.array(part["is_whole"])
+                yield _solved(part.filter(is_whole), grams[is_whole] + base)
+                yield _result(part.filter(~is_whole), grams[~is_whole].reshape(-1, base.size))
 
-    @F.pandas_udf("solution array<double>, minimum double")
-    def solve(systems: pd.Series, penalties: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(solve_one, systems, penalties), columns=["solution", "minimum"])
 
-    return solve(equations, l2)
+def _solve_sums(base: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        counts = batch["grams"].value_lengths().to_numpy()
+        sums = np.add.reduceat(to_matrix(batch["grams"].flatten()), counts.cumsum() - counts)
+        yield _solved(batch, sums.reshape(-1, *base.shape) + base)
+
+
+def _solved(keys: pa.RecordBatch, grams: np.ndarray) -> pa.RecordBatch:
+    """Solve a stack of Gram matrices whose last row and column belong to the target."""
+    penalties = keys["l2"].to_numpy()[:, None, None] * np.eye(grams.shape[1] - 1)
+    moments = grams[:, :-1, -1:]
+    solutions = np.linalg.solve(grams[:, :-1, :-1] + penalties, moments)
+    return _result(keys, solutions[:, :, 0], grams[:, -1, -1] - (solutions * moments).sum(axis=(1, 2)))
+
+
+def _result(
+    keys: pa.RecordBatch, numbers: np.ndarray, minima: np.ndarray | None = None
+) -> pa.RecordBatch:
+    offsets = np.arange(len(keys) + 1) * numbers.shape[1]
+    return pa.record_batch(
+        {
+            "key": keys["key"],
+            "l2": keys["l2"],
+            "numbers": pa.ListArray.from_arrays(offsets, numbers.ravel()),
+            "minimum": pa.nulls(len(keys), pa.float64()) if minima is None else minima,
+        }
+    )

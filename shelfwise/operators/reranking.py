@@ -9,12 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.defaults import LONG_WINDOW_DAYS
 from shelfwise.functions import events as measure
 from shelfwise.functions.keys import look_up
 from shelfwise.operators.dimensions import profile
 from shelfwise.operators.ranking import top_n
-from shelfwise.operators.windows import between, window_start
+from shelfwise.operators.windows import between, known_by
 from shelfwise.sources.scratch import materialize, store
 
 HORIZON = timedelta(days=7)
@@ -48,15 +47,14 @@ def with_features(
     users: DataFrame,
     products: DataFrame,
     as_of: date,
-    days: int = LONG_WINDOW_DAYS,
 ) -> DataFrame:
-    """Describe each (user, product, predicted rating) by what was known at the end of ``as_of``.
+    """Describe each (user, product, predicted rating) by all that was known on ``as_of``.
 
     Every table joined has one row per key, so candidates are neither dropped nor repeated.
     """
     heat = F.pow(0.5, F.date_diff(F.lit(as_of), "event_date") / HALF_LIFE_DAYS)
     pairs = store(
-        between(events, window_start(as_of, days), as_of)
+        known_by(events, as_of)
         .dropna(subset=PAIR)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("pair_events"), measure.purchases(), F.sum(heat).alias("pair_heat"))

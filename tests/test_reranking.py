@@ -1,7 +1,6 @@
 from datetime import date
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from shelfwise.operators import reranking
 from shelfwise.plans import training
@@ -31,7 +30,7 @@ def ranked_by_stored_ranker(shop) -> list[tuple]:
     pairs = [(user, product, 1.0) for user in USERS for product in ("jam", "tea")]
     candidates = frame(shop.spark, CANDIDATE, pairs)
     training.train_ranker(shop, shop, candidates, CUTOFF)
-    ranker = PipelineModel.load(f"{shop.model_path(training.RANKER_NAME)}/{CUTOFF}")
+    ranker = training.load_ranker(shop)
     inputs = (shop.events(), shop.users(), shop.products())
     ranked = reranking.rerank(ranker, reranking.with_features(candidates, *inputs, CUTOFF), k=2)
     return rows(ranked, "rank", "product_id", "user_id", "score")
@@ -48,3 +47,10 @@ def test_the_ranker_learns_a_habit_and_ignores_everything_after_the_cutoff(spark
 
 def test_without_any_engagement_every_candidate_scores_zero(shop):
     assert {score for *_, score in ranked_by_stored_ranker(shop)} == {0}
+
+
+def test_features_reach_back_to_the_first_event(spark, shop):
+    candidates = frame(spark, CANDIDATE, [("ann", "jam", 1.0), ("ann", "pie", 1.0)])
+    inputs = (visits(spark, "2019-01-01", "jam"), shop.users(), shop.products())
+    described = reranking.with_features(candidates, *inputs, CUTOFF)
+    assert rows(described, "product_id", "met_before") == [("jam", 1), ("pie", 0)]

@@ -13,7 +13,7 @@ from shelfwise.operators.ratings import train_and_holdout
 from shelfwise.plans import training
 from shelfwise.sources import schemas
 from shelfwise.sources.files import FileSystem
-from tests.helpers import RUN_DATE, Crash, at, crash_in, frame, records, rows
+from tests.helpers import RUN_DATE, Crash, at, crash_in, failed_write_of, frame, records, rows
 
 RATING = "user_id string, product_id string, rating double"
 SMALL_MODEL = TrainingSettings(factors=2, l2=0.001)
@@ -70,6 +70,29 @@ def test_a_hot_users_vector_solves_the_same_equations_as_any_other_users(
         assert vectors["user", user] == pytest.approx(expected, abs=1e-5)
 
 
+def test_splitting_a_hot_id_hardly_moves_the_predictions(spark, planted, monkeypatch):
+    ratings = planted.union(planted.where("product_id = '0'"))
+    predictions = []
+    for share_size in (120, 119):
+        monkeypatch.setattr(factorization, "MAX_RATINGS_PER_NUMBER", share_size)
+        model = FactorModel.from_factors(factorization.TrainingSet(ratings).fit())
+        predictions.append([row[-1] for row in rows(model.predict(planted))])
+    assert 0 < np.abs(np.subtract(*predictions)).max() < 0.01
+
+
+def test_both_embedding_tables_switch_together_and_know_their_size(spark, warehouse):
+    def export(value: float, size: int):
+        vectors = [(kind, "a", 1, [value] * size) for kind in factorization.KINDS]
+        model = FactorModel.from_factors(frame(spark, schemas.MODEL_FACTORS, vectors), size)
+        training.export_embeddings(warehouse, model, at("2026-03-31 22:00"))
+
+    export(1.0, size=16)
+    with failed_write_of("user_embeddings"):
+        export(2.0, size=32)
+    pair = frame(spark, "user_id string, product_id string", [("a", "a")])
+    assert rows(training.exported_model(warehouse).predict(pair)) == [("a", "a", 16.0)]
+
+
 def test_no_ratings_give_an_empty_model_that_replaces_the_exported_one(spark, warehouse):
     now = at("2026-03-31 22:00")
     exported = warehouse.table(schemas.PRODUCT_EMBEDDINGS)
