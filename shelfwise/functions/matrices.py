@@ -4,6 +4,7 @@ import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,6 @@ MATRIX_SIZE = 1 << 21
 RELATIVE_ERROR = 1e-12
 CENTRE_ITERATIONS = 8
 SAMPLED_ITEMS_PER_CELL = 48
-SAMPLED_QUERIES = 256
 FLOOR_PROBES = 2
 
 
@@ -42,7 +42,7 @@ def fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
         sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
         np.add.at(sums, nearest, sample)
         np.divide(sums, sizes[:, None], out=centres, where=sizes[:, None] > 0)
-    return centres
+    return np.unique(centres, axis=0)
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -77,6 +77,11 @@ class Cells:
         np.put_along_axis(chosen, order, taken, axis=1)
         return chosen & (self.sizes > 0)
 
+    def probed(self, queries: np.ndarray, depths: np.ndarray, probes: int) -> np.ndarray:
+        """The cells of an approximate search. To a zero vector, all are equally promising."""
+        is_zero = ~queries.any(axis=1, keepdims=True)
+        return self.promising(queries, depths, probes) | is_zero & (self.sizes > 0)
+
     def reachable(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """Mark every cell in which a query could reach its floor; the others cannot matter.
 
@@ -90,47 +95,53 @@ class Cells:
         bounds = queries @ self.centres.T + self.lifts + unusual * self.radii + error
         return (bounds >= floors[:, None]) & (self.sizes > 0)
 
-    def probes_for(self, recall: float, k: int, queries: np.ndarray, items: np.ndarray) -> int:
-        """How many cells the sample queries must visit to find that share of their top ``k``."""
-        k, cells = min(k, len(items)), nearest_centre(items, self.centres)
-        turns = np.argsort(np.argsort(-queries @ self.centres.T, axis=1), axis=1)
-        parts = in_parts(queries, len(items))
-        best = np.vstack([cells[np.argpartition(part @ items.T, -k)[:, -k:]] for part in parts])
-        needed = np.take_along_axis(turns, best, axis=1)
-        return int(np.quantile(needed, recall, method="higher")) + 1
 
+class Approximation(NamedTuple):
+    """A search that looks only into each query's ``probes`` most promising cells around centres."""
 
-class ItemBlock:
-    """A bounded table of (item, vector) rows, arranged for queries like those of a first batch.
+    centres: np.ndarray
+    probes: int
 
-    Matching is exact unless a ``recall`` to aim for is given.
+
+def fit_approximation(
+    queries: np.ndarray, items: np.ndarray, cells: int, recall: float, k: int
+) -> Approximation:
+    """Centres for a sample of items, and the probes that find that share of sample queries' top k.
+
+    Neighbours in a sample lie further apart than in the whole, so this errs on the safe side.
     """
+    centres, k = fit_centres(items, cells), min(k, len(items))
+    homes, parts = nearest_centre(items, centres), in_parts(queries, len(items))
+    turns = np.argsort(np.argsort(-queries @ centres.T, axis=1), axis=1)
+    best = np.vstack([homes[np.argpartition(part @ items.T, -k)[:, -k:]] for part in parts])
+    needed = np.take_along_axis(turns, best, axis=1)
+    return Approximation(centres, int(np.quantile(needed, recall, method="higher")) + 1)
+
 
-    def __init__(self, items: pa.Table, queries: pa.RecordBatch, recall: float | None = None):
-        items, queries = items.sort_by("item"), queries[:SAMPLED_QUERIES]
+class ItemBlock:
+    """A bounded table of (item, vector) rows. Matching is exact without an ``approximation``."""
+
+    def __init__(self, items: pa.Table, approximation: Approximation | None = None):
+        items = items.sort_by("item")
         self.ids, self.vectors = items["item"].combine_chunks(), to_matrix(items["vector"])
         self.longest = np.linalg.norm(self.vectors, axis=1).max()
         self.earlier_copies = _earlier_copies(self.vectors)
-
-        count, examples = math.isqrt(len(items)), to_matrix(queries["vector"])
+        count = math.isqrt(len(items))
         sample = np.random.default_rng(0).permutation(len(items))[: count * SAMPLED_ITEMS_PER_CELL]
-        centres, typical = fit_centres(self.vectors[sample], count), examples.mean(axis=0)
-        cells, *figures = place(self.vectors, centres, typical)
-        self.members = [np.flatnonzero(cells == cell) for cell in range(count)]
-        largest = (np.array([part[at].max(initial=0) for at in self.members]) for part in figures)
-        self.cells = Cells(centres, typical, np.bincount(cells, minlength=count), *largest)
-        k = int(np.median(queries["depth"]))
-        self.probes = recall and self.cells.probes_for(recall, k, examples, self.vectors)
+        self.centres, self.probes = approximation or (fit_centres(self.vectors[sample], count), None)
+        self.homes = nearest_centre(self.vectors, self.centres)
+        self.members = [np.flatnonzero(self.homes == cell) for cell in range(len(self.centres))]
 
     def match(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each query's ``depth`` best items that reach its ``floor``; ties go to the lower id."""
         vectors, floors = to_matrix(queries["vector"]), queries["floor"].to_numpy()
         depths = np.minimum(queries["depth"].to_numpy(), len(self.ids))
+        cells = self._cells(vectors.mean(axis=0))
         # Queries of similar depth go together, so that one deep query does not slow down the rest.
         widths = 4 ** np.ceil(np.log2(depths) / 2).astype(int)
         for width in np.unique(widths):
             for part in in_parts(np.flatnonzero(widths == width), max(width, len(self.members))):
-                rows, items, scores = self._best(vectors[part], depths[part], floors[part])
+                rows, items, scores = self._best(cells, vectors[part], depths[part], floors[part])
                 yield pa.record_batch(
                     {
                         "query": queries["query"].take(part[rows]),
@@ -141,19 +152,26 @@ class ItemBlock:
                     }
                 )
 
-    def _best(self, vectors: np.ndarray, depths: np.ndarray, floors: np.ndarray):
+    def _cells(self, typical_query: np.ndarray) -> Cells:
+        """Bounds that are tightest for queries like the given one, and hold for any."""
+        residuals = self.vectors - self.centres[self.homes]
+        figures = np.linalg.norm(residuals, axis=1), residuals @ typical_query
+        largest = (np.array([part[at].max(initial=0) for at in self.members]) for part in figures)
+        sizes = np.bincount(self.homes, minlength=len(self.centres))
+        return Cells(self.centres, typical_query, sizes, *largest)
+
+    def _best(self, cells: Cells, vectors: np.ndarray, depths: np.ndarray, floors: np.ndarray):
         """Raise the floors by a look at the best cells, then collect whatever reaches them."""
         depth = depths.max()
-        chosen = self.cells.promising(vectors, np.full_like(depths, depth), FLOOR_PROBES)
+        allowed = cells.probed(vectors, depths, self.probes) if self.probes else True
+        chosen = cells.promising(vectors, np.full_like(depths, depth), FLOOR_PROBES) & allowed
         best = np.full((len(vectors), depth), -np.inf)
         for rows, _, scores in self._scan(vectors, chosen, depth):
             best[rows] = np.partition(np.hstack([best[rows], scores]), -depth)[:, -depth:]
         lengths = np.linalg.norm(vectors, axis=1)
         floors = np.maximum(floors, best.min(axis=1)) - RELATIVE_ERROR * lengths * self.longest
 
-        wanted = self.cells.reachable(vectors, floors)
-        if self.probes:
-            wanted &= chosen | self.cells.promising(vectors, depths, self.probes)
+        wanted = cells.reachable(vectors, floors) & allowed
         # A zero vector ties with everything, so the lowest ids win without a search.
         zeros = np.flatnonzero(~vectors.any(axis=1))
         wanted[zeros] = False

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import look_up, salt
+from shelfwise.functions.parallelism import tasks_for
 from shelfwise.sources.scratch import materialize
 
 MIN_SHARED_ORDERS = 2
@@ -54,21 +55,29 @@ def bought_together(items: DataFrame) -> DataFrame:
 def _pair_up(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Count, for ``product_a < product_b``, the shared orders that neither product sits out."""
     skipped = products.where("skipped IS NOT NULL").select("product_id", "skipped.order_id")
-    chunks = F.expr(f"coalesce(ceil(bulk.size / {CHUNK_PRODUCTS}), 1)")
-    paired = lines.join(skipped, ["order_id", "product_id"], "left_anti").select(
-        "order_id", "product_id", salt(["product_id"], chunks).alias("chunk")
+    (bulk_lines,) = lines.agg(F.count("bulk")).first()
+    paired = lines.join(skipped, ["order_id", "product_id"], "left_anti")
+    pairs = pairs_within_orders(paired, bulk_lines)
+    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("shared_orders"))
+
+
+def pairs_within_orders(lines: DataFrame, bulk_lines: int) -> DataFrame:
+    """``product_a < product_b`` for every two lines of an order, a pair of chunks at a time."""
+    chunks = F.expr(f"int(coalesce(ceil(bulk.size / {CHUNK_PRODUCTS}), 1))")
+    chunked = lines.withColumns({"chunk": salt(["product_id"], chunks), "chunks": chunks})
+    hosts = chunked.selectExpr(
+        "order_id", "product_id", "chunk", "explode(sequence(chunk, chunks - 1)) AS home"
     )
-    visitors = paired.selectExpr(
+    visitors = chunked.selectExpr(
         "order_id", "product_id AS other", "chunk AS home", "explode(sequence(0, chunk)) AS chunk"
     )
+    # Both sides are dealt out by pair of chunks, so the split holds even if one is broadcast.
+    tile, tasks = ["order_id", "chunk", "home"], tasks_for(lines.sparkSession, bulk_lines * CHUNK_PRODUCTS)
     return (
-        paired.join(visitors, ["order_id", "chunk"])
+        hosts.repartition(tasks, *tile)
+        .join(visitors.repartition(tasks, *tile), tile)
         .where("chunk < home OR product_id < other")
-        .groupBy(
-            F.least("product_id", "other").alias("product_a"),
-            F.greatest("product_id", "other").alias("product_b"),
-        )
-        .agg(F.count("*").alias("shared_orders"))
+        .selectExpr("least(product_id, other) AS product_a", "greatest(product_id, other) AS product_b")
     )
 
 

@@ -1,6 +1,5 @@
 """A trained recommender as two tables of vectors, and what can be asked of it."""
 
-import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,10 +47,6 @@ class FactorModel:
         """Add ``predicted_rating`` to (user, product) rows; null if either has no vector."""
         return self.with_vectors(pairs).select(*pairs.columns, "predicted_rating")
 
-    def score_catalogue(self, users: DataFrame) -> DataFrame:
-        """Every product, ranked, for each of a few ``users``: one row per user and product."""
-        return self.top_products(users, k=F.lit(sys.maxsize))
-
     def top_products(
         self,
         users: DataFrame | None = None,

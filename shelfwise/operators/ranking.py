@@ -30,6 +30,22 @@ def top_n(rows: DataFrame, n: int, order: Order, per: Sequence[str] = ()) -> Dat
     return rows.withColumn("rank", rank).where(f"rank <= {n}")
 
 
+def top_each(
+    rows: DataFrame, length: str, asked: DataFrame, order: Order, per: Sequence[str]
+) -> DataFrame:
+    """Like `top_n`, where each group's rows carry its own number of places in column ``length``.
+
+    ``asked`` is a cheap table with the same values in that column. Short lists are trimmed inside
+    each task and long ones go through a distributed sort, so one deep list slows no other down.
+    """
+    is_short = F.col(length) < GROUP_LIMIT
+    short, longest = asked.agg(F.max(F.when(is_short, F.col(length))), F.max(length)).first()
+    ranked = top_n(rows.where(is_short), max(short or 1, 1), order, per)
+    if longest != short:
+        ranked = ranked.unionByName(top_n(rows.where(~is_short), longest, order, per))
+    return ranked.where(F.col("rank") <= F.col(length))
+
+
 def _long_lists(rows: DataFrame, n: int, order: Order, per: Sequence[str]) -> DataFrame:
     placed = with_position(rows, [*per, *order])
     if per:

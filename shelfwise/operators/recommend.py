@@ -39,7 +39,7 @@ def recommend_with_fallback(
     users: DataFrame, model: FactorModel, ratings: DataFrame, popularity: DataFrame, k: int = TOP_K
 ) -> DataFrame:
     """The top ``k`` by predicted rating (source ``mf``) or else by popularity (``popular``)."""
-    warm, cold = _warm_and_cold(users, ratings, model)
+    warm, cold = warm_and_cold(users, ratings, model)
     personal = model.top_products(warm, k).withColumn("source", F.lit("mf"))
     popular = cold.select(
         "user_id", F.inline(as_array(most_popular(popularity, k))), F.lit("popular").alias("source")
@@ -64,7 +64,7 @@ def recommend_blended(
     """
     if not 0 <= alpha <= 1:
         raise ValueError(f"alpha must lie between 0 and 1, got {alpha}")
-    warm, cold = _warm_and_cold(users, ratings, model)
+    warm, cold = warm_and_cold(users, ratings, model)
     candidates = model.top_products(warm, CANDIDATES_PER_RESULT * top_k).drop("rank")
     scored = with_pop_score(candidates, popularity).withColumn("blended_score", blend(alpha))
     personal = top_n(scored, top_k, blend_order(), per=["user_id"])
@@ -158,7 +158,7 @@ def blend_order() -> list[Column]:
     return [F.desc("blended_score"), F.asc("product_id"), F.asc("category")]
 
 
-def _warm_and_cold(
+def warm_and_cold(
     users: DataFrame, ratings: DataFrame, model: FactorModel
 ) -> tuple[DataFrame, DataFrame]:
     routes = materialize(route_users(users, ratings, model).select("user_id", "is_warm"))

@@ -1,19 +1,20 @@
 """Answering a table of calls to the recommendation service in bulk.
 
-Every request brings its own list size, blend weight and page. None of them is capped: lists are
-simply computed as deep as the deepest request reaches.
+Every request brings its own list size, blend weight and page. None of them is capped: each list is
+computed as deep as its own deepest request reaches.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.defaults import ALPHA, CANDIDATES_PER_RESULT, TOP_K
 from shelfwise.functions.keys import join_null_safe, look_up
 from shelfwise.operators.dimensions import distinct_ids
 from shelfwise.operators.factor_model import FactorModel
-from shelfwise.operators.popularity import most_popular, popularity_scores, top_by_category
+from shelfwise.operators.popularity import popularity_order, popularity_scores
+from shelfwise.operators.ranking import Order, top_each
 from shelfwise.operators.recommend import (
     as_cold_answers,
     blend,
@@ -21,22 +22,23 @@ from shelfwise.operators.recommend import (
     route_users,
     with_pop_score,
 )
-from shelfwise.operators.similar import similar_items
 from shelfwise.sources.schemas import RESPONSES
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, store
 
 RECOMMEND = "recommend"
 SIMILAR = "similar"
 TRENDING = "trending"
 TOP_CATEGORY = "top_category"
+ENDPOINTS = (RECOMMEND, SIMILAR, TRENDING, TOP_CATEGORY)
 
 # Ranks are 32-bit, so larger sizes and offsets mean the same as this one.
 LAST_RANK = 2**31 - 1
 
-_FAULT = """
+_FAULT = f"""
     CASE WHEN top_k < 1 THEN 'top_k_below_one'
          WHEN NOT alpha BETWEEN 0 AND 1 THEN 'alpha_out_of_range'
          WHEN page_offset < 0 THEN 'negative_page_offset'
+         WHEN endpoint NOT IN {ENDPOINTS} THEN 'unknown_endpoint'
     END"""
 
 
@@ -45,7 +47,7 @@ def to_endpoint(requests: DataFrame, *endpoints: str) -> DataFrame:
 
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
-    """The requests with a parameter out of range, unchanged and with a ``reason``."""
+    """The requests with a parameter out of range or an unknown endpoint, and the ``reason``."""
     return requests.withColumn("reason", F.expr(_FAULT)).where("reason IS NOT NULL")
 
 
@@ -92,69 +94,62 @@ def answer_browse_requests(
         )
         .where("subject IS NOT NULL")
     )
-    depth = _deepest_rank(calls)
-    similar = similar_items(co_visitation, to_endpoint(requests, SIMILAR), depth).selectExpr(
-        f"'{SIMILAR}'", "product_id", "rank", "similar_product", "co_occurrences"
+    similar = co_visitation.selectExpr(
+        f"'{SIMILAR}' AS endpoint", "product_a subject", "product_b product_id", "co_occurrences views"
     )
-    by_category = top_by_category(popularity, depth).selectExpr(
-        f"'{TOP_CATEGORY}'", "category", "rank", "product_id", "views"
-    )
-    trending = most_popular(recent, depth).selectExpr(
-        f"'{TRENDING}'", "''", "rank", "product_id", "views"
-    )
-    lists = similar.union(by_category).union(trending)
-    return _pages(
-        calls,
-        lists.toDF("endpoint", "subject", "rank", "product_id", "score"),
-        ["endpoint", "subject"],
-    ).select("request_id", "endpoint", "rank", "product_id", "score")
+    by_category = popularity.selectExpr(f"'{TOP_CATEGORY}' AS endpoint", "category AS subject", "*")
+    trending = recent.selectExpr(f"'{TRENDING}' AS endpoint", "'' AS subject", "*")
+    entries = by_category.unionByName(trending).unionByName(similar, allowMissingColumns=True)
+    pages = _pages(calls, entries, ["endpoint", "subject"], popularity_order())
+    return pages.selectExpr("request_id", "endpoint", "rank", "product_id", "views AS score")
 
 
 def _blended_pages(calls: DataFrame, model: FactorModel, popularity: DataFrame) -> DataFrame:
-    """Rank once per distinct question, however often a caller repeats it."""
+    """Rank once per distinct question, however often a caller repeats it.
+
+    A question meets its user's candidates band by band of their ranks, which double in width. It
+    thus sees at most twice what it asked for, whatever the user's other questions fetched.
+    """
     question = ["user_id", "top_k", "alpha"]
     depths = calls.groupBy("user_id").agg((CANDIDATES_PER_RESULT * F.max("top_k")).alias("fetch"))
     candidates = with_pop_score(model.top_products(depths, F.col("fetch")), popularity)
-    rank = F.row_number().over(Window.partitionBy(*question).orderBy(*blend_order()))
-    answers = (
-        look_up(calls.select(*question).distinct(), candidates, "user_id", "inner")
+    banded = store(candidates.withColumn("band", F.expr("length(bin(rank))")))
+    bands = F.expr(f"explode(sequence(1, length(bin({CANDIDATES_PER_RESULT} * top_k))))")
+    entries = (
+        calls.select(*question)
+        .distinct()
+        .withColumn("band", bands)
+        .join(banded, ["user_id", "band"])
         .where(f"rank <= {CANDIDATES_PER_RESULT} * top_k")
         .withColumn("blended_score", blend(F.col("alpha")))
-        .withColumn("rank", rank)
-    )
-    return (
-        look_up(calls, answers, question, "inner")
-        .where("rank BETWEEN page_offset + 1 AND page_offset + top_k")
-        .withColumn("source", F.lit("blended"))
+        .drop("rank")
     )
+    return _pages(calls, entries, question, blend_order()).withColumn("source", F.lit("blended"))
 
 
 def _popular_pages(calls: DataFrame, popularity: DataFrame) -> DataFrame:
     """Page through the hinted category's list if there is one, and else through the overall one."""
-    depth, scores = _deepest_rank(calls), popularity_scores(popularity)
-    overall = most_popular(scores, depth).withColumn("scope", F.lit(None).cast("string"))
-    by_category = top_by_category(scores.where("category IS NOT NULL"), depth).withColumn(
-        "scope", F.col("category")
-    )
+    in_scopes = F.expr("explode(array_distinct(array(NULL, category)))")
     scopes = distinct_ids(popularity, "category").withColumn("scope", F.col("category"))
-    return _pages(
+    pages = _pages(
         look_up(calls, scopes, "category", "left").drop("category"),
-        as_cold_answers(overall.unionByName(by_category), "scope"),
+        popularity_scores(popularity).withColumn("scope", in_scopes),
         ["scope"],
-    ).withColumn("source", F.lit("popular"))
-
-
-def _deepest_rank(calls: DataFrame) -> int:
-    return min(calls.selectExpr("max(page_offset + top_k)").first()[0] or 1, LAST_RANK)
+        popularity_order(),
+    )
+    return as_cold_answers(pages, "request_id", "user_id", "'popular' AS source")
 
 
-def _pages(calls: DataFrame, lists: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Fetch exactly the ranks of each call's page, so that one deep call slows no other down."""
-    lists = materialize(lists)
+def _pages(calls: DataFrame, entries: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
+    """Rank each list as deep as its own calls reach, and fetch exactly the ranks of each page."""
+    depth = F.expr(f"least(max(page_offset + top_k), {LAST_RANK}) AS depth")
+    depths = store(calls.groupBy(*key).agg(depth))
+    asked_for = join_null_safe(entries, depths, key, "inner")
+    lists = store(top_each(asked_for, "depth", depths, order, per=key))
     lengths = lists.groupBy(*key).agg(F.max("rank").alias("length"))
     page = "sequence(int(page_offset + 1), int(least(page_offset + top_k, length)))"
     places = (
-        join_null_safe(calls, lengths, key, "inner")
+        join_null_safe(calls, store(lengths), key, "inner")
         .where("page_offset < length")
         .withColumn("rank", F.explode(F.expr(page)))
     )

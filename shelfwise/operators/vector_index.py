@@ -19,9 +19,10 @@ from shelfwise.functions.keys import every_salt, salt
 from shelfwise.functions.matrices import (
     MATCH_COLUMNS,
     SAMPLED_ITEMS_PER_CELL,
-    SAMPLED_QUERIES,
+    Approximation,
     Cells,
     ItemBlock,
+    fit_approximation,
     fit_centres,
     in_parts,
     place,
@@ -32,20 +33,35 @@ from shelfwise.sources.scratch import materialize
 CELL_ITEMS = 50_000
 MAX_CELLS = 4096
 MIN_SAMPLED_ITEMS = 20_000
+SAMPLED_QUERIES = 256
 BLOCK_ITEMS = 150_000
 LANE_QUERIES = 100_000
 
 
+def plan_approximation(
+    queries: DataFrame, items: DataFrame, item_count: int, recall: float
+) -> Approximation | None:
+    """Fix centres and probes once, from hash samples; None if there are no queries.
+
+    What an approximate search returns follows from these alone, however its work is divided.
+    """
+    asked = _sample(queries, "query", SAMPLED_QUERIES)
+    if not asked.num_rows:
+        return None
+    cells, k = min(MAX_CELLS, math.isqrt(item_count)), int(np.median(asked["depth"]))
+    sample = _item_sample(items, item_count, cells)
+    return fit_approximation(to_matrix(asked["vector"]), sample, cells, recall, k)
+
+
 class VectorIndex:
     """Index (item, vector) rows for queries like the given (query, vector) rows. Built at once."""
 
-    def __init__(self, items: DataFrame, queries: DataFrame):
-        item_count = items.count()
-        count = min(MAX_CELLS, math.ceil(item_count / CELL_ITEMS))
-        sampled = max(MIN_SAMPLED_ITEMS, count * SAMPLED_ITEMS_PER_CELL)
-        self._item_sample = _sample(items, "item", sampled, item_count)
-        self._query_sample = _sample(queries, "query", SAMPLED_QUERIES)
-        centres, typical = fit_centres(self._item_sample, count), self._query_sample.mean(axis=0)
+    def __init__(self, items: DataFrame, queries: DataFrame, centres: np.ndarray | None = None):
+        if centres is None:
+            item_count = items.count()
+            count = min(MAX_CELLS, math.ceil(item_count / CELL_ITEMS))
+            centres = fit_centres(_item_sample(items, item_count, count), count)
+        typical = to_matrix(_sample(queries, "query", SAMPLED_QUERIES)["vector"]).mean(axis=0)
 
         @F.arrow_udf("cell int, distance double, lift double")
         def placement(vectors: pa.Array) -> pa.Array:
@@ -65,19 +81,11 @@ class VectorIndex:
         """Match each query in every cell that could hold a score reaching its ``floor``."""
         return self._match(queries, self._cells.reachable, "floor")
 
-    def likely_matches(self, queries: DataFrame, recall: float, k: int) -> DataFrame:
-        """Match each query in enough cells to find a ``recall`` share of the true top ``k``.
+    def likely_matches(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Match each query in its ``probes`` most promising cells."""
+        return self._match(queries, partial(self._cells.probed, probes=probes), "depth")
 
-        The loss is shared between the choice of cells and the search inside them. Neighbours in a
-        sample lie further apart than in the whole, so the estimate errs on the safe side.
-        """
-        share = math.sqrt(recall)
-        probes = self._cells.probes_for(share, k, self._query_sample, self._item_sample)
-        return self._match(queries, partial(self._cells.promising, probes=probes), "depth", share)
-
-    def _match(
-        self, queries: DataFrame, choose: Callable, setting: str, recall: float | None = None
-    ) -> DataFrame:
+    def _match(self, queries: DataFrame, choose: Callable, setting: str) -> DataFrame:
         """Send each query to the cells that ``choose`` marks for its vector and ``setting``."""
         sizes = self._cells.sizes
 
@@ -93,7 +101,7 @@ class VectorIndex:
             if not visitors.num_rows or not residents.num_rows:
                 return pa.table({})
             (lane,) = visitors.combine_chunks().to_batches()
-            return pa.Table.from_batches(ItemBlock(residents, lane, recall).match(lane))
+            return pa.Table.from_batches(ItemBlock(residents).match(lane))
 
         routed = materialize(queries.withColumn("cells", route("vector", setting)))
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
@@ -122,9 +130,14 @@ def _of_cell(counts: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(str(max(1, int(count))) for count in counts)})[cell]")
 
 
-def _sample(rows: DataFrame, key: str, size: int, total: int | None = None) -> np.ndarray:
-    """The vectors of the ``size`` rows whose keys hash lowest: a sample that retries agree on."""
+def _item_sample(items: DataFrame, item_count: int, cells: int) -> np.ndarray:
+    size = max(MIN_SAMPLED_ITEMS, cells * SAMPLED_ITEMS_PER_CELL)
+    return to_matrix(_sample(items, "item", size, item_count)["vector"])
+
+
+def _sample(rows: DataFrame, key: str, size: int, total: int | None = None) -> pa.Table:
+    """The ``size`` rows whose keys hash lowest: a sample that no partitioning or retry changes."""
     draw = F.xxhash64(key, F.lit("sample")) / 2.0**64 + 0.5
     if total is not None:
         rows = rows.where(draw <= 2 * size / total)
-    return to_matrix(rows.orderBy(draw).limit(size).select("vector").toArrow()["vector"])
+    return rows.orderBy(draw).limit(size).toArrow()

@@ -9,13 +9,14 @@ size is small are broadcast; beyond that they stay distributed in a `VectorIndex
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import look_up
-from shelfwise.functions.matrices import MATCH_COLUMNS, ItemBlock
-from shelfwise.operators.ranking import top_n
-from shelfwise.operators.vector_index import VectorIndex
+from shelfwise.functions.matrices import MATCH_COLUMNS, Approximation, ItemBlock
+from shelfwise.functions.parallelism import tasks_for
+from shelfwise.operators.ranking import GROUP_LIMIT, top_each, top_n
+from shelfwise.operators.vector_index import VectorIndex, plan_approximation
 from shelfwise.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -46,18 +47,21 @@ def best_matches(
     ).first()
     queries = _with_depth(queries, k, item_count, excluded, skip_self)
     if not item_count:
-        matches = _no_matches(queries)
-    elif item_bytes <= MAX_BROADCAST_BYTES:
-        matches = _match_broadcast(queries, items, recall)
-    else:
-        matches = _match_distributed(queries, items, recall)
+        return _no_matches(queries).drop("wanted")
+    approximation = recall and plan_approximation(queries, items, item_count, recall)
+    is_broadcast = item_bytes <= MAX_BROADCAST_BYTES
+    matches = (_match_broadcast if is_broadcast else _match_distributed)(queries, items, approximation)
 
     if skip_self:
         matches = matches.where("query != item")
     if excluded is not None:
         matches = matches.join(excluded, ["query", "item"], "left_anti")
-    if skip_self or excluded is not None:
-        matches = _keep_wanted(matches)
+    if skip_self or excluded is not None or not is_broadcast:
+        matches = matches.drop("rank")
+        if isinstance(k, int):
+            matches = top_n(matches, k, _best_first(), per=["query"])
+        else:
+            matches = top_each(matches, "wanted", queries, _best_first(), per=["query"])
     return matches.select("query", "rank", "item", "score")
 
 
@@ -81,20 +85,23 @@ def _with_depth(
     )
 
 
-def _match_broadcast(queries: DataFrame, items: DataFrame, recall: float | None) -> DataFrame:
-    context = queries.sparkSession.sparkContext
-    shared = context.broadcast(items.toArrow())
+def _match_broadcast(
+    queries: DataFrame, items: DataFrame, approximation: Approximation | None
+) -> DataFrame:
+    # Arranged once. Spark broadcasts a function that holds this much.
+    block, spark = ItemBlock(items.toArrow(), approximation), queries.sparkSession
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = None
         for batch in filter(len, batches):
-            block = block or ItemBlock(shared.value, batch, recall)
             yield from block.match(batch)
 
-    return queries.repartition(context.defaultParallelism, "query").mapInArrow(match, MATCH_COLUMNS)
+    tasks = max(spark.sparkContext.defaultParallelism, tasks_for(spark))
+    return queries.repartition(tasks, "query").mapInArrow(match, MATCH_COLUMNS)
 
 
-def _match_distributed(queries: DataFrame, items: DataFrame, recall: float | None) -> DataFrame:
+def _match_distributed(
+    queries: DataFrame, items: DataFrame, approximation: Approximation | None
+) -> DataFrame:
     """Search an index once per distinct query, among only as many equal items as can be asked for.
 
     Equal vectors cannot be told apart by any index, so a large group of them is thinned out first.
@@ -105,25 +112,30 @@ def _match_distributed(queries: DataFrame, items: DataFrame, recall: float | Non
         .agg(F.min("query").alias("query"))
         .withColumn("wanted", F.col("depth"))
     )
-    deepest, usual = leaders.selectExpr("max(depth)", "percentile_approx(depth, 0.5)").first()
+    (deepest,) = leaders.agg(F.max("depth")).first()
     if deepest is None:
         return _no_matches(queries)
-    index = VectorIndex(materialize(top_n(items, deepest, ["item"], per=["vector"])), leaders)
-    if recall is None:
-        floors = _keep_wanted(index.first_look(leaders)).where("rank = wanted")
+    thinned = materialize(top_n(items, deepest, ["item"], per=["vector"]))
+    if approximation:
+        index = VectorIndex(thinned, leaders, approximation.centres)
+        found = index.likely_matches(leaders, approximation.probes)
+    else:
+        index, shallow = VectorIndex(thinned, leaders), leaders.where(f"depth < {GROUP_LIMIT}")
+        floors = _keep_wanted(index.first_look(shallow), shallow).where("rank = wanted")
         raised = leaders.join(floors.select("query", "score"), "query", "left")
         found = index.matches_above_floor(raised.withColumn("floor", F.coalesce("score", "floor")))
-    else:
-        found = index.likely_matches(leaders, recall, usual)
-    answers = _keep_wanted(found).selectExpr("query AS leader", "rank", "item", "score")
+    answers = _keep_wanted(found, leaders).selectExpr("query AS leader", "rank", "item", "score")
     followers = queries.join(leaders.selectExpr(*question, "query AS leader"), question)
     return look_up(followers.select("query", "wanted", "leader"), answers, "leader", "inner")
 
 
-def _keep_wanted(matches: DataFrame) -> DataFrame:
+def _keep_wanted(matches: DataFrame, queries: DataFrame) -> DataFrame:
     """Rank each query's matches anew; it has at most its depth from each block that it visited."""
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "item"))
-    return matches.withColumn("rank", rank).where("rank <= wanted")
+    return top_each(matches.drop("rank"), "wanted", queries, _best_first(), per=["query"])
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("item")]
 
 
 def _no_matches(queries: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def model(spark):
 def popularity(spark):
     return frame(
         spark,
-        schemas.LIVE_POPULARITY,
+        schemas.PRODUCT_POPULARITY.ddl.removesuffix(", partition_date date"),
         [
             ("tea", "drink", 4, 1, Decimal(0)),
             ("pie", "sweet", 2, 0, Decimal(0)),
@@ -63,7 +63,7 @@ def test_only_users_with_ratings_and_a_vector_are_served_by_the_model(spark, inp
 
 
 def test_the_whole_catalogue_can_be_scored_for_a_known_user(spark, model):
-    scored = model.score_catalogue(users(spark, "idle", "new")).drop("user_id")
+    scored = model.top_products(users(spark, "idle", "new"), k=5000).drop("user_id")
     assert rows(scored) == [(1, "oil", 1.25), (2, "jam", 1), (3, "pie", 1), (4, "tea", 1)]
 
 
@@ -150,7 +150,7 @@ def test_the_similar_fallback_is_full_even_for_a_product_that_fills_the_top_list
     found = similar.similar_items_with_fallback(
         frame(spark, "product_id string", [("tea",), ("jam",), (None,)]),
         frame(spark, schemas.CO_VISITATION, [("jam", "jam", 2), ("pie", "tea", 4)]),
-        frame(spark, schemas.LIVE_POPULARITY, listings + others),
+        frame(spark, schemas.PRODUCT_POPULARITY.ddl.removesuffix(", partition_date date"), listings + others),
         k=2,
     )
     assert rows(found) == [

@@ -11,6 +11,7 @@ from shelfwise.operators import vector_index, vector_search
 from shelfwise.operators.factor_model import similar_by_factors
 from shelfwise.operators.vector_search import best_matches
 from shelfwise.queries import serving, similarity
+from shelfwise.session import temporary_setting
 from tests.helpers import assert_same_rows, frame, rows
 
 Vectors = dict[str, np.ndarray]
@@ -75,7 +76,7 @@ def test_a_block_matches_brute_force_despite_ties(query_rows, item_rows, matrix_
     )
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(matrices, "MATRIX_SIZE", matrix_size)
-        block = matrices.ItemBlock(pa.table({"item": [*items], "vector": [*items.values()]}), batch)
+        block = matrices.ItemBlock(pa.table({"item": [*items], "vector": [*items.values()]}))
         found = pa.Table.from_batches(block.match(batch))
     assert rows(found, "query", "rank", "item", "score") == brute_force(queries, items, depths.get)
 
@@ -113,6 +114,25 @@ def test_approximate_search_reaches_its_recall_even_without_clusters(spark, eith
     assert share_of_good_rows(rows(found), brute_force(queries, items, 10)) >= 0.9
 
 
+def test_approximate_lists_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
+    chance = np.random.default_rng(7)
+    queries, items = (
+        clustered(count, 9) | {f"x{number}": chance.normal(size=8) for number in range(count)}
+        for count in (300, 400)
+    )
+
+    def search(partitions: int) -> list[tuple]:
+        sides = vectors(spark, "query", queries), vectors(spark, "item", items)
+        return rows(best_matches(*(side.repartition(partitions) for side in sides), 10, recall=0.7))
+
+    found = search(1)
+    assert 0.6 < share_of_good_rows(found, brute_force(queries, items, 10)) < 0.95
+    with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        assert search(5) == found
+    monkeypatch.setattr(vector_search, "MAX_BROADCAST_BYTES", 0)
+    assert search(3) == found
+
+
 def test_nothing_matches_when_either_side_is_empty(spark, either_path):
     for queries, items in (({}, clustered(6, 5)), (clustered(6, 5), {})):
         found = best_matches(vectors(spark, "query", queries), vectors(spark, "item", items), 3)
