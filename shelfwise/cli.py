@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from shelfwise import defaults
 from shelfwise.operators import quality, recommend
 from shelfwise.operators.factorization import TrainingSettings
-from shelfwise.operators.messages import normalize_events
+from shelfwise.operators.messages import message_name, normalize_events
 from shelfwise.operators.ratings import interactions_for_ml, purchase_interactions
 from shelfwise.operators.similar import similar_items
 from shelfwise.plans import loading, maintenance, merges, serving, training
 from shelfwise.plans.daily import daily_run
-from shelfwise.plans.refresh import FeatureRefresh, describe_core_tables
+from shelfwise.plans.feature_tables import CORE_TABLES, FeatureTables
+from shelfwise.plans.refresh import (
+    RATINGS_VIEW,
+    FeatureRefresh,
+    describe_core_tables,
+    publish_ratings_view,
+)
 from shelfwise.queries.catalog import find_queries
 from shelfwise.session import build_session
 from shelfwise.sources import schemas
@@ -24,7 +30,7 @@ from shelfwise.sources.models import NoSuchVersionError
 from shelfwise.sources.streams import kafka_stream, parquet_stream
 from shelfwise.sources.tables import SchemaMismatchError, Table
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.streaming import features as live
+from shelfwise.streaming.features import start_trending
 from shelfwise.streaming.health import start_ingest_health
 from shelfwise.streaming.ingest import start_ingest, start_unique_ingest
 
@@ -39,35 +45,36 @@ def create(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def ingest(warehouse: Warehouse, args: Arguments) -> None:
-    """Stream raw messages into the event table."""
-    messages = _message_stream(warehouse, args)
+    """Stream raw messages into the event table and, with --live, into the feature tables."""
+    inputs = _message_stream(warehouse, args), warehouse, args.interval, _live_tables(args)
     if args.unique or args.forget_after:
-        running = start_unique_ingest(messages, warehouse, args.interval, args.forget_after)
+        start_unique_ingest(*inputs, args.forget_after).awaitTermination()
     else:
-        running = start_ingest(messages, warehouse, args.interval)
-    running.awaitTermination()
+        start_ingest(*inputs).awaitTermination()
 
 
 def stream(warehouse: Warehouse, args: Arguments) -> None:
-    """Keep one table up to date straight from the message stream."""
+    """Keep the trending lists or the ingest health up to date straight from the message stream."""
     messages = _message_stream(warehouse, args)
-    events, window = normalize_events(messages), (args.run_date, args.days, args.interval)
-    starters = {
-        "activity": lambda: live.start_daily_activity(events, warehouse, *window),
-        "popularity": lambda: live.start_popularity(
-            events, warehouse.products(), warehouse, *window
-        ),
-        "co-visitation": lambda: live.start_co_visitation(events, warehouse, *window),
-        "trending": lambda: live.start_trending(events, warehouse, interval=args.interval),
-        "health": lambda: start_ingest_health(messages, warehouse, args.interval),
-    }
-    starters[args.table]().awaitTermination()
+    if args.table == "trending":
+        running = start_trending(normalize_events(messages), warehouse, interval=args.interval)
+    else:
+        running = start_ingest_health(messages, warehouse, args.interval)
+    running.awaitTermination()
 
 
 def merge(warehouse: Warehouse, args: Arguments) -> None:
-    """Insert the events of a batch of messages that the event table does not hold yet."""
+    """Insert the events of a batch that are not stored yet and, with --live, count them in."""
     batch = Table(warehouse.spark, args.messages, schemas.RAW_MESSAGES).verify()
-    merges.merge_new_events(warehouse, batch.read())
+    merges.merge_new_events(warehouse, batch.read(), _live_tables(args), message_name())
+
+
+def roll(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Move the feature tables on to a later run date, so that the oldest events stop counting."""
+    tables = FeatureTables(warehouse)
+    tables.move_to(args.run_date)
+    publish_ratings_view(warehouse, *tables.window(schemas.PRODUCT_POPULARITY))
+    return describe_core_tables(warehouse)
 
 
 def backfill(warehouse: Warehouse, args: Arguments) -> None:
@@ -98,6 +105,7 @@ def refresh(warehouse: Warehouse, args: Arguments) -> DataFrame:
         merges.merge_recent_activity(warehouse, warehouse.events(), args.run_date)
     else:
         job.core_tables()
+        publish_ratings_view(warehouse, args.run_date, args.days)
     if args.scope == "all":
         job.extra_tables()
     return describe_core_tables(warehouse)
@@ -138,8 +146,8 @@ def publish(warehouse: Warehouse, args: Arguments) -> None:
     serving.write_similar_products(
         warehouse,
         warehouse.products(),
-        warehouse.read(schemas.CO_VISITATION),
-        warehouse.read(schemas.PRODUCT_POPULARITY),
+        FeatureTables(warehouse).read(schemas.CO_VISITATION),
+        FeatureTables(warehouse).read(schemas.PRODUCT_POPULARITY),
         args.top_k,
     )
 
@@ -152,7 +160,7 @@ def suggest(warehouse: Warehouse, args: Arguments) -> DataFrame:
         _ids(warehouse.spark, "user_id", args.users),
         training.load_model(training.model_store(warehouse)),
         interactions_for_ml(events, args.run_date, args.days),
-        warehouse.read(schemas.PRODUCT_POPULARITY),
+        FeatureTables(warehouse).read(schemas.PRODUCT_POPULARITY),
     )
     if args.unblended:
         return recommend.recommend_with_fallback(*inputs, args.top_k).orderBy("user_id", "rank")
@@ -162,19 +170,31 @@ def suggest(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def similar(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """List the products most often visited after the given ones."""
     products = _ids(warehouse.spark, "product_id", args.products)
-    pairs = warehouse.read(schemas.CO_VISITATION).where(F.col("product_a").isin(args.products))
-    return similar_items(pairs, products, args.top_k).orderBy("product_id", "rank")
+    pairs = FeatureTables(warehouse).read(schemas.CO_VISITATION)
+    outgoing = pairs.where(F.col("product_a").isin(args.products))
+    return similar_items(outgoing, products, args.top_k).orderBy("product_id", "rank")
 
 
-def respond(warehouse: Warehouse, args: Arguments) -> None:
-    """Answer a table of recommend requests, and set the invalid ones aside."""
-    serving.write_responses(
-        warehouse,
-        Table(warehouse.spark, args.requests, schemas.RECOMMENDATION_REQUESTS).verify().read(),
-        training.load_model(training.model_store(warehouse)),
-        interactions_for_ml(warehouse.events(), args.run_date, args.days),
-        warehouse.read(schemas.PRODUCT_POPULARITY),
-    )
+def respond(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Answer a table of requests to any endpoint, log them, and set the invalid ones aside."""
+    requests = Table(warehouse.spark, args.requests, schemas.RECOMMENDATION_REQUESTS).verify()
+    model = training.load_model(training.model_store(warehouse))
+    return serving.respond(warehouse, requests.read(), model).read()
+
+
+def extend(warehouse: Warehouse, args: Arguments) -> None:
+    """Give the users and products that the published embeddings lack a vector, without retraining."""
+    training.add_content_vectors(warehouse, warehouse.products(), args.now)
+    training.add_folded_in_users(warehouse, warehouse.view(RATINGS_VIEW), args.now)
+
+
+def rank(warehouse: Warehouse, args: Arguments) -> None:
+    """Store two-stage lists for all listed users, from the published embeddings and the ranker."""
+    if args.learn:
+        depth = defaults.CANDIDATES_PER_RESULT * args.top_k
+        candidates = training.exported_model(warehouse).top_products(k=depth)
+        training.train_ranker(warehouse, warehouse, candidates, args.run_date)
+    serving.write_ranked_recommendations(warehouse, warehouse.users(), args.run_date, k=args.top_k)
 
 
 def daily(warehouse: Warehouse, args: Arguments) -> None:
@@ -198,6 +218,9 @@ def build_parser() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
     common, window, clock, source, trigger, lists, kept, data, model = (options() for _ in range(9))
+    dated, live = options(), options()
+    dated.add_argument("--run-date", type=date.fromisoformat, default=now.date())
+    live.add_argument("--live", action="store_true", help="also update the four feature tables")
     common.add_argument("--warehouse", required=True, help="folder that holds the tables")
     common.add_argument("--output", help="write the result to this new Parquet folder")
     window.add_argument("--run-date", type=date.fromisoformat, default=now.date())
@@ -225,13 +248,12 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(create).add_argument("--source", help="folder of Parquet tables to load")
-    ingesting = command(ingest, source, trigger)
-    ingesting.add_argument("--unique", action="store_true", help="fill unique_events instead")
+    ingesting = command(ingest, source, trigger, live)
+    ingesting.add_argument("--unique", action="store_true", help="store each event id only once")
     ingesting.add_argument("--forget-after", help="like --unique, keeping ids for, say, '7 days'")
-    command(stream, source, trigger, window).add_argument(
-        "table", choices=["activity", "popularity", "co-visitation", "trending", "health"]
-    )
-    command(merge).add_argument("--messages", required=True, help="Parquet table of messages")
+    command(stream, source, trigger).add_argument("table", choices=["trending", "health"])
+    command(merge, live).add_argument("--messages", required=True, help="Parquet table of messages")
+    command(roll, dated)
     command(backfill)
     command(compact)
     command(check, clock).add_argument("--dimensions", action="store_true")
@@ -253,10 +275,10 @@ def build_parser() -> argparse.ArgumentParser:
     suggesting.add_argument("--alpha", type=float, default=defaults.ALPHA, help="model's weight")
     suggesting.add_argument("--unblended", action="store_true", help="rank by the model alone")
     command(similar, lists).add_argument("products", nargs="+", metavar="PRODUCT")
-    command(respond, window).add_argument("--requests", required=True, help="Parquet table")
-    command(daily, source, kept).add_argument(
-        "--run-date", type=date.fromisoformat, default=now.date()
-    )
+    command(respond).add_argument("--requests", required=True, help="Parquet table")
+    command(extend, clock)
+    command(rank, dated, lists).add_argument("--learn", action="store_true", help="refit the ranker")
+    command(daily, source, kept, dated)
     command(query, clock).add_argument(
         "name", choices=list(find_queries()), metavar="NAME", help="one of %(choices)s"
     )
@@ -283,6 +305,10 @@ def _message_stream(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return parquet_stream(warehouse.spark, args.messages)
 
 
+def _live_tables(args: Arguments) -> Sequence[schemas.TableSpec]:
+    return CORE_TABLES if args.live else ()
+
+
 def _ratings(warehouse: Warehouse, args: Arguments) -> DataFrame:
     select = purchase_interactions if args.purchases_only else interactions_for_ml
     return select(warehouse.events(), args.run_date, args.days)

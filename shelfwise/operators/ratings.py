@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.defaults import WINDOW_DAYS
 from shelfwise.functions.events import PURCHASE, is_type, rating
@@ -39,10 +40,15 @@ def holdout_split(
 
     All ratings of a pair thus fall on the same side, in every run and on every cluster.
     """
-    digest = "md5(concat(user_id, '|', product_id))"
-    return ratings.selectExpr(
-        "*", f"cast(cast(conv(left({digest}, 8), 16, 10) AS bigint) % {buckets} AS int) AS bucket"
-    ).selectExpr("*", f"if(bucket < {held_out}, 'holdout', 'train') AS split")
+    bucket = hash_bucket("concat(user_id, '|', product_id)", buckets)
+    return ratings.withColumn("bucket", bucket).selectExpr(
+        "*", f"if(bucket < {held_out}, 'holdout', 'train') AS split"
+    )
+
+
+def hash_bucket(text: str, buckets: int = SPLIT_BUCKETS) -> Column:
+    """The first 32 bits of a text's MD5 digest, modulo ``buckets``."""
+    return F.expr(f"int(bigint(conv(left(md5({text}), 8), 16, 10)) % {buckets})")
 
 
 def train_and_holdout(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:

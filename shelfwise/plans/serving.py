@@ -4,16 +4,26 @@ A clustered write reads its input twice, once to find the key ranges. Lists are
 so they are checkpointed first.
 """
 
+from datetime import date
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfwise.defaults import ALPHA, TOP_K
+from shelfwise.defaults import ALPHA, CANDIDATES_PER_RESULT, TOP_K, TRENDING_DAYS
 from shelfwise.operators import requests as calls
+from shelfwise.operators import reranking
 from shelfwise.operators.factor_model import FactorModel
-from shelfwise.operators.recommend import recommend_blended
+from shelfwise.operators.popularity import most_popular, product_popularity
+from shelfwise.operators.ranking import as_array
+from shelfwise.operators.recommend import recommend_blended, warm_and_cold
 from shelfwise.operators.similar import similar_items_with_fallback
+from shelfwise.plans.feature_tables import FeatureTables
+from shelfwise.plans.refresh import RATINGS_VIEW
+from shelfwise.plans.training import exported_model, load_ranker
 from shelfwise.sources import schemas
-from shelfwise.sources.scratch import materialize
-from shelfwise.sources.tables import Table
+from shelfwise.sources.scratch import materialize, store
+from shelfwise.sources.tables import Table, replace_together
 from shelfwise.sources.warehouse import Warehouse
 
 
@@ -63,3 +73,62 @@ def write_responses(
     warehouse.table(schemas.REJECTED_REQUESTS).replace(calls.invalid_requests(requests))
     answers = calls.answer_recommend_requests(requests, model, ratings, popularity)
     return warehouse.table(schemas.RESPONSES).replace(answers)
+
+
+def respond(warehouse: Warehouse, requests: DataFrame, model: FactorModel) -> Table:
+    """Answer all four endpoints from the stored feature tables and ratings view, into ``responses``.
+
+    Invalid requests go to ``rejected_requests``, and ``request_log`` gains a row for every request
+    with the branch that answered it.
+    """
+    tables = FeatureTables(warehouse)
+    run_date, _ = tables.window(schemas.PRODUCT_POPULARITY)
+    popularity = store(tables.read(schemas.PRODUCT_POPULARITY))
+    recent = product_popularity(warehouse.events(), warehouse.products(), run_date, TRENDING_DAYS)
+    personal = calls.answer_recommend_requests(
+        requests, model, warehouse.view(RATINGS_VIEW), popularity
+    ).selectExpr("*", f"'{calls.RECOMMEND}' AS endpoint", "blended_score AS score")
+    browsed = calls.answer_browse_requests(
+        requests, tables.read(schemas.CO_VISITATION), popularity, recent
+    )
+    answers = personal.unionByName(browsed, allowMissingColumns=True)
+    responses, rejected = map(warehouse.table, (schemas.ALL_RESPONSES, schemas.REJECTED_REQUESTS))
+    replace_together(
+        {responses: answers.select(*responses.spec.columns), rejected: calls.invalid_requests(requests)}
+    )
+
+    served = responses.read().groupBy("request_id").agg(F.max("source").alias("source"), F.count("*").alias("results"))
+    log = warehouse.table(schemas.REQUEST_LOG).ensure()
+    entries = (
+        requests.join(served, "request_id", "left")
+        .join(rejected.read().select("request_id", "reason"), "request_id", "left")
+        .withColumn("branch", F.expr("if(reason IS NULL, coalesce(source, endpoint), 'rejected')"))
+        .fillna(0, ["results"])
+    )
+    log.append_once(entries.select(*log.spec.columns), uuid4().hex)
+    return responses
+
+
+def write_ranked_recommendations(
+    warehouse: Warehouse, users: DataFrame, run_date: date, source: Warehouse | None = None, k: int = TOP_K
+) -> Table:
+    """Replace ``ranked_recommendations`` by two-stage lists, from the stored vectors and ranker.
+
+    Warm ``users`` get the ranker's best ``k`` of the model's candidates, and the others the most
+    popular products. Events and dimensions come from ``source``, by default the same warehouse.
+    """
+    source, model = source or warehouse, exported_model(warehouse)
+    warm, cold = warm_and_cold(users, warehouse.view(RATINGS_VIEW), model)
+    popular = most_popular(FeatureTables(warehouse).read(schemas.PRODUCT_POPULARITY), k)
+    lists = cold.select("user_id", F.inline(as_array(popular))).selectExpr(
+        "user_id", "rank", "'popular' AS source", "product_id", "double(NULL) AS predicted_rating", "double(NULL) AS score"
+    )
+    candidates = store(model.top_products(warm, CANDIDATES_PER_RESULT * k))
+    if not candidates.isEmpty():
+        described = reranking.with_features(
+            candidates, source.events(), source.users(), source.products(), run_date
+        )
+        folded_in = warehouse.read(schemas.FOLDED_IN_USERS).withColumn("source", F.lit("folded_in"))
+        ranked = reranking.rerank(load_ranker(warehouse), described, k)
+        lists = lists.unionByName(ranked.join(folded_in, "user_id", "left").fillna("model", ["source"]))
+    return warehouse.table(schemas.RANKED_RECOMMENDATIONS).replace(store(lists))

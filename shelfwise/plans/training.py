@@ -4,23 +4,28 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfwise.defaults import TOP_K
+from shelfwise.defaults import FACTORS, TOP_K
 from shelfwise.functions.times import as_utc
 from shelfwise.operators import evaluation, reranking
-from shelfwise.operators.dimensions import distinct_ids
+from shelfwise.operators.content_vectors import fit_content_model, with_content_vectors
+from shelfwise.operators.dimensions import current_products, distinct_ids
 from shelfwise.operators.factor_model import FactorModel
 from shelfwise.operators.factorization import DEFAULT_SETTINGS, TrainingSet, TrainingSettings
-from shelfwise.operators.ratings import train_and_holdout
+from shelfwise.operators.fold_in import fold_in_users
+from shelfwise.operators.ratings import HOLDOUT_BUCKETS, hash_bucket, train_and_holdout
 from shelfwise.operators.windows import known_by
-from shelfwise.plans.concurrency import run_together
 from shelfwise.sources import schemas
-from shelfwise.sources.models import ModelStore
+from shelfwise.sources.concurrency import run_together
+from shelfwise.sources.files import FileSystem
+from shelfwise.sources.models import ModelStore, NoSuchVersionError
 from shelfwise.sources.scratch import materialize
+from shelfwise.sources.tables import append_together, replace_together
 from shelfwise.sources.warehouse import Warehouse
 
 MODEL_NAME = "recommender"
@@ -52,9 +57,14 @@ def load_model(store: ModelStore) -> FactorModel:
 
 def exported_model(warehouse: Warehouse) -> FactorModel:
     """The model held by the ``user_embeddings`` and ``product_embeddings`` tables."""
-    return FactorModel(
-        warehouse.read(schemas.USER_EMBEDDINGS), warehouse.read(schemas.PRODUCT_EMBEDDINGS)
-    )
+    products = warehouse.table(schemas.PRODUCT_EMBEDDINGS)
+    while True:
+        export = products.note()
+        users = warehouse.read(schemas.USER_EMBEDDINGS)
+        model = FactorModel(users, products.read(), export.get("factors", FACTORS))
+        # An export between the two reads would pair the vectors of different models.
+        if products.note() == export:
+            return model
 
 
 def train(
@@ -135,13 +145,46 @@ def tune(
 
 
 def export_embeddings(warehouse: Warehouse, model: FactorModel, now: datetime) -> None:
-    """Replace both embedding tables with one model's vectors, even if it has none."""
-    stamp = F.lit(as_utc(now)).alias("updated_at")
-    for spec, vectors in (
-        (schemas.PRODUCT_EMBEDDINGS, model.products.select("product_id", "embedding", stamp)),
-        (schemas.USER_EMBEDDINGS, model.users.select("user_id", "embedding", stamp)),
-    ):
-        warehouse.table(spec).replace(vectors)
+    """Replace both embedding tables at one moment with one model's vectors, even if it has none."""
+    users = _stamped(model.users, "user_id", now)
+    contents = {
+        warehouse.table(schemas.PRODUCT_EMBEDDINGS): _stamped(model.products, "product_id", now),
+        warehouse.table(schemas.USER_EMBEDDINGS): users,
+        warehouse.table(schemas.FOLDED_IN_USERS): users.select("user_id").limit(0),
+    }
+    replace_together(contents, {"factors": model.size, "export": uuid4().hex})
+
+
+def add_folded_in_users(warehouse: Warehouse, ratings: DataFrame, now: datetime) -> None:
+    """Give the rated users whom ``user_embeddings`` lacks a vector there, and list them."""
+    embeddings = warehouse.table(schemas.USER_EMBEDDINGS).open_for_changes()
+    listed = warehouse.table(schemas.FOLDED_IN_USERS).ensure()
+    new = materialize(_stamped(fold_in_users(exported_model(warehouse), ratings), "user_id", now))
+    append_together({embeddings: new, listed: new.select("user_id")}, uuid4().hex)
+
+
+def add_content_vectors(warehouse: Warehouse, products: DataFrame, now: datetime) -> DataFrame:
+    """Learn vectors from content, and give the products that ``product_embeddings`` lacks theirs.
+
+    Returns the predictions for those, with the ``split`` "new", and for a "holdout" of products
+    whose true vectors were kept out of the training. The model is stored as ``content_weights``.
+    """
+    model = exported_model(warehouse)
+    split = F.when(F.col("embedding").isNull(), "new").when(
+        hash_bucket("product_id") < HOLDOUT_BUCKETS, "holdout"
+    )
+    catalogue = materialize(
+        current_products(products)
+        .join(model.products.select("product_id", "embedding"), "product_id", "left")
+        .withColumn("split", split)
+    )
+    weights = fit_content_model(catalogue.where("split IS NULL"), model.size)
+    stored = warehouse.table(schemas.CONTENT_WEIGHTS).replace(weights).read()
+    unseen = with_content_vectors(catalogue.where("split IS NOT NULL"), stored, model.size)
+    predicted = materialize(unseen.select("product_id", "split", "embedding"))
+    new = _stamped(predicted.where("split = 'new'"), "product_id", now)
+    warehouse.table(schemas.PRODUCT_EMBEDDINGS).append_once(new, uuid4().hex)
+    return predicted
 
 
 def train_ranker(
@@ -156,10 +199,27 @@ def train_ranker(
         candidates, events, source.users(), source.products(), as_of
     )
     ranker = reranking.fit_ranker(reranking.with_engagement(described, events, as_of))
-    ranker.write().overwrite().save(f"{target.model_path(RANKER_NAME)}/{cutoff}")
+    folder, name = target.model_path(RANKER_NAME), f"{cutoff}-{uuid4().hex}"
+    ranker.save(f"{folder}/{name}")
+    FileSystem(target.spark, folder).add_entry(f"{folder}/releases", name)
     return ranker
 
 
+def load_ranker(warehouse: Warehouse) -> PipelineModel:
+    """The ranker that was last stored in full."""
+    folder = warehouse.model_path(RANKER_NAME)
+    name = FileSystem(warehouse.spark, folder).last_entry(f"{folder}/releases")
+    if name is None:
+        raise NoSuchVersionError(f"no ranker has been stored at {folder}")
+    return PipelineModel.load(f"{folder}/{name}")
+
+
+def _stamped(vectors: DataFrame, key: str, now: datetime) -> DataFrame:
+    """Vectors as rows of an embedding table. Those that come from one keep their time."""
+    stamp = F.col("updated_at") if "updated_at" in vectors.columns else F.lit(as_utc(now))
+    return vectors.select(key, "embedding", stamp.alias("updated_at"))
+
+
 def _fit(ratings: DataFrame, settings: TrainingSettings) -> FactorModel:
     """A model that is only measured and never goes into service."""
     factors = materialize(TrainingSet(ratings).fit(settings))

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import join_null_safe
-from shelfwise.operators.co_visitation import PAIR, co_visitation, frequent_pairs
-from shelfwise.operators.messages import accepted_events, parse_messages
+from shelfwise.operators.co_visitation import PAIR
+from shelfwise.operators.messages import accepted_events, message_name, parse_messages
 from shelfwise.plans import merges
-from shelfwise.plans.refresh import FeatureRefresh
+from shelfwise.plans.feature_tables import CORE_TABLES, FeatureTables
+from shelfwise.plans.loading import copy_of_history
+from shelfwise.plans.refresh import FeatureRefresh, publish_ratings_view
+from shelfwise.plans.serving import respond
+from shelfwise.plans.training import exported_model
 from shelfwise.queries import RUN_DATE
 from shelfwise.sources import schemas
 from shelfwise.sources.scratch import materialize
@@ -73,16 +77,23 @@ def merge_recent_interactions(
 def merge_co_visitation(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Count the stored events' pairs, add those that the messages form, and show both counts."""
     shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    table = target.table(schemas.PAIR_COUNTS).create(
-        co_visitation(shop.events(), run_date, min_count=1)
-    )
+    tables = FeatureTables(target, [schemas.CO_VISITATION], shop)
+    tables.rebuild(shop.events(), run_date, for_batches=True)
+    previous = target.read(schemas.CO_VISITATION).union(target.read(schemas.RARE_PAIRS))
     used = ["session_id", "event_ts", "event_id", "product_id", "event_date"]
-    new_events = materialize(_new_events(shop).select(*used))
-    staged = merges.merge_co_visitation(target, shop.events(), new_events, run_date, "backlog")
-    added = staged.withColumnRenamed("co_occurrences", "added")
-    return join_null_safe(frequent_pairs(table.read()), added, PAIR, "left").selectExpr(
-        *PAIR, "co_occurrences", "co_occurrences - coalesce(added, 0) AS previous_count"
-    )
+    tables.take_in(materialize(_new_events(shop).select(*used)), "backlog")
+    merged = tables.read(schemas.CO_VISITATION)
+    return join_null_safe(merged, previous.toDF(*PAIR, "previous_count"), PAIR, "left").fillna(0)
+
+
+def merge_and_serve(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Refresh, merge the messages into events and features, and answer every request from those."""
+    shop = Warehouse(spark, data_dir)
+    target = copy_of_history(shop)
+    FeatureTables(target).rebuild(target.events(), run_date, for_batches=True)
+    publish_ratings_view(target, run_date)
+    merges.merge_new_events(target, shop.messages(), CORE_TABLES, message_name())
+    return respond(target, shop.requests(), exported_model(shop)).read()
 
 
 def _new_events(shop: Warehouse) -> DataFrame:

@@ -9,15 +9,18 @@ from shelfwise.queries.features_sql import (
     interactions_of,
 )
 from shelfwise.queries.loading_sql import ACCEPTED_MESSAGES
+from shelfwise.queries.serving_sql import BROWSE_RESPONSES, RECOMMENDATION_RESPONSES
 
 WINDOW_WITH_MESSAGES = f"""
     SELECT * FROM (FROM fact_events UNION ALL BY NAME ({ACCEPTED_MESSAGES})) WHERE {IN_WINDOW}"""
 
+_INSERTED = f"""
+    SELECT * FROM (SELECT DISTINCT * FROM ({ACCEPTED_MESSAGES}))
+    ANTI JOIN fact_events USING (event_id)
+    QUALIFY event_id IS NULL OR message_id = min(message_id) OVER (PARTITION BY event_id)"""
+
 MERGE_NEW_EVENTS = f"""
-    WITH inserted AS (
-        SELECT * FROM (SELECT DISTINCT * FROM ({ACCEPTED_MESSAGES}))
-        ANTI JOIN fact_events USING (event_id)
-        QUALIFY event_id IS NULL OR message_id = min(message_id) OVER (PARTITION BY event_id))
+    WITH inserted AS ({_INSERTED})
     SELECT event_date, count(*) - count(message_id) AS rows_before,
            count(message_id) AS rows_inserted, count(*) AS rows_after,
            coalesce(sum(quantity) FILTER (message_id IS NOT NULL), 0)::BIGINT AS inserted_quantity
@@ -50,3 +53,13 @@ MERGE_CO_VISITATION = f"""
     LEFT JOIN ({co_visitation_of(ROLLING_WINDOW, min_count=1)}) stored
         ON fresh.product_a IS NOT DISTINCT FROM stored.product_a
         AND fresh.product_b IS NOT DISTINCT FROM stored.product_b"""
+
+MERGE_AND_SERVE = f"""
+    WITH merged_events AS MATERIALIZED (
+        FROM fact_events UNION ALL BY NAME
+        SELECT * REPLACE (coalesce(event_id, 'msg-' || message_id) AS event_id) FROM ({_INSERTED}))
+    SELECT request_id, rank, 'recommend' AS endpoint, product_id, blended_score AS score, source,
+           category, pop_score, blended_score
+    FROM ({RECOMMENDATION_RESPONSES.replace("fact_events", "merged_events")})
+    UNION ALL BY NAME
+    FROM ({BROWSE_RESPONSES.replace("fact_events", "merged_events")})"""

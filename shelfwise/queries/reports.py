@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import baskets, behaviour, estimates, orders
+from shelfwise.operators import attribution, baskets, behaviour, estimates, orders
 from shelfwise.operators.messages import parse_messages
 from shelfwise.operators.windows import window_start
 from shelfwise.queries import NOW, RUN_DATE
@@ -21,6 +21,13 @@ def abandoned_carts(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return behaviour.abandoned_carts(Warehouse(spark, data_dir).events(), now)
 
 
+def purchase_attribution(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Recent purchases and revenue per channel, by first touch, last touch and equal shares."""
+    return attribution.purchase_attribution(Warehouse(spark, data_dir).events(), run_date)
+
+
 def traffic_by_channel(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Recent traffic by source, device and referrer, with subtotals."""
     return behaviour.traffic_by_channel(Warehouse(spark, data_dir).events(), run_date)

@@ -84,3 +84,26 @@ BOUGHT_TOGETHER = """
            count(*) / a.holding / (b.holding / (SELECT count(DISTINCT order_id) FROM lines)) AS lift
     FROM lines a JOIN lines b USING (order_id) WHERE a.product_id <> b.product_id
     GROUP BY a.product_id, b.product_id, a.holding, b.holding HAVING count(*) >= 2"""
+
+PURCHASE_ATTRIBUTION = f"""
+    WITH bought AS MATERIALIZED (
+        SELECT row_number() OVER () AS purchase, user_id, event_ts, currency,
+               coalesce(price * quantity, 0) AS worth
+        FROM ({ROLLING_WINDOW}) WHERE event_type = 'purchase'),
+    visits AS (
+        SELECT user_id, session_id, source, min(epoch_us(event_ts)) AS began FROM fact_events
+        WHERE session_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL),
+    touches AS (
+        SELECT began IS NOT NULL AS attributed, source, currency, worth,
+               row_number() OVER (own ORDER BY began, source NULLS FIRST) = 1 AS is_first,
+               row_number() OVER (own ORDER BY began DESC, source NULLS FIRST) = 1 AS is_last,
+               1 / count(*) OVER own AS share
+        FROM bought LEFT JOIN visits ON bought.user_id = visits.user_id
+            AND epoch_us(event_ts) - began BETWEEN 0 AND 720 * 3600000000
+        WINDOW own AS (PARTITION BY purchase))
+    SELECT attributed, source, currency,
+           count(*) FILTER (is_first) AS first_purchases,
+           count(*) FILTER (is_last) AS last_purchases, sum(share) AS linear_purchases,
+           sum(if(is_first, worth, 0)) AS first_revenue, sum(if(is_last, worth, 0)) AS last_revenue,
+           sum(worth::DOUBLE * share) AS linear_revenue
+    FROM touches GROUP BY ALL"""

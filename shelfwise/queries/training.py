@@ -11,6 +11,8 @@ from shelfwise.operators.fold_in import fold_in_users
 from shelfwise.operators.ratings import interactions_for_ml, train_and_holdout
 from shelfwise.operators.windows import known_by
 from shelfwise.plans import training
+from shelfwise.plans.refresh import FeatureRefresh, publish_ratings_view
+from shelfwise.plans.serving import write_ranked_recommendations
 from shelfwise.queries import NOW, RUN_DATE
 from shelfwise.queries.features import current_ratings
 from shelfwise.queries.serving import callers
@@ -118,5 +120,25 @@ def rerank_candidates(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return reranking.with_engagement(ranked, shop.events(), cutoff)
 
 
+def serve_two_stage(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Store folded-in vectors and last week's ranker, then serve every caller from what is stored."""
+    shop, target, run_date = Warehouse(spark, data_dir), Warehouse.scratch(spark), now.date()
+    model = training.exported_model(shop)
+    training.export_embeddings(target, model, now)
+    training.add_folded_in_users(target, publish_ratings_view(target, run_date, source=shop), now)
+    FeatureRefresh(shop, target, run_date).product_popularity()
+    candidates = materialize(model.top_products(k=CANDIDATES_PER_RESULT * TOP_K))
+    if not candidates.isEmpty():
+        training.train_ranker(shop, target, candidates, run_date - reranking.HORIZON)
+    return write_ranked_recommendations(target, callers(shop), run_date, shop).read()
+
+
+def content_product_vectors(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Vectors learned from content, for products that the model lacks and for a holdout."""
+    shop, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    training.export_embeddings(target, training.exported_model(shop), now)
+    return training.add_content_vectors(target, shop.products(), now)
+
+
 def _ratings_known_on(shop: Warehouse, day: date) -> DataFrame:
     return interactions_for_ml(known_by(shop.events(), day), day)

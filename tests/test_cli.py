@@ -5,7 +5,7 @@ import pytest
 
 from shelfwise import cli
 from shelfwise.sources import schemas
-from tests.helpers import arrow_table, message_records, rows
+from tests.helpers import arrow_table, at, message_records, rows
 
 
 @pytest.mark.parametrize("arguments", [["--warehouse", "shop"], ["--messages", "inbox"]])
@@ -21,11 +21,16 @@ def test_a_missing_table_is_reported_in_one_line(warehouse, capsys):
     assert capsys.readouterr().err.startswith("shelfwise: table fact_events does not exist")
 
 
-def test_a_shop_is_run_from_its_first_message_to_its_recommendations(warehouse, tmp_path, capsys):
-    def run(line: str) -> str:
+@pytest.fixture
+def run(warehouse, capsys):
+    def run_command(line: str) -> str:
         cli.main([*line.split(), "--warehouse", warehouse.root])
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_a_shop_is_run_from_its_first_message_to_its_recommendations(warehouse, tmp_path, run):
     visits = [
         {
             "user_id": user,
@@ -61,3 +66,44 @@ def test_a_shop_is_run_from_its_first_message_to_its_recommendations(warehouse,
         ("jam", "popular"),
         ("tea", "co_visitation"),
     ]
+
+
+def test_streamed_and_merged_events_reach_serving_and_expire_again(warehouse, tmp_path, run):
+    def written(name, spec, records):
+        pq.write_table(arrow_table(spec, records), tmp_path / name)
+        return tmp_path / name
+
+    def views(user: str, day: int, *products: str):
+        visit = {"user_id": user, "session_id": user, "event_type": "view"}
+        payloads = (
+            json.dumps({**visit, "product_id": item, "event_ts": f"2026-03-{day}T10:0{minute}:00Z"})
+            for minute, item in enumerate(products)
+        )
+        return written(user, schemas.RAW_MESSAGES, message_records(payloads, first_id=10 * day))
+
+    run("create")
+    listing = arrow_table(schemas.DIM_PRODUCTS, [{"product_id": "pie", "category": "baked"}])
+    warehouse.table(schemas.DIM_PRODUCTS).append(warehouse.spark.createDataFrame(listing))
+    run("refresh --run-date 2026-03-31")
+    run(f"ingest --live --unique --messages {views('ann', 10, 'tea', 'jam', 'jam')}")
+    run("train --run-date 2026-03-31 --factors 2 --iterations 2")
+    assert "|tea       |1   |jam            |2" in run("similar tea")
+
+    run(f"merge --live --messages {views('bob', 30, 'tea', 'pie', 'pie', 'pie')}")
+    assert "|tea       |1   |pie            |3" in run("similar tea")
+    assert "|stranger|1   |false  |pie" in run("suggest stranger --run-date 2026-03-31")
+
+    endpoints = ["recommend", "similar", "trending", "top_category", "checkout"]
+    calls = [
+        (number, at("2026-03-31"), endpoint, "bob", "tea", "baked", 1, None, None)
+        for number, endpoint in enumerate(endpoints)
+    ]
+    run(f"respond --requests {written('calls', schemas.RECOMMENDATION_REQUESTS, calls)}")
+    answers = rows(warehouse.read(schemas.ALL_RESPONSES), "request_id", "product_id")
+    assert answers == [(number, "pie") for number in range(4)]
+    log = rows(warehouse.read(schemas.REQUEST_LOG), "request_id", "branch")
+    assert log == list(enumerate(["popular", *endpoints[1:4], "rejected"]))
+
+    run("roll --run-date 2026-04-10")
+    assert "jam" not in run("similar tea")
+    assert rows(warehouse.read(schemas.USER_DAILY_ACTIVITY), "user_id") == [("bob",)]

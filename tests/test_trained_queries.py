@@ -2,8 +2,10 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.queries import evaluation, evaluation_sql, serving_sql, streams, training
@@ -177,3 +179,36 @@ def test_the_daily_run_serves_every_caller_from_history_and_messages(spark, shop
             assert blended == pytest.approx(0.7 * predicted + 0.3 * pop_score)
         else:
             assert (product, blended) == popular[rank - 1]
+
+
+def test_two_stage_serving_uses_each_users_own_source_and_keeps_what_is_engaged(
+    spark, shop_dir, shop_db, ratings
+):
+    served = rows(training.serve_two_stage(spark, shop_dir))
+    known = {user for (user,) in shop_db.sql("SELECT user_id FROM user_embeddings").fetchall()}
+    products = {name for (name,) in shop_db.sql("SELECT product_id FROM product_embeddings").fetchall()}
+    rated = products_by_user(ratings)
+    for user, _, source, _, predicted, score in served:
+        usable = rated.get(user) if user in known else rated.get(user, set()) & products
+        assert source == ("popular" if not usable else "model" if user in known else "folded_in")
+        assert (predicted is None) == (score is None) == (source == "popular")
+    assert set(Counter(row[0] for row in served).values()) == {10}
+
+    lists = serving_sql.model_lists("SELECT user_id FROM user_embeddings", 30)
+    recent = "FROM fact_events WHERE event_date BETWEEN '2026-03-25' AND '2026-03-31'"
+    engaged = shop_db.sql(
+        f"SELECT user_id, product_id FROM ({lists}) SEMI JOIN ({recent}) USING (user_id, product_id)"
+    )
+    shown = products_by_user((row[0], row[3]) for row in served)
+    assert np.mean([item in shown[user] for user, item in engaged.fetchall() if user in shown]) > 0.75
+
+
+def test_content_predicts_held_out_vectors_better_than_their_mean(spark, shop_dir):
+    larger_shop = str(Path(shop_dir).with_name("sf0.1"))
+    stored = pq.read_table(f"{larger_shop}/product_embeddings.parquet")
+    truth = dict(rows(stored, "product_id", "embedding"))
+    found = rows(training.content_product_vectors(spark, larger_shop))
+    assert all((split == "holdout") == (name in truth) for name, split, _ in found)
+
+    actual, predicted = map(np.array, zip(*((truth[n], v) for n, _, v in found if n in truth)))
+    assert ((actual - predicted) ** 2).sum() < 0.5 * ((actual - actual.mean(axis=0)) ** 2).sum()
