@@ -11,7 +11,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tokens import WHITE_SPACE, byte_classes, hash_runs, sorted_distinct, split_tokens
+from shelfwise.llm.tokens import (
+    WHITE_SPACE,
+    byte_classes,
+    hash_runs,
+    scramble,
+    sorted_distinct,
+    split_tokens,
+)
 from shelfwise.llm.workers import map_batches, map_to_rows, slices, tuples, utf8
 
 # The shingles of this much text, about a million, are counted together.
@@ -20,6 +27,8 @@ BUCKET_TEXT_BYTES = 8 << 20
 _BATCH_BYTES = 4 << 20
 _WORDS = byte_classes(WHITE_SPACE)
 _PARCEL = "bucket long, keys binary, holders binary, runs binary, repeated binary, sets binary"
+_FINDING = "bucket long, holders binary, shared binary, sets binary"
+_PROFILE = "doc_id long, size long, digest binary, shared long"
 _SET = np.dtype([("doc_id", "<i8"), ("size", "<i8"), ("shared", "<i8"), ("digest", "V16")])
 
 
@@ -54,26 +63,19 @@ def profile_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     ``shared`` is never less than the number of the set's shingles that occur in another document.
     Shingles travel as 32 bits each, in one parcel per batch and hash bucket. One that repeats
     within a batch is settled there and sent only once, so a common phrase makes no bucket hot.
+    The counts then travel back the same way, in buckets of ids.
     """
     texts = _texts(documents)
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(text_bytes / BUCKET_TEXT_BYTES), partitions)
     parcels = map_to_rows(texts, partial(_parcels, shingle_words, buckets), _PARCEL)
-    findings = map_batches(
-        parcels.repartition("bucket").sortWithinPartitions("bucket"),
-        _findings,
-        "doc_id long, size long, shared long, digest binary",
-    )
-    # Two aggregates, because the first, which meets far more rows, can then be a hash aggregate.
-    largest = F.max(F.struct("size", "digest"))
-    return (
-        findings.groupBy("doc_id", "size", "digest")
-        .agg(F.sum("shared").alias("shared"))
-        .groupBy("doc_id")
-        .agg(largest["size"], largest["digest"], F.sum("shared"))
-        .toDF("doc_id", "size", "digest", "shared")
-    )
+    findings = map_to_rows(_in_buckets(parcels), partial(_findings, buckets), _FINDING)
+    return map_batches(_in_buckets(findings), _profiles, _PROFILE)
+
+
+def _in_buckets(parcels: DataFrame) -> DataFrame:
+    return parcels.repartition("bucket").sortWithinPartitions("bucket")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -105,7 +107,9 @@ def _shingle_partition(
         )
 
 
-def _parcels(shingle_words: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _parcels(
+    shingle_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
     """Per bucket: the keys seen once, with runs of their holders, and the keys seen repeatedly.
 
     What is already known of the batch's sets rides along to one bucket, to save a second scan.
@@ -123,37 +127,55 @@ def _parcels(shingle_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
         yield xxhash.xxh64_intdigest(doc_ids) % buckets, b"", b"", b"", b"", known.tobytes()
 
         repeated = sorted_distinct(keys[is_repeated])
-        for bucket, rows in _runs(repeated >> 32):
+        for bucket, rows in _rows_by_bucket(repeated >> 32):
             yield bucket, b"", b"", b"", repeated[rows].astype("<u4").tobytes(), b""
 
         keys, holders = keys[~is_repeated], holders[~is_repeated]
-        order = np.argsort((keys >> 32).astype(np.min_scalar_type(buckets)), kind="stable")
-        keys, holders = keys[order], holders[order]
-        for bucket, rows in _runs(keys >> 32):
+        for bucket, rows in _rows_by_bucket(keys >> 32):
             owners, runs = np.unique(holders[rows], return_counts=True)
             packed = keys[rows].astype("<u4"), doc_ids[owners].astype("<i8"), runs.astype("<u4")
             yield bucket, *(part.tobytes() for part in packed), b"", b""
 
 
-def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket: the sets that rode along, and each holder's number of keys that others have."""
-    for _, parcels in groupby(tuples(batches), key=lambda parcel: parcel[0]):
-        _, *columns = zip(*parcels, strict=True)
-        keys, holders, runs, repeated, known = (
-            np.frombuffer(b"".join(parts), kind)
-            for parts, kind in zip(columns, ("<u4", "<i8", "<u4", "<u4", _SET), strict=True)
-        )
+def _findings(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Per bucket of ids: each holder's number of shared keys, and the sets that rode along."""
+    contents = _unpacked(batches, "<u4", "<i8", "<u4", "<u4", _SET)
+    for keys, holders, runs, repeated, known in contents:
         is_shared = _occurs_again(np.concatenate([keys, sorted_distinct(repeated)]))[: len(keys)]
         doc_ids, shared = np.unique(np.repeat(holders, runs)[is_shared], return_counts=True)
-        unknown = pa.nulls(len(doc_ids), pa.binary())
-        yield pa.record_batch(
-            {
-                "doc_id": np.concatenate([known["doc_id"], doc_ids]),
-                "size": np.concatenate([known["size"], np.zeros_like(shared)]),
-                "shared": np.concatenate([known["shared"], shared]),
-                "digest": pa.concat_arrays([pa.array(known["digest"].tolist(), pa.binary()), unknown]),
-            }
-        )
+        for bucket, rows in _rows_by_bucket(scramble(doc_ids.view(np.uint64)) % buckets):
+            yield bucket, doc_ids[rows].tobytes(), shared[rows].astype("<u4").tobytes(), b""
+        known = _largest_of_each_id(known)
+        for bucket, rows in _rows_by_bucket(scramble(known["doc_id"].view(np.uint64)) % buckets):
+            yield bucket, b"", b"", known[rows].tobytes()
+
+
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for holders, shared, known in _unpacked(batches, "<i8", "<u4", _SET):
+        sets = _largest_of_each_id(known)
+        np.add.at(sets["shared"], np.searchsorted(sets["doc_id"], holders), shared.astype(np.int64))
+        columns = sets["doc_id"], sets["size"], sets["digest"].tolist(), sets["shared"]
+        yield pa.record_batch(list(columns), names=["doc_id", "size", "digest", "shared"])
+
+
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], *types: np.dtype | str
+) -> Iterator[list[np.ndarray]]:
+    """For each bucket, the joined content of each column of its parcels."""
+    for _, parcels in groupby(tuples(batches), key=lambda parcel: parcel[0]):
+        _, *columns = zip(*parcels, strict=True)
+        yield [
+            np.frombuffer(b"".join(parts), kind) for parts, kind in zip(columns, types, strict=True)
+        ]
+
+
+def _largest_of_each_id(sets: np.ndarray) -> np.ndarray:
+    """In order of id, its largest set, with what all its sets are known to share."""
+    sets = np.sort(sets, order=["doc_id", "size", "digest"])
+    _, starts, counts = np.unique(sets["doc_id"], return_index=True, return_counts=True)
+    largest = sets[starts + counts - 1]
+    largest["shared"] = np.add.reduceat(sets["shared"], starts)
+    return largest
 
 
 def _occurs_again(values: np.ndarray) -> np.ndarray:
@@ -164,7 +186,9 @@ def _occurs_again(values: np.ndarray) -> np.ndarray:
     return again
 
 
-def _runs(ascending: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each value of a sorted array of whole numbers from 0, with the rows that have it."""
-    starts = np.flatnonzero(np.diff(ascending, prepend=-1)).tolist()
-    return zip(ascending[starts].tolist(), map(slice, starts, [*starts[1:], len(ascending)]))
+def _rows_by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket number that occurs, with its rows in their order."""
+    # Narrow numbers are sorted by radix, in linear time.
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(np.diff(buckets[order].astype(np.int64), prepend=-1))
+    return zip(buckets[order[starts]].tolist(), np.split(order, starts)[1:], strict=True)
