@@ -14,6 +14,7 @@ from shelfwise.operators.factorization import TrainingSettings
 from shelfwise.operators.messages import message_name, normalize_events
 from shelfwise.operators.ratings import interactions_for_ml, purchase_interactions
 from shelfwise.operators.similar import similar_items
+from shelfwise.operators.windows import window_start
 from shelfwise.plans import loading, maintenance, merges, serving, training
 from shelfwise.plans.daily import daily_run
 from shelfwise.plans.feature_tables import CORE_TABLES, FeatureTables
@@ -30,12 +31,13 @@ from shelfwise.sources.models import NoSuchVersionError
 from shelfwise.sources.streams import kafka_stream, parquet_stream
 from shelfwise.sources.tables import SchemaMismatchError, Table
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.streaming.features import start_trending
-from shelfwise.streaming.health import start_ingest_health
+from shelfwise.streaming.features import expire_views, start_trending
+from shelfwise.streaming.health import expire_deliveries, start_ingest_health
 from shelfwise.streaming.ingest import start_ingest, start_unique_ingest
 
 Arguments = argparse.Namespace
 PREVIEW_ROWS = 100
+TABLES = {spec.name: spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec)}
 
 
 def create(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -73,7 +75,10 @@ def roll(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Move the feature tables on to a later run date, so that the oldest events stop counting."""
     tables = FeatureTables(warehouse)
     tables.move_to(args.run_date)
-    publish_ratings_view(warehouse, *tables.window(schemas.PRODUCT_POPULARITY))
+    window = tables.window(schemas.PRODUCT_POPULARITY)
+    publish_ratings_view(warehouse, *window)
+    expire_views(warehouse, window_start(*window))
+    expire_deliveries(warehouse, window_start(*window))
     return describe_core_tables(warehouse)
 
 
@@ -183,7 +188,7 @@ def respond(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def extend(warehouse: Warehouse, args: Arguments) -> None:
-    """Give the users and products that the published embeddings lack a vector, without retraining."""
+    """Add vectors for new users and products to the published embeddings, without retraining."""
     training.add_content_vectors(warehouse, warehouse.products(), args.now)
     training.add_folded_in_users(warehouse, warehouse.view(RATINGS_VIEW), args.now)
 
@@ -203,6 +208,11 @@ def daily(warehouse: Warehouse, args: Arguments) -> None:
     daily_run(warehouse, messages, warehouse.users(), args.run_date, args.keep)
 
 
+def locate(warehouse: Warehouse, args: Arguments) -> None:
+    """Print the folder that holds a table's rows in service."""
+    print(warehouse.table(TABLES[args.table]).verify().path)
+
+
 def query(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Run a query by name, such as session_funnel. The warehouse is only read."""
     function = find_queries()[args.name]
@@ -277,8 +287,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(similar, lists).add_argument("products", nargs="+", metavar="PRODUCT")
     command(respond).add_argument("--requests", required=True, help="Parquet table")
     command(extend, clock)
-    command(rank, dated, lists).add_argument("--learn", action="store_true", help="refit the ranker")
+    command(rank, dated, lists).add_argument(
+        "--learn", action="store_true", help="fit a new ranker first"
+    )
     command(daily, source, kept, dated)
+    command(locate).add_argument("table", choices=list(TABLES), metavar="TABLE")
     command(query, clock).add_argument(
         "name", choices=list(find_queries()), metavar="NAME", help="one of %(choices)s"
     )

@@ -126,9 +126,7 @@ class ItemBlock:
         self.ids, self.vectors = items["item"].combine_chunks(), to_matrix(items["vector"])
         self.longest = np.linalg.norm(self.vectors, axis=1).max()
         self.earlier_copies = _earlier_copies(self.vectors)
-        count = math.isqrt(len(items))
-        sample = np.random.default_rng(0).permutation(len(items))[: count * SAMPLED_ITEMS_PER_CELL]
-        self.centres, self.probes = approximation or (fit_centres(self.vectors[sample], count), None)
+        self.centres, self.probes = approximation or (self._own_centres(), None)
         self.homes = nearest_centre(self.vectors, self.centres)
         self.members = [np.flatnonzero(self.homes == cell) for cell in range(len(self.centres))]
 
@@ -152,6 +150,11 @@ class ItemBlock:
                     }
                 )
 
+    def _own_centres(self) -> np.ndarray:
+        count = math.isqrt(len(self.ids))
+        order = np.random.default_rng(0).permutation(len(self.ids))
+        return fit_centres(self.vectors[order[: count * SAMPLED_ITEMS_PER_CELL]], count)
+
     def _cells(self, typical_query: np.ndarray) -> Cells:
         """Bounds that are tightest for queries like the given one, and hold for any."""
         residuals = self.vectors - self.centres[self.homes]

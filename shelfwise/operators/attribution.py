@@ -66,7 +66,7 @@ def purchase_attribution(
 
 
 def _touches_per_channel(events: DataFrame, moments: DataFrame, look_back: timedelta) -> DataFrame:
-    """Per (user_id, event_ts) and source with any: the ``touches`` and their first and last start."""
+    """Per (user_id, event_ts, source) with any: the ``touches`` and their first and last start."""
     channel = ["user_id", "source"]
     visits = store(
         events.dropna(subset=["user_id", "session_id", "event_ts"])
@@ -96,7 +96,8 @@ def _touches_per_channel(events: DataFrame, moments: DataFrame, look_back: timed
             F.min(F.min("start")).over(later).alias("start_after"),
         )
     )
-    forwards, backwards = by_slot.orderBy("at", "kind"), by_slot.orderBy(F.desc("at"), F.desc("kind"))
+    forwards = by_slot.orderBy("at", "kind")
+    backwards = by_slot.orderBy(F.desc("at"), F.desc("kind"))
     return (
         join_null_safe(marks, other_slots, [*channel, "slot"], "inner")
         .withColumns(

@@ -72,12 +72,15 @@ def pairs_within_orders(lines: DataFrame, bulk_lines: int) -> DataFrame:
         "order_id", "product_id AS other", "chunk AS home", "explode(sequence(0, chunk)) AS chunk"
     )
     # Both sides are dealt out by pair of chunks, so the split holds even if one is broadcast.
-    tile, tasks = ["order_id", "chunk", "home"], tasks_for(lines.sparkSession, bulk_lines * CHUNK_PRODUCTS)
+    tile = ["order_id", "chunk", "home"]
+    tasks = tasks_for(lines.sparkSession, pairs=bulk_lines * CHUNK_PRODUCTS)
     return (
         hosts.repartition(tasks, *tile)
         .join(visitors.repartition(tasks, *tile), tile)
         .where("chunk < home OR product_id < other")
-        .selectExpr("least(product_id, other) AS product_a", "greatest(product_id, other) AS product_b")
+        .selectExpr(
+            "least(product_id, other) AS product_a", "greatest(product_id, other) AS product_b"
+        )
     )
 
 

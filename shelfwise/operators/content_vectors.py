@@ -46,8 +46,8 @@ def fit_content_model(products: DataFrame, size: int, l2: float = L2) -> DataFra
     seen = np.flatnonzero(system.diagonal())
     upper = system[np.ix_(seen, seen)]
     gram = upper + np.triu(upper, 1).T + l2 * np.eye(len(seen))
-    weights = np.linalg.solve(gram, system[seen, FEATURES:])
-    table = {"feature": seen.astype(np.int32), "weights": pa.array([*weights], pa.list_(pa.float64()))}
+    weights = pa.array(list(np.linalg.solve(gram, system[seen, FEATURES:])), pa.list_(pa.float64()))
+    table = {"feature": seen.astype(np.int32), "weights": weights}
     return products.sparkSession.createDataFrame(pa.table(table))
 
 
@@ -65,7 +65,9 @@ def with_content_vectors(products: DataFrame, model: DataFrame, size: int) -> Da
     def predict(content: pa.Array) -> pa.Array:
         features, values = (field.to_numpy() for field in content.flatten().flatten())
         owners = np.repeat(np.arange(len(content)), content.value_lengths())
-        sums = [np.bincount(owners, column[features] * values, len(content)) for column in weights.T]
+        sums = [
+            np.bincount(owners, column[features] * values, len(content)) for column in weights.T
+        ]
         return pa.ListArray.from_arrays(np.arange(len(content) + 1) * size, np.ravel(sums, "F"))
 
     predicted = products.withColumn("embedding", predict(_content()))

@@ -116,7 +116,8 @@ class TrainingSet:
         else:
             rated = pairs.agg(F.expr("count(*) weight"), F.expr("avg(rating) target"))
         # MLlib scales the regularization by an id's number of rows.
-        equations = rated.join(partners, "partner").withColumn("l2", settings.l2 * F.col("key_rows"))
+        l2 = settings.l2 * F.col("key_rows")
+        equations = rated.join(partners, "partner").withColumn("l2", l2)
         solved = solve_ridge(equations, settings.factors, common)
         return solved.selectExpr("key AS number", "solution AS vector")
 

@@ -32,7 +32,9 @@ def fold_in_users(
         .withColumnsRenamed({"user_id": "key", "product_id": "partner"})
     )
     users = pairs.groupBy("key").agg(
-        F.expr("count(*) AS key_rows"), F.expr("sum(weight) AS ratings"), F.expr("sum(scatter) AS rest")
+        F.expr("count(*) AS key_rows"),
+        F.expr("sum(weight) AS ratings"),
+        F.expr("sum(scatter) AS rest"),
     )
     equations = look_up(pairs, users.select("key", "key_rows"), "key", "inner").join(
         model.products.selectExpr("product_id AS partner", "embedding AS vector"), "partner"
@@ -40,5 +42,7 @@ def fold_in_users(
     return (
         solve_ridge(equations.withColumn("l2", F.lit(l2)), model.size)
         .join(users, "key")
-        .selectExpr("key AS user_id", "ratings", "solution AS embedding", "minimum + rest AS objective")
+        .selectExpr(
+            "key AS user_id", "ratings", "solution AS embedding", "minimum + rest AS objective"
+        )
     )

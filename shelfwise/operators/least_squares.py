@@ -33,12 +33,14 @@ def solve_ridge(equations: DataFrame, size: int, common: np.ndarray | None = Non
     apart. ``common`` is the Gram matrix of further vectors, with target 0, that all keys share.
     """
     chunks = F.ceil(F.col("key_rows") / CHUNK_EQUATIONS)
-    terms = F.flatten(F.collect_list(F.expr("concat(vector, array(double(target), double(weight)))")))
-    gathered = equations.groupBy(
-        "key", F.col("l2").cast("double"), (chunks == 1).alias("is_whole"), salt(["partner"], chunks)
-    ).agg(terms.alias("terms"))
+    gathered = (
+        equations.withColumns({"l2": F.col("l2").cast("double"), "is_whole": chunks == 1})
+        .groupBy("key", "l2", "is_whole", salt(["partner"], chunks).alias("chunk"))
+        .agg(F.expr("flatten(collect_list(vector || array(double(target), weight))) AS terms"))
+    )
     base = np.pad(np.zeros((size, size)) if common is None else common, (0, 1))
-    schema = f"key {dict(equations.dtypes)['key']}, l2 double, numbers array<double>, minimum double"
+    key_type = dict(equations.dtypes)["key"]
+    schema = f"key {key_type}, l2 double, numbers array<double>, minimum double"
     by_chunk = store(gathered.mapInArrow(partial(_solve_chunks, base), schema))
     of_several_chunks = (
         by_chunk.where("minimum IS NULL")
@@ -75,7 +77,8 @@ def _solve_chunks(base: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
                 part = batch.take(rows)
                 terms = part["terms"].flatten().to_numpy().reshape(-1, len(base) + 1)
                 stacked = np.zeros((len(rows), length, len(base)))
-                stacked[np.arange(length) < counts[rows, None]] = terms[:, :-1] * terms[:, -1:] ** 0.5
+                is_used = np.arange(length) < counts[rows, None]
+                stacked[is_used] = terms[:, :-1] * np.sqrt(terms[:, -1:])
                 grams, is_whole = stacked.mT @ stacked, np.array(part["is_whole"])
                 yield _solved(part.filter(is_whole), grams[is_whole] + base)
                 yield _result(part.filter(~is_whole), grams[~is_whole].reshape(-1, base.size))
@@ -93,7 +96,8 @@ def _solved(keys: pa.RecordBatch, grams: np.ndarray) -> pa.RecordBatch:
     penalties = keys["l2"].to_numpy()[:, None, None] * np.eye(grams.shape[1] - 1)
     moments = grams[:, :-1, -1:]
     solutions = np.linalg.solve(grams[:, :-1, :-1] + penalties, moments)
-    return _result(keys, solutions[:, :, 0], grams[:, -1, -1] - (solutions * moments).sum(axis=(1, 2)))
+    minima = grams[:, -1, -1] - (solutions * moments).sum(axis=(1, 2))
+    return _result(keys, solutions[:, :, 0], minima)
 
 
 def _result(

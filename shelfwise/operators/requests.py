@@ -95,7 +95,10 @@ def answer_browse_requests(
         .where("subject IS NOT NULL")
     )
     similar = co_visitation.selectExpr(
-        f"'{SIMILAR}' AS endpoint", "product_a subject", "product_b product_id", "co_occurrences views"
+        f"'{SIMILAR}' AS endpoint",
+        "product_a subject",
+        "product_b product_id",
+        "co_occurrences views",
     )
     by_category = popularity.selectExpr(f"'{TOP_CATEGORY}' AS endpoint", "category AS subject", "*")
     trending = recent.selectExpr(f"'{TRENDING}' AS endpoint", "'' AS subject", "*")

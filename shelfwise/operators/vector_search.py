@@ -50,7 +50,8 @@ def best_matches(
         return _no_matches(queries).drop("wanted")
     approximation = recall and plan_approximation(queries, items, item_count, recall)
     is_broadcast = item_bytes <= MAX_BROADCAST_BYTES
-    matches = (_match_broadcast if is_broadcast else _match_distributed)(queries, items, approximation)
+    search = _match_broadcast if is_broadcast else _match_distributed
+    matches = search(queries, items, approximation)
 
     if skip_self:
         matches = matches.where("query != item")

@@ -51,7 +51,7 @@ Contents = dict[Table, DataFrame]
 
 
 class FeatureTables:
-    """Some or all core tables of ``warehouse``, built from the events and products of ``source``."""
+    """Some or all core tables of ``warehouse``, over the events and products of ``source``."""
 
     def __init__(
         self,
@@ -73,7 +73,9 @@ class FeatureTables:
     def totals(self, spec: TableSpec) -> DataFrame:
         """Like `read`, but co-visitation includes the pairs that are still too rare."""
         table = self.warehouse.table(spec)
-        parts = [table, table.recent(), *[self.warehouse.table(RARE_PAIRS)] * (spec is CO_VISITATION)]
+        parts = [table, table.recent()]
+        if spec is CO_VISITATION:
+            parts.append(self.warehouse.table(RARE_PAIRS))
         rows = reduce(DataFrame.union, (part.read() for part in parts if part.exists()))
         return sum_by(rows, spec.sort_order)
 
@@ -109,7 +111,7 @@ class FeatureTables:
         return self
 
     def additions(self, events: DataFrame) -> Contents:
-        """The rows to append, table by table, so that ``events`` count. They are read repeatedly."""
+        """What each table has to append so that ``events``, which are read repeatedly, count."""
         contents = {}
         for spec in self.specs:
             window = self.window(spec)
@@ -171,7 +173,9 @@ class FeatureTables:
                 contents[table] = co_visitation(self.source.events(), run_date, days)
         replace_together(contents, window_note(run_date, days))
 
-    def _aggregate(self, spec: TableSpec, events: DataFrame, run_date: date, days: int) -> DataFrame:
+    def _aggregate(
+        self, spec: TableSpec, events: DataFrame, run_date: date, days: int
+    ) -> DataFrame:
         if spec is PRODUCT_POPULARITY:
             return product_popularity(events, self.source.products(), run_date, days)
         by_user = user_daily_activity if spec is USER_DAILY_ACTIVITY else user_product_interactions
@@ -195,7 +199,7 @@ class FeatureTables:
         return self.warehouse.table(SESSION_VISITS)
 
     def _visits_near(self, new: DataFrame) -> DataFrame:
-        """The stored visits around the span of time that ``new`` ones cover on each of their dates."""
+        """The stored visits around the time that ``new`` ones span on each of their dates."""
         table, instant = self._visits(), F.unix_micros("event_ts")
         table.finish_interrupted_change()
         gap, day = micros(gap_limit(MAX_GAP_MINUTES)), micros(timedelta(days=1))

@@ -76,7 +76,7 @@ def write_responses(
 
 
 def respond(warehouse: Warehouse, requests: DataFrame, model: FactorModel) -> Table:
-    """Answer all four endpoints from the stored feature tables and ratings view, into ``responses``.
+    """Answer all four endpoints into ``responses``, from the stored features and ratings view.
 
     Invalid requests go to ``rejected_requests``, and ``request_log`` gains a row for every request
     with the branch that answered it.
@@ -91,26 +91,35 @@ def respond(warehouse: Warehouse, requests: DataFrame, model: FactorModel) -> Ta
     browsed = calls.answer_browse_requests(
         requests, tables.read(schemas.CO_VISITATION), popularity, recent
     )
-    answers = personal.unionByName(browsed, allowMissingColumns=True)
     responses, rejected = map(warehouse.table, (schemas.ALL_RESPONSES, schemas.REJECTED_REQUESTS))
-    replace_together(
-        {responses: answers.select(*responses.spec.columns), rejected: calls.invalid_requests(requests)}
-    )
+    answers = personal.unionByName(browsed, allowMissingColumns=True).select(responses.spec.columns)
+    replace_together({responses: answers, rejected: calls.invalid_requests(requests)})
+    _log_requests(warehouse, requests, responses.read(), rejected.read())
+    return responses
 
-    served = responses.read().groupBy("request_id").agg(F.max("source").alias("source"), F.count("*").alias("results"))
+
+def _log_requests(
+    warehouse: Warehouse, requests: DataFrame, responses: DataFrame, rejected: DataFrame
+) -> None:
+    served = responses.groupBy("request_id").agg(
+        F.max("source").alias("source"), F.count("*").alias("results")
+    )
     log = warehouse.table(schemas.REQUEST_LOG).ensure()
     entries = (
         requests.join(served, "request_id", "left")
-        .join(rejected.read().select("request_id", "reason"), "request_id", "left")
+        .join(rejected.select("request_id", "reason"), "request_id", "left")
         .withColumn("branch", F.expr("if(reason IS NULL, coalesce(source, endpoint), 'rejected')"))
         .fillna(0, ["results"])
     )
     log.append_once(entries.select(*log.spec.columns), uuid4().hex)
-    return responses
 
 
 def write_ranked_recommendations(
-    warehouse: Warehouse, users: DataFrame, run_date: date, source: Warehouse | None = None, k: int = TOP_K
+    warehouse: Warehouse,
+    users: DataFrame,
+    run_date: date,
+    source: Warehouse | None = None,
+    k: int = TOP_K,
 ) -> Table:
     """Replace ``ranked_recommendations`` by two-stage lists, from the stored vectors and ranker.
 
@@ -121,7 +130,12 @@ def write_ranked_recommendations(
     warm, cold = warm_and_cold(users, warehouse.view(RATINGS_VIEW), model)
     popular = most_popular(FeatureTables(warehouse).read(schemas.PRODUCT_POPULARITY), k)
     lists = cold.select("user_id", F.inline(as_array(popular))).selectExpr(
-        "user_id", "rank", "'popular' AS source", "product_id", "double(NULL) AS predicted_rating", "double(NULL) AS score"
+        "user_id",
+        "rank",
+        "'popular' AS source",
+        "product_id",
+        "double(NULL) AS predicted_rating",
+        "double(NULL) AS score",
     )
     candidates = store(model.top_products(warm, CANDIDATES_PER_RESULT * k))
     if not candidates.isEmpty():
@@ -130,5 +144,6 @@ def write_ranked_recommendations(
         )
         folded_in = warehouse.read(schemas.FOLDED_IN_USERS).withColumn("source", F.lit("folded_in"))
         ranked = reranking.rerank(load_ranker(warehouse), described, k)
-        lists = lists.unionByName(ranked.join(folded_in, "user_id", "left").fillna("model", ["source"]))
+        personal = ranked.join(folded_in, "user_id", "left").fillna("model", ["source"])
+        lists = lists.unionByName(personal)
     return warehouse.table(schemas.RANKED_RECOMMENDATIONS).replace(store(lists))

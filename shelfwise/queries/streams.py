@@ -66,7 +66,8 @@ def stream_product_popularity(
     """Maintain product popularity from streamed events and the stored catalogue."""
     shop = Warehouse(spark, data_dir)
     events = _stream(shop, schemas.FACT_EVENTS).select("product_id", *_MEASURED)
-    return _streamed_table(shop, events, schemas.PRODUCT_POPULARITY, run_date).drop("partition_date")
+    popularity = _streamed_table(shop, events, schemas.PRODUCT_POPULARITY, run_date)
+    return popularity.drop("partition_date")
 
 
 def stream_co_visitation(
@@ -134,7 +135,9 @@ def _stream(shop: Warehouse, spec: TableSpec) -> DataFrame:
     return parquet_stream(shop.spark, shop.table(spec).path, spec)
 
 
-def _streamed_table(shop: Warehouse, events: DataFrame, spec: TableSpec, run_date: date) -> DataFrame:
+def _streamed_table(
+    shop: Warehouse, events: DataFrame, spec: TableSpec, run_date: date
+) -> DataFrame:
     tables = FeatureTables(Warehouse.scratch(shop.spark), [spec], shop).start_empty(run_date)
     start_features(rolling_window(events, run_date), tables).awaitTermination()
     return tables.read(spec)

@@ -121,7 +121,7 @@ def rerank_candidates(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 
 def serve_two_stage(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Store folded-in vectors and last week's ranker, then serve every caller from what is stored."""
+    """Store folded-in vectors and last week's ranker, then serve every caller from those."""
     shop, target, run_date = Warehouse(spark, data_dir), Warehouse.scratch(spark), now.date()
     model = training.exported_model(shop)
     training.export_embeddings(target, model, now)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import join_null_safe
-from shelfwise.sources.tables import Table
+from shelfwise.sources.tables import Table, replace_together
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
@@ -18,6 +18,19 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
     return table.replace(others.unionByName(rows).hint("rebalance"))
 
 
+def expire(log: Table, since: int | str) -> None:
+    """Drop a stream log's partitions before ``since`` for good. A missing log stays missing."""
+    if log.exists() and ("since" not in log.note() or log.note()["since"] < since):
+        kept = log.open_for_changes().read().where(F.col(log.spec.partition_by) >= since)
+        replace_together({log: kept}, {"since": since})
+
+
+def unexpired(log: Table, rows: DataFrame) -> DataFrame:
+    """Without the rows that arrive too late for a log, whose partitions `expire` has dropped."""
+    since = log.note().get("since")
+    return rows if since is None else rows.where(F.col(log.spec.partition_by) >= since)
+
+
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Total every column that is not a key; of timestamps, keep the latest."""
     measures = [

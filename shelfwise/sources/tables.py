@@ -74,7 +74,7 @@ class Table:
         return json.loads(self._files.read_text(release)) if release else {}
 
     def recent(self) -> "Table":
-        """A side table for additions to the rows in service. Each replacement starts without any."""
+        """A side table for additions to the rows in service. A replacement starts without any."""
         return Table(self.spark, f"{self.path}/_recent/rows", self.spec, self._commits)
 
     def exists(self) -> bool:
@@ -136,7 +136,7 @@ class Table:
         if not self._files.names(self.path):
             # SQL cannot be told the schema of a path, so an empty table gets a file that has it.
             self.verify()._write_no_rows(NULL_PARTITION, "append")
-        columns = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self.spec.types.items())
+        columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items())
         return f"SELECT {', '.join(columns)} FROM parquet.`{self.path.replace('`', '``')}`"
 
     def create(self, rows: DataFrame | None = None) -> "Table":
@@ -212,10 +212,11 @@ class Table:
         if not self.spec.cluster_by:
             return rows.repartition(tasks) if tasks else rows.hint("rebalance")
         keys = [*filter(None, [tasks]), *self.spec.sort_order, "_origin"]
-        return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys).drop("_origin")
+        tagged = rows.withColumn("_origin", F.spark_partition_id())
+        return tagged.repartitionByRange(*keys).drop("_origin")
 
     def _spread_out(self, rows: DataFrame) -> DataFrame:
-        """Ranges for a whole table. Opening a file per partition is slow, so those stay unmerged."""
+        """Ranges for a whole table, unmerged if each task has to open a file per partition."""
         if not self.spec.cluster_by:
             return rows
         return self.by_key_range(rows, tasks_for(self.spark) if self.spec.partition_by else None)

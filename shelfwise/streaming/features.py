@@ -3,7 +3,7 @@
 A batch appends what it adds and leaves the settled files alone.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from shelfwise.functions.times import micros, period_number
 from shelfwise.operators.ranking import top_n
 from shelfwise.plans.feature_tables import FeatureTables
 from shelfwise.sources import schemas
-from shelfwise.sources.merging import sum_by
+from shelfwise.sources.merging import expire, sum_by, unexpired
 from shelfwise.sources.scratch import store
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming.batches import for_each_batch
@@ -61,10 +61,12 @@ def start_trending(
     def in_periods(rows: DataFrame) -> DataFrame:
         first_slot = rows.withColumn("slot", F.expr(f"explode(sequence(slot - {reach}, slot))"))
         start = F.timestamp_micros(F.col("slot") * micros(TRENDING_SLOT)).alias("window_start")
-        return first_slot.select(start, "product_id", "views")
+        still_open = unexpired(slot_views, first_slot.withColumn("day", day))
+        return still_open.select(start, "product_id", "views")
 
     def update(views: DataFrame, change_id: str) -> None:
-        added = store(views.withColumn("day", day).groupBy(*keys).agg(F.count("*").alias("views")))
+        counted = unexpired(slot_views, views.withColumn("day", day))
+        added = store(counted.groupBy(*keys).agg(F.count("*").alias("views")))
         slot_views.append_once(added, change_id)
 
         around = added.selectExpr(f"explode(array(slot - {reach}, slot, slot + {reach})) AS slot")
@@ -82,3 +84,8 @@ def start_trending(
     slot = period_number("event_ts", TRENDING_SLOT).alias("slot")
     views = events.where(is_type(VIEW)).select(slot, "product_id").dropna()
     return for_each_batch(views, update, warehouse.checkpoint_path("trending"), interval)
+
+
+def expire_views(warehouse: Warehouse, first_date: date) -> None:
+    """Make the lists of periods that start before a date final, and forget the views before it."""
+    expire(warehouse.table(schemas.SLOT_VIEWS), (first_date - date(1970, 1, 1)).days)

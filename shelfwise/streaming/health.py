@@ -1,6 +1,6 @@
 """Hourly monitoring of the message stream."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.times import period_start, shifted, utc_date
 from shelfwise.operators.messages import parse_messages
-from shelfwise.sources.merging import sum_by, upsert
+from shelfwise.sources.merging import expire, sum_by, unexpired, upsert
 from shelfwise.sources.schemas import DELIVERY_LOG, INGEST_HEALTH
 from shelfwise.sources.scratch import store
 from shelfwise.sources.warehouse import Warehouse
@@ -31,6 +31,7 @@ def start_ingest_health(
     health = warehouse.table(INGEST_HEALTH).ensure()
 
     def update(deliveries: DataFrame, change_id: str) -> None:
+        deliveries = unexpired(log, deliveries)
         log.append_once(
             sum_by(deliveries, ["publish_date", "publish_hour", "message_id"]), change_id
         )
@@ -52,6 +53,11 @@ def start_ingest_health(
     return for_each_batch(deliveries, update, warehouse.checkpoint_path("ingest_health"), interval)
 
 
+def expire_deliveries(warehouse: Warehouse, first_date: date) -> None:
+    """Make the hours before a date final, and forget their single messages."""
+    expire(warehouse.table(DELIVERY_LOG), first_date.isoformat())
+
+
 def _classify(parsed: DataFrame) -> DataFrame:
     accepted = F.col("reason").isNull()
     flags = {

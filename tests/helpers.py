@@ -143,7 +143,9 @@ def failed_write_of(table_name: str):
     original = Table._conform
 
     def conform(table: Table, result: DataFrame) -> DataFrame:
-        return original(table, failing_in_write(result) if table.spec.name == table_name else result)
+        return original(
+            table, failing_in_write(result) if table.spec.name == table_name else result
+        )
 
     with mock.patch.object(Table, "_conform", conform), pytest.raises(Exception, match="not true"):
         yield

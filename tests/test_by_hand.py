@@ -43,7 +43,10 @@ TABLES = [
     ),
     (
         schemas.DIM_USERS,
-        [{"user_id": "ann", "country": "DE", "device_type": "phone"}, {"user_id": "ann", "country": "AT"}],
+        [
+            {"user_id": "ann", "country": "DE", "device_type": "phone"},
+            {"user_id": "ann", "country": "AT"},
+        ],
     ),
     (
         schemas.FACT_ORDERS,
@@ -63,7 +66,10 @@ TABLES = [
     ),
     (schemas.USER_EMBEDDINGS, [("ann", [1, 0] + [0] * 30, None), ("bob", [0, 1] + [0] * 30, None)]),
     (schemas.PRODUCT_EMBEDDINGS, [("tea", [1, 2] * 16, None), ("jam", [2, 1] * 16, None)]),
-    (schemas.RECOMMENDATION_REQUESTS, [{"request_id": 1, "endpoint": "recommend", "user_id": "ann"}]),
+    (
+        schemas.RECOMMENDATION_REQUESTS,
+        [{"request_id": 1, "endpoint": "recommend", "user_id": "ann"}],
+    ),
 ]
 
 
@@ -168,7 +174,9 @@ def small_shop(tmp_path_factory) -> str:
 
 
 def met(spark, *pairs: str):
-    return events(spark, *(event(user_id=user, product_id=product) for user, product in map(str.split, pairs)))
+    return events(
+        spark, *(event(user_id=user, product_id=product) for user, product in map(str.split, pairs))
+    )
 
 
 @pytest.mark.parametrize("name", ANSWERS)
@@ -185,7 +193,9 @@ def test_the_popularity_baseline_shows_everyone_the_most_viewed(spark):
 
 def test_the_blend_weight_decides_between_the_popular_and_the_predicted(spark, small_shop):
     model = exported_model(Warehouse(spark, small_shop))
-    sweep = evaluation.blend_sweep(model, met(spark, "bob tea"), met(spark, "ann jam"), [0.4, 0.6], 1)
+    sweep = evaluation.blend_sweep(
+        model, met(spark, "bob tea"), met(spark, "ann jam"), [0.4, 0.6], 1
+    )
     assert rows(sweep) == [(0.4, 1, 0, 0.0, 1), (0.6, 1, 1, 1.0, 1)]
 
 
@@ -198,7 +208,9 @@ def test_a_purchase_credits_the_visits_of_its_span_with_both_ends_included(spark
         ("03-20 12:00", None),
         ("03-20 12:00:00.000001", "late"),
     ]
-    visits = (event(f"2026-{time}", user_id="ann", session_id=time, source=name) for time, name in starts)
+    visits = (
+        event(f"2026-{time}", user_id="ann", session_id=time, source=name) for time, name in starts
+    )
     purchases = (event(kind="purchase", user_id=user, price="8") for user in ("ann", None))
     found = attribution.purchase_attribution(events(spark, *visits, *purchases), RUN_DATE)
     assert rows(found.drop("currency")) == [

@@ -5,7 +5,7 @@ import pytest
 
 from shelfwise import cli
 from shelfwise.sources import schemas
-from tests.helpers import arrow_table, at, message_records, rows
+from tests.helpers import arrow_table, at, event, events, message_records, rows
 
 
 @pytest.mark.parametrize("arguments", [["--warehouse", "shop"], ["--messages", "inbox"]])
@@ -67,6 +67,14 @@ def test_a_shop_is_run_from_its_first_message_to_its_recommendations(warehouse,
         ("tea", "co_visitation"),
     ]
 
+    newcomer = events(warehouse.spark, event(user_id="eve", product_id="tea"))
+    warehouse.table(schemas.FACT_EVENTS).append(newcomer)
+    for line in ("backfill", "extend", "extend", "rank --learn --run-date 2026-03-31 --top-k 1"):
+        run(line)
+    ranked = warehouse.spark.read.parquet(run("locate ranked_recommendations").strip())
+    sources = [("ann", "model"), ("bob", "model"), ("eve", "folded_in")]
+    assert rows(ranked, "user_id", "source") == sources
+
 
 def test_streamed_and_merged_events_reach_serving_and_expire_again(warehouse, tmp_path, run):
     def written(name, spec, records):

@@ -23,13 +23,17 @@ def test_the_pairs_of_two_huge_orders_are_made_in_many_tasks(cluster):
         "id % 2 AS order_id", "id div 2 AS product_id", "named_struct('size', 1500) AS bulk"
     )
     pairs = baskets.pairs_within_orders(lines, bulk_lines=3000)
-    per_task = [n for (n,) in rows(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")]
+    by_task = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    per_task = [count for _, count in rows(by_task)]
     assert sum(per_task) == 1500 * 1499 and max(per_task) < sum(per_task) / 8
 
 
 def test_the_slices_of_a_crowded_session_are_not_merged_into_few_tasks(cluster):
     visits = cluster.range(600).selectExpr(
-        "'kiosk' AS session_id", "timestamp_seconds(id) AS event_ts", "'e' AS event_id", "'tea' AS product_id"
+        "'kiosk' AS session_id",
+        "timestamp_seconds(id) AS event_ts",
+        "'e' AS event_id",
+        "'tea' AS product_id",
     )
     counts = pair_counts(visits)
     assert "REPARTITION_BY_NUM" in plan_of(counts) and "REPARTITION_BY_COL" not in plan_of(counts)
@@ -38,11 +42,15 @@ def test_the_slices_of_a_crowded_session_are_not_merged_into_few_tasks(cluster):
 @pytest.fixture(scope="module")
 def large_model(spark):
     users = spark.sql("SELECT 'kiosk' AS user_id, array(1D) AS embedding")
-    products = spark.range(3000).selectExpr("string(id) AS product_id", "array(-1D * id) AS embedding")
+    products = spark.range(3000).selectExpr(
+        "string(id) AS product_id", "array(-1D * id) AS embedding"
+    )
     return FactorModel(users, products, size=1)
 
 
-def test_one_huge_request_is_answered_in_full_beside_the_same_callers_small_ones(spark, large_model):
+def test_one_huge_request_is_answered_in_full_beside_the_same_callers_small_ones(
+    spark, large_model
+):
     calls = [
         {"request_id": top_k, "endpoint": "recommend", "user_id": "kiosk", "top_k": top_k}
         for top_k in (1, 2, 10**12)
@@ -58,7 +66,9 @@ def test_one_huge_request_is_answered_in_full_beside_the_same_callers_small_ones
 
 
 def test_a_list_with_very_many_exclusions_is_trimmed_before_the_shuffle(large_model):
-    bought = large_model.products.where("product_id % 3 > 0").selectExpr("'kiosk' user_id", "product_id")
+    bought = large_model.products.where("product_id % 3 > 0").selectExpr(
+        "'kiosk' user_id", "product_id"
+    )
     lists = large_model.top_products(k=2, excluded=bought)
     assert rows(lists, "rank", "product_id") == [(1, "0"), (2, "3")]
     assert "row_number(), 2, Partial" in plan_of(lists)

@@ -3,8 +3,6 @@
 import json
 from datetime import date
 
-import pytest
-
 from shelfwise.operators import features
 from shelfwise.operators.co_visitation import co_visitation
 from shelfwise.operators.popularity import product_popularity

@@ -9,6 +9,8 @@ from shelfwise.plans import serving
 from shelfwise.sources import schemas
 from tests.helpers import assert_same_rows, event, events, frame, rows
 
+POPULARITY = schemas.PRODUCT_POPULARITY.ddl.removesuffix(", partition_date date")
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -25,7 +27,7 @@ def model(spark):
 def popularity(spark):
     return frame(
         spark,
-        schemas.PRODUCT_POPULARITY.ddl.removesuffix(", partition_date date"),
+        POPULARITY,
         [
             ("tea", "drink", 4, 1, Decimal(0)),
             ("pie", "sweet", 2, 0, Decimal(0)),
@@ -150,7 +152,7 @@ def test_the_similar_fallback_is_full_even_for_a_product_that_fills_the_top_list
     found = similar.similar_items_with_fallback(
         frame(spark, "product_id string", [("tea",), ("jam",), (None,)]),
         frame(spark, schemas.CO_VISITATION, [("jam", "jam", 2), ("pie", "tea", 4)]),
-        frame(spark, schemas.PRODUCT_POPULARITY.ddl.removesuffix(", partition_date date"), listings + others),
+        frame(spark, POPULARITY, listings + others),
         k=2,
     )
     assert rows(found) == [

@@ -22,7 +22,7 @@ from shelfwise.sources.streams import parquet_stream
 from shelfwise.sources.tables import SchemaMismatchError, Table
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import features
-from shelfwise.streaming.health import start_ingest_health
+from shelfwise.streaming.health import expire_deliveries, start_ingest_health
 from shelfwise.streaming.ingest import start_ingest, start_unique_ingest
 from tests.helpers import (
     RUN_DATE,
@@ -178,6 +178,12 @@ def test_health_counts_a_message_once_even_if_redelivered_later(warehouse, messa
     hour = at("2026-03-30 12:00")
     assert rows(warehouse.read(schemas.INGEST_HEALTH)) == [(hour, 8, 6, 7, 1, 6, 2, 1)]
 
+    expire_deliveries(warehouse, RUN_DATE)
+    message_inbox.deliver(first)
+    start_ingest_health(message_inbox.stream, warehouse).awaitTermination()
+    assert rows(warehouse.read(schemas.DELIVERY_LOG)) == []
+    assert rows(warehouse.read(schemas.INGEST_HEALTH), "deliveries") == [(8,)]
+
 
 def test_daily_activity_counts_late_events_under_their_own_date(spark, warehouse, event_inbox):
     tables = empty_features(warehouse, schemas.USER_DAILY_ACTIVITY)
@@ -246,6 +252,12 @@ def test_late_views_can_lift_a_product_into_a_trending_list(warehouse, event_inb
         for number, leader in enumerate(leaders)
     ]
 
+    features.expire_views(warehouse, date(2026, 3, 19))
+    event_inbox.deliver([*first, visit("2026-03-19 00:00", "jam")])
+    features.start_trending(event_inbox.stream, warehouse, k=1).awaitTermination()
+    assert [row[2:] for row in rows(warehouse.read(schemas.TRENDING))] == [*leaders[:4], ("jam", 3)]
+    assert rows(warehouse.read(schemas.SLOT_VIEWS), "views") == [(1,), (2,)]
+
 
 def test_ingesting_the_sample_backlog_equals_normalizing_it_at_once(spark, shop_dir):
     streamed = streams.ingest_events(spark, shop_dir)

@@ -114,7 +114,8 @@ def test_a_rewrite_that_dies_with_a_partition_gone_loses_and_doubles_nothing(tab
 def test_tables_are_replaced_together_and_serve_their_old_rows_until_then(spark, warehouse, table):
     other = warehouse.table(SALES.named("other"))
     replace_together(dict.fromkeys([table, other], frame(spark, SALES, STORED)), {"run": 1})
-    new, running_reader = dict.fromkeys([table, other], frame(spark, SALES, STORED[:1])), table.read()
+    new = dict.fromkeys([table, other], frame(spark, SALES, STORED[:1]))
+    running_reader = table.read()
 
     with failed_write_of("other"):
         replace_together(new, {"run": 2})

@@ -186,7 +186,9 @@ def test_two_stage_serving_uses_each_users_own_source_and_keeps_what_is_engaged(
 ):
     served = rows(training.serve_two_stage(spark, shop_dir))
     known = {user for (user,) in shop_db.sql("SELECT user_id FROM user_embeddings").fetchall()}
-    products = {name for (name,) in shop_db.sql("SELECT product_id FROM product_embeddings").fetchall()}
+    products = {
+        name for (name,) in shop_db.sql("SELECT product_id FROM product_embeddings").fetchall()
+    }
     rated = products_by_user(ratings)
     for user, _, source, _, predicted, score in served:
         usable = rated.get(user) if user in known else rated.get(user, set()) & products
@@ -196,11 +198,12 @@ def test_two_stage_serving_uses_each_users_own_source_and_keeps_what_is_engaged(
 
     lists = serving_sql.model_lists("SELECT user_id FROM user_embeddings", 30)
     recent = "FROM fact_events WHERE event_date BETWEEN '2026-03-25' AND '2026-03-31'"
-    engaged = shop_db.sql(
-        f"SELECT user_id, product_id FROM ({lists}) SEMI JOIN ({recent}) USING (user_id, product_id)"
-    )
+    pair = "user_id, product_id"
+    engaged = shop_db.sql(f"SELECT {pair} FROM ({lists}) SEMI JOIN ({recent}) USING ({pair})")
     shown = products_by_user((row[0], row[3]) for row in served)
-    assert np.mean([item in shown[user] for user, item in engaged.fetchall() if user in shown]) > 0.75
+    assert (
+        np.mean([item in shown[user] for user, item in engaged.fetchall() if user in shown]) > 0.75
+    )
 
 
 def test_content_predicts_held_out_vectors_better_than_their_mean(spark, shop_dir):
