@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.parcels import delivered, pack_parcels, unpack_parcels
 from shelfwise.llm.tokens import (
     WHITE_SPACE,
     byte_classes,
@@ -19,7 +20,7 @@ from shelfwise.llm.tokens import (
     sorted_distinct,
     split_tokens,
 )
-from shelfwise.llm.workers import map_batches, map_to_rows, slices, tuples, utf8
+from shelfwise.llm.workers import map_batches, slices, utf8
 
 # The shingles of this much text, about a million, are counted together.
 BUCKET_TEXT_BYTES = 8 << 20
@@ -69,13 +70,9 @@ def profile_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(text_bytes / BUCKET_TEXT_BYTES), partitions)
-    parcels = map_to_rows(texts, partial(_parcels, shingle_words, buckets), _PARCEL)
-    findings = map_to_rows(_in_buckets(parcels), partial(_findings, buckets), _FINDING)
-    return map_batches(_in_buckets(findings), _profiles, _PROFILE)
-
-
-def _in_buckets(parcels: DataFrame) -> DataFrame:
-    return parcels.repartition("bucket").sortWithinPartitions("bucket")
+    parcels = map_batches(texts, partial(_parcels, shingle_words, buckets), _PARCEL)
+    findings = map_batches(delivered(parcels), partial(_findings, buckets), _FINDING)
+    return map_batches(delivered(findings), _profiles, _PROFILE)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -109,7 +106,7 @@ def _shingle_partition(
 
 def _parcels(
     shingle_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple]:
+) -> Iterator[pa.RecordBatch]:
     """Per bucket: the keys seen once, with runs of their holders, and the keys seen repeatedly.
 
     What is already known of the batch's sets rides along to one bucket, to save a second scan.
@@ -117,58 +114,51 @@ def _parcels(
     for doc_ids, sets in _shingled_batches(shingle_words, batches):
         sizes = np.array([len(held) for held in sets])
         hashes, holders = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        # The upper half of a key is its bucket, and only the lower half is sent.
         keys = ((hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
         is_repeated = _occurs_again(keys)
+        once, repeated = keys[~is_repeated], sorted_distinct(keys[is_repeated])
+        runs, lengths = np.unique(once >> 32 << 32 | holders[~is_repeated], return_counts=True)
 
         known = np.empty(len(sets), _SET)
         known["doc_id"], known["size"] = doc_ids, sizes
         known["shared"] = np.bincount(holders[is_repeated], minlength=len(sets))
         known["digest"] = [xxhash.xxh128_digest(held) for held in sets]
-        yield xxhash.xxh64_intdigest(doc_ids) % buckets, b"", b"", b"", b"", known.tobytes()
+        yield pack_parcels(
+            keys=(once >> 32, once.astype("<u4")),
+            holders=(runs >> 32, doc_ids[runs & 0xFFFFFFFF].astype("<i8")),
+            runs=(runs >> 32, lengths.astype("<u4")),
+            repeated=(repeated >> 32, repeated.astype("<u4")),
+            sets=(np.full(len(sets), xxhash.xxh64_intdigest(known.tobytes()) % buckets), known),
+        )
 
-        repeated = sorted_distinct(keys[is_repeated])
-        for bucket, rows in _rows_by_bucket(repeated >> 32):
-            yield bucket, b"", b"", b"", repeated[rows].astype("<u4").tobytes(), b""
 
-        keys, holders = keys[~is_repeated], holders[~is_repeated]
-        for bucket, rows in _rows_by_bucket(keys >> 32):
-            owners, runs = np.unique(holders[rows], return_counts=True)
-            packed = keys[rows].astype("<u4"), doc_ids[owners].astype("<i8"), runs.astype("<u4")
-            yield bucket, *(part.tobytes() for part in packed), b"", b""
+def _findings(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per bucket of ids: each holder's number of shared keys, and the sets that rode along."""
 
+    def bucket_of(doc_ids: np.ndarray) -> np.ndarray:
+        return (scramble(doc_ids.view(np.uint64)) % buckets).view(np.int64)
 
-def _findings(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Per bucket of ids: each holder's number of shared keys, and the sets that rode along."""
-    contents = _unpacked(batches, "<u4", "<i8", "<u4", "<u4", _SET)
+    contents = unpack_parcels(batches, "<u4", "<i8", "<u4", "<u4", _SET)
     for keys, holders, runs, repeated, known in contents:
         is_shared = _occurs_again(np.concatenate([keys, sorted_distinct(repeated)]))[: len(keys)]
         doc_ids, shared = np.unique(np.repeat(holders, runs)[is_shared], return_counts=True)
-        for bucket, rows in _rows_by_bucket(scramble(doc_ids.view(np.uint64)) % buckets):
-            yield bucket, doc_ids[rows].tobytes(), shared[rows].astype("<u4").tobytes(), b""
         known = _largest_of_each_id(known)
-        for bucket, rows in _rows_by_bucket(scramble(known["doc_id"].view(np.uint64)) % buckets):
-            yield bucket, b"", b"", known[rows].tobytes()
+        yield pack_parcels(
+            holders=(bucket_of(doc_ids), doc_ids),
+            shared=(bucket_of(doc_ids), shared.astype("<u4")),
+            sets=(bucket_of(known["doc_id"]), known),
+        )
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for holders, shared, known in _unpacked(batches, "<i8", "<u4", _SET):
+    for holders, shared, known in unpack_parcels(batches, "<i8", "<u4", _SET):
         sets = _largest_of_each_id(known)
         np.add.at(sets["shared"], np.searchsorted(sets["doc_id"], holders), shared.astype(np.int64))
         columns = sets["doc_id"], sets["size"], sets["digest"].tolist(), sets["shared"]
         yield pa.record_batch(list(columns), names=["doc_id", "size", "digest", "shared"])
 
 
-def _unpacked(
-    batches: Iterator[pa.RecordBatch], *types: np.dtype | str
-) -> Iterator[list[np.ndarray]]:
-    """For each bucket, the joined content of each column of its parcels."""
-    for _, parcels in groupby(tuples(batches), key=lambda parcel: parcel[0]):
-        _, *columns = zip(*parcels, strict=True)
-        yield [
-            np.frombuffer(b"".join(parts), kind) for parts, kind in zip(columns, types, strict=True)
-        ]
-
-
 def _largest_of_each_id(sets: np.ndarray) -> np.ndarray:
     """In order of id, its largest set, with what all its sets are known to share."""
     sets = np.sort(sets, order=["doc_id", "size", "digest"])
@@ -184,11 +174,3 @@ def _occurs_again(values: np.ndarray) -> np.ndarray:
     again = np.zeros(len(values), bool)
     again[order[twins]] = again[order[twins + 1]] = True
     return again
-
-
-def _rows_by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket number that occurs, with its rows in their order."""
-    # Narrow numbers are sorted by radix, in linear time.
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(buckets[order].astype(np.int64), prepend=-1))
-    return zip(buckets[order[starts]].tolist(), np.split(order, starts)[1:], strict=True)
