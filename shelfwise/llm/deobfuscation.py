@@ -41,10 +41,11 @@ LEETSPEAK = {
 FILLERS = ".-_*~\u00ad\u200b\u200c\u200d\u2060"
 
 SUBSTITUTION_COST = 2.0
-STRAY_SYMBOL_COST = 5.0
+STRAY_SYMBOL_COST = 8.0
 INSERTED_GAP_COST = 0.5
-# Among letters that are spelt out one by one, few spaces are real.
-REAL_SPACE_COST = 2.5
+# Among letters that are spelt out one by one, few gaps are real, but the first may follow "a".
+REAL_GAP_COST = 3.0
+REAL_FIRST_SPACE_COST = 1.0
 # A doubled letter was probably meant, and a longer run probably not.
 REPETITION_COST = 4.0
 UNUSUAL_DOUBLE_COST = 6.0
@@ -166,17 +167,20 @@ class Deobfuscator:
 def lattice(span: str) -> list[list[Reading]]:
     """For each run of one character, its readings as (text, model symbols, channel cost)."""
     runs = ["".join(run) for _, run in groupby(span, key=str.lower)]
-    return [_readings(run, number == len(runs)) for number, run in enumerate(runs, start=1)]
+    is_spelt_out = sum(run[0] in f" {FILLERS}" for run in runs) > len(runs) / 3
+    gap_costs = [REAL_GAP_COST if is_spelt_out else 0.0] * len(runs)
+    if runs[1:2] == [" "]:
+        gap_costs[1] = REAL_FIRST_SPACE_COST
+    return [_readings(run, n == len(runs) - 1, gap_costs[n]) for n, run in enumerate(runs)]
 
 
 _read_cached = lru_cache(_CACHED_SPANS)(Deobfuscator.read)
 
 
-def _readings(run: str, is_last: bool) -> list[Reading]:
+def _readings(run: str, is_last: bool, real_gap_cost: float) -> list[Reading]:
     kind, count = int(_character_kinds()[ord(run[0])]), len(run)
     if kind in (_FILLER, _SPACE):
-        real = REAL_SPACE_COST if kind == _SPACE else 0.0
-        return [(run, bytes([GAP]), real), ("", b"", INSERTED_GAP_COST)]
+        return [(run, bytes([GAP]), real_gap_cost), ("", b"", INSERTED_GAP_COST)]
     lengths = {count: REPETITION_COST, 2: 0, 1: 0} if count > 2 else {1: REPETITION_COST, count: 0}
     if kind != _SUBSTITUTE:
         return [(run[:length], bytes([kind]) * length, cost) for length, cost in lengths.items()]

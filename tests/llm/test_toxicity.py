@@ -21,13 +21,18 @@ DISGUISES = {
     "l 0 5 3 r": "loser",
     "M0r0n!": "Moron!",
     "i d i o t!": "idiot!",
+    "a l o s e r": "a loser",
     "id\N{ZERO WIDTH SPACE}iot": "idiot",
 }
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [f"{prose(20, n)} {INSULTS[n % 4] if n < 80 else ''} {prose(n % 50, -n)}" for n in range(300)]
+    texts = [
+        f"{prose(20, n)} a {INSULTS[n % 4] if n < 80 else ''} {prose(n % 50, -n)}" for n in range(
+            300
+        )
+    ]
     documents = documents_of(spark, [*enumerate(texts), (300, None)])
     labels = [(n, int(n < 80)) for n in range(301)] + [(5, None), (None, 1)]
     return train_toxicity_model(documents, labels_of(spark, labels))
@@ -36,7 +41,9 @@ def model(spark):
 @pytest.mark.parametrize("disguise", DISGUISES)
 def test_disguises_are_restored_and_score_as_toxic(model, disguise):
     before, after = prose(20, 900), prose(20, 901)
-    clean, toxic = model.restore_and_score([before.encode(), f"{before} {disguise} {after}".encode()])
+    clean, toxic = model.restore_and_score(
+        [before.encode(), f"{before} {disguise} {after}".encode()]
+    )
     assert toxic[0] == f"{before} {DISGUISES[disguise]} {after}" and toxic[1] > 0.8
     assert clean[0] == before and clean[1] < 0.1
 
