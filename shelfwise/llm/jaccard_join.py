@@ -8,7 +8,7 @@
    visit the blocks in which its prefix occurs.
 4. Each block builds inverted lists and answers its visitors by `divide_skip`.
 
-For components, a first round visits little more than the own block. The second visits all that is
+For components, a first search visits little more than the own block. The second visits all that is
 left, but never where everything is already connected, so near copies are not compared all with all.
 
 Shingles are compared by 64-bit hashes. In every function here a null text counts as empty and an
@@ -61,13 +61,29 @@ class Links(NamedTuple):
     members: DataFrame
     pairs: DataFrame
 
+    def per_document(self) -> DataFrame:
+        """The members, each with ``n_links``: the other documents that it links with, or equals."""
+        classes = store(self.members.groupBy("representative").agg(F.count("*").alias("members")))
+        partners = self.pairs.selectExpr("stack(2, doc_a, doc_b, doc_b, doc_a) AS (own, partner)")
+        reached = partners.join(classes.toDF("partner", "members"), "partner").drop("partner")
+        totals = (
+            classes.union(reached)
+            .groupBy("representative")
+            .agg((F.sum("members") - 1).alias("n_links"))
+        )
+        counted = look_up(self.members, totals, "representative", "inner")
+        return counted.select(*self.members.columns, "n_links")
+
 
-def jaccard_components(documents: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS) -> DataFrame:
+def jaccard_components(
+    documents: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """(doc_id, n_shingles, component_id), the last being the smallest id reachable by links."""
     index = _BlockIndex(documents, settings)
-    labels = index.entries.select("doc_id", F.col("doc_id").alias("label"))
+    labels = index.own_labels()
     labels = _merged(labels, index.search(labels, index.leader_visits(), at_home=True))
-    labels = _merged(labels, index.search(labels, index.remaining_visits(labels), at_home=False))
+    remaining = index.remaining_visits(labels)
+    labels = _merged(labels, index.search(labels, remaining, at_home=False))
     return index.members(labels).withColumnRenamed("label", "component_id")
 
 
@@ -78,10 +94,11 @@ def jaccard_links(documents: DataFrame, settings: JoinSettings = DEFAULT_SETTING
     quadratically many links; `jaccard_components` does not pay for those.
     """
     index = _BlockIndex(documents, settings)
-    labels = index.entries.select("doc_id", F.col("doc_id").alias("label"))
+    labels = index.own_labels()
     found = index.search(labels, index.remaining_visits(labels), at_home=True, every_link=True)
     pairs = found.selectExpr("least(a, b) AS doc_a", "greatest(a, b) AS doc_b", "similarity")
-    return Links(index.members(labels).withColumnRenamed("label", "representative"), pairs.distinct())
+    members = index.members(labels).withColumnRenamed("label", "representative")
+    return Links(members, store(pairs.distinct()))
 
 
 def drop_near_duplicates(
@@ -122,6 +139,9 @@ class _BlockIndex:
         )
         self.entries = store(self._entries())
 
+    def own_labels(self) -> DataFrame:
+        return self.entries.select("doc_id", F.col("doc_id").alias("label"))
+
     def members(self, labels: DataFrame) -> DataFrame:
         """(doc_id, n_shingles, label) for every document, by the label of its representative."""
         own_label = F.coalesce("label", "doc_id").alias("label")
@@ -177,7 +197,7 @@ class _BlockIndex:
     ) -> DataFrame:
         """Links (a, b, similarity) between labels, of the visitors and, ``at_home``, in each block.
 
-        Unless ``every_link`` is asked for, labels that a block has connected are not compared again.
+        Without ``every_link``, labels that a block has connected are not compared again.
         """
         residents = self.entries.select("doc_id", "block", "shared")
         if not at_home:
@@ -196,7 +216,7 @@ class _BlockIndex:
         return map_to_rows(arrivals, answer, "a long, b long, similarity double")
 
     def _entries(self) -> DataFrame:
-        """(doc_id, size, shared, prefix, block) of the sets that share enough with the other sets."""
+        """(doc_id, size, shared, prefix, block) of the sets that share enough with the others."""
         held = self.sets.select("doc_id", F.size("shingles").cast("long"), F.explode("shingles"))
         held = held.toDF("doc_id", "size", "shingle")
         level = F.ceil(F.log2("count") * _LEVELS_PER_DOUBLING).alias("level")

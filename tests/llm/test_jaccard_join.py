@@ -15,6 +15,7 @@ from shelfwise.llm.jaccard_join import (
     jaccard_components,
     jaccard_links,
 )
+from shelfwise.llm.shingles import profile_sets
 from tests.llm.corpus import documents_of, edited, prose, words
 
 NUMBERS = st.sets(st.integers(0, 19), min_size=1)
@@ -30,7 +31,9 @@ def test_divide_skip_equals_counting(lists, threshold, wanted):
     for members, weight in lists:
         totals.update(dict.fromkeys(members, weight))
     expected = [(n, totals[n]) for n in sorted(wanted) if totals[n] >= threshold]
-    assert list(divide_skip(lists, threshold, bytearray(n in wanted for n in range(20)))) == expected
+    assert (
+        list(divide_skip(lists, threshold, bytearray(n in wanted for n in range(20)))) == expected
+    )
 
 
 def shingles(text):
@@ -66,6 +69,14 @@ def tangled():
     return list(enumerate(texts, start=-20))
 
 
+def test_profiles_count_the_shingles_that_other_documents_have(spark, tangled):
+    holders = Counter(shingle for _, text in tangled for shingle in shingles(text))
+    profiles = profile_sets(documents_of(spark, tangled), 5).select("doc_id", "shared")
+    assert dict(profiles.collect()) == {
+        doc_id: sum(holders[shingle] > 1 for shingle in shingles(text)) for doc_id, text in tangled
+    }
+
+
 @pytest.mark.parametrize("block_shingles", [1 << 17, 1 << 10])
 def test_components_equal_brute_force_at_any_block_size(spark, tangled, block_shingles):
     settings = JoinSettings(block_shingles=block_shingles)
@@ -74,14 +85,15 @@ def test_components_equal_brute_force_at_any_block_size(spark, tangled, block_sh
 
 
 def test_no_link_between_different_sets_is_lost(spark, tangled):
-    members, pairs = jaccard_links(documents_of(spark, tangled), JoinSettings(block_shingles=4096))
+    found = jaccard_links(documents_of(spark, tangled), JoinSettings(block_shingles=4096))
+    links, _ = brute_force(tangled)
     first = {frozenset(shingles(text)): doc_id for doc_id, text in reversed(tangled)}
-    chosen = set(first.values())
-    expected = [(*ends, s) for ends, s in brute_force(tangled)[0].items() if chosen >= set(ends)]
-    assert sorted(pairs.collect()) == sorted(expected)
-    assert dict(members.select("doc_id", "representative").collect()) == {
-        doc_id: first[frozenset(shingles(text))] for doc_id, text in tangled
-    }
+    chosen, degree = set(first.values()), Counter(end for ends in links for end in ends)
+    expected = [(*ends, similarity) for ends, similarity in links.items() if chosen >= set(ends)]
+    assert sorted(found.pairs.collect()) == sorted(expected)
+    assert sorted(found.per_document().drop("n_shingles").collect()) == [
+        (doc_id, first[frozenset(shingles(text))], degree[doc_id]) for doc_id, text in tangled
+    ]
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
@@ -108,4 +120,6 @@ def test_the_sample_matches_its_sql(spark, corpus_dir):
     database = duckdb.connect()
     database.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
     expected = database.sql(queries_sql.NEAR_DUPLICATE_COMPONENTS).fetchall()
-    assert sorted(queries.near_duplicate_components(spark, corpus_dir).collect()) == sorted(expected)
+    assert (
+        sorted(queries.near_duplicate_components(spark, corpus_dir).collect()) == sorted(expected)
+    )
