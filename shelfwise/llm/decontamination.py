@@ -91,7 +91,8 @@ def benchmark_passages(benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS)
     """
     words = F.col("words")
     last_start = F.greatest(F.size(words) - PASSAGE_WORDS, F.lit(0))
-    starts = F.array_union(F.sequence(F.lit(0), last_start, F.lit(PASSAGE_WORDS)), F.array(last_start))
+    regular_starts = F.sequence(F.lit(0), last_start, F.lit(PASSAGE_WORDS))
+    starts = F.array_union(regular_starts, F.array(last_start))
     passages = store(
         benchmark.select("item_id", _words("text").alias("words"))
         .where(F.size(words) > 0)
@@ -101,7 +102,8 @@ def benchmark_passages(benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS)
         .withColumns({"size": F.size(words), "passage": F.monotonically_increasing_id()})
     )
     shingle = _padded(F.array_join(F.slice(words, F.col("position") + 1, shingle_words), " "))
-    held = _positions(passages, shingle_words).select("passage", shingle.alias("shingle")).distinct()
+    positions = _positions(passages, shingle_words)
+    held = positions.select("passage", shingle.alias("shingle")).distinct()
     # Whole numbers, so that sums do not depend on their order.
     weight = F.round(1000 * F.log1p(passages.count() / F.count("*"))).cast("long").alias("weight")
     weighted = (
@@ -127,7 +129,7 @@ def window_fingerprints(rows: DataFrame, key: str) -> DataFrame:
         for bit in range(64)
     )
     return (
-        rows.select(key, "size", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+        rows.selectExpr(key, "size", "transform(words, word -> xxhash64(word)) AS hashes")
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .withColumn("hash", F.explode(F.slice("hashes", F.col("start") + 1, "size")))
         .groupBy(key, "size", "start")
@@ -196,7 +198,7 @@ def _words(text: str) -> Column:
 
 
 def _positions(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """A row for each ``position`` at which a shingle of ``words`` starts; one if they are too few."""
+    """A row per ``position`` at which a shingle of ``words`` starts; one if they are too few."""
     last = F.greatest(F.size("words") - shingle_words, F.lit(0))
     return rows.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
 

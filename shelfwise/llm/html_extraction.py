@@ -43,7 +43,9 @@ def main_text(html: str) -> str:
     return " ".join(node.text for node, keep in zip(page.nodes, kept) if keep and node.text)
 
 
-def composite_density(chars: int, tags: int, link_chars: int, links: int, link_share: float) -> float:
+def composite_density(
+    chars: int, tags: int, link_chars: int, links: int, link_share: float
+) -> float:
     """Characters per tag, weighted by how little is links, given the whole page's share of them."""
     if not chars:
         return 0.0
@@ -85,14 +87,14 @@ class PageDensities:
     def content(self) -> list[bool]:
         """Whether each node is part of the main content."""
         heart = self._heart()
-        roots = {self._article_around(heart)} if self.article[heart] else self._dense_subtrees(heart)
-        inside, kept = [False] * len(self.nodes), [False] * len(self.nodes)
+        article = self._article_around(heart)
+        roots = {article} if article else self._dense_subtrees(heart)
+        kept = [False] * len(self.nodes)
         for place, node in enumerate(self.nodes):
-            inside[place] = place in roots or inside[node.parent]
             if node.tag == TEXT and kept[node.parent]:
                 kept[place] = True
-            elif node.tag == "h1" and self.nodes[node.parent].tag == "header" and self.article[place]:
-                kept[place] = inside[place] and not self.excluded[self.article[place]]
+            elif article and node.tag == "h1" and self.nodes[node.parent].tag == "header":
+                kept[place] = self.nodes[node.parent].parent == article
             elif place in roots or kept[node.parent]:
                 is_link_list = place not in roots and self._is_link_list(place)
                 kept[place] = not self.excluded[place] and not is_link_list

@@ -64,11 +64,11 @@ class Node:
 
     tag: str
     parent: int
+    is_furniture: bool = False
+    is_declared_content: bool = False
     text: str = ""
     links: int = 0
     link_chars: int = 0
-    is_furniture: bool = False
-    is_declared_content: bool = False
 
 
 def parse_html(page: str) -> list[Node]:
@@ -127,7 +127,7 @@ class _TreeBuilder:
                 self.close(tag)
             if name in ("html", "body") or name == "svg" and attributes.endswith("/"):
                 return
-            self.nodes.append(Node(name, self._blocks[-1], "", 0, 0, is_furniture, is_declared_content))
+            self.nodes.append(Node(name, self._blocks[-1], is_furniture, is_declared_content))
             self._blocks.append(len(self.nodes) - 1)
         self._open.append(name)
         self._open_count[name] += 1
@@ -148,7 +148,8 @@ class _TreeBuilder:
 
     def end_run(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
-            self.nodes.append(Node(TEXT, self._blocks[-1], text, self._links, self._link_chars))
+            links = {"links": self._links, "link_chars": self._link_chars}
+            self.nodes.append(Node(TEXT, self._blocks[-1], text=text, **links))
         self._run, self._links, self._link_chars = [], 0, 0
 
 
@@ -156,7 +157,9 @@ def _classify(tag: str, attribute_text: str) -> tuple[bool, bool]:
     """Whether an element is marked as furniture, and whether as the page's content."""
     if not attribute_text:
         return tag in _FURNITURE_TAGS, tag in ("article", "main")
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+    values = {
+        name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)
+    }
     role = values.get("role", "").lower()
     words = (
         word.lower().rstrip("0123456789")

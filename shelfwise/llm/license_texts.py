@@ -54,8 +54,8 @@ Unless required by applicable law or agreed to in writing, software distributed
 distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
 # The published wording of short licences, and of the standard headers of two long ones.
@@ -92,7 +92,12 @@ _NAMES = {
     "Unlicense": [],
 }
 _GNU_FAMILIES = {"AGPL": ("Affero", [3]), "GPL": ("", [2, 3]), "LGPL": ("Lesser", [2.1, 3])}
-_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _CC_LICENSES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 

@@ -9,7 +9,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_platt(margins: np.ndarray, positive: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def fit_platt(
+    margins: np.ndarray, positive: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """The slope and intercept for which ``sigmoid`` of the margins best predicts ``positive``.
 
     Targets are smoothed by one imagined example per class, so separable data has a finite answer.

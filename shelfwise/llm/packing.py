@@ -96,7 +96,7 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its joined ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """A row per sequence: its joined ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     return (

@@ -59,7 +59,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest language of every document, its probability, and whether that is too low."""
-    documents, held_out = read_table(spark, data_dir, "documents"), LANGUAGE_HOLDOUT.holds_document()
+    documents = read_table(spark, data_dir, "documents")
+    held_out = LANGUAGE_HOLDOUT.holds_document()
     guesses = identify_languages(documents, train_language_model(documents.where(~held_out)))
     return guesses.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
@@ -103,7 +104,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every document piece in the training sequences, and a checksum of its ids."""
     documents = read_table(spark, data_dir, "documents")
     pieces = tokenize_into_pieces(documents, tokenizer_file(tokenizer_dir), END_OF_DOCUMENT)

@@ -2,11 +2,11 @@
 
 Queries and candidates are cut into blocks, and each pair of blocks is a tile that one task scores.
 Tiles report histograms of their scores. The sum of those shows which bin holds each query's k-th
-score, and the next round divides only that bin, until it is one value wide. A last pass keeps what
+score, and the next pass divides only that bin, until it is one value wide. A last pass keeps what
 lies above that value and settles ties by id.
 
-Scores never leave their tile before that pass, nothing is broadcast, and the driver learns only
-two counts and two norms.
+Scores never leave their tile before that pass, nothing is broadcast, and only two counts and two
+norms are collected.
 """
 
 import math
@@ -76,7 +76,9 @@ def top_k_by_inner_product(
         counts = _by_tile(ranges, candidates, blocks, histograms, "query_id long, bin long, n long")
         ranges = store(_narrowed(ranges, counts, 1 << bits))
 
-    winners = _by_tile(ranges, candidates, blocks, _winners, "query_id long, vec_id long, score long")
+    winners = _by_tile(
+        ranges, candidates, blocks, _winners, "query_id long, vec_id long, score long"
+    )
     ranked = top_n(winners, k, [F.desc("score"), "vec_id"], per=["query_id"])
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -159,7 +161,8 @@ def _histograms(
     counts = counts.reshape(len(ranges), bins + 2)[:, 1:-1]
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     rows, filled = np.nonzero((counts > 0) & (above < ranges["wanted"].to_numpy()[:, None]))
-    return {"query_id": ranges["query_id"].to_numpy()[rows], "bin": filled, "n": counts[rows, filled]}
+    query_ids = ranges["query_id"].to_numpy()
+    return {"query_id": query_ids[rows], "bin": filled, "n": counts[rows, filled]}
 
 
 def _winners(ranges: pa.Table, ids: np.ndarray, heights: np.ndarray) -> dict[str, np.ndarray]:
@@ -182,10 +185,11 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Multiply in doubles, and again in whole numbers for the pairs too long for that to be exact."""
+    """Multiply in doubles, and again in whole numbers wherever doubles may not be exact."""
     left_doubles, right_doubles = left.astype(float), right.astype(float)
     scores = np.clip(left_doubles @ right_doubles.T, -SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
-    left_norms, right_norms = (np.linalg.norm(side, axis=1) for side in (left_doubles, right_doubles))
+    left_norms = np.linalg.norm(left_doubles, axis=1)
+    right_norms = np.linalg.norm(right_doubles, axis=1)
     for row in np.flatnonzero(left_norms * right_norms.max(initial=0) >= _EXACT_IN_DOUBLES):
         columns = left_norms[row] * right_norms >= _EXACT_IN_DOUBLES
         exact = right[columns].astype(object) @ left[row].astype(object)

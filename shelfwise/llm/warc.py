@@ -66,11 +66,11 @@ def write_archives(
     header out, and white space in a URL is percent-encoded. Equal rows get the same record
     identifier. Other columns are ignored.
     """
-    payload = utf8("html")
-    identity = F.to_json(F.struct("page_id", "url", "digest"))
-    records = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest")
-    ).withColumn("record_id", _name_based_uuid(identity))
+    records = (
+        pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
+        .withColumns({"url": F.make_valid_utf8("url"), "digest": F.sha1("payload")})
+        .withColumn("record_id", _name_based_uuid(F.to_json(F.struct("page_id", "url", "digest"))))
+    )
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id"))["record_id"]
     repeated = store(
         records.where(F.length("payload") >= min_revisit_bytes)
@@ -90,8 +90,8 @@ def write_archives(
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = map_to_rows(planned, partial(_gzip_members, date, segment_bytes), "member binary")
     # Spark's text writer copies bytes as they are, to any file system, and commits each task once.
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", max(file_bytes // segment_bytes, 1)).text(folder, lineSep="\0")
+    writer = members.select(F.col("member").cast("string")).write.option("lineSep", "\0")
+    writer.option("maxRecordsPerFile", max(file_bytes // segment_bytes, 1)).text(folder)
     files = FileSystem(pages.sparkSession, folder)
     for name in files.names(folder):
         files.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
@@ -142,7 +142,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("page_id", *filled)).alias("original"))
     )
     original = F.col("original")
-    revisits = look_up(records.where(is_revisit), responses, "refers_to_record", "left").withColumns(
+    referring = look_up(records.where(is_revisit), responses, "refers_to_record", "left")
+    revisits = referring.withColumns(
         {
             **{name: original[name] for name in filled},
             "refers_to": original["page_id"],
@@ -191,6 +192,7 @@ def _split_into_segments(fields: Fields, block: bytes, segment_bytes: int) -> It
     yield format_record({**fields, "WARC-Segment-Number": 1}, block[:segment_bytes])
     origin = fields["WARC-Record-ID"]
     for number, start in enumerate(range(segment_bytes, len(block), segment_bytes), start=2):
+        is_last = start + segment_bytes >= len(block)
         continuation = {
             "WARC-Type": "continuation",
             "WARC-Record-ID": f"<{uuid5(NAMESPACE_URL, f'{origin}{number}').urn}>",
@@ -198,7 +200,7 @@ def _split_into_segments(fields: Fields, block: bytes, segment_bytes: int) -> It
             "WARC-Target-URI": fields["WARC-Target-URI"],
             "WARC-Segment-Origin-ID": origin,
             "WARC-Segment-Number": number,
-            "WARC-Segment-Total-Length": len(block) if start + segment_bytes >= len(block) else None,
+            "WARC-Segment-Total-Length": len(block) if is_last else None,
         }
         yield format_record(continuation, block[start : start + segment_bytes])
 

@@ -24,7 +24,7 @@ def format_record(fields: Fields, block: bytes) -> bytes:
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields, by lower-case name, and the block of each record of a plain or gzip file."""
+    """Each record of a plain or gzip file: its header fields by lower-case name, and its block."""
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
@@ -44,7 +44,7 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def join_segments(segments: Sequence[tuple[int | None, int | None, bytes]]) -> bytes:
-    """The block of one record from its distinct (number, total length, block) segments, in order."""
+    """A record's block from its distinct (number, total length, block) segments, in order."""
     numbers = [number for number, _, _ in segments]
     if len(set(numbers)) < len(numbers):
         raise DamagedRecord("conflicting_segments")

@@ -14,7 +14,9 @@ from tests.llm.corpus import by_id, documents_of, prose, with_clutter, words
 
 
 def benchmark_of(spark, rows):
-    return with_clutter(spark.createDataFrame(rows, "item_id long, text string"), ["doc_id", "size"])
+    return with_clutter(
+        spark.createDataFrame(rows, "item_id long, text string"), ["doc_id", "size"]
+    )
 
 
 def signed(bits):
@@ -22,13 +24,16 @@ def signed(bits):
 
 
 def test_fingerprints_are_the_majority_of_each_bit(spark):
-    rows = spark.createDataFrame([(1, 120, ["same"] * 120), (2, 7, words(12, 1))], "id int, size int, words array<string>")
+    def majority(hashes):
+        ones = (sum(hashed >> bit & 1 for hashed in hashes) for bit in range(64))
+        return signed(sum((2 * count > len(hashes)) << bit for bit, count in enumerate(ones)))
+
+    texts = [(1, 120, ["same"] * 120), (2, 7, words(12, 1))]
+    rows = spark.createDataFrame(texts, "id int, size int, words array<string>")
+    hashed = rows.selectExpr("id", "size", "transform(words, word -> xxhash64(word))")
     expected = [
-        (key, size, start, signed(sum(
-            (2 * sum(hashed >> bit & 1 for hashed in hashes[start : start + size]) > size) << bit
-            for bit in range(64)
-        )))
-        for key, size, hashes in rows.selectExpr("id", "size", "transform(words, w -> xxhash64(w))").collect()
+        (key, size, start, majority(hashes[start : start + size]))
+        for key, size, hashes in hashed.collect()
         for start in range(len(hashes) - size + 1)
     ]
     assert sorted(window_fingerprints(rows, "id").collect()) == expected
@@ -72,9 +77,14 @@ def test_planted_items_are_found_and_look_alikes_are_not(spark, broadcast_words)
         7: [],
         8: other * 3,
     }
-    rows = [(n, " ".join([*words(11 * n, 10 + n), *part, *words(30, 50)])) for n, part in planted.items()]
+    rows = [
+        (n, " ".join([*words(11 * n, 10 + n), *part, *words(30, 50)]))
+        for n, part in planted.items()
+    ]
     benchmark = benchmark_of(spark, [(100, " ".join(item)), (200, " ".join(other))])
-    found = by_id(find_contamination(documents_of(spark, rows), benchmark, broadcast_words=broadcast_words))
+    found = by_id(
+        find_contamination(documents_of(spark, rows), benchmark, broadcast_words=broadcast_words)
+    )
     assert sorted(found) == [1, 2, 3, 4, 8]
     assert [found[n][1:] for n in (1, 2, 8)] == [(100, 1, 11, 0), (100, 1, 22, 0), (200, 1, 88, 0)]
     assert (found[3].similarity, found[4].similarity) == (41 / 46, 44 / 46)
@@ -91,7 +101,14 @@ def test_a_template_that_all_items_share_is_not_a_leak(spark):
 def test_odd_rows(spark):
     item, long_item = prose(30, 1), prose(1000, 2)
     items = [(1, item), (1, item), (None, long_item), (2, None), (3, "?!"), (4, "Yes, sir")]
-    rows = [(1, None), (2, ""), (3, f"{prose(80_000, 3)} {item}"), (4, item), (4, item), (None, item)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, f"{prose(80_000, 3)} {item}"),
+        (4, item),
+        (4, item),
+        (None, item),
+    ]
     rows += [(5, "yes sir"), (6, f"yes sir {prose(9, 4)}"), (7, long_item), (8, item[:-5])]
     documents = documents_of(spark, rows, ["item_id", "words", "position"])
     benchmark = benchmark_of(spark, items)

@@ -64,7 +64,9 @@ def test_text_is_decoded_and_spaced(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from("< > </ <p <li> <a> </a> <nav> <!-- =\" ' &# 9 x <![ </p>".split())))
+@given(
+    st.lists(st.sampled_from("< > </ <p <li> <a> </a> <nav> <!-- =\" ' &# 9 x <![ </p>".split()))
+)
 def test_broken_markup_always_gives_a_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

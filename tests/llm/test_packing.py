@@ -72,7 +72,9 @@ def test_odd_rows(spark):
     documents = documents_of(spark, rows, ["length", "ids", "offset"])
     placed = pack_documents(documents, queries.tokenizer_file(), end_id=1, capacity=64)
     pieces = placed.collect()
-    assert sorted((row[:5] for row in pieces), key=str) == sorted(expected_pieces(rows, 64), key=str)
+    assert (
+        sorted((row[:5] for row in pieces), key=str) == sorted(expected_pieces(rows, 64), key=str)
+    )
     sequences = dict(assemble_sequences(placed).select("sequence_id", "ids").collect())
     assert len(sequences) == count_gapless_sequences(pieces, 64)
     assert all(sequences[row.sequence_id].startswith(row.ids, 4 * row.offset) for row in pieces)
@@ -80,7 +82,9 @@ def test_odd_rows(spark):
 
 
 def test_places_do_not_depend_on_partitioning(spark):
-    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "id * id % 97 + 1 AS length")
+    pieces = spark.range(3000).selectExpr(
+        "id AS doc_id", "0 AS piece", "id * id % 97 + 1 AS length"
+    )
     pieces = with_clutter(pieces, ["offset", "sequence_id", "odd name"])
     one, other = (sorted(pack_pieces(pieces.repartition(n), 3, 128).collect()) for n in (1, 7))
     assert one == other and one[0]["odd name"] == "clutter"

@@ -39,7 +39,14 @@ def test_search_equals_brute_force_among_many_ties(spark, options):
 
 
 def test_odd_rows(spark):
-    usable = [(1, [0, 0]), (2, []), (3, [5]), (4, [-1, 2, 3]), (5, [2**55 + 1, 1]), (6, [2**62, -9])]
+    usable = [
+        (1, [0, 0]),
+        (2, []),
+        (3, [5]),
+        (4, [-1, 2, 3]),
+        (5, [2**55 + 1, 1]),
+        (6, [2**62, -9]),
+    ]
     rows = [*usable, usable[2], (4, [7]), (7, None), (8, [1, None]), (None, [9, 9])]
     assert search(spark, rows, rows, 10, bin_bits=16) == brute_force(usable, usable, 10)
 

@@ -53,7 +53,13 @@ def test_chunk_extensions_and_trailers_are_ignored_and_damage_is_not():
 
 def test_odd_pages_round_trip_through_segments_in_many_files(spark, tmp_path):
     long, tricky = prose(8000, 1) + "é", "a\r\n\r\nWARC/1.1\r\n0\r\n\r\n\0"
-    rows = [(9, "u9", long), (2, "u2", long), (3, None, None), (4, "a b\r\nX: y", ""), (5, "u", tricky)]
+    rows = [
+        (9, "u9", long),
+        (2, "u2", long),
+        (3, None, None),
+        (4, "a b\r\nX: y", ""),
+        (5, "u", tricky),
+    ]
     rows += [(None, "u0", long), (5, "u", tricky), (2, "u2", long)]
     result = round_trip(spark, tmp_path / "out", rows, segment_bytes=999, file_bytes=7000)
     found = by_id(result, "page_id")
