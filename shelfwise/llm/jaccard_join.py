@@ -32,8 +32,11 @@ from shelfwise.llm.divide_skip import InvertedLists, divide_skip
 from shelfwise.llm.shingles import profile_sets, with_shingles
 from shelfwise.llm.workers import map_to_rows
 from shelfwise.operators.graph import connected_components
+from shelfwise.session import temporary_setting
 from shelfwise.sources.scratch import store
 
+# Every step ends in a stored table, so Spark may free its shuffle files right away.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A token is a shingle's hash below a byte for its frequency, so that rare ones sort first.
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 2
@@ -79,11 +82,12 @@ def jaccard_components(
     documents: DataFrame, settings: JoinSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id), the last being the smallest id reachable by links."""
-    index = _BlockIndex(documents, settings)
-    labels = index.own_labels()
-    labels = _merged(labels, index.search(labels, index.leader_visits(), at_home=True))
-    remaining = index.remaining_visits(labels)
-    labels = _merged(labels, index.search(labels, remaining, at_home=False))
+    with temporary_setting(documents.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        index = _BlockIndex(documents, settings)
+        labels = index.own_labels()
+        labels = _merged(labels, index.search(labels, index.leader_visits(), at_home=True))
+        remaining = index.remaining_visits(labels)
+        labels = _merged(labels, index.search(labels, remaining, at_home=False))
     return index.members(labels).withColumnRenamed("label", "component_id")
 
 
@@ -93,7 +97,8 @@ def jaccard_links(documents: DataFrame, settings: JoinSettings = DEFAULT_SETTING
     Documents with equal sets appear through their representative. A group of near copies may have
     quadratically many links; `jaccard_components` does not pay for those.
     """
-    index = _BlockIndex(documents, settings)
+    with temporary_setting(documents.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        index = _BlockIndex(documents, settings)
     labels = index.own_labels()
     found = index.search(labels, index.remaining_visits(labels), at_home=True, every_link=True)
     pairs = found.selectExpr("least(a, b) AS doc_a", "greatest(a, b) AS doc_b", "similarity")
