@@ -20,7 +20,7 @@ SEQUENCE_TOKENS = 4096
 TOKEN_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_500_000
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 _PROBE = "It's  a probe,\n\tof 2 lines. "
@@ -34,7 +34,7 @@ def tokenize_into_pieces(
     Only a document above ``max_tokens`` is cut, and only its last piece is shorter. ``ids`` holds
     little-endian unsigned 32-bit numbers. A null text counts as empty and is just the end token.
     Every row is a document, whatever its id, and other columns are ignored. The file, in the JSON
-    format of the ``tokenizers`` library, has to exist on the driver only.
+    format of the ``tokenizers`` library, need not exist on the executors.
     """
     if max_tokens < 1:
         raise ValueError(f"a piece needs room for a token, got {max_tokens}")
@@ -63,31 +63,34 @@ class Encoder:
         self._by_word = len(self._separator) == 1 and whole == list(chain(*apart))
         self._forget()
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The list of ids of each text."""
         if not self._by_word:
             return pa.concat_arrays([self._each(texts[rows].to_pylist()) for rows in slices(texts)])
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         distinct = words.flatten().dictionary_encode()
         ids = self._look_up(distinct.dictionary).take(distinct.indices)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        if len(self._words) > self._remembered_words:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. What is remembered stays in its chunks and is never copied."""
+        if sum(map(len, self._words)) > self._remembered_words:
             self._forget()
         # Hashing the few words at hand is cheaper than hashing all that are remembered.
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        new_ids = [self._in_one_call(call.to_pylist()) for call in calls]
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._word_ids.take(places)
-
-    def _in_one_call(self, words: list[str]) -> pa.LargeListArray:
+        asked = pc.index_in(pa.chunked_array(self._words, pa.string()), words)
+        known = asked.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        calls = np.split(new, range(_WORDS_PER_CALL, len(new), _WORDS_PER_CALL))
+        encoded = [self._in_one_call(words.take(call).to_pylist()) for call in calls]
+        new_ids = pa.concat_arrays(encoded)
+        known_ids = pa.chunked_array(self._word_ids, new_ids.type).filter(asked.is_valid())
+        if len(new):
+            self._words.append(words.take(new))
+            self._word_ids.append(new_ids)
+        places = np.argsort(np.append(known, new))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(places)
+
+    def _in_one_call(self, words: list[str]) -> pa.ListArray:
         """Encode the words as one text with separators, which is far cheaper than one by one."""
         ids = np.array(self._ids([f" {_SEPARATOR} ".join(words)])[0], np.uint32)
         is_separator = ids == self._separator[0]
@@ -95,17 +98,18 @@ class Encoder:
         if len(cuts) != len(words) - 1:
             return self._each(words)
         offsets = np.concatenate([[0], cuts - np.arange(len(cuts)), [len(ids) - len(cuts)]])
-        return pa.LargeListArray.from_arrays(offsets, ids[~is_separator])
+        return pa.ListArray.from_arrays(offsets, ids[~is_separator])
 
-    def _each(self, texts: list[str]) -> pa.LargeListArray:
-        return pa.array(self._ids(texts), pa.large_list(pa.uint32()))
+    def _each(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(self._ids(texts), pa.list_(pa.uint32()))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_string()), self._each([])
+        self._words: list[pa.Array] = []
+        self._word_ids: list[pa.ListArray] = []
 
 
 _encoder_of_process = lru_cache(maxsize=1)(Encoder)

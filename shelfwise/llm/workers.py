@@ -74,8 +74,16 @@ def map_batches(
     transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
+    """``mapInArrow`` for a function of this package."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        # A Python worker outlives its task, and should not sit on memory that it has freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_to_rows(
