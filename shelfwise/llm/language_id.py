@@ -10,13 +10,13 @@ import sys
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from shelfwise.llm.sampling import DEFAULT_BOUND, Sample, SampleBound, draw_sample
+from shelfwise.llm.sampling import DEFAULT_BOUND, Sample, SampleBound, fit_on_sample
 from shelfwise.llm.workers import text_function
 
 UNDETERMINED = "und"
@@ -58,7 +58,8 @@ class LanguageModel:
         return (total / len(subwords)) @ self.output
 
     def probabilities(self, logits: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-        return _softmax(logits.astype(float) * self.sharpness * sizes / (sizes + self.half_evidence))
+        evidence = sizes / (sizes + self.half_evidence)
+        return _softmax(logits.astype(float) * self.sharpness * evidence)
 
     def predict(self, texts: list[bytes]) -> list[tuple[str, float, bool]]:
         return [self._predict_one(text.decode(errors="replace")) for text in texts]
@@ -84,7 +85,8 @@ def train_language_model(
     a language or a letter teach nothing; if all are such, every text is undetermined.
     """
     labels = documents.selectExpr("doc_id", "lang AS label")
-    return fit_language_model(draw_sample(documents, labels, bound), precision, steps)
+    fit = partial(fit_language_model, precision=precision, steps=steps)
+    return fit_on_sample(documents, labels, bound, fit)
 
 
 def language_guess(text: Column | str, model: LanguageModel) -> Column:
@@ -185,7 +187,8 @@ def _calibrate(
     order = np.argsort(-confidence, kind="stable")
     right = np.cumsum((logits.argmax(axis=1) == labels)[order])
     accepted = np.flatnonzero(right >= precision * np.arange(1, len(order) + 1)).max(initial=-1) + 1
-    return replace(model, threshold=float(confidence[order[accepted:]].max(initial=LEAST_THRESHOLD)))
+    rejected = confidence[order[accepted:]]
+    return replace(model, threshold=float(rejected.max(initial=LEAST_THRESHOLD)))
 
 
 def _excerpt(text: str, random: np.random.Generator) -> str:

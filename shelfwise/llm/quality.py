@@ -9,13 +9,14 @@ Fitting takes a bounded sample; scoring reads every whole text and shuffles noth
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 
 from shelfwise.llm.logistic import fit_platt, sigmoid
-from shelfwise.llm.sampling import DEFAULT_BOUND, Sample, SampleBound, draw_sample
+from shelfwise.llm.sampling import DEFAULT_BOUND, Sample, SampleBound, fit_on_sample
 from shelfwise.llm.tokens import (
     WHITE_SPACE,
     Tokens,
@@ -83,7 +84,7 @@ def train_quality_model(
     Label 1 is good. Null labels and texts teach nothing. With one class only, every text scores
     towards that class; with no labels at all, 0.5.
     """
-    return fit_quality_model(draw_sample(documents, labels, bound), cost)
+    return fit_on_sample(documents, labels, bound, partial(fit_quality_model, cost=cost))
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:

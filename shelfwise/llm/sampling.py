@@ -1,14 +1,20 @@
 """The bounded sample of labelled texts on which a classifier is fitted."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfwise.llm.workers import utf8
+from shelfwise.llm.workers import map_to_rows, tuples, utf8
 from shelfwise.sources.scratch import store
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -30,8 +36,10 @@ class Sample:
     weights: np.ndarray
 
 
-def draw_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> Sample:
-    """Sample ``documents`` (doc_id, text) that have a row in ``labels`` (doc_id, label).
+def fit_on_sample(
+    documents: DataFrame, labels: DataFrame, bound: SampleBound, fit: Callable[[Sample], Model]
+) -> Model:
+    """Run ``fit`` in a task, on some ``documents`` (doc_id, text) with ``labels`` (doc_id, label).
 
     Labels take turns, so a rare one keeps all its texts. Copies of a text count once, and the draw
     is by a hash of the text, so neither ids nor partitioning change it. Rows with a null id, label
@@ -40,6 +48,28 @@ def draw_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) ->
     keyed = documents.where(F.col("text").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("draw"), utf8("text").alias("text")
     )
+    chosen = _choose(keyed, labels, bound)
+    if not chosen:
+        return fit(Sample([], np.empty(0), np.empty(0)))
+    draws = [row["draw"] for row in chosen]
+    classes = np.array([row["label"] for row in chosen])
+    _, class_of, taken = np.unique(classes, return_inverse=True, return_counts=True)
+    weights = np.array([row["count"] for row in chosen]) / taken[class_of]
+    weights /= weights.mean()
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
+        text_of = dict(tuples(batches))
+        yield (pickle.dumps(fit(Sample([text_of[draw] for draw in draws], classes, weights))),)
+
+    ids = F.from_json(F.lit(str([row["doc_id"] for row in chosen])), "array<bigint>")
+    wanted = documents.sparkSession.range(1).select(F.explode(ids).alias("doc_id"))
+    texts = keyed.join(F.broadcast(wanted), "doc_id", "left_semi").select("draw", "text").distinct()
+    ((model,),) = map_to_rows(texts.repartition(1), fit_in_task, "model binary").collect()
+    return pickle.loads(model)
+
+
+def _choose(keyed: DataFrame, labels: DataFrame, bound: SampleBound) -> list[Row]:
+    """The id, draw and label of each text of the sample, and the ``count`` of its label's texts."""
     population = store(
         keyed.select("doc_id", "draw", F.length("text").alias("size"))
         .join(labels.select("doc_id", "label").dropna().distinct(), "doc_id")
@@ -50,23 +80,10 @@ def draw_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) ->
         population.join(store(population.groupBy("label").count()), "label")
         .orderBy((F.col("draw") / 2.0**64 + 0.5) * F.col("count"), "draw", "label")
         .limit(bound.rows)
-        .collect()
     )
     chosen, room = [], bound.text_bytes
-    for row in drawn:
+    for row in drawn.collect():
         if row["size"] <= room:
             chosen.append(row)
             room -= row["size"]
-
-    ids = F.from_json(F.lit(str([row["doc_id"] for row in chosen])), "array<bigint>")
-    wanted = documents.sparkSession.range(1).select(F.explode(ids).alias("doc_id"))
-    fetched = keyed.join(F.broadcast(wanted), "doc_id", "left_semi").select("draw", "text")
-    text_of = {draw: bytes(text) for draw, text in fetched.distinct().collect()}
-    chosen_labels = np.array([row["label"] for row in chosen])
-    _, label_of, taken = np.unique(chosen_labels, return_inverse=True, return_counts=True)
-    weights = np.array([row["count"] for row in chosen]) / taken[label_of]
-    return Sample(
-        [text_of[row["draw"]] for row in chosen],
-        chosen_labels,
-        weights * len(weights) / max(weights.sum(), 1),
-    )
+    return chosen

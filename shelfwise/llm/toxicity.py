@@ -8,6 +8,7 @@ language. Weights are never negative, so padding an insult with polite words doe
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 
 from shelfwise.llm.deobfuscation import Deobfuscator, count_character_ngrams
 from shelfwise.llm.logistic import sigmoid
-from shelfwise.llm.sampling import DEFAULT_BOUND, Sample, SampleBound, draw_sample
+from shelfwise.llm.sampling import DEFAULT_BOUND, Sample, SampleBound, fit_on_sample
 from shelfwise.llm.tokens import WHITE_SPACE, byte_classes, scramble, sorted_distinct, split_tokens
 from shelfwise.llm.workers import slices_of_list, text_function
 
@@ -66,7 +67,7 @@ def train_toxicity_model(
     ones; null labels and texts teach it nothing, and without any labels every text scores 0.5.
     """
     decoder = Deobfuscator(count_character_ngrams(documents))
-    return fit_toxicity_model(decoder, draw_sample(documents, labels, bound))
+    return fit_on_sample(documents, labels, bound, partial(fit_toxicity_model, decoder))
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:

@@ -1,7 +1,7 @@
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfwise.llm.sampling import SampleBound, draw_sample
+from shelfwise.llm.sampling import SampleBound, fit_on_sample
 from shelfwise.llm.tokens import WHITE_SPACE, byte_classes, split_tokens
 from tests.llm.corpus import documents_of, labels_of, prose
 
@@ -17,6 +17,10 @@ def test_tokens_hash_alike_exactly_if_they_are_the_same_word(texts):
     assert len(hashed) == len(dict(hashed)) == len({word for _, word in expected})
 
 
+def draw_sample(documents, labels, bound):
+    return fit_on_sample(documents, labels, bound, fit=lambda sample: sample)
+
+
 def test_a_sample_keeps_its_bound_and_all_of_a_rare_label(spark):
     rows = [(n, prose(10, min(n, 200))) for n in range(400)] + [(400, None), (None, "stray")]
     labels = labels_of(spark, [(n, int(n < 5)) for n in range(401)] + [(3, 1), (7, None)])
