@@ -145,14 +145,14 @@ class Table:
             raise FileExistsError(f"table {self.spec.name} already exists at {self.path}")
         if rows is not None:
             self._writer(rows, self._spread_out).parquet(self.path)
-        return self._record_schema()
+        return self._record_schema(self.path)
 
     def ensure(self) -> "Table":
         """`open_for_changes`, or else create the table empty, even if an earlier try broke off."""
         try:
             return self.open_for_changes()
         except FileNotFoundError:
-            return self._record_schema()
+            return self._record_schema(self.path)
 
     def replace(self, rows: DataFrame) -> "Table":
         """Replace the whole content, which ``rows`` may be derived from, without an outage."""
@@ -221,8 +221,8 @@ class Table:
             return rows
         return self.by_key_range(rows, tasks_for(self.spark) if self.spec.partition_by else None)
 
-    def _record_schema(self) -> "Table":
-        self._files.create_text(f"{self.path}/{SCHEMA_FILE}", json.dumps(dict(self.spec.types)))
+    def _record_schema(self, path: str) -> "Table":
+        self._files.create_text(f"{path}/{SCHEMA_FILE}", json.dumps(dict(self.spec.types)))
         return self
 
     def _in_service(self) -> tuple[str | None, str | None]:
@@ -236,6 +236,7 @@ class Table:
         self.finish_interrupted_change()
         idle = "b" if self._in_service()[0] == "a" else "a"
         self._overwrite(rows, f"{self._versions}/{idle}", "static", self._spread_out)
+        self._record_schema(f"{self._versions}/{idle}")
         self._files.add_entry(f"{self._versions}/pointers", [idle, release])
 
     def _committed_attempt(self, change: str) -> str | None:
