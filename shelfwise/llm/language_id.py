@@ -36,7 +36,7 @@ _ROWS_PER_SUM = 1 << 16
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageClassifier:
     """Embeddings (buckets by dimensions), the output layer and the calibration.
 
     Logits are multiplied by ``sharpness * n / (n + half_evidence)`` for a text of n subwords, so
@@ -73,23 +73,23 @@ class LanguageModel:
         return self.languages[best], float(chances[best]), bool(chances[best] <= self.threshold)
 
 
-def train_language_model(
+def train_language_classifier(
     documents: DataFrame,
     bound: SampleBound = DEFAULT_BOUND,
     precision: float = TARGET_PRECISION,
     steps: int = STEPS,
-) -> LanguageModel:
+) -> LanguageClassifier:
     """Fit on at most ``bound`` of the ``documents`` (doc_id, text, lang).
 
     Guesses that are not rejected are meant to be right with the given ``precision``. Rows without
     a language or a letter teach nothing; if all are such, every text is undetermined.
     """
     labels = documents.selectExpr("doc_id", "lang AS label")
-    fit = partial(fit_language_model, precision=precision, steps=steps)
+    fit = partial(fit_language_classifier, precision=precision, steps=steps)
     return fit_on_sample(documents, labels, bound, fit)
 
 
-def language_guess(text: Column | str, model: LanguageModel) -> Column:
+def language_guess(text: Column | str, model: LanguageClassifier) -> Column:
     """A struct of the likeliest language, its probability and whether that is too low to trust.
 
     Equally likely languages go in alphabetical order. A text that is null or has no letter is
@@ -98,7 +98,7 @@ def language_guess(text: Column | str, model: LanguageModel) -> Column:
     return text_function(model.predict, text, "lang_pred string, score double, rejected boolean")
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageClassifier) -> DataFrame:
     """Every row with the fields of `language_guess`, which replace columns of the same names."""
     guess = language_guess("text", model)
     return documents.withColumns({name: guess[name] for name in ("lang_pred", "score", "rejected")})
@@ -120,9 +120,9 @@ def hashed_subwords(text: str) -> np.ndarray:
     return np.concatenate(buckets) >> (32 - BUCKET_BITS)
 
 
-def fit_language_model(
+def fit_language_classifier(
     sample: Sample, precision: float = TARGET_PRECISION, steps: int = STEPS
-) -> LanguageModel:
+) -> LanguageClassifier:
     by_language: dict[str, list[str]] = {}
     for raw, language in zip(sample.texts, sample.labels.tolist(), strict=True):
         text = raw.decode(errors="replace")
@@ -134,7 +134,7 @@ def fit_language_model(
         for number, text in enumerate(by_language[language], start=1):
             (training if number % HELD_BACK_ONE_IN else held_back).append((text, label))
     random = np.random.default_rng(0)
-    model = LanguageModel(languages, *_descend(training, len(languages), steps, random))
+    model = LanguageClassifier(languages, *_descend(training, len(languages), steps, random))
     excerpts = [(_excerpt(text, random), label) for text, label in held_back]
     return _calibrate(model, held_back + excerpts, precision) if held_back else model
 
@@ -166,8 +166,8 @@ def _descend(
 
 
 def _calibrate(
-    model: LanguageModel, examples: Sequence[tuple[str, int]], precision: float
-) -> LanguageModel:
+    model: LanguageClassifier, examples: Sequence[tuple[str, int]], precision: float
+) -> LanguageClassifier:
     """Choose the scaling of least log loss, then reject the least that reaches the precision."""
     measured = [
         (model.logits(subwords), [len(subwords)], label)

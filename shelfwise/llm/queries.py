@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.decontamination import find_contamination
 from shelfwise.llm.html_extraction import extract_main_text
 from shelfwise.llm.jaccard_join import jaccard_components
-from shelfwise.llm.language_id import identify_languages, train_language_model
+from shelfwise.llm.language_id import identify_languages, train_language_classifier
 from shelfwise.llm.licenses import scan_licenses
 from shelfwise.llm.packing import pack_pieces, shards_for
 from shelfwise.llm.quality import QualityModel, quality_score, train_quality_model
@@ -61,7 +61,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest language of every document, its probability, and whether that is too low."""
     documents = read_table(spark, data_dir, "documents")
     held_out = LANGUAGE_HOLDOUT.holds_document()
-    guesses = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    guesses = identify_languages(documents, train_language_classifier(documents.where(~held_out)))
     return guesses.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
 

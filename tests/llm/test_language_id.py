@@ -1,7 +1,7 @@
 import pytest
 
 from shelfwise.llm import queries
-from shelfwise.llm.language_id import hashed_subwords, identify_languages, train_language_model
+from shelfwise.llm.language_id import hashed_subwords, identify_languages, train_language_classifier
 from tests.llm.corpus import by_id, documents_of, prose
 
 OTHER_LETTERS = str.maketrans("bdfgaeo", "wzchyäö")
@@ -17,7 +17,7 @@ def model(spark):
     rows = [(n, prose(40, n), "aa") for n in range(40)]
     rows += [(n, foreign(40, n), "bb") for n in range(40, 80)]
     rows += [(80, None, "cc"), (81, "123", "cc"), (82, "unlabelled", None), (None, "x", "cc")]
-    return train_language_model(spark.createDataFrame(rows + rows[:3], SCHEMA))
+    return train_language_classifier(spark.createDataFrame(rows + rows[:3], SCHEMA))
 
 
 def test_subwords_stay_inside_words_and_ignore_case_and_punctuation():
@@ -42,7 +42,7 @@ def test_odd_rows(spark, model):
 
 
 def test_without_training_rows_everything_is_undetermined(spark):
-    untrained = train_language_model(spark.createDataFrame([], SCHEMA))
+    untrained = train_language_classifier(spark.createDataFrame([], SCHEMA))
     assert untrained.predict([b"some words"]) == [("und", 0.0, True)]
 
 
