@@ -40,26 +40,26 @@ def test_the_slices_of_a_crowded_session_are_not_merged_into_few_tasks(cluster):
 
 
 @pytest.fixture(scope="module")
-def large_model(spark):
-    users = spark.sql("SELECT 'kiosk' AS user_id, array(1D) AS embedding")
-    products = spark.range(3000).selectExpr(
+def large_model(cluster):
+    users = cluster.sql("SELECT 'kiosk' AS user_id, array(1D) AS embedding")
+    products = cluster.range(3000).selectExpr(
         "string(id) AS product_id", "array(-1D * id) AS embedding"
     )
     return FactorModel(users, products, size=1)
 
 
 def test_one_huge_request_is_answered_in_full_beside_the_same_callers_small_ones(
-    spark, large_model
+    cluster, large_model
 ):
     calls = [
         {"request_id": top_k, "endpoint": "recommend", "user_id": "kiosk", "top_k": top_k}
         for top_k in (1, 2, 10**12)
     ]
     answers = requests.answer_recommend_requests(
-        frame(spark, schemas.RECOMMENDATION_REQUESTS, calls),
+        frame(cluster, schemas.RECOMMENDATION_REQUESTS, calls),
         large_model,
         large_model.users,
-        frame(spark, schemas.PRODUCT_POPULARITY, []),
+        frame(cluster, schemas.PRODUCT_POPULARITY, []),
     )
     expected = [(k, n + 1, str(n)) for k in (1, 2, 10**12) for n in range(min(k, 3000))]
     assert rows(answers, "request_id", "rank", "product_id") == expected
