@@ -49,10 +49,16 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# The third BSD clause names the holder, whom every project fills in differently.
+_REWRITES = {
+    **EQUIVALENT_SPELLINGS,
+    r"neither the name of (?:\S+ ){1,12}?nor": "neither holder nor",
+}
 
 _LINE_START = r"(?m)^[^\p{L}\p{N}\n\r©(]*+"
 # "Copyright" alone is not enough: a wrapped line of the licence itself may start with it.
-_COPYRIGHT = r"(?:copyright:?\h*+(?:\(c\)|©|\d{4}|[\[<]|the\h.*\hauthors)|\(c\)\h*+\d{4}|©).*+"
+_HOLDER_OR_YEAR = r"\(c\)|©|\d{4}|[\[<]|the\h.*\hauthors|.*\hother contributors"
+_COPYRIGHT = rf"(?:copyright:?\h*+(?:{_HOLDER_OR_YEAR})|\(c\)\h*+\d{{4}}|©).*+"
 _LIST_MARKER = r"(?:\d{1,2}[.)]|\(?[a-z]\))(?=\h)"
 _RESERVATION_BEFORE_TERMS = r"all rights reserved\.?(?=\h*+\R[^\p{L}]*+\p{L})"
 _IGNORED = f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_MARKER}|{_RESERVATION_BEFORE_TERMS})"
@@ -104,10 +110,10 @@ def with_canonical_digest(rows: DataFrame) -> DataFrame:
     words = F.col("text")
     respelt = reduce(
         lambda text, pair: F.regexp_replace(text, f" {pair[0]}(?= )", f" {pair[1]}"),
-        EQUIVALENT_SPELLINGS.items(),
+        _REWRITES.items(),
         words,
     )
-    has_variant = words.rlike(f" (?:{'|'.join(EQUIVALENT_SPELLINGS)}) ")
+    has_variant = words.rlike(f" (?:{'|'.join(_REWRITES)}) ")
     canonical = F.trim(F.when(has_variant, respelt).otherwise(words))
     return worded.withColumn("digest", F.sha2(canonical, 256)).drop("text")
 

@@ -31,9 +31,8 @@ def test_divide_skip_equals_counting(lists, threshold, wanted):
     for members, weight in lists:
         totals.update(dict.fromkeys(members, weight))
     expected = [(n, totals[n]) for n in sorted(wanted) if totals[n] >= threshold]
-    assert (
-        list(divide_skip(lists, threshold, bytearray(n in wanted for n in range(20)))) == expected
-    )
+    marks = bytearray(number in wanted for number in range(20))
+    assert list(divide_skip(lists, threshold, marks)) == expected
 
 
 def shingles(text):
@@ -120,6 +119,5 @@ def test_the_sample_matches_its_sql(spark, corpus_dir):
     database = duckdb.connect()
     database.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
     expected = database.sql(queries_sql.NEAR_DUPLICATE_COMPONENTS).fetchall()
-    assert (
-        sorted(queries.near_duplicate_components(spark, corpus_dir).collect()) == sorted(expected)
-    )
+    found = queries.near_duplicate_components(spark, corpus_dir)
+    assert sorted(found.collect()) == sorted(expected)

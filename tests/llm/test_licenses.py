@@ -18,6 +18,7 @@ def test_only_the_wording_decides(spark):
         (textwrap.indent(textwrap.fill(respelt, 23, break_long_words=False), "// "), "MIT"),
         (f"© Some Company\nAll rights reserved.\n\n{bulleted}", "BSD-3-Clause"),
         (WHOLE_TEXTS["Apache-2.0"].replace("http:", "https:"), "Apache-2.0"),
+        (BSD.replace("the copyright holder", "Example Labs, Inc."), "BSD-3-Clause"),
         (MIT.replace("is hereby", "is not hereby"), None),
         (MIT[:-40], None),
     ]

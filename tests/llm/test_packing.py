@@ -1,6 +1,7 @@
 import math
 import struct
 import zlib
+from collections import Counter
 from itertools import accumulate, groupby
 from pathlib import Path
 
@@ -72,9 +73,7 @@ def test_odd_rows(spark):
     documents = documents_of(spark, rows, ["length", "ids", "offset"])
     placed = pack_documents(documents, queries.tokenizer_file(), end_id=1, capacity=64)
     pieces = placed.collect()
-    assert (
-        sorted((row[:5] for row in pieces), key=str) == sorted(expected_pieces(rows, 64), key=str)
-    )
+    assert Counter(row[:5] for row in pieces) == Counter(expected_pieces(rows, 64))
     sequences = dict(assemble_sequences(placed).select("sequence_id", "ids").collect())
     assert len(sequences) == count_gapless_sequences(pieces, 64)
     assert all(sequences[row.sequence_id].startswith(row.ids, 4 * row.offset) for row in pieces)

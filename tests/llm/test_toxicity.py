@@ -65,9 +65,8 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, span):
 
 def test_the_language_model_counts_every_document(spark):
     counts = count_character_ngrams(documents_of(spark, [(n, "Abcd!") for n in range(50)]))
-    assert {n: counts[n] for n in np.flatnonzero(counts)}.items() >= Counter(
-        character_ngrams("abcd")[3:].tolist() * 50
-    ).items()
+    *_, abcd, bcd_and_gap = character_ngrams("abcd")
+    assert counts[abcd] == counts[bcd_and_gap] == 50 and counts.sum() == 5 * 50
 
 
 def test_odd_rows(spark, model):
