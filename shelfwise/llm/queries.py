@@ -25,7 +25,7 @@ from shelfwise.llm.tokenizing import tokenize_into_pieces
 from shelfwise.llm.top_k import fixed_point, top_k_by_inner_product
 from shelfwise.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity_model
 from shelfwise.llm.warc import read_archives, resolve_revisits, write_archives
-from shelfwise.session import configure
+from shelfwise.llm.workers import configure_for_text
 from shelfwise.sources.scratch import new_location
 
 DECISION_THRESHOLD = 0.3
@@ -132,7 +132,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every query starts by reading a table, so this is also where the session is set up."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return configure_for_text(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:

@@ -14,15 +14,27 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 import shelfwise
+from shelfwise.session import configure
 from shelfwise.sources.files import FileSystem
 from shelfwise.sources.scratch import new_location
 
+INPUT_BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 OUTPUT_BATCH_BYTES = 4 << 20
 OUTPUT_BATCH_ROWS = 10_000
 _ARCHIVE_NAME = "shelfwise-code"
 
 
+def configure_for_text(spark: SparkSession) -> SparkSession:
+    """`configure` a session, and keep its Arrow batches small.
+
+    A running task holds several copies of its batch outside the heap, and Spark's default lets a
+    batch of texts grow to 64 MB.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", INPUT_BATCH_BYTES)
+    return configure(spark)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors that lack it, by way of the shared folder."""
     package, context = Path(shelfwise.__file__).parent, spark.sparkContext
