@@ -1,5 +1,10 @@
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
+
+# Spark keeps the machine busy, so no example may fail for being slow.
+settings.register_profile("unhurried", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("unhurried")
 
 
 @pytest.fixture(scope="session")
