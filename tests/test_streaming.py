@@ -125,7 +125,7 @@ def test_ingestion_stores_each_delivery_once_across_a_crash(warehouse, message_i
         lambda stream: start_ingest(stream, warehouse),
         batch,
         batch,
-        crash_in(FileSystem, "move", on_call=2),
+        crash_in(FileSystem, "move", on_call=3),
     )
     stored = warehouse.events()
     assert rows(stored, "event_date") == [(date(1970, 1, 1),)] * 2 + [(date(2026, 3, 30),)] * 2

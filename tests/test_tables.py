@@ -87,7 +87,7 @@ def test_files_hold_sorted_key_ranges_and_a_hot_key_is_spread(spark, warehouse):
 
 def test_an_append_that_stops_midway_is_completed_and_never_doubled(spark, table):
     added = frame(spark, SALES, STORED)
-    with crash_in(FileSystem, "move", on_call=2), pytest.raises(Crash):
+    with crash_in(FileSystem, "move", on_call=3), pytest.raises(Crash):
         table.append_once(added, "batch")
     for _ in range(2):
         assert rows(table.append_once(added, "batch").read()) == in_order(STORED * 2)
