@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm.tokens import expand_ranges
-from shelfwise.llm.workers import map_batches, slices
+from shelfwise.llm.workers import map_batches, release_memory, slices
 
 SEQUENCE_TOKENS = 4096
 TOKEN_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_500_000
 
-_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 _PROBE = "It's  a probe,\n\tof 2 lines. "
@@ -112,17 +111,17 @@ class Encoder:
         self._word_ids: list[pa.ListArray] = []
 
 
-_encoder_of_process = lru_cache(maxsize=1)(Encoder)
-
-
 def _cut_partition(
     definition: str, end_id: int, max_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The encoder ends with the task, so that an idle worker holds no remembered words."""
+    encoder = None
     for batch in batches:
+        encoder = encoder or Encoder(definition)
+        release_memory()
         doc_ids, texts = batch.columns
-        for rows in slices(texts, _SLICE_BYTES):
-            encoded = _encoder_of_process(definition).encode(texts[rows])
-            yield _pieces(doc_ids[rows], encoded, end_id, max_tokens)
+        for rows in slices(texts):
+            yield _pieces(doc_ids[rows], encoder.encode(texts[rows]), end_id, max_tokens)
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_tokens: int) -> pa.RecordBatch:

@@ -50,6 +50,16 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
+def release_memory() -> None:
+    """Hand back what this Python worker has freed, since it outlives its task.
+
+    Arrow's own allocator keeps some of that for good, so the worker uses the system's from now on.
+    """
+    pool = pa.system_memory_pool()
+    pa.set_memory_pool(pool)
+    pool.release_unused()
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text, empty for null. Unlike text, invalid UTF-8 can reach Python this way."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -75,6 +85,7 @@ def text_function(
     arrow_type = to_arrow_type(spark_type)
 
     def apply(texts: pa.Array) -> pa.Array:
+        release_memory()
         parts = [pa.array(compute(texts[rows].to_pylist()), arrow_type) for rows in slices(texts)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
@@ -89,10 +100,9 @@ def map_batches(
     """``mapInArrow`` for a function of this package."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         yield from transform(batches)
-        # A Python worker outlives its task, and should not sit on memory that it has freed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)

@@ -1,3 +1,4 @@
+import gc
 import math
 import struct
 import zlib
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm import queries
 from shelfwise.llm.packing import BestFitPacker, assemble_sequences, pack_documents, pack_pieces
-from shelfwise.llm.tokenizing import Encoder
+from shelfwise.llm.tokenizing import Encoder, tokenize_into_pieces
+from shelfwise.llm.workers import map_to_rows
 from tests.llm.corpus import documents_of, prose, with_clutter
 
 FRAGMENTS = [*"aB1~' \n\t\0\x1c\x85İΣé日😀", "e\N{COMBINING ACUTE ACCENT}", "'s", "<|endoftext|>"]
@@ -80,6 +82,17 @@ def test_odd_rows(spark):
     assert pack_documents(documents.limit(0), queries.tokenizer_file(), 1).count() == 0
 
 
+def test_workers_keep_no_encoder_after_their_task(spark):
+    def leftovers(_):
+        encoders = sum(type(thing) is Encoder for thing in gc.get_objects())
+        yield encoders, pa.default_memory_pool().backend_name
+
+    documents = spark.range(8, numPartitions=8).selectExpr("id AS doc_id", "'a few words' AS text")
+    assert tokenize_into_pieces(documents, queries.tokenizer_file(), 1).count() == 8
+    found = map_to_rows(documents, leftovers, "encoders long, allocator string").collect()
+    assert set(found) == {(0, "system")}
+
+
 def test_places_do_not_depend_on_partitioning(spark):
     pieces = spark.range(3000).selectExpr(
         "id AS doc_id", "0 AS piece", "id * id % 97 + 1 AS length"
