@@ -7,6 +7,9 @@
    within the Hamming radius: one of four 16-bit blocks must differ by at most a quarter of it.
 3. Each candidate is verified exactly: the window must hold enough of the weight of the item's
    shingles. A shingle that many items share, such as a prompt template, weighs little.
+4. No radius holds every similar window. So where a stretch of text has enough of an item's weight
+   and the index found no whole copy, all its windows are verified. The radius thus only divides the
+   work between the two searches, and never changes the result.
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout never matter.
 """
@@ -15,7 +18,7 @@ import math
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import look_up
@@ -31,6 +34,7 @@ PASSAGE_WORDS = 120
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 _LOWEST_BIT_OF_EACH_BYTE = 0x0101010101010101
+_PAIR = ["stretch", "passage"]
 
 
 def find_contamination(
@@ -52,29 +56,16 @@ def find_contamination(
         raise ValueError(f"the similarity must be above 0 and at most 1, got {min_similarity}")
     passages = benchmark_passages(benchmark, shingle_words)
     stretches = _stretches_worth_reading(documents, passages, shingle_words, broadcast_words)
-    candidates = hamming_neighbours(
-        window_fingerprints(stretches, "stretch"),
-        window_fingerprints(passages, "passage").drop("start"),
-        radius,
-    )
-    window = F.array_join(F.slice("words", F.col("start") + 1, "size"), " ")
-    verified = (
-        candidates.join(stretches.drop("size"), "stretch")
-        .select(
-            "doc_id",
-            "passage",
-            "distance",
-            (F.col("first_word") + F.col("start")).alias("first_word"),
-            _padded(window).alias("window"),
-        )
-        .join(passages.select("passage", "item_id", "shingles"), "passage")
-        .withColumn("similarity", _share_of_weight_in(F.col("window"), F.col("shingles")))
-    )
+    indexed = store(window_fingerprints(passages, "passage").drop("start"))
+    candidates = hamming_neighbours(window_fingerprints(stretches, "stretch"), indexed, radius)
+    near = store(_similar_windows(candidates, stretches, passages, min_similarity))
+    possible = _pairs_with_enough_weight(stretches, passages, min_similarity, shingle_words)
+    unsettled = store(possible.join(near.where("is_first_copy"), _PAIR, "left_anti"))
+    others = _every_window(unsettled, stretches, indexed)
+    verified = near.unionByName(_similar_windows(others, stretches, passages, min_similarity))
     best = F.min(F.struct(-F.col("similarity"), "first_word", "distance", "similarity"))
-    return (
-        verified.groupBy("doc_id", "item_id")
-        .agg(*(best[name].alias(name) for name in ("similarity", "first_word", "distance")))
-        .where(F.col("similarity") >= min_similarity)
+    return verified.groupBy("doc_id", "item_id").agg(
+        *(best[name].alias(name) for name in ("similarity", "first_word", "distance"))
     )
 
 
@@ -101,7 +92,7 @@ def benchmark_passages(benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS)
         .distinct()
         .withColumns({"size": F.size(words), "passage": F.monotonically_increasing_id()})
     )
-    shingle = _padded(F.array_join(F.slice(words, F.col("position") + 1, shingle_words), " "))
+    shingle = _run_of_words(F.col("position"), shingle_words)
     positions = _positions(passages, shingle_words)
     held = positions.select("passage", shingle.alias("shingle")).distinct()
     # Whole numbers, so that sums do not depend on their order.
@@ -192,6 +183,75 @@ def _stretches_worth_reading(
     )
 
 
+def _pairs_with_enough_weight(
+    stretches: DataFrame, passages: DataFrame, min_similarity: float, shingle_words: int
+) -> DataFrame:
+    """The (stretch, passage) of equal size where the whole stretch reaches the similarity.
+
+    A passage's commonest shingles are not looked up as long as they fall short of it together, so
+    a template does not pair every stretch with every item.
+    """
+    of_passage = Window.partitionBy("passage")
+    so_far = F.sum("weight").over(of_passage.orderBy("weight", "shingle"))
+    telling = (
+        passages.select("passage", "size", F.inline("shingles"))
+        .withColumn("share", so_far / F.sum("weight").over(of_passage))
+        .where(F.col("share") >= min_similarity)
+        .select("passage", "size", F.xxhash64("shingle").alias("shingle"))
+    )
+    shingle = F.xxhash64(_run_of_words(F.col("position"), shingle_words)).alias("shingle")
+    held = _positions(stretches, shingle_words).select("stretch", "size", shingle)
+    whole = _padded(F.array_join("words", " ")).alias("text")
+    return (
+        held.join(store(telling), ["size", "shingle"])
+        .select(*_PAIR)
+        .distinct()
+        .join(stretches.select("stretch", whole), "stretch")
+        .join(passages.select("passage", "shingles"), "passage")
+        .where(_share_of_weight_in(F.col("text"), F.col("shingles")) >= min_similarity)
+        .select(*_PAIR)
+    )
+
+
+def _every_window(pairs: DataFrame, stretches: DataFrame, indexed: DataFrame) -> DataFrame:
+    """(stretch, passage, start, distance) for all windows of the pairs, however distant."""
+    windows = window_fingerprints(stretches.join(pairs, "stretch", "left_semi"), "stretch")
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed")))
+    return (
+        pairs.join(windows, "stretch")
+        .join(indexed.select("passage", F.col("fingerprint").alias("indexed")), "passage")
+        .select(*_PAIR, "start", distance.alias("distance"))
+    )
+
+
+def _similar_windows(
+    candidates: DataFrame, stretches: DataFrame, passages: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Those ``candidates`` (stretch, passage, start, distance) that reach the similarity.
+
+    A window ``is_first_copy`` if it has every shingle, which no earlier one of its stretch can.
+    """
+    start, size, shingles = F.col("start"), F.col("size"), F.col("shingles")
+    is_first = _share_of_weight_in(F.col("before_last_word"), shingles) < 1
+    return (
+        candidates.select(*_PAIR, "start", "distance")
+        .join(stretches, "stretch")
+        .select(
+            *_PAIR,
+            "doc_id",
+            "distance",
+            (F.col("first_word") + start).alias("first_word"),
+            _run_of_words(start, size).alias("window"),
+            _run_of_words(F.lit(0), start + size - 1).alias("before_last_word"),
+        )
+        .join(passages.select("passage", "item_id", "shingles"), "passage")
+        .withColumn("similarity", _share_of_weight_in(F.col("window"), shingles))
+        .where(F.col("similarity") >= min_similarity)
+        .withColumn("is_first_copy", (F.col("similarity") == 1) & is_first)
+        .drop("window", "before_last_word", "shingles")
+    )
+
+
 def _words(text: str) -> Column:
     lower = F.lower(F.coalesce(F.make_valid_utf8(text), F.lit("")))
     return F.regexp_extract_all(lower, F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
@@ -203,6 +263,10 @@ def _positions(rows: DataFrame, shingle_words: int) -> DataFrame:
     return rows.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
 
 
+def _run_of_words(start: Column, length: Column | int) -> Column:
+    return _padded(F.array_join(F.slice("words", start + 1, length), " "))
+
+
 def _padded(words: Column) -> Column:
     return F.concat(F.lit(" "), words, F.lit(" "))
 

@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -23,6 +25,32 @@ def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
+def leaks_by_brute_force(texts, items):
+    """(similarity, first word) of the best window, by the numbers of the text and the item."""
+
+    def shingles(run):
+        return {tuple(run[start : start + 5]) for start in range(max(len(run) - 4, 1))}
+
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    weight = {shingle: round(1000 * math.log1p(len(items) / n)) for shingle, n in holders.items()}
+    leaks = {}
+    for item_id, item in enumerate(items):
+        own = shingles(item)
+        for doc_id, text in enumerate(texts):
+            starts = range(max(len(text) - len(item), 0) + 1)
+            held = [sum(map(weight.get, own & shingles(text[n : n + len(item)]))) for n in starts]
+            if (similarity := max(held) / sum(map(weight.get, own))) >= 0.8:
+                leaks[doc_id, item_id] = (similarity, held.index(max(held)))
+    return leaks
+
+
+def leaks_found(spark, texts, items, **options):
+    documents = documents_of(spark, enumerate(map(" ".join, texts)))
+    benchmark = benchmark_of(spark, list(enumerate(map(" ".join, items))))
+    found = find_contamination(documents, benchmark, **options)
+    return {row[:2]: (row.similarity, row.first_word) for row in found.collect()}
+
+
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     def majority(hashes):
         ones = (sum(hashed >> bit & 1 for hashed in hashes) for bit in range(64))
@@ -90,6 +118,22 @@ def test_planted_items_are_found_and_look_alikes_are_not(spark, broadcast_words)
     assert (found[3].similarity, found[4].similarity) == (41 / 46, 44 / 46)
 
 
+@pytest.mark.parametrize("options", [{}, {"radius": 0}])
+def test_partial_quotations_are_those_that_brute_force_finds(spark, options):
+    items = [words(15 + n, n) for n in range(45)]
+    items += [words(6, 50) * 4, [*items[20][:-3], *words(3, 51)]]
+    texts = []
+    for n, item in enumerate(items):
+        most = 4 + math.ceil(0.8 * (len(item) - 4))
+        before, after = words(1 + n, 100 + n), words(20, 200 + n)
+        texts += [item[:most] + after, before + item[:most] + after, before + item[-most:]]
+        texts += [before + item, item[: most - 1] + after, item[:9] + after + item[5:]]
+    expected = leaks_by_brute_force(texts, items)
+    found = leaks_found(spark, texts, items, **options)
+    assert len(found) == len(expected) > 3 * len(items)
+    assert found == expected
+
+
 def test_a_template_that_all_items_share_is_not_a_leak(spark):
     template = prose(60, 1)
     benchmark = benchmark_of(spark, [(n, f"{template} {prose(8, 10 + n)}") for n in range(30)])
