@@ -116,7 +116,7 @@ def window_fingerprints(rows: DataFrame, key: str) -> DataFrame:
         for bit in range(8)
     ]
     majority = " | ".join(
-        f"shiftleft(bigint(2 * (shiftright(ones_{bit % 8}, {bit // 8 * 8}) & 255) > size), {bit})"
+        f"shiftleft(bigint(2 * (shiftright(ones_{bit % 8}, {bit // 8 * 8}) & 255) > count), {bit})"
         for bit in range(64)
     )
     return (
@@ -124,7 +124,7 @@ def window_fingerprints(rows: DataFrame, key: str) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .withColumn("hash", F.explode(F.slice("hashes", F.col("start") + 1, "size")))
         .groupBy(key, "size", "start")
-        .agg(*sums)
+        .agg(F.count("*").alias("count"), *sums)
         .select(key, "size", "start", F.coalesce(F.expr(majority), F.lit(0)).alias("fingerprint"))
     )
 

@@ -67,6 +67,20 @@ def test_fingerprints_are_the_majority_of_each_bit(spark):
     assert sorted(window_fingerprints(rows, "id").collect()) == expected
 
 
+def test_a_short_window_takes_the_majority_of_its_own_words(spark):
+    texts = [(missing, 30 + missing, words(30, 1)) for missing in range(6)]
+    rows = spark.createDataFrame(texts, "id int, size int, words array<string>")
+    assert len({row.fingerprint for row in window_fingerprints(rows, "id").collect()}) == 1
+
+
+def test_a_document_that_is_an_item_without_its_last_words_is_a_leak(spark):
+    items = [words(30 + n, n) for n in range(20)]
+    texts = [item[:-missing] for item in items for missing in range(2, 6)]
+    found = leaks_found(spark, texts, items)
+    assert len(found) == len(texts)
+    assert found == leaks_by_brute_force(texts, items)
+
+
 @pytest.mark.parametrize("radius", [0, 3, 11])
 def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     chance = random.Random(radius)
