@@ -49,7 +49,7 @@ def find_contamination(
 
     The row has the best window's ``similarity``, its ``first_word`` (from 0; the earliest of equal
     windows) and its Hamming ``distance``. Texts that are null or have no words match nothing. An
-    item shorter than a shingle matches only a document of exactly its words. Repeated rows count
+    item shorter than a shingle matches wherever all its words stand in a row. Repeated rows count
     once, null ids are carried like any other, and other columns are ignored.
     """
     if not 0 < min_similarity <= 1:
@@ -162,12 +162,15 @@ def _stretches_worth_reading(
     A stretch holds the windows that start in one cell of a grid of ``size`` words, so neighbouring
     shingles name the same few stretches and no window belongs to two.
     """
-    words_of_shingle = (F.get("words", F.col("position") + n) for n in range(shingle_words))
-    shingle = F.xxhash64(*words_of_shingle).alias("shingle")
+    length = F.least("size", F.lit(shingle_words))
+    total_words, lengths = passages.agg(F.sum("size"), F.collect_set(length)).first()
+    lengths = sorted(lengths) or [shingle_words]
+    shingle = _hash_of_run(shingle_words).alias("shingle")
     known = _positions(passages, shingle_words).select(shingle, "size").distinct()
     texts = documents.select("doc_id", _words("text").alias("words"))
-    in_texts = _positions(texts, shingle_words).select("*", shingle)
-    passes = math.ceil((passages.agg(F.sum("size")).first()[0] or 1) / broadcast_words)
+    runs = F.explode(F.array(*map(_hash_of_run, lengths)))
+    in_texts = _positions(texts, lengths[0]).withColumn("shingle", runs)
+    passes = math.ceil((total_words or 1) / broadcast_words)
     parts = (known.where(F.pmod("shingle", F.lit(passes)) == part) for part in range(passes))
     hits = reduce(DataFrame.union, (in_texts.join(F.broadcast(part), "shingle") for part in parts))
 
@@ -199,8 +202,9 @@ def _pairs_with_enough_weight(
         .where(F.col("share") >= min_similarity)
         .select("passage", "size", F.xxhash64("shingle").alias("shingle"))
     )
-    shingle = F.xxhash64(_run_of_words(F.col("position"), shingle_words)).alias("shingle")
-    held = _positions(stretches, shingle_words).select("stretch", "size", shingle)
+    length = F.least("size", F.lit(shingle_words))
+    shingle = F.xxhash64(_run_of_words(F.col("position"), length)).alias("shingle")
+    held = _positions(stretches, length).select("stretch", "size", shingle)
     whole = _padded(F.array_join("words", " ")).alias("text")
     return (
         held.join(store(telling), ["size", "shingle"])
@@ -257,12 +261,17 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(lower, F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
-def _positions(rows: DataFrame, shingle_words: int) -> DataFrame:
+def _positions(rows: DataFrame, shingle_words: Column | int) -> DataFrame:
     """A row per ``position`` at which a shingle of ``words`` starts; one if they are too few."""
     last = F.greatest(F.size("words") - shingle_words, F.lit(0))
     return rows.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
 
 
+def _hash_of_run(length: int) -> Column:
+    """A hash of so many ``words`` from ``position`` on, or of as many as are left."""
+    return F.xxhash64(*(F.get("words", F.col("position") + n) for n in range(length)))
+
+
 def _run_of_words(start: Column, length: Column | int) -> Column:
     return _padded(F.array_join(F.slice("words", start + 1, length), " "))
 

@@ -148,6 +148,16 @@ def test_partial_quotations_are_those_that_brute_force_finds(spark, options):
     assert found == expected
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = [words(size, size) for size in (1, 2, 3, 4, 5, 20)]
+    around = words(13, 100)
+    texts = [[*around[:place], *item, *around[place:]] for item in items for place in (0, 7, 13)]
+    texts += [around + item[:-1] for item in items[:5]] + [items[3][::-1]]
+    found = leaks_found(spark, texts, items)
+    assert len(found) == 3 * len(items)
+    assert found == leaks_by_brute_force(texts, items)
+
+
 def test_a_template_that_all_items_share_is_not_a_leak(spark):
     template = prose(60, 1)
     benchmark = benchmark_of(spark, [(n, f"{template} {prose(8, 10 + n)}") for n in range(30)])
@@ -171,10 +181,11 @@ def test_odd_rows(spark):
     documents = documents_of(spark, rows, ["item_id", "words", "position"])
     benchmark = benchmark_of(spark, items)
     found = find_contamination(documents, benchmark).select("doc_id", "item_id", "first_word")
-    expected = [(3, 1, 80_000), (4, 1, 0), (5, 4, 0), (7, None, 0), (8, 1, 0), (None, 1, 0)]
+    expected = [(3, 1, 80_000), (4, 1, 0), (5, 4, 0), (6, 4, 0)]
+    expected += [(7, None, 0), (8, 1, 0), (None, 1, 0)]
     assert sorted(map(tuple, found.collect()), key=str) == expected
     kept = drop_contaminated(documents, benchmark)
-    assert kept.columns == documents.columns and sorted(by_id(kept)) == [1, 2, 6]
+    assert kept.columns == documents.columns and sorted(by_id(kept)) == [1, 2]
     assert find_contamination(documents.limit(0), benchmark).count() == 0
     assert find_contamination(documents, benchmark.limit(0)).count() == 0
 
