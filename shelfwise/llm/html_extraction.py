@@ -5,11 +5,13 @@ children's densities have the highest sum is the heart of the content, and the l
 its path to the body is the threshold that any further content has to reach.
 
 Density cannot tell a long comment or cookie notice from a short article. So the page's own markup
-is heeded too: what it marks as furniture has no density, and an article that it declares bounds
-the search. Pages are independent, and nothing is shuffled.
+is heeded too: what it marks as furniture has no density, and an article that it declares is kept
+whole and preferred to any lone block of text. A story of several blocks is judged by its density,
+declared or not. Pages are independent, and nothing is shuffled.
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 
@@ -86,31 +88,66 @@ class PageDensities:
 
     def content(self) -> list[bool]:
         """Whether each node is part of the main content."""
-        heart = self._heart()
-        article = self._article_around(heart)
-        roots = {article} if article else self._dense_subtrees(heart)
+        dense, articles = self._selection()
+        roots = dense | articles
         kept = [False] * len(self.nodes)
         for place, node in enumerate(self.nodes):
             if node.tag == TEXT and kept[node.parent]:
                 kept[place] = True
-            elif article and node.tag == "h1" and self.nodes[node.parent].tag == "header":
-                kept[place] = self.nodes[node.parent].parent == article
+            elif articles and node.tag == "h1" and self.nodes[node.parent].tag == "header":
+                kept[place] = self.nodes[node.parent].parent in articles
             elif place in roots or kept[node.parent]:
                 is_link_list = place not in roots and self._is_link_list(place)
                 kept[place] = not self.excluded[place] and not is_link_list
         return kept
 
-    def _heart(self) -> int:
+    def _selection(self) -> tuple[set[int], set[int]]:
+        """The subtrees that the threshold admits, and the declared articles that are kept whole."""
+        places = range(len(self.nodes))
+        densest = self._heart(places)
+        least = TEASER_SHARE * self.density_sum[densest]
+        declared = [place for place in places if self.article[place] and not self.excluded[place]]
+        weighty = {place for place in declared if self.density_sum[place] >= least}
+        headlined = {place for place in declared if self.headlines[self.article[place]]}
+        if not weighty and not headlined:
+            return self._dense_subtrees(densest), set()
+
+        hint = self._heart(sorted(weighty | headlined))
+        article = self._article_around(hint)
+        stories = self._stories_beside(article)
+        if densest in stories:
+            dense = self._dense_subtrees(densest)
+            if hint not in weighty and self._has_undeclared_headline(densest):
+                return dense, set()
+            admitted = dense
+        else:
+            dense = self._dense_subtrees(hint)
+            admitted = dense & stories
+        parts = map(self._article_around, weighty | dense.intersection(declared) | {hint})
+        parent = self.nodes[article].parent
+        return admitted, {part for part in parts if self.nodes[part].parent == parent}
+
+    def _heart(self, places: Iterable[int]) -> int:
         """The node of the highest density sum; of equals, the outermost and first."""
-        highest = max(self.density_sum)
-        declared = [
-            place
-            for place, article in enumerate(self.article)
-            if article
-            and not self.excluded[place]
-            and (self.headlines[article] or self.density_sum[place] >= TEASER_SHARE * highest)
-        ]
-        return max(declared or range(len(self.nodes)), key=self.density_sum.__getitem__)
+        return max(places, key=self.density_sum.__getitem__)
+
+    def _stories_beside(self, article: int) -> set[int]:
+        """The nodes that have several blocks, and most of their text, outside the article."""
+        is_inside = [False] * len(self.nodes)
+        inside, outside = [0] * len(self.nodes), [0] * len(self.nodes)
+        for place, node in enumerate(self.nodes):
+            is_inside[place] = place == article or is_inside[node.parent]
+            if self.density[place]:
+                (inside if is_inside[place] else outside)[place] = len(node.text)
+        blocks = self._subtree_totals([chars > 0 for chars in outside])
+        inside, outside = self._subtree_totals(inside), self._subtree_totals(outside)
+        return {place for place, n in enumerate(blocks) if n > 1 and outside[place] > inside[place]}
+
+    def _has_undeclared_headline(self, story: int) -> bool:
+        """Whether an ``h1`` outside all declared content lies in the node or is its sibling."""
+        loose = [node.tag == "h1" and not within for node, within in zip(self.nodes, self.article)]
+        parents = {node.parent for node, is_loose in zip(self.nodes, loose) if is_loose}
+        return self.nodes[story].parent in parents or self._subtree_totals(loose)[story] > 0
 
     def _article_around(self, place: int) -> int:
         """The declared content around a node, or the ``article`` of which that is only the body."""

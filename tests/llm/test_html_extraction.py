@@ -35,6 +35,23 @@ def test_the_threshold_admits_a_second_part_of_the_story():
     assert main_text(page) == " ".join([*STORY, more, more])
 
 
+def test_a_teaser_with_a_headline_does_not_displace_an_undeclared_story():
+    teaser = "<article><h1>Elsewhere</h1><p>Read on.</p></article>"
+    assert main_text(f"{teaser}<div><h1>Title</h1>{PARAGRAPHS}") == " ".join(["Title", *STORY])
+    # With the page's only headline it may as well be the start of the story, so it stays.
+    assert main_text(f"{teaser}<div>{PARAGRAPHS}") == " ".join(["Elsewhere Read on.", *STORY])
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("wrapper", ["main", "div"])
+def test_the_threshold_admits_a_second_part_beside_an_article(tag, wrapper):
+    more = prose(80, 9)
+    page = f"""<{wrapper}><article>{PARAGRAPHS}</article><ul>{LINKS}</ul>
+        <{tag}><p>{more}<p>{more}</{tag}><div>Ad</div>
+        <article><h1><a href=x>Elsewhere</a></h1><p>Read on.</p></article></{wrapper}>"""
+    assert main_text(page) == " ".join([*STORY, more, more])
+
+
 def test_marked_furniture_goes_however_long_it_is():
     noise = f"<p>{prose(300, 7)}</p>"
     page = f"""<body class="has-sidebar"><header>{noise}</header><div id=cookieNotice>{noise}</div>
