@@ -1,6 +1,6 @@
 """The built-in licence catalogue: whole texts and one-line notices, by SPDX identifier.
 
-Long licences are not repeated here. `shelfwise.llm.licenses.read_license_files` loads those.
+Long licences are listed by digest. `shelfwise.llm.licenses.read_license_files` loads other texts.
 """
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -70,6 +70,33 @@ WHOLE_TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# What `with_canonical_digest` gives for the published texts in tests/llm/full_licenses. A second
+# digest is that of the text without the appendix on how to apply it.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": [
+        "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2",
+        "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe",
+    ],
+    "CC-BY-4.0": ["b1f7b9a312d91e0883adab82aaadf8ba7e6282c2397dc6b566b432b66c6e2845"],
+    "CC-BY-SA-4.0": ["c13d5d81018a474bf4c83631e172a0213bcfa790bb0506e0354b30509dfc0bfb"],
+    "CC0-1.0": ["adf75bc38a3fbbdcbadda90b262623acbb176db40d4de0538e4bddaa4c7f8d2a"],
+    "GPL-2.0": [
+        "7184d26d84b872ba4d2f7f785abf2f2e9fa24bb587420a49515d6d61713c52bb",
+        "c96bbd300040e473c5c8c1406c85b75af765d5f4035156ef4962ce0c62ac5faa",
+    ],
+    "GPL-3.0": [
+        "bd7328918ecee5d4124586097537cc86fbe5616cd6c36107d0bee228d12898bc",
+        "4671d5b2b1066ae8112f48b114054efb01163ffef85367f8994fbc430d73ecd9",
+    ],
+    "LGPL-2.1": [
+        "f2755dc4b609b314faab32d30ca6d0466b60adc931cece2ea4f0b61f483bfc98",
+        "303c35384a2d8ff561e8480f4d8bc87bd79ea2d92d62ba0b24d22e2c1f88f1e3",
+    ],
+    "LGPL-3.0": ["cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45"],
+    "MPL-2.0": ["8dce888cb942d93cebeb8e0fea8afac43e084f54254ac4d9b99cfde68a62468b"],
+    "Unlicense": ["e2380bdfe57ca73b01d0b1848a4ee630998d729b260e63082b9267100b4a7229"],
+}
+
 # How a one-line notice starts, before it names the licence.
 _LEAD_INS = (
     "Available under",

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.license_texts import known_texts
+from shelfwise.llm.license_texts import FULL_TEXT_DIGESTS, known_texts
 from shelfwise.sources.scratch import store
 
 # Spellings that mean the same in a licence, each with the form that replaces it, applied in order.
@@ -74,8 +74,8 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
 
     Only digests are shuffled. The catalogue is broadcast if Spark finds it small enough.
     """
-    if catalogue is None:
-        catalogue = built_in_catalogue(documents.sparkSession)
+    spark = documents.sparkSession
+    known = built_in_digests(spark) if catalogue is None else license_digests(catalogue)
     text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
     units = documents.select(
         "doc_id",
@@ -86,7 +86,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     line_of_match = F.when(F.col("license").isNotNull(), F.struct("line", "license"))
     return (
         with_canonical_digest(units)
-        .join(license_digests(catalogue), "digest", "left")
+        .join(known, "digest", "left")
         .where(is_whole | F.col("license").isNotNull())
         .groupBy("doc_id", "version")
         .agg(
@@ -124,13 +124,23 @@ def license_digests(catalogue: DataFrame) -> DataFrame:
     return store(digests.distinct()).where(F.col("digest") != F.sha2(F.lit(""), 256))
 
 
+def built_in_digests(spark: SparkSession) -> DataFrame:
+    """The (license, digest) rows of the built-in catalogue and of the long licences' full texts."""
+    full = [(name, digest) for name, digests in FULL_TEXT_DIGESTS.items() for digest in digests]
+    return license_digests(built_in_catalogue(spark)).unionByName(_listed(spark, full, "digest"))
+
+
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    entries = json.dumps([{"license": name, "text": text} for name, text in known_texts()])
-    parsed = F.from_json(F.lit(entries), "array<struct<license: string, text: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return _listed(spark, known_texts(), "text")
 
 
 def read_license_files(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder of texts named ``<identifier>.txt``, as SPDX publishes them."""
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
     return spark.read.text(folder, wholetext=True).select(name, "value").toDF("license", "text")
+
+
+def _listed(spark: SparkSession, pairs: list[tuple[str, str]], column: str) -> DataFrame:
+    entries = json.dumps([{"license": name, column: value} for name, value in pairs])
+    parsed = F.from_json(F.lit(entries), f"array<struct<license: string, {column}: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -1,5 +1,6 @@
 import hashlib
 import textwrap
+from pathlib import Path
 
 from shelfwise.llm import queries
 from shelfwise.llm.license_texts import ALL_RIGHTS_RESERVED, WHOLE_TEXTS
@@ -27,6 +28,22 @@ def test_only_the_wording_decides(spark):
         assert (found[number].license, found[number].is_license_text) == (name, bool(name))
 
 
+def test_full_texts_of_long_licences_are_recognized(spark, tmp_path):
+    cases = []
+    for file in Path(__file__).with_name("full_licenses").iterdir():
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        cases += [(text, file.stem), (textwrap.indent((terms + end).upper(), "# "), file.stem)]
+        # This altered wording is made up for the test.
+        cases.append((text.replace(" is ", " is not "), None))
+    documents = documents_of(spark, enumerate(text for text, _ in cases))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.document_licenses(spark, str(tmp_path)).where("is_license_text")
+    found = {row.doc_id: row.license for row in rows.collect()}
+    assert len(found) == 20
+    assert found == {number: name for number, (_, name) in enumerate(cases) if name}
+
+
 def test_odd_rows_and_notices(spark):
     notices = f"{prose(50_000, 1)}\nreleased under the MIT licence!\nLicensed under CC BY 4.0"
     rows = [(1, None), (2, ""), (3, notices), (3, notices), (None, "All rights reserved.")]
