@@ -25,7 +25,11 @@ FLOOR_PROBES = 2
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors, one per row."""
+    """A non-empty column of equally long vectors, one per row. Bytes are read as floats."""
+    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
+        packed = vectors.cast(pa.binary(len(vectors[0].as_py())))
+        row = np.dtype((np.float32, (packed.type.byte_width // 4,)))
+        return np.frombuffer(packed.buffers()[1], row, len(packed), packed.offset * row.itemsize)
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 

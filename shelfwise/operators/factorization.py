@@ -4,11 +4,15 @@ MLlib wants integer ids, so string ids are numbered by a distributed sort, which
 hashes would. It also solves each id in one task, so the ratings of a hot id are dealt over several
 numbers, its *shares*. The last iteration always solves the same equations for whole ids, with each
 id's work spread over as many tasks as it needs. The schedule is thus the same at every size.
+
+MLlib shuffles several copies of every vector in each iteration. Larger training sets therefore take
+only their random start from it, and go through the same iterations in `RatingBlocks`.
 """
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +21,19 @@ from shelfwise.defaults import FACTORS, L2_REGULARIZATION, MAX_ITERATIONS
 from shelfwise.functions.keys import every_salt, salt
 from shelfwise.operators.least_squares import gram_matrix, solve_ridge
 from shelfwise.operators.ranking import with_position
+from shelfwise.operators.rating_blocks import DOUBLE, PACKED, SINGLE, RatingBlocks, each_once
 from shelfwise.sources.schemas import MODEL_FACTORS
 from shelfwise.sources.scratch import materialize, store
 
 KINDS = ("user", "product")
+OTHER_KIND = {"user": "product", "product": "user"}
 MAX_RATINGS_PER_NUMBER = 2_000_000
 # ALS blocks are added for parallelism above the first size, and for memory above the second.
 MIN_BLOCK_RATINGS = 5_000
 MAX_BLOCK_RATINGS = 5_000_000
 MAX_BLOCKS_FOR_PARALLELISM = 64
+# Up to this size, shuffling the vectors costs less than a job for every half iteration.
+MAX_SHUFFLED_RATINGS = 200_000
 
 
 @dataclass(frozen=True)
@@ -70,23 +78,73 @@ class TrainingSet:
                 .drop(f"{kind}_id", "shares", "second")
             )
         self._ratings = materialize(ratings.drop("serial", "ratings"))
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        for_speed = min(cores, MAX_BLOCKS_FOR_PARALLELISM, self.rows / MIN_BLOCK_RATINGS)
+        self._block_count = math.ceil(max(for_speed, self.rows / MAX_BLOCK_RATINGS))
+        self._blocks = {}
+        if self.rows > MAX_SHUFFLED_RATINGS:
+            for kind, other in OTHER_KIND.items():
+                rated = self._ratings.selectExpr(
+                    f"{kind}_share AS key", f"{other}_share AS partner", "rating"
+                )
+                self._blocks[kind] = RatingBlocks(self._equations(rated), self._block_count)
 
     def fit(self, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
         """Fit a model and return one (kind, id, ratings, factors) row per user and product."""
         if not self.rows:
             return self._ratings.sparkSession.createDataFrame([], MODEL_FACTORS.ddl)
-        users = self._fit_user_shares(settings, max(settings.max_iterations - 1, 0))
-        products = self._solve_whole_ids("product", "user", users, settings)
-        users = self._solve_whole_ids("user", "product", products, settings)
-        return self._ids.join(users.union(products), "number").selectExpr(
+        fit = self._fit_in_blocks if self._blocks else self._fit_by_shuffles
+        vectors = fit(settings, max(settings.max_iterations - 1, 0))
+        return self._ids.join(vectors, "number").selectExpr(
             "kind", "id", "ratings", "vector AS factors"
         )
 
-    def _fit_user_shares(self, settings: TrainingSettings, iterations: int) -> DataFrame:
+    def _fit_by_shuffles(self, settings: TrainingSettings, iterations: int) -> DataFrame:
+        """The (number, vector) rows after so many iterations on shares and one on whole ids."""
+        users = self._fit_user_shares(self._ratings, settings, iterations)
+        products = self._solve_whole_ids("product", self._ratings, users, settings)
+        return self._solve_whole_ids("user", self._ratings, products, settings).union(products)
+
+    def _fit_in_blocks(self, settings: TrainingSettings, iterations: int) -> DataFrame:
+        """The same as `_fit_by_shuffles`, with the vectors passed on through the shared folder."""
+        shares = self._ratings.select("user_share").distinct()
+        each_user = shares.selectExpr("user_share", "user_share AS product_share", "1D AS rating")
+        latest = self._blocks["user"].hand_out(self._fit_user_shares(each_user, settings, 0))
+        turns = ("product", "user") * iterations
+        for turn, kind in enumerate(turns, 1):
+            fixed, vector_type = latest, SINGLE if turn == len(turns) else PACKED
+            common = self._common(each_once(fixed.rows), settings)
+            latest = self._blocks[kind].solve(fixed.rows, settings.l2, common, vector_type)
+            fixed.folder.remove()
+        products = self._finish_in_blocks("product", latest.rows, settings)
+        users = self._finish_in_blocks("user", products, settings)
+        return each_once(users).union(each_once(products))
+
+    def _finish_in_blocks(
+        self, kind: str, fixed: DataFrame, settings: TrainingSettings
+    ) -> DataFrame:
+        """`_solve_whole_ids` for stored vectors. Only ids with several shares leave their block."""
+        other, split = OTHER_KIND[kind], self._ids.where("shares > 1")
+        split_kinds = {row.kind for row in split.select("kind").distinct().collect()}
+        fixed = fixed.where(F.col("number") < self._ids.count())
+        whole = each_once(fixed)
+        if other in split_kinds:
+            copies = whole.join(F.broadcast(split), "number").selectExpr(
+                "explode(sequence(second, second + shares - 2)) AS number", "vector"
+            )
+            fixed = fixed.unionByName(self._blocks[other].hand_out(copies).rows)
+        common = self._common(whole, settings)
+        solved = self._blocks[kind].solve(fixed, settings.l2, common, DOUBLE).rows
+        if kind not in split_kinds:
+            return solved
+        ratings = self._ratings.where(f"{kind}_rows > {MAX_RATINGS_PER_NUMBER}")
+        hot = self._blocks[kind].hand_out(self._solve_whole_ids(kind, ratings, whole, settings))
+        return solved.join(F.broadcast(split), "number", "left_anti").unionByName(hot.rows)
+
+    def _fit_user_shares(
+        self, ratings: DataFrame, settings: TrainingSettings, iterations: int
+    ) -> DataFrame:
         """The (number, vector) rows of the users' shares."""
-        cores = self._ratings.sparkSession.sparkContext.defaultParallelism
-        for_speed = min(cores, MAX_BLOCKS_FOR_PARALLELISM, self.rows / MIN_BLOCK_RATINGS)
-        blocks = math.ceil(max(for_speed, self.rows / MAX_BLOCK_RATINGS))
         fitted = ALS(
             rank=settings.factors,
             regParam=settings.l2,
@@ -95,32 +153,40 @@ class TrainingSet:
             seed=settings.seed,
             userCol="user_share",
             itemCol="product_share",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._ratings)
-        return fitted.userFactors.selectExpr("id AS number", "features::array<double> AS vector")
+            numUserBlocks=self._block_count,
+            numItemBlocks=self._block_count,
+        ).fit(ratings)
+        return fitted.userFactors.selectExpr("bigint(id) AS number", "features AS vector")
 
     def _solve_whole_ids(
-        self, kind: str, other: str, fixed: DataFrame, settings: TrainingSettings
+        self, kind: str, ratings: DataFrame, fixed: DataFrame, settings: TrainingSettings
     ) -> DataFrame:
         """Half an iteration: the best vector of each id of one kind, given the other kind's."""
-        partners, common = fixed.toDF("partner", "vector"), None
-        pairs = self._ratings.selectExpr(
-            f"{kind} AS key", f"{kind}_rows AS key_rows", f"{other} AS partner", "rating"
-        ).groupBy("key", "key_rows", "partner")
-        if self.implicit:
-            # All pairs share the equation "0, with weight 1". A rated pair adds what turns that
-            # into "1, with weight 1 + rating".
-            rated = pairs.agg(F.expr("sum(rating) weight"), F.expr("1 + 1 / sum(rating) target"))
-            common = gram_matrix(fixed.join(self._ids, "number", "left_semi"), settings.factors)
-        else:
-            rated = pairs.agg(F.expr("count(*) weight"), F.expr("avg(rating) target"))
+        rated = ratings.selectExpr(
+            f"{kind} AS key", f"{kind}_rows AS key_rows", f"{OTHER_KIND[kind]} AS partner", "rating"
+        )
+        common = self._common(fixed.join(self._ids, "number", "left_semi"), settings)
         # MLlib scales the regularization by an id's number of rows.
         l2 = settings.l2 * F.col("key_rows")
-        equations = rated.join(partners, "partner").withColumn("l2", l2)
-        solved = solve_ridge(equations, settings.factors, common)
+        equations = self._equations(rated).join(fixed.toDF("partner", "vector"), "partner")
+        solved = solve_ridge(equations.withColumn("l2", l2), settings.factors, common)
         return solved.selectExpr("key AS number", "solution AS vector")
 
+    def _equations(self, rated: DataFrame) -> DataFrame:
+        """Merge the ``rows`` that differ only in ``rating`` into a ``target`` with a ``weight``."""
+        # With implicit feedback all pairs share the equation "0, with weight 1". A rated pair adds
+        # what turns that into "1, with weight 1 + rating".
+        weight, target = (
+            ("sum(rating)", "1 + 1 / sum(rating)") if self.implicit else ("count(*)", "avg(rating)")
+        )
+        return rated.groupBy(*rated.drop("rating").columns).agg(
+            F.expr("count(*) AS rows"), F.expr(f"{weight} AS weight"), F.expr(f"{target} AS target")
+        )
+
+    def _common(self, fixed: DataFrame, settings: TrainingSettings) -> np.ndarray | None:
+        """The Gram matrix of the equations that all ids share, if there are any."""
+        return gram_matrix(fixed, settings.factors) if self.implicit else None
+
 
 def _number_ids(ratings: DataFrame) -> DataFrame:
     """Give each id a ``number``, and its further ``shares`` consecutive ones from ``second`` on.

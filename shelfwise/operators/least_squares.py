@@ -56,7 +56,7 @@ def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
     """The sum of the outer products of every ``vector`` with itself."""
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (to_matrix(batch["vector"]) for batch in batches if len(batch))
+        matrices = (to_matrix(batch["vector"]).astype(float) for batch in batches if len(batch))
         total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((size, size)))
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 

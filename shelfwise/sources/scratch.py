@@ -67,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size the optimizer then knows.
 
     A result that turns out small is thus broadcast before a large table is shuffled to meet it.
@@ -75,5 +75,5 @@ def store(rows: DataFrame) -> DataFrame:
     multiply until planning takes longer than the work.
     """
     path = new_location(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from shelfwise.operators import evaluation, factorization, fold_in, least_squares
+from shelfwise.operators import evaluation, factorization, fold_in, least_squares, rating_blocks
 from shelfwise.operators.factor_model import FactorModel
 from shelfwise.operators.factorization import TrainingSettings
 from shelfwise.operators.ratings import train_and_holdout
@@ -14,6 +14,7 @@ from shelfwise.plans import training
 from shelfwise.sources import schemas
 from shelfwise.sources.files import FileSystem
 from tests.helpers import RUN_DATE, Crash, at, crash_in, failed_write_of, frame, records, rows
+from tests.stages import tasks_by_stage
 
 RATING = "user_id string, product_id string, rating double"
 SMALL_MODEL = TrainingSettings(factors=2, l2=0.001)
@@ -80,6 +81,43 @@ def test_splitting_a_hot_id_hardly_moves_the_predictions(spark, planted, monkeyp
     assert 0 < np.abs(np.subtract(*predictions)).max() < 0.01
 
 
+@pytest.mark.parametrize(
+    ("implicit", "share_size"),
+    [(False, 50), (True, 500_000)],
+    ids=["explicit with hot ids", "implicit"],
+)
+def test_stored_blocks_give_the_same_model_as_shuffles(
+    spark, planted, monkeypatch, implicit, share_size
+):
+    monkeypatch.setattr(factorization, "MAX_RATINGS_PER_NUMBER", share_size)
+    monkeypatch.setattr(factorization, "MAX_SHUFFLED_RATINGS", 0)
+    monkeypatch.setattr(factorization, "MAX_BLOCK_RATINGS", 500)
+    monkeypatch.setattr(rating_blocks, "TEAM_BLOCKS", 2)
+    kiosk = [("kiosk", str(number % 45), 1.0 + number % 3) for number in range(100)]
+    ratings = planted.union(frame(spark, RATING, [*kiosk, ("rare", "3", 1.5), ("rare", "40", 3.0)]))
+    training_set = factorization.TrainingSet(ratings, implicit)
+    settings = TrainingSettings(factors=4, max_iterations=2)
+    in_blocks = rows(training_set.fit(settings))
+    monkeypatch.setattr(training_set, "_blocks", {})
+    shuffled = rows(training_set.fit(settings))
+
+    assert [row[:3] for row in in_blocks] == [row[:3] for row in shuffled]
+    found, expected = (np.array([row[3] for row in model]) for model in (in_blocks, shuffled))
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_further_iterations_shuffle_nothing_and_run_a_task_per_block(spark, planted, monkeypatch):
+    monkeypatch.setattr(factorization, "MAX_SHUFFLED_RATINGS", 0)
+    monkeypatch.setattr(factorization, "MAX_BLOCK_RATINGS", 400)
+    training_set = factorization.TrainingSet(planted)
+    with tasks_by_stage(spark) as short:
+        training_set.fit(TrainingSettings(max_iterations=1))
+    with tasks_by_stage(spark) as long:
+        training_set.fit(TrainingSettings(max_iterations=3))
+
+    assert sorted(long) == sorted([*short, 3, 3, 3, 3])
+
+
 def test_both_embedding_tables_switch_together_and_know_their_size(spark, warehouse):
     def export(value: float, size: int):
         vectors = [(kind, "a", 1, [value] * size) for kind in factorization.KINDS]
