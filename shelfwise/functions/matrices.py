@@ -22,6 +22,8 @@ RELATIVE_ERROR = 1e-12
 CENTRE_ITERATIONS = 8
 SAMPLED_ITEMS_PER_CELL = 48
 FLOOR_PROBES = 2
+# A cell's items are scored most promising first, in shells that end at these places.
+SHELL_ENDS = 16 * 3 ** np.arange(12)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -35,7 +37,8 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def in_parts(rows: np.ndarray, width: int) -> list[np.ndarray]:
     """Split rows so that a matrix with ``width`` columns for each part stays small."""
-    return np.array_split(rows, max(1, min(len(rows), math.ceil(len(rows) * width / MATRIX_SIZE))))
+    count = min(len(rows), math.ceil(len(rows) * width / MATRIX_SIZE))
+    return np.array_split(rows, count) if count > 1 else [rows]
 
 
 def fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
@@ -51,7 +54,7 @@ def fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     offsets = 0.5 * (centres**2).sum(axis=1)
-    parts = in_parts(vectors, len(centres))
+    parts = in_parts(vectors, 16 * len(centres))
     return np.concatenate([(part @ centres.T - offsets).argmax(axis=1) for part in parts])
 
 
@@ -64,13 +67,10 @@ def place(vectors: np.ndarray, centres: np.ndarray, typical_query: np.ndarray) -
 
 @dataclass
 class Cells:
-    """Groups of similar items, each summed up by its size and its largest `place` figures."""
+    """Groups of similar items, each with its centre and size."""
 
     centres: np.ndarray
-    typical_query: np.ndarray
     sizes: np.ndarray
-    radii: np.ndarray
-    lifts: np.ndarray
 
     def promising(self, queries: np.ndarray, depths: np.ndarray, probes: int) -> np.ndarray:
         """Mark each query's ``probes`` best cells, and more until they hold ``depth`` items."""
@@ -86,6 +86,15 @@ class Cells:
         is_zero = ~queries.any(axis=1, keepdims=True)
         return self.promising(queries, depths, probes) | is_zero & (self.sizes > 0)
 
+
+@dataclass
+class BoundedCells(Cells):
+    """Cells that also know their items' largest `place` figures."""
+
+    typical_query: np.ndarray
+    radii: np.ndarray
+    lifts: np.ndarray
+
     def reachable(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """Mark every cell in which a query could reach its floor; the others cannot matter.
 
@@ -126,24 +135,25 @@ class ItemBlock:
     """A bounded table of (item, vector) rows. Matching is exact without an ``approximation``."""
 
     def __init__(self, items: pa.Table, approximation: Approximation | None = None):
-        items = items.sort_by("item")
-        self.ids, self.vectors = items["item"].combine_chunks(), to_matrix(items["vector"])
-        self.longest = np.linalg.norm(self.vectors, axis=1).max()
+        by_id = pc.sort_indices(items["item"])
+        self.ids = items["item"].take(by_id).combine_chunks()
+        self.vectors = _in_order(items["vector"], by_id.to_numpy())
         self.earlier_copies = _earlier_copies(self.vectors)
-        self.centres, self.probes = approximation or (self._own_centres(), None)
-        self.homes = nearest_centre(self.vectors, self.centres)
-        self.members = [np.flatnonzero(self.homes == cell) for cell in range(len(self.centres))]
+        centres, self.probes = approximation or (self._own_centres(), None)
+        homes = nearest_centre(self.vectors, centres)
+        self.cells = Cells(centres, np.bincount(homes, minlength=len(centres)))
+        self.members = np.split(np.argsort(homes, kind="stable"), self.cells.sizes.cumsum()[:-1])
+        self.longest = np.sqrt(_squared_lengths(self.vectors).max())
 
     def match(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each query's ``depth`` best items that reach its ``floor``; ties go to the lower id."""
         vectors, floors = to_matrix(queries["vector"]), queries["floor"].to_numpy()
         depths = np.minimum(queries["depth"].to_numpy(), len(self.ids))
-        cells = self._cells(vectors.mean(axis=0))
         # Queries of similar depth go together, so that one deep query does not slow down the rest.
         widths = 4 ** np.ceil(np.log2(depths) / 2).astype(int)
         for width in np.unique(widths):
             for part in in_parts(np.flatnonzero(widths == width), max(width, len(self.members))):
-                rows, items, scores = self._best(cells, vectors[part], depths[part], floors[part])
+                rows, items, scores = self._best(vectors[part], depths[part], floors[part])
                 yield pa.record_batch(
                     {
                         "query": queries["query"].take(part[rows]),
@@ -159,45 +169,64 @@ class ItemBlock:
         order = np.random.default_rng(0).permutation(len(self.ids))
         return fit_centres(self.vectors[order[: count * SAMPLED_ITEMS_PER_CELL]], count)
 
-    def _cells(self, typical_query: np.ndarray) -> Cells:
-        """Bounds that are tightest for queries like the given one, and hold for any."""
-        residuals = self.vectors - self.centres[self.homes]
-        figures = np.linalg.norm(residuals, axis=1), residuals @ typical_query
-        largest = (np.array([part[at].max(initial=0) for at in self.members]) for part in figures)
-        sizes = np.bincount(self.homes, minlength=len(self.centres))
-        return Cells(self.centres, typical_query, sizes, *largest)
-
-    def _best(self, cells: Cells, vectors: np.ndarray, depths: np.ndarray, floors: np.ndarray):
+    def _best(self, vectors: np.ndarray, depths: np.ndarray, floors: np.ndarray):
         """Raise the floors by a look at the best cells, then collect whatever reaches them."""
         depth = depths.max()
-        allowed = cells.probed(vectors, depths, self.probes) if self.probes else True
-        chosen = cells.promising(vectors, np.full_like(depths, depth), FLOOR_PROBES) & allowed
+        chosen = np.zeros((len(vectors), len(self.members)), bool)
+        allowed = ~chosen
+        for at in in_parts(np.arange(len(vectors)), 16 * len(self.members)):
+            # A floor that no centre reaches is about as high as that look could raise it.
+            low = at[floors[at] <= (vectors[at] @ self.cells.centres.T).max(axis=1)]
+            chosen[low] = self.cells.promising(vectors[low], np.full(len(low), depth), FLOOR_PROBES)
+            if self.probes:
+                allowed[at] = self.cells.probed(vectors[at], depths[at], self.probes)
+        # A zero vector ties with everything, so the lowest ids win without a search.
+        zeros = np.flatnonzero(~vectors.any(axis=1))
+        allowed[zeros] = False
         best = np.full((len(vectors), depth), -np.inf)
-        for rows, _, scores in self._scan(vectors, chosen, depth):
+        for rows, _, scores in self._scan(vectors, chosen & allowed, floors, depth):
             best[rows] = np.partition(np.hstack([best[rows], scores]), -depth)[:, -depth:]
         lengths = np.linalg.norm(vectors, axis=1)
         floors = np.maximum(floors, best.min(axis=1)) - RELATIVE_ERROR * lengths * self.longest
 
-        wanted = cells.reachable(vectors, floors) & allowed
-        # A zero vector ties with everything, so the lowest ids win without a search.
-        zeros = np.flatnonzero(~vectors.any(axis=1))
-        wanted[zeros] = False
         found, pending = [(zeros.repeat(depth), np.tile(np.arange(depth), len(zeros)))], 0
-        for rows, items, scores in self._scan(vectors, wanted, depth):
+        for rows, items, scores in self._scan(vectors, allowed, floors, depth):
             row, item = np.divmod(np.flatnonzero(scores >= floors[rows, None]), len(items))
             found.append((rows[row], items[item]))
             pending += len(row)
-            if pending > MATRIX_SIZE:
+            if 4 * pending > MATRIX_SIZE:
                 found, pending = [self._settle(vectors, depths, found)[:2]], 0
         return self._settle(vectors, depths, found)
 
-    def _scan(self, vectors: np.ndarray, chosen: np.ndarray, depth: int):
-        """Yield (query rows, items, scores) for the chosen cells, without surplus equal items."""
-        for members, visiting in zip(self.members, chosen.T):
-            if visiting.any():
-                items = members[self.earlier_copies[members] < depth]
-                for rows in in_parts(np.flatnonzero(visiting), len(items)):
-                    yield rows, items, vectors[rows] @ self.vectors[items].T
+    def _scan(self, vectors: np.ndarray, chosen: np.ndarray, floors: np.ndarray, depth: int):
+        """Yield (query rows, items, scores) for the chosen cells, without surplus equal items.
+
+        The bound of `BoundedCells.reachable` holds item by item. Items come in the order of how
+        far they may *lead* their centre for a query at the usual distance from the typical one,
+        and a query leaves the cell as soon as the rest cannot reach its floor.
+        """
+        typical = vectors.mean(axis=0)
+        unusual = np.linalg.norm(vectors - typical, axis=1)
+        usual = np.median(unusual)
+        excess, error = unusual - usual, unusual + usual + np.linalg.norm(typical)
+        longest = self.longest + np.linalg.norm(self.cells.centres, axis=1).max()
+        shortfalls = -self.cells.centres @ vectors.T
+        shortfalls += floors - RELATIVE_ERROR * error * longest
+        for cell in np.flatnonzero(chosen.any(axis=0)):
+            items = self.members[cell][self.earlier_copies[self.members[cell]] < depth]
+            if not len(items):
+                continue
+            residuals = self.vectors[items] - self.cells.centres[cell]
+            distances = np.sqrt(_squared_lengths(residuals))
+            leads = residuals @ typical + usual * distances
+            further = np.maximum(excess * distances.min(), excess * distances.max())
+            visitors, needed = np.flatnonzero(chosen[:, cell]), shortfalls[cell] - further
+            for shell in np.split(np.argsort(-leads), SHELL_ENDS[SHELL_ENDS < len(items)]):
+                visitors = visitors[needed[visitors] <= leads[shell[0]]]
+                if not len(visitors):
+                    break
+                for rows in in_parts(visitors, len(shell)):
+                    yield rows, items[shell], vectors[rows] @ self.vectors[items[shell]].T
 
     def _settle(self, vectors: np.ndarray, depths: np.ndarray, found: list):
         """Score the found pairs again, sort them and keep each query's best.
@@ -220,8 +249,23 @@ def _places(groups: np.ndarray) -> np.ndarray:
     return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _in_order(vectors: pa.ChunkedArray, order: np.ndarray) -> np.ndarray:
+    """``to_matrix(vectors)[order]``, without a second copy on the way."""
+    matrix, places = np.empty((len(order), len(vectors[0]))), np.argsort(order)
+    for chunk in filter(len, vectors.chunks):
+        matrix[places[: len(chunk)]] = to_matrix(chunk)
+        places = places[len(chunk) :]
+    return matrix
+
+
 def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     """For each row, how many rows before it are equal to it."""
-    _, groups = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
-    order = np.argsort(groups, kind="stable")
-    return _places(groups[order])[np.argsort(order)]
+    rows = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    order = np.argsort(rows, kind="stable")
+    parts = in_parts(np.arange(len(rows)), 4 * vectors.shape[1])
+    is_new = np.concatenate([rows[order[at]] != rows[order[at - 1]] for at in parts])
+    return _places(is_new.cumsum())[np.argsort(order)]

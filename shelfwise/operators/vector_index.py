@@ -20,7 +20,7 @@ from shelfwise.functions.matrices import (
     MATCH_COLUMNS,
     SAMPLED_ITEMS_PER_CELL,
     Approximation,
-    Cells,
+    BoundedCells,
     ItemBlock,
     fit_approximation,
     fit_centres,
@@ -71,7 +71,8 @@ class VectorIndex:
         placed = items.withColumn("placement", placement("vector"))
         self._items = materialize(placed.select("item", "vector", "placement.*"))
         summary = self._items.groupBy("cell").agg(F.count("*"), F.max("distance"), F.max("lift"))
-        self._cells = Cells(centres, typical, *_per_cell(summary, len(centres)))
+        sizes, radii, lifts = _per_cell(summary, len(centres))
+        self._cells = BoundedCells(centres, sizes, typical, radii, lifts)
 
     def first_look(self, queries: DataFrame) -> DataFrame:
         """Match each query in its most promising cell, or in as many as fill its depth."""

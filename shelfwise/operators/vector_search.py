@@ -2,7 +2,7 @@
 
 Scores live only inside a task's matrix products, and just the winners become rows. Similar items
 are grouped into cells. A first look at a query's best cells sets a floor, and an upper bound per
-cell then rules out those that cannot reach it, which keeps the result exact. Items whose measured
+item then rules out those that cannot reach it, which keeps the result exact. Items whose measured
 size is small are broadcast; beyond that they stay distributed in a `VectorIndex`.
 """
 
@@ -49,15 +49,14 @@ def best_matches(
     if not item_count:
         return _no_matches(queries).drop("wanted")
     approximation = recall and plan_approximation(queries, items, item_count, recall)
-    is_broadcast = item_bytes <= MAX_BROADCAST_BYTES
-    search = _match_broadcast if is_broadcast else _match_distributed
+    search = _match_broadcast if item_bytes <= MAX_BROADCAST_BYTES else _match_distributed
     matches = search(queries, items, approximation)
 
     if skip_self:
         matches = matches.where("query != item")
     if excluded is not None:
         matches = matches.join(excluded, ["query", "item"], "left_anti")
-    if skip_self or excluded is not None or not is_broadcast:
+    if skip_self or excluded is not None:
         matches = matches.drop("rank")
         if isinstance(k, int):
             matches = top_n(matches, k, _best_first(), per=["query"])
@@ -122,8 +121,10 @@ def _match_distributed(
         found = index.likely_matches(leaders, approximation.probes)
     else:
         index, shallow = VectorIndex(thinned, leaders), leaders.where(f"depth < {GROUP_LIMIT}")
-        floors = _keep_wanted(index.first_look(shallow), shallow).where("rank = wanted")
-        raised = leaders.join(floors.select("query", "score"), "query", "left")
+        # Any block that fills a list shows a score that the whole list must reach.
+        last_places = index.first_look(shallow).where("rank = wanted")
+        floors = last_places.groupBy("query").agg(F.max("score").alias("score"))
+        raised = leaders.join(floors, "query", "left")
         found = index.matches_above_floor(raised.withColumn("floor", F.coalesce("score", "floor")))
     answers = _keep_wanted(found, leaders).selectExpr("query AS leader", "rank", "item", "score")
     followers = queries.join(leaders.selectExpr(*question, "query AS leader"), question)

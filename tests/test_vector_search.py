@@ -81,6 +81,27 @@ def test_a_block_matches_brute_force_despite_ties(query_rows, item_rows, matrix_
     assert rows(found, "query", "rank", "item", "score") == brute_force(queries, items, depths.get)
 
 
+def test_a_few_outlying_items_do_not_make_queries_score_their_whole_cells(monkeypatch):
+    chance = np.random.default_rng(8)
+    spreads = np.where(np.arange(20_000) % 50, 0.05, 0.5)[:, None]
+    items, queries = spreads * chance.normal(size=(20_000, 32)), chance.normal(size=(50, 32))
+    ids = [f"{number:05}" for number in range(len(items))]
+    block = matrices.ItemBlock(pa.table({"item": ids, "vector": list(items)}))
+    scan, scored = block._scan, []
+
+    def counting_scan(*arguments):
+        for part in scan(*arguments):
+            scored.append(part[-1].size)
+            yield part
+
+    monkeypatch.setattr(block, "_scan", counting_scan)
+    asked = {"wanted": [5] * 50, "depth": [5] * 50, "floor": [-np.inf] * 50}
+    batch = pa.record_batch({"query": ids[:50], "vector": list(queries), **asked})
+    found = pa.Table.from_batches(block.match(batch))["item"].to_pylist()
+    assert found == [ids[best] for best in np.argsort(-queries @ items.T)[:, :5].ravel()]
+    assert sum(scored) < 0.25 * len(queries) * len(items)
+
+
 def test_search_is_exact_and_refills_what_is_left_out(spark, either_path):
     queries, items = clustered(1, 60), clustered(2, 300)
     banned = {row[::2] for row in brute_force(queries, items, 4)[::3]}
