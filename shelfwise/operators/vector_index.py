@@ -1,13 +1,14 @@
 """An inverted-file index that spreads a large set of vectors over the cluster.
 
 Items are grouped into *cells* of similar vectors. A query is shuffled only to the cells that can
-hold its best matches, and each task scores one bounded *block* of a cell against one bounded
-*lane* of its visitors. Only a few numbers per cell ever leave the executors, beside the bounded
-samples from which the centres are drawn. These steer the work but never decide an exact result.
+hold its best matches, and each task holds one bounded *block* of a cell while one *lane* of its
+visitors passes by, batch by batch. Only a few numbers per cell ever leave the executors, beside the
+bounded samples from which the centres are drawn. These steer the work but never decide an exact
+result.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -30,12 +31,14 @@ from shelfwise.functions.matrices import (
 )
 from shelfwise.sources.scratch import materialize
 
-CELL_ITEMS = 50_000
+CELL_ITEMS = 120_000
 MAX_CELLS = 4096
 MIN_SAMPLED_ITEMS = 20_000
 SAMPLED_QUERIES = 256
-BLOCK_ITEMS = 150_000
-LANE_QUERIES = 100_000
+BLOCK_ITEMS = 160_000
+LANE_QUERIES = 400_000
+# Shorter lanes keep all cores busy, but each has to pay for arranging its block.
+MIN_LANE_QUERIES = 20_000
 
 
 def plan_approximation(
@@ -98,24 +101,43 @@ class VectorIndex:
             offsets = np.append(0, chosen.sum(axis=1).cumsum())
             return pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32))
 
-        def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            if not visitors.num_rows or not residents.num_rows:
-                return pa.table({})
-            (lane,) = visitors.combine_chunks().to_batches()
-            return pa.Table.from_batches(ItemBlock(residents).match(lane))
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, residents, block = None, [], None
+            for batch in batches:
+                runs = np.unique(batch["tile"], return_index=True, return_counts=True)
+                for tile, start, length in zip(*runs):
+                    if tile != current:
+                        current, residents, block = tile, [], None
+                    rows = batch.slice(start, length)
+                    if held := rows["depth"].null_count:
+                        residents.append(rows.select(["item", "vector"])[:held])
+                    if held < length and residents:
+                        block, residents = ItemBlock(pa.Table.from_batches(residents)), []
+                    if held < length and block:
+                        yield from block.match(rows[held:])
 
         routed = materialize(queries.withColumn("cells", route("vector", setting)))
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
         (visitors,) = _per_cell(visits.groupBy("cell").count(), len(sizes))
-        block_counts, lane_counts = np.ceil(sizes / BLOCK_ITEMS), np.ceil(visitors / LANE_QUERIES)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        block_counts = np.ceil(sizes / BLOCK_ITEMS)
+        lane_size = min(LANE_QUERIES, max(MIN_LANE_QUERIES, block_counts @ visitors / cores))
+        lane_counts = np.ceil(visitors / lane_size).clip(1)
         blocks, lanes = _of_cell(block_counts), _of_cell(lane_counts)
         visits = visits.withColumn("lane", salt(["query"], lanes))
         items = self._items.select("item", "vector", "cell", salt(["item"], blocks).alias("block"))
-        # Tiles are heavy for their bytes; with tasks to spare, few of them hash to the same one.
-        tile, tasks = ["cell", "block", "lane"], 1 + 3 * int(block_counts @ lane_counts)
-        left = visits.withColumn("block", every_salt(blocks)).repartition(tasks, *tile)
-        right = items.withColumn("lane", every_salt(lanes)).repartition(tasks, *tile)
-        return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(match, MATCH_COLUMNS)
+        both = visits.withColumn("block", every_salt(blocks)).unionByName(
+            items.withColumn("lane", every_salt(lanes)), allowMissingColumns=True
+        )
+        # Tiles are heavy for their bytes, so they are numbered and get a task each.
+        ends = (block_counts * lane_counts).cumsum()
+        tile = _of_cell(ends) - 1 - F.col("block") * lanes - F.col("lane")
+        return (
+            both.select(tile.alias("tile"), "item", *queries.columns)
+            .repartitionById(int(ends[-1]), "tile")
+            .sortWithinPartitions("tile", F.col("depth").isNotNull())
+            .mapInArrow(match, MATCH_COLUMNS)
+        )
 
 
 def _per_cell(summary: DataFrame, cells: int) -> np.ndarray:

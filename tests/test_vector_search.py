@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -102,6 +104,40 @@ def test_a_few_outlying_items_do_not_make_queries_score_their_whole_cells(monkey
     assert sum(scored) < 0.25 * len(queries) * len(items)
 
 
+def test_arranging_a_block_needs_little_more_memory_than_its_vectors():
+    matrix = np.random.default_rng(9).normal(size=(60_000, 32))
+    items = pa.table({"item": list(map(str, range(len(matrix)))), "vector": list(matrix)})
+    tracemalloc.start()
+    try:
+        matrices.ItemBlock(items)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * matrix.nbytes
+
+
+def test_the_index_answers_a_lane_batch_by_batch(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "BLOCK_ITEMS", 30)
+    queries, items = clustered(10, 40), clustered(11, 50)
+    asked = vectors(spark, "query", queries).selectExpr(
+        "*", "3L AS wanted", "3L AS depth", "double('-inf') AS floor"
+    )
+
+    class BatchSizedBlock(matrices.ItemBlock):
+        def match(self, batch):
+            if len(batch) > 7:
+                raise MemoryError("more than one batch of queries was held")
+            return super().match(batch)
+
+    BatchSizedBlock.__module__ = "__main__"
+    monkeypatch.setattr(vector_index, "ItemBlock", BatchSizedBlock)
+    with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        index = vector_index.VectorIndex(vectors(spark, "item", items), asked)
+        found = rows(index.matches_above_floor(asked), "query", "item")
+    assert len(found) == 2 * 3 * len(queries)
+    assert set(found) >= {row[::2] for row in brute_force(queries, items, 3)}
+
+
 def test_search_is_exact_and_refills_what_is_left_out(spark, either_path):
     queries, items = clustered(1, 60), clustered(2, 300)
     banned = {row[::2] for row in brute_force(queries, items, 4)[::3]}
