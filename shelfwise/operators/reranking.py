@@ -50,7 +50,9 @@ def with_features(
 ) -> DataFrame:
     """Describe each (user, product, predicted rating) by all that was known on ``as_of``.
 
-    Every table joined has one row per key, so candidates are neither dropped nor repeated.
+    Every table joined has one row per key, so candidates are neither dropped nor repeated. The
+    candidates far outnumber the rows of those tables, so all that is known about a product or a
+    user is put together first, and the widest part is joined last. A label ``engaged`` is kept.
     """
     heat = F.pow(0.5, F.date_diff(F.lit(as_of), "event_date") / HALF_LIFE_DAYS)
     pairs = store(
@@ -67,19 +69,24 @@ def with_features(
         F.count("*").alias("product_users"), F.sum("pair_heat").alias("product_heat")
     )
     by_category = (
-        pairs.join(catalogue, "product_id")
+        pairs.join(catalogue.where("category IS NOT NULL"), "product_id")
         .groupBy("user_id", "category")
-        .agg(F.sum("pair_events").alias("category_events"))
+        .agg(F.sum("pair_events").alias("events"))
+        .groupBy("user_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(category, events))) AS by_category"))
     )
+    shoppers = by_user.join(by_category, "user_id", "left").join(
+        profile(users, "user_id", ["country", "device_type"]), "user_id", "full"
+    )
+    met = candidates.join(pairs, PAIR, "left")
     return (
-        look_up(candidates, catalogue.join(by_product, "product_id", "full"), "product_id", "left")
-        .join(profile(users, "user_id", ["country", "device_type"]), "user_id", "left")
-        .join(by_user, "user_id", "left")
-        .join(pairs, PAIR, "left")
-        .join(by_category, ["user_id", "category"], "left")
+        look_up(met, catalogue.join(by_product, "product_id", "full"), "product_id", "left")
+        .join(shoppers, "user_id", "left")
+        .withColumn("category_events", F.try_element_at("by_category", "category"))
         .selectExpr(
             *PAIR,
             "predicted_rating",
+            *({"engaged"} & set(candidates.columns)),
             *(f"coalesce({value}, 0D) AS {name}" for name, value in NUMERIC_FEATURES.items()),
             *CATEGORICAL_FEATURES,
         )

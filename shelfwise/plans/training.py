@@ -195,10 +195,10 @@ def train_ranker(
     It learns what the candidates' features of a week before the cutoff said about that week.
     """
     events, as_of = known_by(source.events(), cutoff), cutoff - reranking.HORIZON
-    described = reranking.with_features(
-        candidates, events, source.users(), source.products(), as_of
+    labelled = reranking.with_engagement(candidates, events, as_of)
+    ranker = reranking.fit_ranker(
+        reranking.with_features(labelled, events, source.users(), source.products(), as_of)
     )
-    ranker = reranking.fit_ranker(reranking.with_engagement(described, events, as_of))
     folder, name = target.model_path(RANKER_NAME), f"{cutoff}-{uuid4().hex}"
     ranker.save(f"{folder}/{name}")
     FileSystem(target.spark, folder).add_entry(f"{folder}/releases", name)

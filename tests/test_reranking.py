@@ -54,3 +54,21 @@ def test_features_reach_back_to_the_first_event(spark, shop):
     inputs = (visits(spark, "2019-01-01", "jam"), shop.users(), shop.products())
     described = reranking.with_features(candidates, *inputs, CUTOFF)
     assert rows(described, "product_id", "met_before") == [("jam", 1), ("pie", 0)]
+
+
+def test_labelled_candidates_keep_their_label_and_get_their_categorys_share(spark, shop):
+    categories = {"tea": "hot", "soup": "hot", "jam": "sweet", "pie": None}
+    listings = [{"product_id": name, "category": kind} for name, kind in categories.items()]
+    seen = ("tea", "tea", "pie", "unlisted")
+    history = events(spark, *(event("2026-03-10", user_id="ann", product_id=one) for one in seen))
+    pairs = [("ann", name, 1.0, name == "jam") for name in categories]
+    candidates = frame(spark, f"{CANDIDATE}, engaged boolean", [*pairs, ("bob", "tea", 1.0, True)])
+    inputs = (history, shop.users(), frame(spark, schemas.DIM_PRODUCTS, listings))
+    described = reranking.with_features(candidates, *inputs, CUTOFF)
+    assert rows(described, "user_id", "product_id", "engaged", "category_share") == [
+        ("ann", "jam", True, 0),
+        ("ann", "pie", False, 0),
+        ("ann", "soup", False, 0.5),
+        ("ann", "tea", False, 0.5),
+        ("bob", "tea", True, 0),
+    ]
