@@ -10,7 +10,10 @@ only their random start from it, and go through the same iterations in `RatingBl
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 from pyspark.ml.recommendation import ALS
@@ -21,7 +24,15 @@ from shelfwise.defaults import FACTORS, L2_REGULARIZATION, MAX_ITERATIONS
 from shelfwise.functions.keys import every_salt, salt
 from shelfwise.operators.least_squares import gram_matrix, solve_ridge
 from shelfwise.operators.ranking import with_position
-from shelfwise.operators.rating_blocks import DOUBLE, PACKED, SINGLE, RatingBlocks, each_once
+from shelfwise.operators.rating_blocks import (
+    DOUBLE,
+    PACKED,
+    SINGLE,
+    ModelPart,
+    RatingBlocks,
+    each_once,
+)
+from shelfwise.sources.concurrency import run_together
 from shelfwise.sources.schemas import MODEL_FACTORS
 from shelfwise.sources.scratch import materialize, store
 
@@ -34,6 +45,8 @@ MAX_BLOCK_RATINGS = 5_000_000
 MAX_BLOCKS_FOR_PARALLELISM = 64
 # Up to this size, shuffling the vectors costs less than a job for every half iteration.
 MAX_SHUFFLED_RATINGS = 200_000
+# Models share their iterations up to this many factors in all, which bounds what a task holds.
+MAX_JOINT_FACTORS = 96
 
 
 @dataclass(frozen=True)
@@ -43,6 +56,11 @@ class TrainingSettings:
     max_iterations: int = MAX_ITERATIONS
     seed: int = 42
 
+    @property
+    def share_iterations(self) -> int:
+        """All iterations but the last, which is on whole ids."""
+        return max(self.max_iterations - 1, 0)
+
 
 DEFAULT_SETTINGS = TrainingSettings()
 
@@ -91,34 +109,61 @@ class TrainingSet:
 
     def fit(self, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
         """Fit a model and return one (kind, id, ratings, factors) row per user and product."""
+        return self.fit_each([settings])[0]
+
+    def fit_each(self, grid: Sequence[TrainingSettings]) -> list[DataFrame]:
+        """What `fit` returns for each of the settings, in as few passes as possible."""
+        spark, shares = self._ratings.sparkSession, {}
         if not self.rows:
-            return self._ratings.sparkSession.createDataFrame([], MODEL_FACTORS.ddl)
-        fit = self._fit_in_blocks if self._blocks else self._fit_by_shuffles
-        vectors = fit(settings, max(settings.max_iterations - 1, 0))
-        return self._ids.join(vectors, "number").selectExpr(
-            "kind", "id", "ratings", "vector AS factors"
-        )
+            return [spark.createDataFrame([], MODEL_FACTORS.ddl) for _ in grid]
+        if self._blocks:
+            for group in _joint_groups(grid):
+                shares |= self._iterate_in_blocks(group)
+
+        def finish(settings: TrainingSettings) -> DataFrame:
+            if not self._blocks:
+                return self._fit_by_shuffles(settings)
+            products = self._finish_in_blocks("product", shares[settings], settings)
+            users = self._finish_in_blocks("user", products, settings)
+            return each_once(users).union(each_once(products))
 
-    def _fit_by_shuffles(self, settings: TrainingSettings, iterations: int) -> DataFrame:
-        """The (number, vector) rows after so many iterations on shares and one on whole ids."""
-        users = self._fit_user_shares(self._ratings, settings, iterations)
+        columns = ("kind", "id", "ratings", "vector AS factors")
+        fitted = run_together(spark, finish, grid)
+        return [self._ids.join(vectors, "number").selectExpr(*columns) for vectors in fitted]
+
+    def _fit_by_shuffles(self, settings: TrainingSettings) -> DataFrame:
+        """The (number, vector) rows after the iterations on shares and the one on whole ids."""
+        users = self._fit_user_shares(self._ratings, settings, settings.share_iterations)
         products = self._solve_whole_ids("product", self._ratings, users, settings)
         return self._solve_whole_ids("user", self._ratings, products, settings).union(products)
 
-    def _fit_in_blocks(self, settings: TrainingSettings, iterations: int) -> DataFrame:
-        """The same as `_fit_by_shuffles`, with the vectors passed on through the shared folder."""
-        shares = self._ratings.select("user_share").distinct()
-        each_user = shares.selectExpr("user_share", "user_share AS product_share", "1D AS rating")
-        latest = self._blocks["user"].hand_out(self._fit_user_shares(each_user, settings, 0))
-        turns = ("product", "user") * iterations
+    def _iterate_in_blocks(
+        self, group: Sequence[TrainingSettings]
+    ) -> dict[TrainingSettings, DataFrame]:
+        """`_fit_user_shares` for several models, whose vectors pass through the shared folder."""
+        latest = self._blocks["user"].hand_out(self._random_start(group))
+        turns = ("product", "user") * group[0].share_iterations
         for turn, kind in enumerate(turns, 1):
             fixed, vector_type = latest, SINGLE if turn == len(turns) else PACKED
-            common = self._common(each_once(fixed.rows), settings)
-            latest = self._blocks[kind].solve(fixed.rows, settings.l2, common, vector_type)
+            models = self._model_parts(each_once(fixed.rows), group)
+            latest = self._blocks[kind].solve(fixed.rows, models, vector_type)
             fixed.folder.remove()
-        products = self._finish_in_blocks("product", latest.rows, settings)
-        users = self._finish_in_blocks("user", products, settings)
-        return each_once(users).union(each_once(products))
+        return {
+            settings: latest.rows.withColumn("vector", F.slice("vector", at + 1, settings.factors))
+            for settings, at in zip(group, _offsets(group))
+        }
+
+    def _random_start(self, group: Sequence[TrainingSettings]) -> DataFrame:
+        """The (number, vector) rows that MLlib starts the users' shares from, end to end."""
+        shares = self._ratings.select("user_share").distinct()
+        each_user = shares.selectExpr("user_share", "user_share AS product_share", "1D AS rating")
+        names = [f"start_{settings.factors}_{settings.seed}" for settings in group]
+        starts = (
+            self._fit_user_shares(each_user, settings, 0).toDF("number", name)
+            for name, settings in dict(zip(names, group)).items()
+        )
+        joined = reduce(lambda left, right: left.join(right, "number"), starts)
+        return joined.select("number", F.concat(*names).alias("vector"))
 
     def _finish_in_blocks(
         self, kind: str, fixed: DataFrame, settings: TrainingSettings
@@ -133,8 +178,7 @@ class TrainingSet:
                 "explode(sequence(second, second + shares - 2)) AS number", "vector"
             )
             fixed = fixed.unionByName(self._blocks[other].hand_out(copies).rows)
-        common = self._common(whole, settings)
-        solved = self._blocks[kind].solve(fixed, settings.l2, common, DOUBLE).rows
+        solved = self._blocks[kind].solve(fixed, self._model_parts(whole, [settings]), DOUBLE).rows
         if kind not in split_kinds:
             return solved
         ratings = self._ratings.where(f"{kind}_rows > {MAX_RATINGS_PER_NUMBER}")
@@ -165,7 +209,7 @@ class TrainingSet:
         rated = ratings.selectExpr(
             f"{kind} AS key", f"{kind}_rows AS key_rows", f"{OTHER_KIND[kind]} AS partner", "rating"
         )
-        common = self._common(fixed.join(self._ids, "number", "left_semi"), settings)
+        common = self._common(fixed.join(self._ids, "number", "left_semi"), settings.factors)
         # MLlib scales the regularization by an id's number of rows.
         l2 = settings.l2 * F.col("key_rows")
         equations = self._equations(rated).join(fixed.toDF("partner", "vector"), "partner")
@@ -183,9 +227,36 @@ class TrainingSet:
             F.expr("count(*) AS rows"), F.expr(f"{weight} AS weight"), F.expr(f"{target} AS target")
         )
 
-    def _common(self, fixed: DataFrame, settings: TrainingSettings) -> np.ndarray | None:
+    def _common(self, fixed: DataFrame, size: int) -> np.ndarray | None:
         """The Gram matrix of the equations that all ids share, if there are any."""
-        return gram_matrix(fixed, settings.factors) if self.implicit else None
+        return gram_matrix(fixed, size) if self.implicit else None
+
+    def _model_parts(self, fixed: DataFrame, group: Sequence[TrainingSettings]) -> list[ModelPart]:
+        offsets = _offsets(group)
+        gram = self._common(fixed, offsets[-1])
+        return [
+            ModelPart(settings.factors, settings.l2, None if gram is None else gram[own, own])
+            for settings, own in zip(group, map(slice, offsets, offsets[1:]))
+        ]
+
+
+def _offsets(group: Sequence[TrainingSettings]) -> list[int]:
+    """Where each model's factors begin in a joint vector, and then where that ends."""
+    return list(accumulate((settings.factors for settings in group), initial=0))
+
+
+def _joint_groups(grid: Sequence[TrainingSettings]) -> list[list[TrainingSettings]]:
+    """The distinct settings, in groups that can go through their iterations together."""
+    groups = []
+    for settings in dict.fromkeys(grid):
+        for group in groups:
+            has_room = _offsets(group)[-1] + settings.factors <= MAX_JOINT_FACTORS
+            if has_room and group[0].share_iterations == settings.share_iterations:
+                group.append(settings)
+                break
+        else:
+            groups.append([settings])
+    return groups
 
 
 def _number_ids(ratings: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ would write an id's vector again for every block that holds one of its partners,
 Here it is stored once per *team* of blocks, with the list of its ``readers``. A block's task scans
 its team's rows and keeps those meant for it. Blocks and teams are bounded in size, so neither what
 a task holds nor what it scans grows with the ratings.
+
+Several models can go through an iteration together, with an id's vectors laid end to end.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,18 @@ TEAM_BLOCKS = 16
 PACKED, SINGLE, DOUBLE = "binary", "array<float>", "array<double>"
 
 
+class ModelPart(NamedTuple):
+    """One model's ``size`` numbers of each vector, and what its equations have beside the ratings.
+
+    ``l2`` counts once per rating. ``common`` is the Gram matrix of further vectors, with target 0,
+    that all keys share.
+    """
+
+    size: int
+    l2: float
+    common: np.ndarray | None
+
+
 class StoredVectors:
     """(number, readers, vector) ``rows``, written at once for every ``team`` that has a reader."""
 
@@ -74,13 +89,9 @@ class RatingBlocks:
         return StoredVectors(vectors.join(self._keys.select("number", "readers"), "number"))
 
     def solve(
-        self, partners: DataFrame, l2: float, common: np.ndarray | None, vector_type: str
+        self, partners: DataFrame, models: Sequence[ModelPart], vector_type: str
     ) -> StoredVectors:
-        """Each key's best vector, given the rows of the other side's `StoredVectors`.
-
-        ``l2`` counts once per rating. ``common`` is the Gram matrix of further vectors, with
-        target 0, that all keys share.
-        """
+        """Each key's best vector, given the rows of the other side's `StoredVectors`."""
         spark = partners.sparkSession
         # Empty lists stand for what a row lacks, as Spark converts null ones to Arrow very slowly.
         no_vector = "X''" if dict(partners.dtypes)["vector"] == PACKED else "array()"
@@ -97,29 +108,35 @@ class RatingBlocks:
         # Spark merges a union of nothing but single partitions into one task.
         blocks = blocks.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), blocks.schema))
         schema = f"number bigint, readers array<int>, vector {vector_type}"
-        solve_block = partial(_solve_block, l2, common, vector_type)
+        solve_block = partial(_solve_block, models, vector_type)
         return StoredVectors(blocks.mapInArrow(solve_block, schema))
 
 
 def _solve_block(
-    l2: float, common: np.ndarray | None, vector_type: str, batches: Iterator[pa.RecordBatch]
+    models: Sequence[ModelPart], vector_type: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    keys, numbers, vectors = [], [], []
+    # One growing buffer, as joining the batches afterwards would hold every vector twice.
+    keys, numbers, held = [], [], bytearray()
     for batch in batches:
         keys.append(batch.filter(batch["rows"].is_valid()))
         if len(partners := batch.filter(batch["rows"].is_null())):
             numbers.append(partners["number"])
-            vectors.append(to_matrix(partners["vector"]))
+            matrix = to_matrix(partners["vector"])
+            held += matrix.tobytes()
     if not numbers:
         return
-    keys, vectors = list(filter(len, keys)), np.concatenate(vectors)
+    keys, sizes = list(filter(len, keys)), [model.size for model in models]
+    vectors = np.frombuffer(held, matrix.dtype).reshape(-1, sum(sizes))
     wanted = pa.chunked_array(batch["terms"].flatten().field("partner") for batch in keys)
     places = pc.index_in(wanted, pa.chunked_array(numbers)).to_numpy()
     ends = np.cumsum([len(chunk) for chunk in wanted.chunks])
     for batch, own_places in zip(keys, np.split(places, ends)):
-        solutions = _solve_keys(batch, vectors, own_places, l2, common)
+        solutions = [
+            _solve_keys(batch, part, own_places, model.l2, model.common)
+            for model, part in zip(models, np.hsplit(vectors, np.cumsum(sizes)))
+        ]
         yield batch.select(["number", "readers"]).append_column(
-            "vector", _as_column(solutions, vector_type)
+            "vector", _as_column(np.hstack(solutions), vector_type)
         )
 
 

@@ -119,9 +119,10 @@ def tune(
     """
     train_ratings, holdout = train_and_holdout(materialize(ratings))
     training_set = TrainingSet(train_ratings)
+    fitted = dict(zip(grid, training_set.fit_each(grid)))
 
     def try_out(settings: TrainingSettings) -> _Trial:
-        factors = materialize(training_set.fit(settings))
+        factors = materialize(fitted[settings])
         model = FactorModel.from_factors(factors, settings.factors)
         error = evaluation.rating_error(evaluation.predict_ratings(model, holdout), train_ratings)
         return _Trial(settings, factors, error.first())

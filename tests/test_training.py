@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -118,6 +119,32 @@ def test_further_iterations_shuffle_nothing_and_run_a_task_per_block(spark, plan
     assert sorted(long) == sorted([*short, 3, 3, 3, 3])
 
 
+@pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
+def test_models_fitted_together_equal_those_fitted_alone(planted, monkeypatch, implicit):
+    monkeypatch.setattr(factorization, "MAX_SHUFFLED_RATINGS", 0)
+    training_set = factorization.TrainingSet(planted, implicit)
+    grid = [TrainingSettings(2, 0.1, 2), TrainingSettings(2, 0.1, 1), TrainingSettings(3, 0.3, 2)]
+    for settings, fitted in zip(grid, training_set.fit_each(grid), strict=True):
+        together, alone = rows(fitted), rows(training_set.fit(settings))
+        assert [row[:3] for row in together] == [row[:3] for row in alone]
+        found, expected = (np.array([row[3] for row in model]) for model in (together, alone))
+        assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_tuning_reads_the_ratings_once_per_half_iteration_for_all_settings(
+    warehouse, planted, monkeypatch
+):
+    monkeypatch.setattr(factorization, "MAX_SHUFFLED_RATINGS", 0)
+    grid = [TrainingSettings(2, l2, max_iterations=3) for l2 in (0.1, 0.3)]
+    blocks = rating_blocks.RatingBlocks
+    with mock.patch.object(blocks, "solve", autospec=True, side_effect=blocks.solve) as solve:
+        report = training.tune(training.model_store(warehouse), planted, RUN_DATE, grid)
+
+    # Two shared iterations, and then the last one of each model.
+    assert solve.call_count == 2 * (2 + len(grid))
+    assert rows(report, "l2_reg", "is_best") == [(0.1, True), (0.3, False)]
+
+
 def test_both_embedding_tables_switch_together_and_know_their_size(spark, warehouse):
     def export(value: float, size: int):
         vectors = [(kind, "a", 1, [value] * size) for kind in factorization.KINDS]
