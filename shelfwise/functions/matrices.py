@@ -19,9 +19,15 @@ MATCH_COLUMNS = "query string, wanted bigint, rank int, item string, score doubl
 MATRIX_SIZE = 1 << 21
 # A generous bound on floating-point error, relative to the lengths of the vectors involved.
 RELATIVE_ERROR = 1e-12
+# A length below this may be lost, as its square underflows.
+TINY_LENGTH = 1e-150
 CENTRE_ITERATIONS = 8
 SAMPLED_ITEMS_PER_CELL = 48
 FLOOR_PROBES = 2
+# Items this many times longer than the median lead most lists, whichever cell they lie in. The
+# first look takes in so many of them.
+LONG_RATIO = 2
+FLOOR_LONG_ITEMS = 2048
 # A cell's items are scored most promising first, in shells that end at these places.
 SHELL_ENDS = 16 * 3 ** np.arange(12)
 
@@ -143,7 +149,10 @@ class ItemBlock:
         homes = nearest_centre(self.vectors, centres)
         self.cells = Cells(centres, np.bincount(homes, minlength=len(centres)))
         self.members = np.split(np.argsort(homes, kind="stable"), self.cells.sizes.cumsum()[:-1])
-        self.longest = np.sqrt(_squared_lengths(self.vectors).max())
+        lengths = np.sqrt(_squared_lengths(self.vectors))
+        self.reaches = np.array([lengths[items].max(initial=0) for items in self.members])
+        self.longest, leading = lengths.max(), np.argsort(-lengths)[:FLOOR_LONG_ITEMS]
+        self.long_items = self.vectors[leading[lengths[leading] > LONG_RATIO * np.median(lengths)]]
 
     def match(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each query's ``depth`` best items that reach its ``floor``; ties go to the lower id."""
@@ -186,8 +195,12 @@ class ItemBlock:
         best = np.full((len(vectors), depth), -np.inf)
         for rows, _, scores in self._scan(vectors, chosen & allowed, floors, depth):
             best[rows] = np.partition(np.hstack([best[rows], scores]), -depth)[:, -depth:]
+        if not self.probes and depth <= len(self.long_items):
+            floors = np.maximum(floors, self._floors_among_long_items(vectors, depth))
         lengths = np.linalg.norm(vectors, axis=1)
         floors = np.maximum(floors, best.min(axis=1)) - RELATIVE_ERROR * lengths * self.longest
+        # No score exceeds the product of the two lengths.
+        allowed[(floors / (lengths + TINY_LENGTH))[:, None] > self.reaches + TINY_LENGTH] = False
 
         found, pending = [(zeros.repeat(depth), np.tile(np.arange(depth), len(zeros)))], 0
         for rows, items, scores in self._scan(vectors, allowed, floors, depth):
@@ -198,6 +211,12 @@ class ItemBlock:
                 found, pending = [self._settle(vectors, depths, found)[:2]], 0
         return self._settle(vectors, depths, found)
 
+    def _floors_among_long_items(self, vectors: np.ndarray, depth: int) -> np.ndarray:
+        floors = np.empty(len(vectors))
+        for at in in_parts(np.arange(len(vectors)), 16 * len(self.long_items)):
+            floors[at] = np.partition(vectors[at] @ self.long_items.T, -depth)[:, -depth]
+        return floors
+
     def _scan(self, vectors: np.ndarray, chosen: np.ndarray, floors: np.ndarray, depth: int):
         """Yield (query rows, items, scores) for the chosen cells, without surplus equal items.
 

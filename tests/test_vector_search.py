@@ -104,6 +104,25 @@ def test_a_few_outlying_items_do_not_make_queries_score_their_whole_cells(monkey
     assert sum(scored) < 0.25 * len(queries) * len(items)
 
 
+def test_items_of_very_unequal_lengths_leave_few_candidates(monkeypatch):
+    chance = np.random.default_rng(10)
+    items = chance.lognormal(0, 2, (20_000, 1)) * chance.normal(size=(20_000, 32))
+    queries, ids = chance.normal(size=(50, 32)), [f"{number:05}" for number in range(len(items))]
+    block = matrices.ItemBlock(pa.table({"item": ids, "vector": list(items)}))
+    settle, candidates = block._settle, []
+
+    def counting_settle(asked, depths, found):
+        candidates.extend(len(places) for places, _ in found)
+        return settle(asked, depths, found)
+
+    monkeypatch.setattr(block, "_settle", counting_settle)
+    asked = {"wanted": [10] * 50, "depth": [10] * 50, "floor": [-np.inf] * 50}
+    batch = pa.record_batch({"query": ids[:50], "vector": list(queries), **asked})
+    found = pa.Table.from_batches(block.match(batch))["item"].to_pylist()
+    assert found == [ids[best] for best in np.argsort(-queries @ items.T)[:, :10].ravel()]
+    assert sum(candidates) < 1.2 * len(found)
+
+
 def test_arranging_a_block_needs_little_more_memory_than_its_vectors():
     matrix = np.random.default_rng(9).normal(size=(60_000, 32))
     items = pa.table({"item": list(map(str, range(len(matrix)))), "vector": list(matrix)})
