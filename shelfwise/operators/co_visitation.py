@@ -67,6 +67,12 @@ def pair_counts(
     Equal times are ordered by event id, then product id. A product may pair with itself, and
     null is a product like any other.
     """
+    pairs = _close_pairs(visits, max_minutes, by)
+    return pairs.groupBy(*by, *PAIR).agg(F.sum("pairs").alias("co_occurrences"))
+
+
+def _close_pairs(visits: DataFrame, max_minutes: int, by: Sequence[str]) -> DataFrame:
+    """The rows whose ``pairs`` add up to `pair_counts`."""
     limit = gap_limit(max_minutes)
     cell = [*by, "session_id", "slot"]
     slotted = visits.withColumns(
@@ -80,14 +86,12 @@ def pair_counts(
     crowded_slots = materialize(sizes.where(f"count > {CROWDED_SLOT_EVENTS}"))
     (crowded_events,) = crowded_slots.agg(F.sum("count")).first()
     if not crowded_events:
-        pairs = _count_ordinary_cells(slotted, cell)
-    else:
-        ordinary, crowded = _split_roles(slotted, crowded_slots, cell)
-        tasks = tasks_for(visits.sparkSession, pairs=crowded_events * SLICE_MARKS)
-        pairs = _count_ordinary_cells(ordinary, cell).unionByName(
-            _count_crowded_cells(crowded, cell, tasks)
-        )
-    return pairs.groupBy(*by, *PAIR).agg(F.sum("pairs").alias("co_occurrences"))
+        return _count_ordinary_cells(slotted, cell)
+    ordinary, crowded = _split_roles(slotted, crowded_slots, cell)
+    tasks = tasks_for(visits.sparkSession, pairs=crowded_events * SLICE_MARKS)
+    return _count_ordinary_cells(ordinary, cell).unionByName(
+        _count_crowded_cells(crowded, cell, tasks)
+    )
 
 
 def added_pair_counts(
@@ -98,6 +102,8 @@ def added_pair_counts(
     New visits may fall anywhere in a session. Only stored visits in the same or a neighbouring
     slot can pair with them; these are counted with and without the new ones.
     """
+    if stored.isEmpty():
+        return pair_counts(new, max_minutes)
     slot = period_number("event_ts", gap_limit(max_minutes))
     around = new.select("session_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
     touched = store(around.distinct())
@@ -108,9 +114,9 @@ def added_pair_counts(
         .unionByName(new.withColumn("sign", F.lit(1)))
     )
     return (
-        pair_counts(signed, max_minutes, by=["sign"])
+        _close_pairs(signed, max_minutes, by=["sign"])
         .groupBy(*PAIR)
-        .agg(F.expr("sum(sign * co_occurrences) AS co_occurrences"))
+        .agg(F.expr("sum(sign * pairs) AS co_occurrences"))
         .where("co_occurrences > 0")
     )
 

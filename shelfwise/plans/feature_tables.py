@@ -28,6 +28,7 @@ from shelfwise.operators.co_visitation import (
 from shelfwise.operators.features import user_daily_activity, user_product_interactions
 from shelfwise.operators.popularity import product_popularity
 from shelfwise.operators.windows import rolling_window, window_start
+from shelfwise.sources.concurrency import run_together
 from shelfwise.sources.merging import sum_by
 from shelfwise.sources.schemas import (
     CO_VISITATION,
@@ -132,10 +133,7 @@ class FeatureTables:
     ) -> None:
         """Count new events and make the appends in ``also``: all or none, once per change id."""
         append_together({**(also or {}), **self.additions(events)}, change_id)
-        for spec in self.specs:
-            table = self.warehouse.table(spec)
-            if table.recent().size_in_bytes() > max(FOLD_SHARE * table.size_in_bytes(), FOLD_BYTES):
-                self.settle(spec)
+        run_together(self.warehouse.spark, self.settle, filter(self._is_due_to_fold, self.specs))
 
     def settle(self, spec: TableSpec) -> Table:
         """Fold a table's recent rows, if it has any, into the settled ones."""
@@ -173,6 +171,10 @@ class FeatureTables:
                 contents[table] = co_visitation(self.source.events(), run_date, days)
         replace_together(contents, window_note(run_date, days))
 
+    def _is_due_to_fold(self, spec: TableSpec) -> bool:
+        table = self.warehouse.table(spec)
+        return table.recent().size_in_bytes() > max(FOLD_SHARE * table.size_in_bytes(), FOLD_BYTES)
+
     def _aggregate(
         self, spec: TableSpec, events: DataFrame, run_date: date, days: int
     ) -> DataFrame:

@@ -22,6 +22,7 @@ from shelfwise.plans.feature_tables import FeatureTables
 from shelfwise.plans.refresh import RATINGS_VIEW
 from shelfwise.plans.training import exported_model, load_ranker
 from shelfwise.sources import schemas
+from shelfwise.sources.concurrency import run_together
 from shelfwise.sources.scratch import materialize, store
 from shelfwise.sources.tables import Table, replace_together
 from shelfwise.sources.warehouse import Warehouse
@@ -85,12 +86,14 @@ def respond(warehouse: Warehouse, requests: DataFrame, model: FactorModel) -> Ta
     run_date, _ = tables.window(schemas.PRODUCT_POPULARITY)
     popularity = store(tables.read(schemas.PRODUCT_POPULARITY))
     recent = product_popularity(warehouse.events(), warehouse.products(), run_date, TRENDING_DAYS)
-    personal = calls.answer_recommend_requests(
-        requests, model, warehouse.view(RATINGS_VIEW), popularity
-    ).selectExpr("*", f"'{calls.RECOMMEND}' AS endpoint", "blended_score AS score")
-    browsed = calls.answer_browse_requests(
-        requests, tables.read(schemas.CO_VISITATION), popularity, recent
+    ratings, pairs = warehouse.view(RATINGS_VIEW), tables.read(schemas.CO_VISITATION)
+    branches = (
+        lambda: calls.answer_recommend_requests(requests, model, ratings, popularity).selectExpr(
+            "*", f"'{calls.RECOMMEND}' AS endpoint", "blended_score AS score"
+        ),
+        lambda: calls.answer_browse_requests(requests, pairs, popularity, recent),
     )
+    personal, browsed = run_together(warehouse.spark, lambda branch: branch(), branches)
     responses, rejected = map(warehouse.table, (schemas.ALL_RESPONSES, schemas.REJECTED_REQUESTS))
     answers = personal.unionByName(browsed, allowMissingColumns=True).select(responses.spec.columns)
     replace_together({responses: answers, rejected: calls.invalid_requests(requests)})

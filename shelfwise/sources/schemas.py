@@ -165,8 +165,9 @@ CO_VISITATION = TableSpec(
     cluster_by=("product_a", "product_b"),
 )
 CO_VISITATION_90D = CO_VISITATION.named("co_visitation_90d")
-# The pairs seen too seldom for co_visitation, which later events may complete.
-RARE_PAIRS = CO_VISITATION.named("rare_pairs")
+# The pairs seen too seldom for co_visitation, which later events may complete. Nothing looks them
+# up by product, so they are not sorted.
+RARE_PAIRS = TableSpec("rare_pairs", CO_VISITATION.types)
 SESSION_VISITS = TableSpec(
     "session_visits",
     _types(

@@ -75,7 +75,7 @@ class Table:
 
     def recent(self) -> "Table":
         """A side table for additions to the rows in service. A replacement starts without any."""
-        return Table(self.spark, f"{self.path}/_recent/rows", self.spec, self._commits)
+        return _RecentRows(self.spark, f"{self.path}/_recent/rows", self.spec, self._commits)
 
     def exists(self) -> bool:
         return self._files.exists(self.path)
@@ -295,6 +295,15 @@ class Table:
             raise SchemaMismatchError(f"{self.spec.name}: {'; '.join(differences)}")
 
 
+class _RecentRows(Table):
+    """Additions that readers sum up again, so that ranges serve only to save partitions' files."""
+
+    def _writer(self, rows: DataFrame, distribute: Distribution) -> DataFrameWriter:
+        if self.spec.partition_by:
+            return super()._writer(rows, distribute)
+        return self._conform(rows).write.options(**WRITE_SUCCESS_FILE)
+
+
 def replace_together(contents: Mapping[Table, DataFrame], note: Mapping | None = None) -> None:
     """Write new contents for tables of one warehouse, and put all into service at one moment."""
     first, release = next(iter(contents)), uuid4().hex

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from shelfwise.operators import co_visitation as pairing
-from tests.helpers import RUN_DATE, at, event, events, frame, in_order, rows
+from tests.helpers import RUN_DATE, at, event, events, frame, in_order, plan_of, rows
 
 VISIT = "session_id string, event_ts timestamp, event_id string, product_id string"
 
@@ -70,6 +70,12 @@ def test_added_pairs_complete_the_stored_ones(spark, monkeypatch, crowded_above)
     assert rows(added) == as_rows(brute_force(stored + new) - brute_force(stored))
 
 
+def test_added_pairs_are_shuffled_once(spark):
+    stored, new = (frame(spark, VISIT, random_visits(seed, 10)) for seed in (1, 2))
+    steps = plan_of(pairing.added_pair_counts(stored, new)).splitlines()
+    assert sum("Exchange" in step and "product_a" in step for step in steps) == 1
+
+
 def test_a_flood_at_one_instant_is_counted_without_listing_its_pairs(spark):
     size = 100_000
     flood = spark.range(size).selectExpr(

@@ -19,6 +19,7 @@ from tests.helpers import (
     message_records,
     rows,
 )
+from tests.stages import tasks_by_stage
 
 
 def test_only_unknown_events_are_inserted(spark, warehouse):
@@ -102,6 +103,17 @@ def test_a_named_batch_of_visits_is_counted_once(spark, warehouse):
         assert rows(tables.settle(schemas.CO_VISITATION).read()) == [("tea", "jam", 2)]
 
 
+def test_recent_and_rare_pairs_are_written_without_a_shuffle(spark, warehouse):
+    counts = [("jam", "tea", 1), ("tea", "jam", 1)]
+    pairs = frame(spark, schemas.CO_VISITATION, counts)
+    recent = warehouse.table(schemas.CO_VISITATION).create().recent()
+    with tasks_by_stage(spark) as stages:
+        recent.append_once(pairs, "monday")
+        rare = warehouse.table(schemas.RARE_PAIRS).replace(pairs)
+    assert len(stages) == 2
+    assert rows(recent.read()) == rows(rare.read()) == counts
+
+
 def test_merged_and_moved_features_equal_a_rebuild_and_survive_failed_writes(spark, warehouse):
     def served():
         return [rows(tables.read(spec)) for spec in CORE_TABLES]
