@@ -47,6 +47,7 @@ CORE_TABLES = (USER_DAILY_ACTIVITY, USER_PRODUCT_INTERACTIONS, PRODUCT_POPULARIT
 # Recent rows are folded in once they make up this share of their table and this many bytes.
 FOLD_SHARE = 0.1
 FOLD_BYTES = 256 << 10
+UNCOUNTED_COLUMNS = ("currency", "source", "attributes")
 
 Contents = dict[Table, DataFrame]
 
@@ -111,6 +112,11 @@ class FeatureTables:
         self.rebuild(self.source.events().limit(0), run_date, days, for_batches=True)
         return self
 
+    def counted_part(self, events: DataFrame) -> DataFrame:
+        """``events`` without the dates and the columns that none of the tables looks at."""
+        first_date = min((window_start(*self.window(spec)) for spec in self.specs), default=None)
+        return events.where(F.col("event_date") >= first_date).drop(*UNCOUNTED_COLUMNS)
+
     def additions(self, events: DataFrame) -> Contents:
         """What each table has to append so that ``events``, which are read repeatedly, count."""
         contents = {}
@@ -121,7 +127,8 @@ class FeatureTables:
                     pairs_only = FeatureTables(self.warehouse, [spec], self.source)
                     pairs_only.rebuild(self.source.events(), *window, for_batches=True)
                 visits = _dated_visits(rolling_window(events, *window))
-                added = added_pair_counts(self._visits_near(visits), session_visits(visits))
+                nearby = session_visits(self._visits_near(visits))
+                added = added_pair_counts(nearby, session_visits(visits))
                 contents[self._visits()] = visits
             else:
                 added = self._aggregate(spec, events, *window)
@@ -193,7 +200,8 @@ class FeatureTables:
         visits = self._visits().open_for_changes().read()
         is_expired = F.col("event_date") < first_date
         staying, expired = visits.where(~is_expired), visits.where(is_expired)
-        lost = added_pair_counts(session_visits(staying), session_visits(expired))
+        nearby = session_visits(self._visits_near(expired).where(~is_expired))
+        lost = added_pair_counts(nearby, session_visits(expired))
         signed = self.totals(CO_VISITATION).union(lost.select(*PAIR, -F.col("co_occurrences")))
         return {**self._split_pairs(sum_by(signed, PAIR)), self._visits(): staying}
 
@@ -212,7 +220,7 @@ class FeatureTables:
             f"AND event_ts BETWEEN timestamp_micros({first}L) AND timestamp_micros({last}L)"
             for first, last in _joined_spans(sorted(span[1:] for span in spans))
         )
-        return session_visits(table.read().where(" OR ".join(["false", *near])))
+        return table.read().where(" OR ".join(["false", *near]))
 
 
 def window_note(run_date: date, days: int) -> dict:

@@ -100,7 +100,8 @@ def roll_live_features(spark: SparkSession, data_dir: str, run_date: date = RUN_
     live = [schemas.USER_DAILY_ACTIVITY, schemas.PRODUCT_POPULARITY, schemas.CO_VISITATION]
     tables = FeatureTables(target, live).start_empty(run_date - timedelta(weeks=1))
 
-    start_features(_stream(shop, schemas.FACT_EVENTS), tables, keep_events=True).awaitTermination()
+    history = _stream(shop, schemas.FACT_EVENTS)
+    start_features(history, tables, keep_events=True, cache=False).awaitTermination()
     before = store(_keyed_counts(tables, "count_before").drop("purchases", "revenue"))
     tables.move_to(run_date)
     # Missing ids stay null, so that no random id decides the order of equal times.

@@ -13,22 +13,24 @@ def for_each_batch(
     handle: Callable[[DataFrame, str], object],
     checkpoint: str,
     interval: str | None = None,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Call ``handle(rows, change_id)`` for every micro-batch.
 
     The stream runs every ``interval``, such as ``"1 minute"``; without one it works off what is
     there and stops. A replayed batch gets the same change id as before. The id contains that of
     the checkpoint, so streams that share a table, or start afresh, never clash. A batch's
-    intermediate results are removed when it ends.
+    intermediate results are removed when it ends. Without ``cache``, every use of the rows reads
+    them from the source again.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not stream_id:
             raise RuntimeError("cannot tell which stream this batch belongs to")
-        batch.persist()
         try:
-            if batch.count():
+            has_rows = batch.persist().count() if cache else not batch.isEmpty()
+            if has_rows:
                 with short_lived_results(batch.sparkSession):
                     handle(batch, f"{stream_id}-{batch_id}")
         finally:

@@ -28,20 +28,27 @@ FOLD_FILES = 64
 
 
 def start_features(
-    events: DataFrame, tables: FeatureTables, interval: str | None = None, keep_events: bool = False
+    events: DataFrame,
+    tables: FeatureTables,
+    interval: str | None = None,
+    keep_events: bool = False,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Count each batch of events in the feature tables, for the window at which those stand.
 
     With ``keep_events`` the batch also goes to the warehouse's event table, in the same commit.
+    Switch ``cache`` off for events that come straight from files: they are the same at every read,
+    so only the part that the tables count has to be set aside.
     """
     warehouse = tables.warehouse
     kept_in = [warehouse.table(schemas.FACT_EVENTS).open_for_changes()] if keep_events else []
 
     def update(batch: DataFrame, change_id: str) -> None:
-        tables.take_in(batch, change_id, also=dict.fromkeys(kept_in, batch))
+        counted = batch if cache else store(tables.counted_part(batch))
+        tables.take_in(counted, change_id, also=dict.fromkeys(kept_in, batch))
 
     checkpoint = warehouse.checkpoint_path("-".join(spec.name for spec in tables.specs))
-    return for_each_batch(events, update, checkpoint, interval)
+    return for_each_batch(events, update, checkpoint, interval, cache)
 
 
 def start_trending(

@@ -222,6 +222,21 @@ def test_a_late_visit_pairs_with_stored_ones_across_midnight(
     assert rows(tables.totals(schemas.CO_VISITATION)) == rows(expected)
 
 
+def test_events_from_files_are_all_kept_and_counted_without_a_cache(spark, warehouse, event_inbox):
+    for source in (schemas.FACT_EVENTS, schemas.DIM_PRODUCTS):
+        warehouse.table(source).ensure()
+    tables, sent = FeatureTables(warehouse).start_empty(RUN_DATE), events(spark, *FIRST, *LATE)
+    event_inbox.deliver(FIRST + LATE)
+    with crash_in(type(sent), "persist"):
+        running = features.start_features(event_inbox.stream, tables, keep_events=True, cache=False)
+        running.awaitTermination()
+    streamed = [rows(tables.totals(spec)) for spec in tables.specs]
+
+    tables.rebuild(sent, RUN_DATE)
+    assert streamed == [rows(tables.totals(spec)) for spec in tables.specs]
+    assert rows(warehouse.events()) == rows(sent)
+
+
 def test_a_batch_of_views_spares_the_stored_ones_and_leaves_no_scratch(
     spark, warehouse, event_inbox, monkeypatch
 ):
